@@ -17,9 +17,7 @@ _TEXT_COLUMNS = ("input", "output", "link", "snippet", "topic")
 
 
 def _pairs(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "legacy_pairs", spread).select(
-        "pair_id", *corpus.SIDES, "link", "topic"
-    )
+    return read_table(spark, data_dir, "legacy_pairs", spread)
 
 
 def _articles(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

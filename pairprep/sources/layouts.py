@@ -1,7 +1,7 @@
 """The columns that each kind of input must, and may, have."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +11,26 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot work without."""
 
 
+def _types(ddl: str) -> dict[str, str]:
+    return dict(column.split() for column in ddl.split(",") if column)
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Column names and their Spark types. Undeclared columns are allowed and passed along."""
+    """Columns as ``"name type, ..."``. Undeclared columns are allowed and passed along."""
 
     name: str
-    required: dict[str, str]
-    optional: dict[str, str] = field(default_factory=dict)
+    required: str
+    optional: str = ""
 
     @property
     def types(self) -> dict[str, str]:
-        return self.required | self.optional
-
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
+        return _types(self.required) | _types(self.optional)
 
     def check(self, columns: Iterable[str]) -> None:
         """Raise ``MissingColumnsError`` unless every required column is among ``columns``."""
         found = list(columns)
-        if absent := [column for column in self.required if column not in found]:
+        if absent := [column for column in _types(self.required) if column not in found]:
             raise MissingColumnsError(f"Missing columns in {self.name}: {absent}; found {found}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -44,60 +44,57 @@ class Layout:
         return rows.withColumns(casts) if casts else rows
 
 
-def _typed(kind: str, *columns: str) -> dict[str, str]:
-    return dict.fromkeys(columns, kind)
+FEATURE_ARRAYS = ("input_ids", "attention_mask", "labels")
+HIT_POSITION = ("keyword_pos", "hit_pos")
 
+# The columns that may identify a corpus row, depending on where it came from.
+CORPUS_KEY = ("origin", "row_id", "file_id", *HIT_POSITION)
 
-FEATURE_ARRAYS = ("input_ids", "attention_mask", "labels")
-HIT_POSITION = _typed("int", "keyword_pos", "hit_pos")
-_PAIR = _typed("string", "input", "output")
+# What the jobs accept. Rows without an id are numbered.
+PAIRS = Layout("existing pairs", "input string, output string", optional="pair_id bigint")
+ARTICLES = Layout(
+    "articles",
+    "title string, link string, snippet string, content string",
+    optional="article_id bigint, file_id bigint, keyword_pos int, hit_pos int",
+)
+CORPUS = Layout(
+    "the corpus",
+    "input string, output string",
+    optional="row_id bigint, file_id bigint, keyword_pos int, hit_pos int",
+)
+FEATURES = Layout(
+    "token features", "input_ids array<int>, attention_mask array<int>, labels array<int>"
+)
+PROMPTS = Layout("prompts", "input string", optional="example_id bigint")
+EVAL_PAIRS = Layout("evaluation pairs", "input string, output string", optional="example_id bigint")
 
-FILE_BODIES = Layout("file bodies", {"file_id": "bigint"} | _typed("string", "file_name", "body"))
+# The stored tables and logs.
+FILE_BODIES = Layout("file bodies", "file_id bigint, file_name string, body string")
 SEARCH_REPLIES = Layout(
     "search replies",
-    {
-        "reply_id": "bigint",
-        "keyword": "string",
-        "fetched_at": "timestamp",
-        "http_status": "int",
-        "body": "string",
-    },
+    "reply_id bigint, keyword string, fetched_at timestamp, http_status int, body string",
 )
 PAGE_FETCHES = Layout(
-    "page fetches",
-    {"fetch_id": "bigint", "fetched_at": "timestamp"} | _typed("string", "url", "html", "error"),
-)
-CRAWL = Layout("crawled pages", {"page_id": "bigint"} | _typed("string", "url", "html"))
-DOCUMENTS = Layout("documents", {"doc_id": "bigint", "text": "string"})
-ARTICLES = Layout(
-    "articles",
-    _typed("string", "title", "link", "snippet", "content"),
-    _typed("bigint", "article_id", "file_id") | HIT_POSITION,
+    "page fetches", "fetch_id bigint, url string, fetched_at timestamp, html string, error string"
 )
+CRAWL = Layout("crawled pages", "page_id bigint, url string, html string")
+DOCUMENTS = Layout("documents", "doc_id bigint, text string")
 STORED_ARTICLES = Layout(
-    "stored articles", {"article_id": "bigint"} | ARTICLES.required | {"collected_at": "timestamp"}
+    "stored articles", f"article_id bigint, {ARTICLES.required}, collected_at timestamp"
+)
+STORED_PAIRS = Layout("stored pairs", f"pair_id bigint, {PAIRS.required}, link string, topic string")
+STORED_FEATURES = Layout("stored token features", f"feature_id bigint, {FEATURES.required}")
+STORED_EVAL_PAIRS = Layout(
+    "stored evaluation pairs", f"example_id bigint, {EVAL_PAIRS.required}, topic string"
 )
-PAIRS = Layout("existing pairs", _PAIR, {"pair_id": "bigint"} | _typed("string", "link", "topic"))
-CORPUS = Layout("the corpus", _PAIR, _typed("bigint", "row_id", "file_id") | HIT_POSITION)
-FEATURES = Layout("token features", _typed("array<int>", *FEATURE_ARRAYS), {"feature_id": "bigint"})
-STORED_FEATURES = Layout("token features", {"feature_id": "bigint"} | FEATURES.required)
 CHECKPOINTS = Layout(
-    "checkpoints",
-    {
-        "checkpoint_id": "bigint",
-        "run_name": "string",
-        "epoch": "int",
-        "token_logits": "array<float>",
-    },
+    "checkpoints", "checkpoint_id bigint, run_name string, epoch int, token_logits array<float>"
 )
-PROMPTS = Layout("prompts", {"input": "string"}, {"example_id": "bigint"})
-EVAL_PAIRS = Layout("evaluation pairs", _PAIR, {"example_id": "bigint", "topic": "string"})
 PREDICTIONS = Layout(
     "predictions",
-    _typed("bigint", "prediction_id", "example_id")
-    | {"predicted_at": "timestamp"}
-    | _typed("string", "model", "prediction"),
+    "prediction_id bigint, example_id bigint, model string, predicted_at timestamp, "
+    "prediction string",
 )
 PROMPT_REQUESTS = Layout(
-    "prompt requests", {"request_id": "bigint", "received_at": "timestamp", "input_text": "string"}
+    "prompt requests", "request_id bigint, received_at timestamp, input_text string"
 )

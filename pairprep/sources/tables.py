@@ -12,12 +12,12 @@ TABLES = {
     "page_fetches": layouts.PAGE_FETCHES,
     "pages": layouts.CRAWL,
     "scraped_articles": layouts.STORED_ARTICLES,
-    "legacy_pairs": layouts.PAIRS,
+    "legacy_pairs": layouts.STORED_PAIRS,
     "corpus_files": layouts.FILE_BODIES,
     "documents": layouts.DOCUMENTS,
     "token_features": layouts.STORED_FEATURES,
     "model_checkpoints": layouts.CHECKPOINTS,
-    "eval_pairs": layouts.EVAL_PAIRS,
+    "eval_pairs": layouts.STORED_EVAL_PAIRS,
     "model_predictions": layouts.PREDICTIONS,
     "prompt_requests": layouts.PROMPT_REQUESTS,
 }
@@ -38,5 +38,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         columns = storage.parquet_footer(spark, first_file.path).columns
         folders = first_file.path.split("/")[:-1]
         layout.check(columns + [folder.split("=")[0] for folder in folders if "=" in folder])
-    rows = spark.read.schema(layout.ddl).parquet(path)
+    rows = spark.read.schema(layout.required).parquet(path)
     return spread_small_input(rows, path) if spread else rows

@@ -51,7 +51,7 @@ class Feed:
     files_per_batch: int = 10_000
 
     def read(self, layout: Layout) -> DataFrame:
-        reader = self.spark.readStream.schema(layout.ddl)
+        reader = self.spark.readStream.schema(layout.required)
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(str(self.inbox), recursiveFileLookup=True)
 

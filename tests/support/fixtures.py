@@ -1,0 +1,57 @@
+"""The session and the data sets that tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from pairprep.functions.vocabulary import Vocabulary
+from pairprep.session import build_session
+from tests.support import odd_tables
+from tests.support.dataset import Dataset
+
+# Folders below TEST_DATA_DIR to check against, besides the two that the tests build themselves.
+STORED_DATASETS = os.environ.get("TEST_DATASETS", "sf0.001").split()
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # No result may depend on the time zone, so use one that is not a whole hour from UTC.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session("pairprep-tests", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def vocabulary(spark):
+    return Vocabulary.installed(spark)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    odd_tables.write_tables(folder, odd_tables.odd_rows())
+    return Dataset(folder)
+
+
+@pytest.fixture(scope="session")
+def medium():
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["awkward", "empty", *STORED_DATASETS])
+def data(request, tmp_path_factory):
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward")
+    if request.param == "empty":
+        folder = tmp_path_factory.mktemp("empty")
+        odd_tables.write_tables(folder, {})
+        return Dataset(folder)
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)

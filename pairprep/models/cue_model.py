@@ -53,15 +53,23 @@ def _strongest_cues(
 
 
 def _typical_words(rows: DataFrame) -> DataFrame:
+    """Count, for each cue, its ``answers`` and in how many of them its commonest words occur."""
     commonest_first = Window.partitionBy("cue").orderBy(F.desc("count"), "word")
-    return (
-        rows.select("cue", F.explode("said").alias("word"))
+    # Every answer also counts for the empty word, whose count is thus the number of answers.
+    counts = (
+        rows.select("cue", F.explode(F.array_append("said", "")).alias("word"))
         .groupBy("cue", "word")
         .count()
         .withColumn("rank", F.row_number().over(commonest_first))
-        .where(f"rank <= {TYPICAL_WORDS}")
+        .where(f"rank <= {TYPICAL_WORDS + 1}")
         .groupBy("cue")
-        .agg(F.collect_list("word").alias("typical"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"))
+    )
+    return counts.selectExpr(
+        "cue",
+        "counts",
+        "counts[''] AS answers",
+        "aggregate(map_values(counts), -counts[''], (total, count) -> total + count) AS words",
     )
 
 
@@ -74,10 +82,12 @@ def train(corpus: DataFrame, key: Sequence[str] = ("origin", "row_id")) -> DataF
     cues = storage.materialize(_cue_strengths(rows), "cues")
     strongest = _strongest_cues(rows, key, cues, cues.select("cue", "questions"))
     cued = storage.materialize(rows.drop("asked").join(strongest, list(key)), "cued-answers")
+    # An answer's fit is the overlap that it can expect with another answer to the same cue.
+    shared = "aggregate(array_intersect(map_keys(counts), said), 0L, (n, word) -> n + counts[word])"
     candidates = lookup(cued, _typical_words(cued), "cue", key, "inner").select(
         "cue",
         "strength",
-        F.expr("size(array_intersect(said, typical)) / (size(said) + size(typical)) AS fit"),
+        F.expr(f"{shared} / (size(said) * answers + words + 1) AS fit"),
         F.substring_index("output", " ", MAX_ANSWER_WORDS).alias("answer"),
     )
     best_answer = F.max(F.struct("fit", "answer"))["answer"]

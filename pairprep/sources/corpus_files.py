@@ -1,5 +1,7 @@
 """Corpus CSV files delivered by others, where each file has its own header and may be damaged."""
 
+import codecs
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,8 @@ def read_corpus_files(
     """
     folder = TextFolder(spark, path, "csv")
     limit = folder.bytes_per_task if split_above_bytes is None else split_above_bytes
+    # A file of just a byte order mark has no line, and would vanish if it were read by lines.
+    limit = max(limit, len(codecs.BOM_UTF8))
     records = split_records(folder.bodies(limit))
     if folder.has_files_over(limit):
         records = records.unionByName(join_lines(folder.lines_of_files_over(limit)))

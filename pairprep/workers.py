@@ -39,9 +39,9 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """Wrap a function from Arrow arrays to an Arrow array as a column function."""
+    """Wrap a function annotated from ``pa.Array`` to ``pa.Array`` as a column function."""
     ship_package(SparkSession.active())
-    return F.arrow_udf(function, return_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(function, return_type)
 
 
 def map_distinct(values: pa.Array, function: Callable[[list[str]], list[str]]) -> pa.Array:

@@ -55,3 +55,21 @@ def data(request, tmp_path_factory):
         odd_tables.write_tables(folder, {})
         return Dataset(folder)
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -136,7 +136,7 @@ def _evaluation():
     requests = [(BIG + n, _at(13 * n * (-1) ** n), text) for n, text in enumerate(TEXTS)]
     requests += [(n, _at(-40_000), f"rare prompt {n}" if n % 3 else "hot") for n in range(400)]
     return {
-        "eval_pairs": examples,
+        "eval_pairs": [*examples, (-2, "Nobody has\x1canswered this.", "No.", None)],
         "model_predictions": predictions,
         "prompt_requests": requests + requests[:30],
     }

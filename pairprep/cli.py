@@ -152,14 +152,22 @@ def tokenize(spark: SparkSession, args: Namespace) -> None:
     "input output",
     _vocabulary_options,
     _LENGTH,
+    _option("--base", metavar="PATH", help="a saved model to go on from"),
     _option("--validation", metavar="PATH", help="features to validate on; by default the input"),
     _option("--epochs", type=int, default=EPOCHS),
 )
 def fine_tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the token model on stored features and save its best checkpoint."""
-    vocabulary = _vocabulary(spark, args)
-    settings = {"epochs": args.epochs, "max_length": args.max_length}
-    return training.fine_tune(spark, args.input, args.output, vocabulary, args.validation, **settings)
+    return training.fine_tune(
+        spark,
+        args.input,
+        args.output,
+        _vocabulary(spark, args),
+        base_dir=args.base,
+        validation_path=args.validation,
+        epochs=args.epochs,
+        max_length=args.max_length,
+    )
 
 
 @_job("input output", _model_option("--model"))

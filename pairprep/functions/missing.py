@@ -16,7 +16,7 @@ FETCH_FAILED = "Failed to fetch content."
 
 def is_present(text: Column) -> Column:
     """True for text that is neither null nor, exactly, one of the missing spellings."""
-    return F.isnotnull(na_to_null(text))
+    return text.isin(*MISSING_SPELLINGS).eqNullSafe(False)
 
 
 def na_to_null(text: Column) -> Column:

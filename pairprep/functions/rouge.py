@@ -12,24 +12,24 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pairprep.functions.patterns import LOWER_CASE_AND_DIGITS
 from pairprep.workers import batch_udf
 
 METRICS = ("rouge1", "rouge2", "rougeL", "rougeLsum")
 MEASURES = ("precision", "recall", "fmeasure")
 
-_TOKEN_CHARACTERS = "a-z0-9"
 _MIRRORED_BYTES = bytes(int(f"{byte:08b}"[::-1], 2) for byte in range(256))
 _COLUMNS_IN_MEMORY = 2048
 
 
 def rouge_tokens(text: Column) -> Column:
     """Lower-case a text and list its runs of a-z and 0-9, unstemmed."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_TOKEN_CHARACTERS}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{LOWER_CASE_AND_DIGITS}]+"), 0)
 
 
 def _token_lines(text: Column) -> Column:
     """The same tokens between spaces and line feeds, which reach Python faster than an array."""
-    return F.regexp_replace(F.lower(text), f"[^{_TOKEN_CHARACTERS} \n]++", " ")
+    return F.regexp_replace(F.lower(text), f"[^{LOWER_CASE_AND_DIGITS} \n]", " ")
 
 
 def _shared_ngrams(prediction: list[str], target: list[str], n: int) -> int:

@@ -7,13 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pairprep.functions.patterns import all_up_to
 from pairprep.workers import batch_udf, map_distinct
 
-# Unicode White_Space plus U+001C to U+001F, without the plain space. Java's \s is narrower.
-OTHER_WHITESPACE = (
-    r"\x09-\x0D\x1C-\x1F\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-WHITESPACE = f"[ {OTHER_WHITESPACE}]"
+# Unicode White_Space plus U+001C to U+001F, which is white space to Python. Java's \s is narrower.
+_WHITESPACE = r"[\p{IsWhite_Space}\x1C\x1D\x1E\x1F]"
 
 _DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -39,19 +37,21 @@ def html_unescape(text: Column) -> Column:
 
 def strip_tags(text: Column) -> Column:
     """Delete each shortest span from ``<`` to ``>`` that holds no line feed."""
+    span = "<" + all_up_to(r">\n")
     # The second branch steps over a span that never closes, which keeps the scan linear.
-    return F.regexp_replace(text, r"<[^>\n]*+>|(<[^>\n]*+)", "$1")
+    stripped = F.regexp_replace(text, f"{span}>|({span})", "$1")
+    return F.when(F.contains(text, F.lit("<")), stripped).otherwise(text)
 
 
 def collapse_whitespace(text: Column) -> Column:
     """Turn each run of white space into one space."""
     # A lone space is already right, and not matching it saves one replacement per word.
-    return F.regexp_replace(text, f" {WHITESPACE}++|[{OTHER_WHITESPACE}]{WHITESPACE}*+", " ")
+    return F.regexp_replace(text, f"{_WHITESPACE}(?:{_WHITESPACE}+|(?<! ))", " ")
 
 
 def strip_edges(text: Column) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(text, rf"\A{WHITESPACE}++|(?<!{WHITESPACE}){WHITESPACE}++\z", "")
+    return F.regexp_extract(text, rf"(?s)\A(?>{_WHITESPACE}*)(.*[^{_WHITESPACE}])", 1)
 
 
 def lowercase(text: Column) -> Column:

@@ -21,7 +21,7 @@ _NO_CUE = ""
 
 
 def _words(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{javaLetterOrDigit}+"), 0))
 
 
 def _cue_strengths(rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def _strongest_cues(
 ) -> DataFrame:
     """Return ``(*key, strength, cue)``: the strongest of ``cues`` among each row's ``asked`` words."""
     words = rows.select(*key, F.explode("asked").alias("cue"))
-    known = lookup(words, cues.select("cue", "strength"), "cue", key, "inner", cue_counts)
+    known = lookup(words, cues.select("cue", "strength"), "cue", key, "inner", key_counts=cue_counts)
     fallback = rows.select(*key, F.lit(_NO_CUE).alias("cue"), F.lit(0.0).alias("strength"))
     strongest = F.max(F.struct("strength", "cue")).alias("strongest")
     return known.unionByName(fallback).groupBy(*key).agg(strongest).select(*key, "strongest.*")

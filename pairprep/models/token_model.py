@@ -28,6 +28,7 @@ EXPERTS = ("follow", "copy", "overall")
 _COUNT_TIERS = 64
 TIERS = _COUNT_TIERS + 4
 
+PAIRS_SCHEMA = "previous int, label int, count bigint"
 COUNTS_SCHEMA = (
     "token int, frequency bigint, followed bigint, unlisted bigint, tier int, "
     "next_ids array<int>, next_counts array<bigint>"
@@ -39,10 +40,13 @@ class Checkpoint:
     """The mixture weights after an epoch, one row per tier, and their mean validation loss."""
 
     epoch: int
-    eval_loss: float
+    eval_loss: float | None
     weights: list[list[float]]
 
 
+UNTRAINED = Checkpoint(0, None, [[1 / len(EXPERTS)] * len(EXPERTS)] * TIERS)
+
+
 def label_events(features: DataFrame, markers: Markers) -> DataFrame:
     """Count the label positions by all that the model sees of them.
 
@@ -63,9 +67,16 @@ def label_events(features: DataFrame, markers: Markers) -> DataFrame:
     ).agg(F.count("*").alias("positions"))
 
 
-def count_experts(events: DataFrame, markers: Markers) -> DataFrame:
+def count_pairs(events: DataFrame, learned_before: DataFrame | None = None) -> DataFrame:
+    """Count how often each label follows each other, on top of an earlier model's counts."""
+    pairs = events.selectExpr("previous", "label", "positions AS count")
+    if learned_before is not None:
+        pairs = pairs.unionByName(learned_before)
+    return pairs.groupBy("previous", "label").agg(F.sum("count").alias("count"))
+
+
+def count_experts(pairs: DataFrame, markers: Markers) -> DataFrame:
     """Return the model's table: for each id its frequency and its commonest successors."""
-    pairs = events.groupBy("previous", "label").agg(F.sum("positions").alias("count"))
     commonest_first = Window.partitionBy("previous").orderBy(F.desc("count"), "label")
     listed = F.expr(f"if(rank <= {SUCCESSORS}, struct(label, count), NULL)")
     contexts = (
@@ -94,14 +105,18 @@ def count_experts(events: DataFrame, markers: Markers) -> DataFrame:
     )
 
 
-def expert_probabilities(
-    events: DataFrame, counts: DataFrame, positions: int, markers: Markers
-) -> DataFrame:
+def label_entropy(events: DataFrame) -> tuple[int | None, float | None]:
+    """Return the number of label positions and the entropy, in nats, of their ids."""
+    frequencies = events.groupBy("label").agg(F.sum("positions").alias("n"))
+    return tuple(frequencies.selectExpr("sum(n)", "ln(sum(n)) - sum(n * ln(n)) / sum(n)").first())
+
+
+def expert_probabilities(events: DataFrame, counts: DataFrame, markers: Markers) -> DataFrame:
     """Give each event its tier and each expert's probability of its label.
 
-    ``positions`` is the number of labels behind ``counts``. ``follow_unseen`` is what ``follow``
-    would be had this one position not been counted.
+    ``follow_unseen`` is what ``follow`` would be had this one position not been counted.
     """
+    all_labels = counts.agg(F.sum("frequency")).scalar()
     contexts = counts.drop("frequency").withColumnRenamed("token", "previous")
     frequencies = counts.selectExpr("token AS label", "frequency")
     return (
@@ -109,7 +124,7 @@ def expert_probabilities(
         .join(F.broadcast(frequencies), "label", "left")
         .withColumn("seen", F.expr("get(next_counts, int(array_position(next_ids, label)) - 1)"))
         .fillna(0)
-        .withColumn("overall", F.expr(f"(frequency + 1 / {markers.size}) / {positions + 1}"))
+        .withColumn("overall", (F.col("frequency") + 1 / markers.size) / (all_labels + 1))
         .selectExpr(
             "tier",
             "positions",
@@ -162,7 +177,7 @@ def fit_weights(
         validation = storage.materialize(validation, "validation-probabilities")
         if validation.isEmpty():
             raise ValueError("The validation features hold no usable label")
-    equal_shares = np.full((TIERS, len(EXPERTS)), 1 / len(EXPERTS))
+    equal_shares = np.array(UNTRAINED.weights)
     _, explained = _one_pass(training, equal_shares)
     for epoch in range(1, epochs + 1):
         shares = (explained + equal_shares) / (explained.sum(axis=1, keepdims=True) + 1)

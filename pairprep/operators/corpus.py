@@ -92,20 +92,20 @@ def combine(
     return null_missing(union_corpora(pairs, blank_sentinels(articles, sentinels)))
 
 
-def clean(combined: DataFrame, lower: bool = True) -> DataFrame:
-    """Drop incomplete pairs and clean the rest. Text that cleans to nothing stays, as ``''``."""
-    cleaned = on_both_sides(drop_missing(combined), clean_text)
-    return on_both_sides(cleaned, lowercase) if lower else cleaned
+def combined_pairs(pairs: DataFrame) -> DataFrame:
+    """Return the rows of ``combine`` that existing pairs alone give."""
+    return null_missing(align_pairs(pairs))
 
 
-def prepare_articles(articles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Return the clean corpus rows that articles alone give; works on a stream too."""
-    return clean(null_missing(align_articles(blank_sentinels(articles), carry)))
+def combined_articles(articles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Return the rows of ``combine`` that articles alone give; works on a stream too."""
+    return null_missing(align_articles(blank_sentinels(articles), carry))
 
 
-def prepare_pairs(pairs: DataFrame) -> DataFrame:
-    """Return the clean corpus rows that existing pairs alone give."""
-    return clean(null_missing(align_pairs(pairs)))
+def clean(combined: DataFrame, lower: bool = True) -> DataFrame:
+    """Drop incomplete pairs and clean the rest. Text that cleans to nothing stays, as ``''``."""
+    cleaned = on_both_sides(drop_missing(combined), clean_text)
+    return on_both_sides(cleaned, lowercase) if lower else cleaned
 
 
 def texts_by_side(pairs: DataFrame, *keep: str) -> DataFrame:

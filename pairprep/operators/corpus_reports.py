@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairprep.functions.barriers import rows_where_not_null
 from pairprep.functions.missing import CONTENT_NOT_FOUND, FETCH_FAILED, is_present
 from pairprep.functions.text import CLEANING_STEPS, clean_text, lowercase
 from pairprep.operators.corpus import NEW, OLD, SIDES, combine, drop_missing, texts_by_side
@@ -24,11 +25,9 @@ def row_audit(pairs: DataFrame, articles: DataFrame) -> DataFrame:
         .when(is_article & (output == FETCH_FAILED), "fetch_failed")
         .when(~(has_input & has_output), "emptied")
     )
-    # Exploding drops the sound rows; a filter would be pushed down and clean every text twice.
-    problems = F.explode(F.array_compact(F.array(reason))).alias("reason")
     return (
         combine(pairs, articles, sentinels=())
-        .select("origin", "row_id", problems)
+        .select("origin", "row_id", rows_where_not_null(reason).alias("reason"))
         .withColumn("dropped", F.col("reason").isin(*DROPPING_REASONS))
     )
 

@@ -72,7 +72,7 @@ def _distinct_estimate(column: str) -> Column:
 def link_count_estimate(hits: DataFrame) -> DataFrame:
     """Estimate each host's distinct links and keywords from mergeable sketches, in one shuffle."""
     return (
-        hits.dropna(subset="link")
+        hits.where("link IS NOT NULL")
         .groupBy(url_host(F.col("link")).alias("host"))
         .agg(
             _distinct_estimate("link").alias("links"),

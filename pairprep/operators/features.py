@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.functions import tokens
+from pairprep.functions.barriers import computed_once
 from pairprep.functions.tokens import IGNORED_LABEL, MAX_LENGTH
 from pairprep.functions.vocabulary import Markers, Vocabulary
 from pairprep.operators.corpus import SIDES, on_both_sides
@@ -76,4 +77,13 @@ def usable_features(
     features: DataFrame, markers: Markers = Markers(), max_length: int = MAX_LENGTH
 ) -> DataFrame:
     """Keep the rows that are fit for training."""
-    return features.where(feature_status(markers, max_length) == "ok")
+    status = computed_once(feature_status(markers, max_length))
+    return features.withColumn("status", status).where("status = 'ok'").drop("status")
+
+
+def invalid_features(
+    features: DataFrame, markers: Markers = Markers(), max_length: int = MAX_LENGTH
+) -> DataFrame:
+    """Return the keys and the ``status`` of all other rows."""
+    status = computed_once(feature_status(markers, max_length))
+    return features.withColumn("status", status).where("status != 'ok'").drop(*FEATURE_ARRAYS)

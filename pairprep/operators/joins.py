@@ -1,61 +1,69 @@
 """Joins that stay balanced when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.session import task_count
 
 ROWS_PER_SALT = 1_000
+SALTS_PER_TASK = 8
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def _hot_keys(key_counts: DataFrame, rows_per_salt: int) -> DataFrame:
-    """Return ``(key_hash, salts)`` for the most frequent keys: 12 bytes each, in bounded number."""
-    key, count = (F.col(column) for column in key_counts.columns)
-    salts = F.least(F.ceil(count / rows_per_salt), F.lit(8 * task_count(key_counts.sparkSession)))
+def _hot_keys(key_counts: DataFrame, rows_per_salt: int, max_salts: int) -> pa.Table:
+    """Return ``(hot_key, salts)`` for at most ``MAX_HOT_KEYS`` of the most frequent keys."""
     return (
-        key_counts.where(count > rows_per_salt)
-        .groupBy(F.xxhash64(key).alias("key_hash"))
-        .agg(F.max(salts).cast("int").alias("salts"))
-        .orderBy(F.desc("salts"), "key_hash")
+        key_counts.toDF("hot_key", "count")
+        .where(f"count > {rows_per_salt}")
+        .orderBy(F.desc("count"))
+        .selectExpr("hot_key", f"int(least(ceil(count / {rows_per_salt}), {max_salts})) AS salts")
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
 
 
+def _with_salt(side: DataFrame, key: str, salts: DataFrame, salt: str) -> DataFrame:
+    marked = side.join(salts, F.expr(f"{key} <=> hot_key"), "left")
+    return marked.selectExpr("* EXCEPT (hot_key, salts)", f"{salt} AS salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
     identity: Sequence[str],
-    how: str = "left",
+    how: Literal["left", "inner"] = "left",
+    *,
+    wide: bool = False,
     key_counts: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join ``rows`` to the one ``table`` row with their key, spreading frequent keys over tasks.
 
     Rows of a frequent key are salted by their ``identity`` columns and meet one copy of the table
-    row per salt; all other keys join as usual. Adaptive skew handling is not enough here: it goes
-    by the size of the narrow input rows, while the cost lies in the wide rows that come out.
+    row per salt; all other keys join as usual. The keys are counted right away, unless
+    ``key_counts`` already holds ``(key, number of rows)``.
 
-    ``key_counts`` is ``(key, number of rows)``; pass it if it is at hand, to save counting again.
+    Pass ``wide`` if the table's rows are much larger than the others. Spark sizes tasks, and spots
+    skew, by a join's input, whereas the cost then lies in its output; so the join is made to use
+    all tasks.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
+    spark, tasks, on = rows.sparkSession, task_count(rows.sparkSession), [key]
     if key_counts is None:
         key_counts = rows.groupBy(key).count()
-    hot_keys = F.broadcast(_hot_keys(key_counts, rows_per_salt))
-    salts = F.coalesce("salts", F.lit(1))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("key_hash", F.xxhash64(key)).join(hot_keys, "key_hash", "left")
-
-    salted = with_salts(rows).withColumn("salt", F.pmod(F.hash(*identity), salts))
-    copies = with_salts(table).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted, copies = (side.drop("key_hash", "salts") for side in (salted, copies))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    if hot_keys := _hot_keys(key_counts, rows_per_salt, max_salts=SALTS_PER_TASK * tasks):
+        salts = F.broadcast(spark.createDataFrame(hot_keys))
+        rows = _with_salt(rows, key, salts, f"pmod(hash({', '.join(identity)}), nvl(salts, 1))")
+        table = _with_salt(table, key, salts, "explode(sequence(0, nvl(salts, 1) - 1))")
+        on.append("salt")
+    if wide:
+        rows, table = rows.repartition(tasks, *on), table.hint("merge")
+    return rows.join(table, on, how).drop("salt")
 
 
 def narrow_to(

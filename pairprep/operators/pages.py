@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairprep.functions.barriers import rows_where_not_null
 from pairprep.functions.markup import container_selector, extract_article
 from pairprep.functions.missing import CONTENT_NOT_FOUND, FETCH_FAILED
 from pairprep.functions.text import clean_text, lowercase
@@ -29,7 +30,9 @@ def stored_fetch(fetches: DataFrame) -> Fetch:
 
     def fetch(links: DataFrame) -> DataFrame:
         attempts = latest_attempts(narrow_to(fetches, links, ["url"]))
-        fetched = links.join(attempts.select("url", "fetch_id", "html", "error"), "url", "left")
+        # The attempts are already partitioned and sorted by url, so merging moves no page again.
+        found = attempts.select("url", "fetch_id", "html", "error").hint("merge")
+        fetched = links.join(found, "url", "left")
         return fetched.withColumn("error", F.nvl2("fetch_id", "error", F.lit("not_fetched")))
 
     return fetch
@@ -65,9 +68,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
     return _inspect(pages, "text", extract_article)
 
 
-def with_container(pages: DataFrame) -> DataFrame:
-    """Keep the pages that arrived and have a main text; this is cheaper than extracting it."""
-    return pages.where(F.isnotnull(container_selector(_usable_html())))
+def extracted_articles(fetches: DataFrame) -> DataFrame:
+    """Return ``(fetch_id, content)`` once for each logged fetch whose page has a main text."""
+    content = rows_where_not_null(extract_article(_usable_html())).alias("content")
+    return fetches.select("fetch_id", content).dropDuplicates(["fetch_id"])
 
 
 def article_content() -> Column:
@@ -81,7 +85,7 @@ def attach_content(
 ) -> DataFrame:
     """Give every hit the ``content`` of its link; ``texts`` is ``page_texts`` of distinct urls."""
     by_link = texts.select(F.col("url").alias("link"), "status", "text")
-    joined = lookup(hits, by_link, "link", identity, key_counts=link_counts)
+    joined = lookup(hits, by_link, "link", identity, wide=True, key_counts=link_counts)
     return joined.select(*hits.columns, article_content().alias("content"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.functions import tokens
+from pairprep.functions.barriers import computed_once
 from pairprep.functions.text import lowercase
 from pairprep.functions.tokens import MARKERS_PER_TEXT, MAX_LENGTH, text_capacity
 from pairprep.functions.vocabulary import Vocabulary
@@ -45,14 +46,13 @@ def truncated_targets(
     """For each target that the limit cuts, give its full length and the text that is kept."""
     room = text_capacity(max_length)
     # An id spells at least one byte, so shorter targets fit without being encoded.
-    ids = tokens.encode_tokens(F.expr(f"if(octet_length(output) > {room}, output, NULL)"), vocabulary)
-    # Exploding drops the targets that fit; a filter would be pushed down and encode twice.
-    too_long = F.explode(F.filter(F.array(ids), lambda each: F.array_size(each) > room))
-    return corpus.select("origin", "row_id", too_long.alias("ids")).select(
-        "origin",
-        "row_id",
-        F.size("ids").alias("n_tokens"),
-        tokens.decode_tokens(F.slice("ids", 1, room), vocabulary).alias("kept_text"),
+    long_output = F.expr(f"if(octet_length(output) > {room}, output, NULL)")
+    ids = computed_once(tokens.encode_tokens(long_output, vocabulary))
+    kept_text = tokens.decode_tokens(F.slice("ids", 1, room), vocabulary)
+    return (
+        corpus.select("origin", "row_id", ids.alias("ids"))
+        .where(f"array_size(ids) > {room}")
+        .select("origin", "row_id", F.size("ids").alias("n_tokens"), kept_text.alias("kept_text"))
     )
 
 

@@ -53,7 +53,7 @@ def repair_failed_articles(articles: DataFrame, fetches: DataFrame, path: str) -
     texts = pages.page_texts(pages.latest_attempts(relevant)).select(
         F.col("url").alias("link"), "fetch_id", pages.article_content().alias("content")
     )
-    table.upsert(lookup(failed, texts, "link", ["article_id"], "inner"))
+    table.upsert(lookup(failed, texts, "link", ["article_id"], "inner", wide=True))
     return table.read()
 
 
@@ -61,13 +61,14 @@ def start_corpus(pairs: DataFrame, path: str) -> None:
     """Store the cleaned existing pairs as the corpus, unless it was started before."""
     table = corpus_table(pairs.sparkSession, path)
     if not table.exists():
-        table.replace(corpus.prepare_pairs(pairs))
+        table.replace(corpus.clean(corpus.combined_pairs(pairs)))
 
 
 def append_articles(delivery: DataFrame, path: str) -> None:
     """Clean a delivery of articles and add those that the stored corpus lacks."""
     dated = delivery.withColumn("day", utc_day(F.col("collected_at")))
-    corpus_table(delivery.sparkSession, path).insert_new(corpus.prepare_articles(dated, ["day"]))
+    rows = corpus.combined_articles(dated, carry=["day"])
+    corpus_table(delivery.sparkSession, path).insert_new(rows, finish=corpus.clean)
 
 
 def corpus_growth(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +78,7 @@ def corpus_growth(spark: SparkSession, path: str) -> DataFrame:
     )
     # The window sees one row per day. Existing pairs have no day and so come before all others.
     size = F.sum("added").over(Window.orderBy(F.asc_nulls_first("day")))
-    return days.withColumn("corpus_rows", size).dropna(subset="day")
+    return days.withColumn("corpus_rows", size).where("day IS NOT NULL")
 
 
 def resume_generation(
@@ -93,7 +94,7 @@ def resume_generation(
     """
     spark = examples.sparkSession
     table = prediction_table(spark, path)
-    questions = examples.select("example_id", "input").dropna()
+    questions = examples.select("example_id", "input").where("input IS NOT NULL")
     if not table.exists():
         logged = current_predictions(logged_predictions.where(F.col("model").isin(*models)))
         known = logged.join(questions, "example_id", "left_semi")
@@ -101,6 +102,6 @@ def resume_generation(
     for name, model in models.items():
         answered = table.read().where(F.col("model") == name)
         missing = questions.join(answered, "example_id", "left_anti")
-        generated = predict(missing.repartition(task_count(spark), "example_id"), name, model, settings)
+        generated = predict(missing.repartition(task_count(spark)), name, model, settings)
         table.upsert(generated.withColumn("source", F.lit("generated")))
     return table.read()

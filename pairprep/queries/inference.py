@@ -55,17 +55,15 @@ def compare_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def beam_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted prompt answered by beam search with two trained token models.
 
-    The tuned model is learned from the clean corpus and the original one from the stored features
-    of the earlier corpus. To use neural networks, pass them to ``generation.compare_answers``.
+    The original is trained on the earlier corpus's stored features, and the tuned one goes on from
+    there on the clean corpus. To use neural networks, pass them to ``generation.compare_answers``.
     """
-    features = {
-        FINE_TUNED: storage.scratch_path(spark, "features"),
-        ORIGINAL: table_path(data_dir, "token_features"),
-    }
-    write_corpus_features(spark, data_dir, features[FINE_TUNED])
-    models = {}
-    for name, path in features.items():
-        folder = storage.scratch_path(spark, "model")
-        training.fine_tune(spark, path, folder, Vocabulary.installed(spark))
-        models[name] = load_model(spark, folder)
+    features, original, tuned = (
+        storage.scratch_path(spark, name) for name in ("features", ORIGINAL, FINE_TUNED)
+    )
+    vocabulary = Vocabulary.installed(spark)
+    training.fine_tune(spark, table_path(data_dir, "token_features"), original, vocabulary)
+    write_corpus_features(spark, data_dir, features)
+    training.fine_tune(spark, features, tuned, vocabulary, base_dir=original)
+    models = {FINE_TUNED: load_model(spark, tuned), ORIGINAL: load_model(spark, original)}
     return generation.compare_answers(read_table(spark, data_dir, "prompt_requests"), models)

@@ -4,7 +4,6 @@ import html
 import html.entities
 
 from pairprep.functions.missing import MISSING_SPELLINGS
-from pairprep.functions.text import WHITESPACE
 
 
 def _literal(value: str | int) -> str:
@@ -18,6 +17,7 @@ def _map(entries: dict) -> str:
 
 _NAMED_ENTITIES = _map(html.entities.html5)
 _LOW_NUMBERS = _map({number: html.unescape(f"&#{number};") for number in range(160)})
+_WHITESPACE = r"[\x09-\x0D\x1C-\x1F\x85\p{Z}]"
 _NUMBER = "^#([0-9]+|[xX][0-9a-fA-F]+);?"
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 _CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:·‘’"
@@ -49,11 +49,11 @@ def strip_tags(text: str) -> str:
 
 
 def collapse_whitespace(text: str) -> str:
-    return f"regexp_replace({text}, '{WHITESPACE}+', ' ', 'g')"
+    return f"regexp_replace({text}, '{_WHITESPACE}+', ' ', 'g')"
 
 
 def strip_edges(text: str) -> str:
-    return f"regexp_replace({text}, '^{WHITESPACE}+|{WHITESPACE}+$', '', 'g')"
+    return f"regexp_replace({text}, '^{_WHITESPACE}+|{_WHITESPACE}+$', '', 'g')"
 
 
 def lowercase(text: str) -> str:

@@ -5,6 +5,7 @@ import codecs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairprep.functions.barriers import computed_once
 from pairprep.functions.csv_text import csv_cells, csv_records, header_names, unquote
 from pairprep.functions.missing import MISSING_SPELLINGS
 from pairprep.sources.large_csv import join_lines
@@ -47,10 +48,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         name: F.expr(f"get(cells, int(array_position(header, '{name}')) - 1)")
         for name in CELL_COLUMNS
     }
-    # Filters on the reason cannot be pushed below an explode, so each record is cut only once.
-    cut_once = F.explode(F.array(csv_cells(F.col("record"))))
     return (
-        records.withColumn("cells", cut_once)
+        records.withColumn("cells", computed_once(csv_cells(F.col("record"))))
         .withColumns({"reason": reason} | picked)
         .withColumns({name: unquote(F.col(name)) for name in CELL_COLUMNS})
         .replace(list(MISSING_SPELLINGS), None, list(CELL_COLUMNS))

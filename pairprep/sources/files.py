@@ -55,7 +55,7 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     return rows if 2 * pieces > tasks or tasks < 2 else rows.repartition(tasks)
 
 
-def read_rows(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_rows(spark: SparkSession, path: str, layout: Layout, spread: bool = True) -> DataFrame:
     """Read a job's input, failing at once if it lacks a column that ``layout`` requires.
 
     Columns bind by name and take their declared types; no type is guessed from the data.
@@ -64,7 +64,7 @@ def read_rows(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         rows = spark.read.options(**CSV_READ_OPTIONS).csv(str(path))
     else:
         rows = spark.read.parquet(str(path))
-    return layout.conform(spread_small_input(rows, path))
+    return layout.conform(spread_small_input(rows, path) if spread else rows)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Parquet table that can be updated by key without being rewritten."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +55,16 @@ class KeyedTable:
         """Make ``rows``, which must be unique by key, the table's whole content."""
         self._write(rows, "all")
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table lacks. Readers of such parts need no shuffle."""
+    def insert_new(
+        self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add the rows whose key the table lacks. Readers of such parts need no shuffle.
+
+        ``finish`` does any costly work that keeps keys as they are, on the new rows only.
+        """
         key = list(self.key)
         stored_keys = narrow_to(self.read().select(key), rows, key)
-        self._write(rows.dropDuplicates(key).join(stored_keys, key, "left_anti"), "new")
+        self._write(finish(rows.dropDuplicates(key).join(stored_keys, key, "left_anti")), "new")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows by key, and fold the parts into one when they get many."""
@@ -67,13 +73,10 @@ class KeyedTable:
             self.replace(self.read())
 
     def obsolete_parts(self) -> list[str]:
-        """List the superseded and abandoned parts that precede the last finished write."""
+        """List the superseded and abandoned parts that lie before all parts still in use."""
         live = self._live_parts()
-        return [
-            storage.child(self.path, part)
-            for part in self._parts()
-            if live and part < live[0] and part not in live
-        ]
+        unused = [part for part in self._parts() if live and part < min(live)]
+        return [storage.child(self.path, part) for part in unused]
 
     def _parts(self) -> list[str]:
         return list(filter(_PART_NAME.fullmatch, storage.child_names(self.spark, self.path)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pairprep import storage
 from pairprep.session import small_table, task_count
 
+_SMALL_FILE_BYTES = 256 << 10
 _MIN_BYTES_PER_TASK = 4 << 20
 _MAX_BYTES_PER_TASK = 64 << 20
 
@@ -36,6 +37,10 @@ class TextFolder:
     def _total_bytes(self) -> int:
         return storage.total_bytes(self._spark, self._path)
 
+    @cached_property
+    def _names(self) -> list[str]:
+        return [path.rpartition("/")[2] for path in storage.input_files(self._files)]
+
     @property
     def bytes_per_task(self) -> int:
         """A fair share of the folder for one task; a larger file is worth splitting."""
@@ -46,15 +51,17 @@ class TextFolder:
         """Return ``(file_id, file_name, body)`` for each file that is not empty or too large."""
         files = self._files if max_bytes is None else self._files.where(f"length <= {max_bytes}")
         bodies = files.select(*_identified("_metadata.file_name"), F.expr("string(content) AS body"))
-        # Spark starts a task for every 32 files, however tiny they are.
-        tasks = math.ceil(self._total_bytes / self.bytes_per_task)
-        return bodies.coalesce(max(tasks, task_count(self._spark)))
+        if self._total_bytes >= len(self._names) * _SMALL_FILE_BYTES:
+            return bodies
+        # Spark starts a task for every 32 files, however tiny, and puts the largest together.
+        tasks = min(math.ceil(self._total_bytes / _SMALL_FILE_BYTES), task_count(self._spark))
+        return bodies.repartition(max(tasks, self._total_bytes // _MAX_BYTES_PER_TASK, 1))
 
     def empty_files(self) -> DataFrame:
         """Return the same columns for files of zero bytes, which Spark lists but never reads."""
-        names = [(path.rpartition("/")[2],) for path in storage.input_files(self._files)]
-        read = self._files.select(F.col("_metadata.file_name").alias("name"))
-        unread = small_table(self._spark, names, "name string").join(read, "name", "left_anti")
+        listed = small_table(self._spark, list(zip(self._names)), "name string")
+        read = self._files.selectExpr("_metadata.file_name AS name")
+        unread = listed.join(read.coalesce(task_count(self._spark)), "name", "left_anti")
         return unread.select(*_identified("name"), F.lit("").alias("body"))
 
     def has_files_over(self, size: int) -> bool:

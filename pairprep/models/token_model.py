@@ -88,20 +88,24 @@ def count_experts(pairs: DataFrame, markers: Markers) -> DataFrame:
             F.sort_array(F.collect_list(listed)).alias("next"),
         )
     )
-    frequencies = pairs.groupBy(F.col("label").alias("token")).agg(F.sum("count").alias("frequency"))
-    marker = f"array({markers.size}, {markers.start}, {markers.end}, {markers.pad})"
-    return contexts.join(frequencies, "token", "full").fillna(0).selectExpr(
-        "token",
-        "frequency",
-        "followed",
-        "unlisted",
-        f"""int(if(
-            array_contains({marker}, token),
-            {_COUNT_TIERS - 1} + array_position({marker}, token),
-            floor(log2(followed + 1))
-        )) AS tier""",
-        "nvl(next.label, array()) AS next_ids",
-        "nvl(next.count, array()) AS next_counts",
+    # Padding only ever follows the end marker or itself, so it is left out of overall frequency.
+    frequencies = pairs.groupBy(F.col("label").alias("token")).agg(
+        F.expr(f"sum(if(label = {markers.pad}, 0, count)) AS frequency")
+    )
+    special = f"array({markers.size}, {markers.start}, {markers.end}, {markers.pad})"
+    marker_tier = f"{_COUNT_TIERS - 1} + nullifzero(array_position({special}, token))"
+    return (
+        contexts.join(frequencies, "token", "full")
+        .fillna(0)
+        .selectExpr(
+            "token",
+            "frequency",
+            "followed",
+            "unlisted",
+            f"int(nvl({marker_tier}, floor(log2(followed + 1)))) AS tier",
+            "nvl(next.label, array()) AS next_ids",
+            "nvl(next.count, array()) AS next_counts",
+        )
     )
 
 

@@ -54,12 +54,15 @@ def frame_tokens(ids: Column, markers: Markers, max_length: int = MAX_LENGTH) ->
     return F.concat(F.array(F.lit(markers.start)), kept, F.array(F.lit(markers.end)))
 
 
+def _filler(value: int, framed: Column, max_length: int) -> Column:
+    return F.array_repeat(F.lit(value), max_length - F.array_size(framed))
+
+
 def pad_tokens(framed: Column, pad_id: int, max_length: int = MAX_LENGTH) -> Column:
     """Pad on the right to exactly ``max_length``."""
-    return F.slice(F.concat(framed, F.array_repeat(F.lit(pad_id), max_length)), 1, max_length)
+    return F.concat(framed, _filler(pad_id, framed, max_length))
 
 
 def attention_mask(framed: Column, max_length: int = MAX_LENGTH) -> Column:
     """Return 1 for each id and marker, then 0 for each padding slot."""
-    ones_then_zeros = F.concat(*(F.array_repeat(F.lit(bit), max_length) for bit in (1, 0)))
-    return F.slice(ones_then_zeros, max_length + 1 - F.array_size(framed), max_length)
+    return F.concat(F.array_repeat(F.lit(1), F.array_size(framed)), _filler(0, framed, max_length))

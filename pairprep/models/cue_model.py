@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairprep import storage
 from pairprep.operators.joins import lookup
+from pairprep.storage import materialize
 
 MAX_ANSWER_WORDS = 150
 TYPICAL_WORDS = 30
@@ -21,32 +21,31 @@ _NO_CUE = ""
 
 
 def _words(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{javaLetterOrDigit}+"), 0))
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{javaLetterOrDigit}+"), 0)
+    return F.array_distinct(words)
 
 
 def _cue_strengths(rows: DataFrame) -> DataFrame:
     """Rate words by how much likelier they are in an answer once they are in its question."""
-    occurrences = rows.select(
-        F.size("asked").alias("asked"),
-        F.size("said").alias("said"),
-        F.posexplode(F.concat("asked", "said", F.array_intersect("asked", "said"))).alias("at", "cue"),
+    places = rows.withColumn("both", F.array_intersect("said", "asked")).unpivot(
+        [], ["asked", "said", "both"], "place", "words"
     )
-    counts = occurrences.groupBy("cue").agg(
-        F.expr("count_if(at < asked) AS questions"),
-        F.expr("count_if(at >= asked AND at < asked + said) AS answers"),
-        F.expr("count_if(at >= asked + said) AS both"),
+    counts = (
+        places.select("place", F.explode("words").alias("cue"))
+        .groupBy("cue")
+        .agg(*(F.expr(f"count_if(place = '{p}')").alias(p) for p in ("asked", "said", "both")))
     )
-    strength = F.expr(f"both / (questions + 2) - answers / {max(rows.count(), 1)}")
-    rated = counts.where("both > 1").select("cue", strength.alias("strength"), "questions")
-    return rated.where("strength > 0")
+    strength = F.expr(f"both / (asked + 2) - said / {max(rows.count(), 1)}").alias("strength")
+    return counts.where("both > 1").select("cue", strength, "asked").where("strength > 0")
 
 
 def _strongest_cues(
     rows: DataFrame, key: Sequence[str], cues: DataFrame, cue_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Return ``(*key, strength, cue)``: the strongest of ``cues`` among each row's ``asked`` words."""
+    """Return ``(*key, strength, cue)``: the strongest of ``cues`` among the ``asked`` words."""
     words = rows.select(*key, F.explode("asked").alias("cue"))
-    known = lookup(words, cues.select("cue", "strength"), "cue", key, "inner", key_counts=cue_counts)
+    rated = cues.select("cue", "strength")
+    known = lookup(words, rated, "cue", key, "inner", key_counts=cue_counts)
     fallback = rows.select(*key, F.lit(_NO_CUE).alias("cue"), F.lit(0.0).alias("strength"))
     strongest = F.max(F.struct("strength", "cue")).alias("strongest")
     return known.unionByName(fallback).groupBy(*key).agg(strongest).select(*key, "strongest.*")
@@ -75,29 +74,29 @@ def _typical_words(rows: DataFrame) -> DataFrame:
 
 def train(corpus: DataFrame, key: Sequence[str] = ("origin", "row_id")) -> DataFrame:
     """Learn the model from a cleaned corpus whose rows ``key`` tells apart."""
-    rows = storage.materialize(
-        corpus.select(*key, "output", _words("input").alias("asked"), _words("output").alias("said")),
-        "corpus-words",
-    )
-    cues = storage.materialize(_cue_strengths(rows), "cues")
-    strongest = _strongest_cues(rows, key, cues, cues.select("cue", "questions"))
-    cued = storage.materialize(rows.drop("asked").join(strongest, list(key)), "cued-answers")
+    asked, said = _words("input").alias("asked"), _words("output").alias("said")
+    answer = F.substring_index("output", " ", MAX_ANSWER_WORDS).alias("answer")
+    rows = materialize(corpus.select(*key, asked, said, answer), "corpus-words")
+    cues = materialize(_cue_strengths(rows), "cues")
+    strongest = _strongest_cues(rows, key, cues, cues.select("cue", "asked"))
+    cued = rows.join(materialize(strongest, "corpus-cues"), list(key))
+    typical = materialize(_typical_words(cued), "typical-words")
+    candidates = lookup(cued, typical, "cue", key, key_counts=typical.select("cue", "answers"))
+
     # An answer's fit is the overlap that it can expect with another answer to the same cue.
-    shared = "aggregate(array_intersect(map_keys(counts), said), 0L, (n, word) -> n + counts[word])"
-    candidates = lookup(cued, _typical_words(cued), "cue", key, "inner").select(
-        "cue",
-        "strength",
-        F.expr(f"{shared} / (size(said) * answers + words + 1) AS fit"),
-        F.substring_index("output", " ", MAX_ANSWER_WORDS).alias("answer"),
+    shared = "aggregate(array_intersect(said, map_keys(counts)), 0L, (n, word) -> n + counts[word])"
+    fit = F.expr(f"{shared} / (size(said) * answers + words + 1)")
+    return (
+        candidates.select("cue", "strength", F.struct(fit, "answer").alias("candidate"))
+        .groupBy("cue", "strength")
+        .agg(F.max("candidate")["answer"].alias("answer"))
     )
-    best_answer = F.max(F.struct("fit", "answer"))["answer"]
-    return candidates.groupBy("cue", "strength").agg(best_answer.alias("answer"))
 
 
 def predict(model: DataFrame, questions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add a ``prediction`` that depends on ``input`` alone; it is empty if the model has none."""
-    asked = questions.select(*key, _words("input").alias("asked"))
-    cues = storage.materialize(_strongest_cues(asked, key, model), "question-cues")
+    asked = materialize(questions.select(*key, _words("input").alias("asked")), "question-words")
+    cues = materialize(_strongest_cues(asked, key, model), "question-cues")
     answers = lookup(cues, model.select("cue", "answer"), "cue", key)
     predictions = answers.select(*key, F.coalesce("answer", F.lit("")).alias("prediction"))
     return questions.join(predictions, list(key))

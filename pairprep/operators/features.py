@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.functions import tokens
-from pairprep.functions.barriers import computed_once
 from pairprep.functions.tokens import IGNORED_LABEL, MAX_LENGTH
 from pairprep.functions.vocabulary import Markers, Vocabulary
 from pairprep.operators.corpus import SIDES, on_both_sides
@@ -37,26 +36,25 @@ def seq2seq_features(
 
 
 def feature_status(markers: Markers = Markers(), max_length: int = MAX_LENGTH) -> Column:
-    """Name a feature row's first fault: null_array, bad_length or bad_value; otherwise ok.
-
-    No lambda is used, so the checks run as generated code. ``array_contains`` is null, rather than
-    false, for an array that holds a null.
-    """
+    """Name a feature row's first fault: null_array, bad_length or bad_value; otherwise ok."""
 
     def any_array(test: str) -> Column:
         return F.expr(" OR ".join(test.format(name) for name in FEATURE_ARRAYS))
 
-    out_of_range = F.expr(
-        f"""array_min(input_ids) < 0 OR array_max(input_ids) >= {markers.size}
-        OR array_min(attention_mask) < 0 OR array_max(attention_mask) > 1
-        OR array_min(array_remove(labels, {IGNORED_LABEL})) < 0
-        OR array_max(labels) >= {markers.size}"""
+    def all_below(array: str, limit: int) -> str:
+        # array_contains is null, rather than false, for an array that holds a null.
+        no_nulls = f"NOT array_contains({array}, -1)"
+        return f"array_min({array}) >= 0 AND array_max({array}) < {limit} AND {no_nulls}"
+
+    sound_values = F.expr(
+        f"""{all_below("input_ids", markers.size)} AND {all_below("attention_mask", 2)}
+        AND forall(labels, id -> id >= 0 AND id < {markers.size} OR id = {IGNORED_LABEL})"""
     )
     return (
         F.when(any_array("{} IS NULL"), "null_array")
         .when(any_array(f"size({{}}) != {max_length}"), "bad_length")
-        .when(any_array("array_contains({}, -1) IS NULL") | out_of_range, "bad_value")
-        .otherwise("ok")
+        .when(sound_values, "ok")
+        .otherwise("bad_value")
     )
 
 
@@ -77,13 +75,12 @@ def usable_features(
     features: DataFrame, markers: Markers = Markers(), max_length: int = MAX_LENGTH
 ) -> DataFrame:
     """Keep the rows that are fit for training."""
-    status = computed_once(feature_status(markers, max_length))
-    return features.withColumn("status", status).where("status = 'ok'").drop("status")
+    return features.where(feature_status(markers, max_length) == "ok")
 
 
 def invalid_features(
     features: DataFrame, markers: Markers = Markers(), max_length: int = MAX_LENGTH
 ) -> DataFrame:
     """Return the keys and the ``status`` of all other rows."""
-    status = computed_once(feature_status(markers, max_length))
+    status = feature_status(markers, max_length)
     return features.withColumn("status", status).where("status != 'ok'").drop(*FEATURE_ARRAYS)

@@ -221,7 +221,8 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 def append(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a delivery of articles to the stored corpus, and report its growth."""
     maintenance.start_corpus(read_rows(spark, args.pairs, layouts.PAIRS), args.output)
-    maintenance.append_articles(read_rows(spark, args.articles, layouts.STORED_ARTICLES), args.output)
+    delivery = read_rows(spark, args.articles, layouts.STORED_ARTICLES)
+    maintenance.append_articles(delivery, args.output)
     return maintenance.corpus_growth(spark, args.output).orderBy("day", ascending=False)
 
 
@@ -236,7 +237,8 @@ def resume(spark: SparkSession, args: Namespace) -> None:
 @_job("inbox checkpoint fetches output", _INTERVAL)
 def stream_articles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn arriving search replies into articles."""
-    texts = collection_streams.current_page_texts(read_rows(spark, args.fetches, layouts.PAGE_FETCHES))
+    fetches = read_rows(spark, args.fetches, layouts.PAGE_FETCHES)
+    texts = collection_streams.current_page_texts(fetches)
     return collection_streams.collect_articles(_feed(spark, args), texts, args.output)
 
 

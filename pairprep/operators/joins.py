@@ -12,7 +12,7 @@ from pairprep.session import task_count
 ROWS_PER_SALT = 1_000
 SALTS_PER_TASK = 8
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _hot_keys(key_counts: DataFrame, rows_per_salt: int, max_salts: int) -> pa.Table:

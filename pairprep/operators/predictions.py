@@ -18,7 +18,8 @@ def eval_columns(examples: DataFrame) -> DataFrame:
 
 def current_predictions(predictions: DataFrame) -> DataFrame:
     """Keep each model's latest answer to each example. A later failed call replaces nothing."""
-    return latest(predictions.where("prediction IS NOT NULL"), ["model", "example_id"], ATTEMPT_ORDER)
+    answered = predictions.where("prediction IS NOT NULL")
+    return latest(answered, ["model", "example_id"], ATTEMPT_ORDER)
 
 
 def _with_targets(answers: DataFrame, examples: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +41,9 @@ def pair_predictions(
     )
 
 
-def side_by_side(predictions: DataFrame, examples: DataFrame, baseline: str, tuned: str) -> DataFrame:
+def side_by_side(
+    predictions: DataFrame, examples: DataFrame, baseline: str, tuned: str
+) -> DataFrame:
     """Return ``(example_id, baseline, tuned, target)`` for the examples that both models answer."""
     model, order = F.col("model"), F.struct(*ATTEMPT_ORDER)
     answers = (

@@ -76,7 +76,7 @@ def casing_report(
 ) -> DataFrame:
     """Compare token counts and vocabulary use of cleaned text with and without lower-casing."""
     text = F.col("text")
-    variants = texts_by_side(cased_corpus).select(text.alias("cased"), lowercase(text).alias("lower"))
+    variants = texts_by_side(cased_corpus).withColumns({"cased": text, "lower": lowercase(text)})
     encoded = variants.unpivot([], ["cased", "lower"], "variant", "text").select(
         "variant", tokens.encode_tokens(text, vocabulary).alias("ids")
     )

@@ -10,7 +10,8 @@ from pairprep.sources.tables import read_table
 
 
 def _log_and_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "model_predictions"), read_table(spark, data_dir, "eval_pairs")
+    log = read_table(spark, data_dir, "model_predictions")
+    return log, read_table(spark, data_dir, "eval_pairs")
 
 
 def _both_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,11 +24,13 @@ _CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:·‘’"
 
 
 def na_to_null(text: str) -> str:
-    return f"CASE WHEN {text} NOT IN ({', '.join(map(_literal, MISSING_SPELLINGS))}) THEN {text} END"
+    spellings = ", ".join(map(_literal, MISSING_SPELLINGS))
+    return f"CASE WHEN {text} NOT IN ({spellings}) THEN {text} END"
 
 
 def html_unescape(text: str) -> str:
-    number = f"coalesce(TRY_CAST('0' || regexp_extract(part, '{_NUMBER}', 1) AS UINTEGER), 0)::BIGINT"
+    digits = f"regexp_extract(part, '{_NUMBER}', 1)"
+    number = f"coalesce(TRY_CAST('0' || {digits} AS UINTEGER), 0)::BIGINT"
     character = f"""list_transform([{number}], lambda n: CASE
         WHEN n < 160 THEN {_LOW_NUMBERS}[n::INT]
         WHEN n > 1114111 OR n BETWEEN 55296 AND 57343 THEN chr(65533)

@@ -36,7 +36,8 @@ def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every evaluation question's ids between the markers, within the length limit."""
     vocabulary = Vocabulary.installed(spark)
-    framed = tokens.frame_tokens(tokens.encode_tokens(F.col("input"), vocabulary), vocabulary.markers)
+    ids = tokens.encode_tokens(F.col("input"), vocabulary)
+    framed = tokens.frame_tokens(ids, vocabulary.markers)
     return _complete_examples(spark, data_dir).select("example_id", framed.alias("token_ids"))
 
 

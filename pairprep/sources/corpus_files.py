@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pairprep.functions.barriers import computed_once
 from pairprep.functions.csv_text import csv_cells, csv_records, header_names, unquote
 from pairprep.functions.missing import MISSING_SPELLINGS
+from pairprep.session import task_count
 from pairprep.sources.large_csv import join_lines
 from pairprep.sources.text_files import TextFolder
 
 CELL_COLUMNS = ("input", "output", "link", "snippet")
 EMPTY, BAD_HEADER, TOO_MANY_CELLS = "empty", "bad_header", "too_many_cells"
 
+_LARGE_BODY_BYTES = 4 << 20
 _ACCEPTED = "reason IS NULL AND record IS NOT NULL"
 
 
@@ -84,7 +86,9 @@ def read_corpus_files(
 
 def file_report(files: DataFrame) -> DataFrame:
     """Give each file body a status and count its accepted, rejected and incomplete records."""
-    parsed = parse_records(split_records(files))
+    is_large = F.expr(f"nvl(octet_length(body), 0) > {_LARGE_BODY_BYTES}")
+    shared_out = split_records(files.where(is_large)).repartition(task_count(files.sparkSession))
+    parsed = parse_records(split_records(files.where(~is_large)).unionByName(shared_out))
     faults = (F.when(F.bool_or(F.col("reason") == fault), fault) for fault in (EMPTY, BAD_HEADER))
     return parsed.groupBy("file_id").agg(
         F.coalesce(*faults, F.lit("ok")).alias("status"),

@@ -38,7 +38,7 @@ def is_csv(path: str) -> bool:
 
 
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
-    """Repartition rows read from ``path`` if its files split into fewer pieces than there are cores.
+    """Repartition rows read from ``path`` if its files have far fewer pieces than there are cores.
 
     Parquet only splits between row groups and multi-line CSV not at all, so a few files would leave
     cores idle during parsing or tokenizing. An input with enough pieces is returned unshuffled.
@@ -77,6 +77,8 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def write_rows(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder at ``path`` with ``rows``, and return the rows as read back from it."""
+    if storage.is_read_by(rows, path):
+        raise ValueError(f"Writing to {path} would destroy the job's own input")
     writer = rows.write.mode("overwrite")
     if is_csv(path):
         writer.options(**CSV_WRITE_OPTIONS).csv(str(path))

@@ -82,7 +82,9 @@ DOCUMENTS = Layout("documents", "doc_id bigint, text string")
 STORED_ARTICLES = Layout(
     "stored articles", f"article_id bigint, {ARTICLES.required}, collected_at timestamp"
 )
-STORED_PAIRS = Layout("stored pairs", f"pair_id bigint, {PAIRS.required}, link string, topic string")
+STORED_PAIRS = Layout(
+    "stored pairs", f"pair_id bigint, {PAIRS.required}, link string, topic string"
+)
 STORED_FEATURES = Layout("stored token features", f"feature_id bigint, {FEATURES.required}")
 STORED_EVAL_PAIRS = Layout(
     "stored evaluation pairs", f"example_id bigint, {EVAL_PAIRS.required}, topic string"

@@ -50,7 +50,8 @@ class TextFolder:
     def bodies(self, max_bytes: int | None = None) -> DataFrame:
         """Return ``(file_id, file_name, body)`` for each file that is not empty or too large."""
         files = self._files if max_bytes is None else self._files.where(f"length <= {max_bytes}")
-        bodies = files.select(*_identified("_metadata.file_name"), F.expr("string(content) AS body"))
+        body = F.col("content").cast("string").alias("body")
+        bodies = files.select(*_identified("_metadata.file_name"), body)
         if self._total_bytes >= len(self._names) * _SMALL_FILE_BYTES:
             return bodies
         # Spark starts a task for every 32 files, however tiny, and puts the largest together.

@@ -66,7 +66,7 @@ def _request(transport: Transport, url: str) -> dict:
 
 
 def _request_all(rows: DataFrame, url: Column, transport: Transport, threads: int) -> DataFrame:
-    """Add ``http_status``, ``body`` and ``error``. A failure stays in its row and is not retried."""
+    """Add ``http_status``, ``body`` and ``error``. A failure stays in its row, with no retry."""
     spark = rows.sparkSession
     ship_package(spark)
 

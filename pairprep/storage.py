@@ -5,7 +5,9 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,18 @@ def input_files(rows: DataFrame) -> list[str]:
     return list(filter(None, strings.join("\n", rows._jdf.inputFiles()).split("\n")))
 
 
+def is_read_by(rows: DataFrame, path: str) -> bool:
+    """Tell whether ``rows`` come, even in part, from the file or folder at ``path``."""
+    file_system, location = _locate(rows.sparkSession.sparkContext, path)
+    if not file_system.exists(location):
+        return False
+    target = urlsplit(file_system.makeQualified(location).toUri().toString())
+    return any(
+        source[:2] == target[:2] and PurePosixPath(source.path).is_relative_to(target.path)
+        for source in map(urlsplit, input_files(rows))
+    )
+
+
 def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
     """Lazily yield the files that a Spark reader would find at a file, folder or glob."""
     file_system, location = _locate(spark.sparkContext, path)

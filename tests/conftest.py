@@ -15,12 +15,11 @@ STORED_DATASETS = os.environ.get("TEST_DATASETS", "sf0.001").split()
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the time zone, so use one that is not a whole hour from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -1 +1,5 @@
 """Plain-Python versions of the queries, hand-built tables and comparison helpers."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

@@ -55,7 +55,8 @@ def physical_plan(rows):
 def assert_bootstrap_interval(values, low, mid, high):
     """Check an interval against the distribution of 20,000 resample means."""
     values, random = np.array(values), np.random.default_rng(0)
-    means = [values[random.integers(len(values), size=len(values))].mean() for _ in range(20_000)]
+    draws = (random.integers(len(values), size=(500, len(values))) for _ in range(40))
+    means = np.concatenate([values[each].mean(axis=1) for each in draws])
     assert low <= mid <= high
     for value, band in ((low, (0.5, 6)), (mid, (42, 58)), (high, (94, 99.5))):
         least, most = np.percentile(means, band)

@@ -72,11 +72,12 @@ class Dataset:
         replies = newest(
             self.rows("search_replies"), lambda r: r.keyword, lambda r: (r.fetched_at, r.reply_id)
         )
-        return defaultdict(list, {key: plain.hits(reply.body)[:10] for key, reply in replies.items()})
+        return defaultdict(list, {key: plain.hits(each.body)[:10] for key, each in replies.items()})
 
     @cached_property
     def latest_fetches(self):
-        return newest(self.rows("page_fetches"), lambda f: f.url, lambda f: (f.fetched_at, f.fetch_id))
+        fetches = self.rows("page_fetches")
+        return newest(fetches, lambda each: each.url, lambda each: (each.fetched_at, each.fetch_id))
 
     @cached_property
     def collected_articles(self):

@@ -15,7 +15,8 @@ TEXTS = [
     None, "", " ", "NA", "null", "Null", "none", "<NA>", "<br>", NOT_FOUND, FAILED, NOT_FOUND + " ",
     "<p>Hello&nbsp;<b>World</b></p>", "&amp;lt;b&amp;gt; &lt;b&gt;x", "1 < 2 and 3 > 2",
     "a<b\nc>d a<b\rc>d", "?a=1&copy=2 &notit; &#128; &#x41 &#0; &#7; &#xFFFE; &#xD800; &bogus; &",
-    " A\t\x1c\xa0B\u200b\u2028 ", "İSTANBUL ΟΔΟΣ. ΟΔΟΣ.Α ẞ \u212a", 'say "hi", C:\\new\\ \r\nthere\r',
+    " A\t\x1c\xa0B\u200b\u2028 ", "İSTANBUL ΟΔΟΣ. ΟΔΟΣ.Α ẞ \u212a",
+    'say "hi", C:\\new\\ \r\nthere\r',
     "🚀 配置 <|endoftext|>", "word " * 600 + "🚀" * 300, "x" + "🚀" * 400, "the cat sat\non the mat",
 ]
 
@@ -65,7 +66,7 @@ def _collection():
         (11, "no items", _at(0), 200, '{"items": {"title": "x"}}'),
         (BIG, "unlisted", _at(0), 200, _reply(hits[7])),
     ]
-    listed = ["a b", None, "a b", "A B ", "", "cut", "~é*+&=%7E", "array", "null", "no items", "new"]
+    listed = ["never searched", None, *(reply[1] for reply in replies[:-1])]
     lists = [json.dumps(listed, indent=1), '["a b"]', None, "", "[]", '["a", 1]', '["a"', "['a']"]
     lists += ['{"a": ["b"]}', '["a"] x', '"a"', '[["a"]]']
     fetches = [(n, _link(n), _at(n), html, None) for n, html in enumerate(PAGES)]
@@ -77,7 +78,7 @@ def _collection():
         (BIG, "no scheme", _at(0), "<article>beside an error</article>", ""),
     ]
     return {
-        "keyword_files": [(BIG - n if n else -1, "list.json", body) for n, body in enumerate(lists)],
+        "keyword_files": [(BIG - n if n else -1, "a.json", body) for n, body in enumerate(lists)],
         "search_replies": replies,
         "page_fetches": fetches,
         "pages": [(n, None if n else "same", html) for n, html in enumerate(PAGES)],
@@ -102,7 +103,8 @@ def _corpus():
 
 def _training():
     ids, mask = padded([START, 5, 158, 7, END]), padded([1] * 5, 0)
-    features = [(ids, mask, padded([START, 5, n, 50256, END], (PAD, -100)[n % 2])) for n in range(17)]
+    labels = [padded([START, 5, n, 50256, END], (PAD, -100)[n % 2]) for n in range(17)]
+    features = [(ids, mask, each) for each in labels]
     features += [(ids, mask, [-100] * 512), (None, [], ids), (ids, mask[:9], ids), ([], [], [])]
     features += [(padded([bad]), mask, ids) for bad in (None, -1, -100, 50260)]
     features += [(ids, padded([bad], 0), ids) for bad in (None, -1, 255)]

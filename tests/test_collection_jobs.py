@@ -62,7 +62,7 @@ def test_live_collection_requests_everything_once_and_reports_failures(spark, tm
     contents += [(position, *hit) for position in (2, 3) for hit in enumerate(["Text", FAILED])]
     assert_same_rows(articles.select("keyword_pos", "hit_pos", "content"), contents)
     written = pd.concat(map(pd.read_csv, output.glob("*.csv")))
-    assert_same_rows(written[["keyword_pos", "hit_pos", "content"]].itertuples(index=False), contents)
+    assert_same_rows(zip(written.keyword_pos, written.hit_pos, written.content), contents)
 
     requests = Counter(file.read_text() for file in (tmp_path / "requests").iterdir())
     assert list(requests.values()) == [1] * 6

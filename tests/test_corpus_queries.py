@@ -44,7 +44,7 @@ def test_csv_file_report(spark, data):
 
 def test_repair_failed_articles(spark, data):
     successes = newest(
-        (each for each in data.rows("page_fetches") if each.error is None and each.html is not None),
+        (row for row in data.rows("page_fetches") if row.error is None and row.html is not None),
         lambda fetch: fetch.url,
         lambda fetch: (fetch.fetched_at, fetch.fetch_id),
     )

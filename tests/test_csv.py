@@ -26,7 +26,7 @@ def test_written_cells_come_back_unchanged_in_spark_and_pandas(spark, tmp_path):
 
 
 def test_a_pandas_file_binds_by_name_and_declared_type(spark, tmp_path):
-    frame = pd.DataFrame({"output": ['a "b"\nc'], "extra": ["007"], "pair_id": [7], "input": [" x"]})
+    frame = pd.DataFrame([{"output": 'a "b"\nc', "extra": "007", "pair_id": 7, "input": " x"}])
     frame.to_csv(tmp_path / "pairs.csv", index=False)
     rows = read_rows(spark, tmp_path / "pairs.csv", layouts.PAIRS)
     assert [row.asDict() for row in rows.collect()] == frame.to_dict("records")

@@ -11,7 +11,8 @@ from tests.support.compare import assert_same_rows, tuples
 
 
 def test_repairing_again_changes_nothing(spark, tmp_path, awkward):
-    inputs = [read_table(spark, awkward.path, name) for name in ("scraped_articles", "page_fetches")]
+    names = ("scraped_articles", "page_fetches")
+    inputs = [read_table(spark, awkward.path, name) for name in names]
     first = tuples(maintenance.repair_failed_articles(*inputs, str(tmp_path)))
     assert any(row[-1] is not None for row in first)
     assert_same_rows(maintenance.repair_failed_articles(*inputs, str(tmp_path)), first)
@@ -37,7 +38,8 @@ def test_an_interrupted_run_resumes_without_repeating_a_model(spark, tmp_path, a
         raise OSError("model unavailable")
 
     def run(**broken):
-        tables = (read_table(spark, awkward.path, name) for name in ("eval_pairs", "model_predictions"))
+        names = ("eval_pairs", "model_predictions")
+        tables = (read_table(spark, awkward.path, name) for name in names)
         return maintenance.resume_generation(*tables, stand_in_models() | broken, str(tmp_path))
 
     with pytest.raises(Exception, match="model unavailable"):

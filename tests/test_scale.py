@@ -19,7 +19,8 @@ NO_SHORTCUTS = {
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, configure, how):
     configure(NO_SHORTCUTS)
-    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    hot_unique_or_null = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(30_000).selectExpr("id", hot_unique_or_null)
     table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
     joined = lookup(rows, table, "key", ["id"], how, rows_per_salt=100)
     assert_same_rows(joined, rows.join(table, "key", how))

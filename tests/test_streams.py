@@ -75,7 +75,7 @@ def expected_traffic(data):
 
 def test_collecting_articles(spark, awkward, replay):
     texts = collection.current_page_texts(read_table(spark, awkward.path, "page_fetches"))
-    path = replay("search_replies", lambda feed, path: collection.collect_articles(feed, texts, path))
+    path = replay("search_replies", lambda feed, to: collection.collect_articles(feed, texts, to))
     assert_same_rows(collection.read_articles(spark, path), expected_articles(awkward))
 
 
@@ -99,7 +99,7 @@ def test_tracking_scores(spark, awkward, replay):
 
 
 def test_tracking_traffic(spark, awkward, replay, vocabulary):
-    path = replay("prompt_requests", lambda feed, path: prompts.track_traffic(feed, path, vocabulary))
+    path = replay("prompt_requests", lambda feed, to: prompts.track_traffic(feed, to, vocabulary))
     assert_same_rows(prompts.traffic_table(spark, path).read(), expected_traffic(awkward))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 

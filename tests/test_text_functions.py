@@ -8,7 +8,7 @@ from tests.support import plain
 from tests.support.compare import apply
 from tests.support.samples import mixtures
 
-FRAGMENTS = [*"<>&;#x1aB \n\r\t\x1c\x85\xa0\u2028\u200b\0$\\", "&lt;", "&gt", "&amp;", "&#10;", "&not"]
+FRAGMENTS = [*"<>&;#x1aB \n\r\t\x1c\x85\xa0\u2028\u200b\0$\\", *"&lt; &gt &amp; &#10; &not".split()]
 
 CLEANED = {
     "<p>Hello&nbsp;<b>World</b></p>": "Hello World",
@@ -67,7 +67,8 @@ def test_missing_spellings_are_those_of_pandas(spark):
 
 def test_percent_encoding(spark):
     keywords = [*map(chr, range(256)), "%7E %2A", "c++ & 配置 🚀"]
-    assert apply(spark, urls.percent_encode, keywords) == [quote(each, safe="") for each in keywords]
+    expected = [quote(keyword, safe="") for keyword in keywords]
+    assert apply(spark, urls.percent_encode, keywords) == expected
 
 
 def test_hosts(spark):

@@ -12,7 +12,7 @@ from pairprep.operators.features import seq2seq_features
 from pairprep.session import small_table
 from tests.support import plain
 
-PIECES = st.sampled_from([" ", "  ", "\n", "\xa0", "\x1c", "'s", "'", "a", "The", "1", "<|endoftext|>"])
+PIECES = st.sampled_from([*" \n\xa0\x1c'a1", "  ", "'s", "The", "<|endoftext|>"])
 TEXTS = st.none() | st.lists(PIECES | st.text(max_size=3), max_size=12).map("".join)
 
 

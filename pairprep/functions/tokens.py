@@ -38,7 +38,7 @@ def decode_tokens(ids: Column, vocabulary: Vocabulary) -> Column:
     def decode(id_lists: pa.Array) -> pa.Array:
         return vocabulary.codec().decode(id_lists)
 
-    return batch_udf(decode, "string")(ids)
+    return batch_udf(decode, "string")(F.array_remove(ids, vocabulary.markers.pad))
 
 
 def text_capacity(max_length: int) -> int:

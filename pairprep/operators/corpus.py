@@ -40,29 +40,24 @@ def drop_missing(pairs: DataFrame) -> DataFrame:
     return pairs.where("input IS NOT NULL AND output IS NOT NULL")
 
 
-def _row_id(rows: DataFrame, *candidates: str) -> Column:
-    """Use the first id column that the rows have; number rows that have none."""
-    present = [column for column in candidates if column in rows.columns]
-    return (F.col(present[0]) if present else F.monotonically_increasing_id()).alias("row_id")
-
-
 def align_pairs(pairs: DataFrame) -> DataFrame:
     """Put existing pairs into the corpus's shape, keeping their extra columns."""
-    layouts.PAIRS.check(pairs.columns)
+    pairs = layouts.PAIRS.conform(pairs)
     texts = [*SIDES, "link", "snippet"]
     known = {"origin", "row_id", "pair_id", *texts}
     extra = [f"`{column}`" for column in pairs.columns if column not in known]
     return clear_link_columns(pairs).select(
-        F.lit(OLD).alias("origin"), _row_id(pairs, "pair_id"), *texts, *extra
+        F.lit(OLD).alias("origin"), F.col("pair_id").alias("row_id"), *texts, *extra
     )
 
 
 def align_articles(articles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Put articles into the corpus's shape: the title asks and the content answers."""
-    layouts.ARTICLES.check(articles.columns)
+    articles = layouts.ARTICLES.conform(articles)
+    row_id = next(name for name in layouts.ARTICLES.ids if name in articles.columns)
     return articles.select(
         F.lit(NEW).alias("origin"),
-        _row_id(articles, "article_id", "file_id"),
+        F.col(row_id).alias("row_id"),
         F.col("title").alias("input"),
         F.col("content").alias("output"),
         "link",

@@ -64,7 +64,8 @@ def read_rows(spark: SparkSession, path: str, layout: Layout, spread: bool = Tru
         rows = spark.read.options(**CSV_READ_OPTIONS).csv(str(path))
     else:
         rows = spark.read.parquet(str(path))
-    return layout.conform(spread_small_input(rows, path) if spread else rows)
+    rows = layout.conform(rows)
+    return spread_small_input(rows, path) if spread else rows
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

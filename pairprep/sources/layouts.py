@@ -17,15 +17,19 @@ def _types(ddl: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Layout:
-    """Columns as ``"name type, ..."``. Undeclared columns are allowed and passed along."""
+    """Columns as ``"name type, ..."``. Undeclared columns are allowed and passed along.
+
+    Rows that have none of the ``ids`` columns are numbered under the first of these names.
+    """
 
     name: str
     required: str
     optional: str = ""
+    ids: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
-        return _types(self.required) | _types(self.optional)
+        return _types(self.required) | _types(self.optional) | dict.fromkeys(self.ids, "bigint")
 
     def check(self, columns: Iterable[str]) -> None:
         """Raise ``MissingColumnsError`` unless every required column is among ``columns``."""
@@ -34,8 +38,10 @@ class Layout:
             raise MissingColumnsError(f"Missing columns in {self.name}: {absent}; found {found}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Check ``rows`` and cast the declared columns to their types, by name."""
+        """Check ``rows``, number them if need be, and cast the declared columns by name."""
         self.check(rows.columns)
+        if self.ids and not set(self.ids) & set(rows.columns):
+            rows = rows.withColumn(self.ids[0], F.monotonically_increasing_id())
         casts = {
             column: F.col(column).cast(self.types[column])
             for column, kind in rows.dtypes
@@ -50,12 +56,13 @@ HIT_POSITION = ("keyword_pos", "hit_pos")
 # The columns that may identify a corpus row, depending on where it came from.
 CORPUS_KEY = ("origin", "row_id", "file_id", *HIT_POSITION)
 
-# What the jobs accept. Rows without an id are numbered.
-PAIRS = Layout("existing pairs", "input string, output string", optional="pair_id bigint")
+# What the jobs accept.
+PAIRS = Layout("existing pairs", "input string, output string", ids=("pair_id",))
 ARTICLES = Layout(
     "articles",
     "title string, link string, snippet string, content string",
-    optional="article_id bigint, file_id bigint, keyword_pos int, hit_pos int",
+    optional="keyword_pos int, hit_pos int",
+    ids=("article_id", "file_id"),
 )
 CORPUS = Layout(
     "the corpus",
@@ -65,8 +72,8 @@ CORPUS = Layout(
 FEATURES = Layout(
     "token features", "input_ids array<int>, attention_mask array<int>, labels array<int>"
 )
-PROMPTS = Layout("prompts", "input string", optional="example_id bigint")
-EVAL_PAIRS = Layout("evaluation pairs", "input string, output string", optional="example_id bigint")
+PROMPTS = Layout("prompts", "input string", ids=("example_id",))
+EVAL_PAIRS = Layout("evaluation pairs", "input string, output string", ids=("example_id",))
 
 # The stored tables and logs.
 FILE_BODIES = Layout("file bodies", "file_id bigint, file_name string, body string")

@@ -48,15 +48,18 @@ class TextFolder:
         return min(max(share, _MIN_BYTES_PER_TASK), _MAX_BYTES_PER_TASK)
 
     def bodies(self, max_bytes: int | None = None) -> DataFrame:
-        """Return ``(file_id, file_name, body)`` for each file that is not empty or too large."""
+        """Return ``(file_id, file_name, body)`` for each file that is not empty or too large.
+
+        Tiny files cost more to open than to read, so they are gathered into one table right away.
+        """
         files = self._files if max_bytes is None else self._files.where(f"length <= {max_bytes}")
         body = F.col("content").cast("string").alias("body")
         bodies = files.select(*_identified("_metadata.file_name"), body)
         if self._total_bytes >= len(self._names) * _SMALL_FILE_BYTES:
             return bodies
-        # Spark starts a task for every 32 files, however tiny, and puts the largest together.
         tasks = min(math.ceil(self._total_bytes / _SMALL_FILE_BYTES), task_count(self._spark))
-        return bodies.repartition(max(tasks, self._total_bytes // _MAX_BYTES_PER_TASK, 1))
+        balanced = bodies.repartition(max(tasks, self._total_bytes // _MAX_BYTES_PER_TASK, 1))
+        return storage.materialize(balanced, "file-bodies")
 
     def empty_files(self) -> DataFrame:
         """Return the same columns for files of zero bytes, which Spark lists but never reads."""

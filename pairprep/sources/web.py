@@ -1,7 +1,7 @@
 """Searching and fetching over the network, from the executors.
 
-Replies are written to shared storage before anything reads them, so a lost executor or a second
-action repeats no finished request.
+Replies are written to shared storage before anything reads them. A second action thus repeats no
+request, and a lost executor only those of the tasks that it was running.
 """
 
 import os
@@ -33,13 +33,14 @@ _RESPONSE = pa.schema([("http_status", pa.int32()), ("body", pa.string()), ("err
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Plain HTTP GET.
+    """Plain HTTP GET. A link to an endless download fails, instead of exhausting the worker.
 
     If ``key_variable`` is set, the executor's environment variable of that name is sent as the
     ``key`` parameter, so the secret is never part of a job.
     """
 
     timeout_seconds: float = 20
+    max_bytes: int = 32 << 20
     key_variable: str | None = None
 
     def __call__(self, url: str) -> tuple[int, str]:
@@ -53,8 +54,11 @@ class HttpTransport:
         except urllib.error.HTTPError as error_page:
             response = error_page
         with response:
-            charset = response.headers.get_content_charset() or "utf-8"
-            return response.status, response.read().decode(charset, errors="replace")
+            content = response.read(self.max_bytes + 1)
+        if len(content) > self.max_bytes:
+            raise ValueError(f"the response has more than {self.max_bytes} bytes")
+        charset = response.headers.get_content_charset() or "utf-8"
+        return response.status, content.decode(charset, errors="replace")
 
 
 def _request(transport: Transport, url: str) -> dict:

@@ -89,6 +89,8 @@ def test_the_http_transport_adds_the_key_and_returns_error_pages(monkeypatch):
     monkeypatch.setenv("SEARCH_KEY", "made up")
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert HttpTransport(key_variable="SEARCH_KEY")("https://a.example/é ?q=%26") == (429, "café")
+    with pytest.raises(ValueError, match="more than 3 bytes"):
+        HttpTransport(max_bytes=3, key_variable="SEARCH_KEY")("https://a.example/é ?q=%26")
 
 
 def test_a_link_cannot_make_the_transport_read_local_files():

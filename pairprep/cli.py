@@ -3,7 +3,6 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +11,9 @@ from pairprep.functions.missing import CONTENT_NOT_FOUND, FETCH_FAILED
 from pairprep.functions.tokens import MAX_LENGTH
 from pairprep.functions.urls import SearchEndpoint
 from pairprep.functions.vocabulary import Markers, Vocabulary
-from pairprep.models.interface import FINE_TUNED, ORIGINAL, Model
+from pairprep.models.interface import FINE_TUNED, ORIGINAL, Model, TrainingSettings
 from pairprep.models.loading import load_model
 from pairprep.operators import generation
-from pairprep.operators.batches import EPOCHS
 from pairprep.operators.pages import Fetch, stored_fetch
 from pairprep.operators.search import Search, stored_search
 from pairprep.plans import collection, inference, maintenance, preparation, training
@@ -73,13 +71,15 @@ def _web(spark: SparkSession, args: Namespace) -> tuple[Search, Fetch]:
 def _vocabulary_options(parser: ArgumentParser) -> None:
     parser.add_argument("--vocabulary", metavar="PATH", help="a byte-level BPE tokenizer.json")
     names = ("START", "PAD", "END", "SIZE")
-    parser.add_argument("--markers", nargs=4, type=int, metavar=names, default=astuple(Markers()))
+    parser.add_argument("--markers", nargs=4, type=int, metavar=names, help="its special ids")
 
 
 def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
+    if bool(args.vocabulary) != bool(args.markers):
+        raise SystemExit("--vocabulary and --markers go together")
     if args.vocabulary:
         return Vocabulary.from_file(spark, args.vocabulary, Markers(*args.markers))
-    return Vocabulary.installed(spark, Markers(*args.markers))
+    return Vocabulary.installed(spark)
 
 
 def _model_option(name: str, required: bool = True) -> Options:
@@ -154,7 +154,7 @@ def tokenize(spark: SparkSession, args: Namespace) -> None:
     _LENGTH,
     _option("--base", metavar="PATH", help="a saved model to go on from"),
     _option("--validation", metavar="PATH", help="features to validate on; by default the input"),
-    _option("--epochs", type=int, default=EPOCHS),
+    _option("--epochs", type=int, default=TrainingSettings.epochs),
 )
 def fine_tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the token model on stored features and save its best checkpoint."""
@@ -163,9 +163,9 @@ def fine_tune(spark: SparkSession, args: Namespace) -> DataFrame:
         args.input,
         args.output,
         _vocabulary(spark, args),
+        TrainingSettings(epochs=args.epochs),
         base_dir=args.base,
         validation_path=args.validation,
-        epochs=args.epochs,
         max_length=args.max_length,
     )
 

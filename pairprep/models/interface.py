@@ -1,4 +1,4 @@
-"""What a text model is to the library, and the settings that jobs hand to it."""
+"""What a text model is to the library, and the settings for running and training one."""
 
 import functools
 import uuid
@@ -28,6 +28,19 @@ INTERACTIVE_SETTINGS: Settings = MappingProxyType(
     }
 )
 
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """What a trainer is asked for. It uses those settings that apply to its kind of model."""
+
+    epochs: int = 3
+    batch_size: int = 4
+    validation_batch_size: int = 8
+    warmup_steps: int = 500
+    weight_decay: float = 0.01
+    seed: int = 42
+
+
 # Called as ``generate(prompts, **settings)``; returns one answer per prompt.
 Generate = Callable[..., list[str]]
 

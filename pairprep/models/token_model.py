@@ -21,7 +21,6 @@ from pairprep.functions.tokens import IGNORED_LABEL
 from pairprep.functions.vocabulary import Markers
 
 SUCCESSORS = 64
-WEIGHT_DECAY = 0.01
 EXPERTS = ("follow", "copy", "overall")
 
 # Contexts share weights by tier: one tier per power of two of their count, then one per marker.
@@ -166,10 +165,7 @@ def _one_pass(probabilities: DataFrame, weights: np.ndarray) -> tuple[float, np.
 
 
 def fit_weights(
-    training: DataFrame,
-    validation: DataFrame | None,
-    epochs: int,
-    weight_decay: float = WEIGHT_DECAY,
+    training: DataFrame, validation: DataFrame | None, epochs: int, weight_decay: float
 ) -> Iterator[Checkpoint]:
     """Yield a checkpoint per epoch from ``expert_probabilities``; by default validate on training.
 

@@ -16,6 +16,11 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 
 def build_session(name: str = "pairprep", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
@@ -29,10 +34,11 @@ def runs_locally(spark: SparkSession) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """Return how many partitions a CPU-bound or stateful stage should have."""
-    cores = spark.sparkContext.defaultParallelism
-    if runs_locally(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chosen = [spark.conf.get(key, None) for key in _PARTITION_SETTINGS]
+    if not runs_locally(spark):
+        # Executors may still be starting, so Spark's default counts as well.
+        chosen.append(spark.conf.get(_PARTITION_SETTINGS[0]))
+    return max([spark.sparkContext.defaultParallelism, *map(int, filter(None, chosen))])
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

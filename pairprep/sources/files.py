@@ -28,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A reader cannot split these files, so their number decides its parallelism.
+    "maxRecordsPerFile": "100000",
 }
 
 _MIN_BYTES_PER_TASK = 128 << 10
@@ -46,13 +48,12 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = list(islice(storage.data_files(spark, path), cores))
-    tasks = min(cores, math.ceil(sum(file.size for file in files) / _MIN_BYTES_PER_TASK))
-    pieces = len(files)
-    for file in [] if is_csv(path) else files:
-        if 2 * pieces > tasks:
-            break
-        pieces += storage.parquet_footer(spark, file.path).row_groups - 1
-    return rows if 2 * pieces > tasks or tasks < 2 else rows.repartition(tasks)
+    total_bytes = sum(file.size for file in files)
+    tasks, pieces = min(cores, math.ceil(total_bytes / _MIN_BYTES_PER_TASK)), len(files)
+    if 0 < 2 * pieces <= tasks and not is_csv(path):
+        largest = max(files, key=lambda file: file.size)
+        pieces = storage.parquet_footer(spark, largest.path).row_groups * total_bytes / largest.size
+    return rows.repartition(tasks) if 0 < 2 * pieces <= tasks else rows
 
 
 def read_rows(spark: SparkSession, path: str, layout: Layout, spread: bool = True) -> DataFrame:

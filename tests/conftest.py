@@ -19,6 +19,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs never repay the optimising compiler, which would double the time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the time zone, so use one that is not a whole hour from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

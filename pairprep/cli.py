@@ -291,7 +291,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = args.job(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        result = args.job(SparkSession.getActiveSession() or build_session(), args)
+    except layouts.MissingColumnsError as error:
+        raise SystemExit(str(error)) from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None:

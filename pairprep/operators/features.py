@@ -76,11 +76,3 @@ def usable_features(
 ) -> DataFrame:
     """Keep the rows that are fit for training."""
     return features.where(feature_status(markers, max_length) == "ok")
-
-
-def invalid_features(
-    features: DataFrame, markers: Markers = Markers(), max_length: int = MAX_LENGTH
-) -> DataFrame:
-    """Return the keys and the ``status`` of all other rows."""
-    status = feature_status(markers, max_length)
-    return features.withColumn("status", status).where("status != 'ok'").drop(*FEATURE_ARRAYS)

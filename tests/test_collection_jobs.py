@@ -68,6 +68,8 @@ def test_live_collection_requests_everything_once_and_reports_failures(spark, tm
     assert list(requests.values()) == [1] * 6
     failures = spark.read.parquet(report_path(output, "failed_fetches"))
     assert tuples(failures) == [("http://down", 2, "KeyError: 'http://down'")]
+    searches = spark.read.parquet(report_path(output, "failed_searches"))
+    assert tuples(searches) == [("unknown", 1, "KeyError: 'unknown'")]
     assert spark.read.parquet(report_path(output, "unreadable_files")).count() == 2
 
 

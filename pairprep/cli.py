@@ -1,6 +1,7 @@
 """Run one job from the command line. A path that ends in .csv is CSV; any other is Parquet."""
 
 import logging
+import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -274,6 +275,13 @@ def stream_scores(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return scores.track_scores(_feed(spark, args), examples, args.output)
 
 
+@_job("data output", _option("name", help="for example corpus.corpus_funnel"))
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of one of the ready-made queries over a folder of the standard tables."""
+    ready_made = pkgutil.resolve_name(f"{__package__}.queries.{args.name}")
+    write_rows(ready_made(spark, args.data), args.output)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="pairprep", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")

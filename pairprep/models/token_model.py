@@ -52,10 +52,8 @@ def label_events(features: DataFrame, markers: Markers) -> DataFrame:
     That is the previous label (``markers.size`` for the first), the label, and the label's chance
     of being copied from the input's distinct ids and the end marker.
     """
-    source = (
-        f"array_union(array_except(input_ids, array({markers.start}, {markers.pad})), "
-        f"array({markers.end}))"
-    )
+    text = f"array_remove(array_remove(input_ids, {markers.pad}), {markers.start})"
+    source = f"array_union({text}, array({markers.end}))"
     positions = features.selectExpr(
         f"{source} AS source", f"array_remove(labels, {IGNORED_LABEL}) AS labels"
     ).select("source", "labels", F.posexplode("labels").alias("at", "label"))

@@ -26,6 +26,7 @@ COMMANDS = {
     "repair --articles {scraped_articles} --fetches {page_fetches}": None,
     "append --pairs {inbox}/pairs.csv --articles {scraped_articles}": None,
     f"resume --input {{eval_pairs}} --predictions {{model_predictions}} {MODELS}": None,
+    "query evaluation.prediction_coverage --data {data}": None,
     f"stream-articles {FEED} --fetches {{page_fetches}}": "search_replies",
     f"stream-pages {FEED}": "page_fetches",
     f"stream-features {FEED}": "scraped_articles",
@@ -53,6 +54,7 @@ def test_command(spark, tmp_path, awkward, command):
     else:
         (inbox / "pairs.csv").write_text("input,output\nA question?,An answer.\n")
         (inbox / "keywords.json").write_text('["a b"]')
-    words = [word.format(inbox=inbox, work=tmp_path, **tables) for word in command.split()]
+    places = {"inbox": inbox, "work": tmp_path, "data": awkward.path}
+    words = [word.format(**tables, **places) for word in command.split()]
     cli.main([*words, f"--output={output}"])
     assert any(pq.read_metadata(part).num_rows for part in output.rglob("*.parquet"))

@@ -149,6 +149,13 @@ def tokenize(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_job("input output", _vocabulary_options, _LENGTH)
+def batch(spark: SparkSession, args: Namespace) -> None:
+    """Stack features into shuffled training batches and ordered validation batches."""
+    markers = _vocabulary(spark, args).markers
+    training.write_batches(spark, args.input, args.output, markers, max_length=args.max_length)
+
+
 @_job(
     "input output",
     _vocabulary_options,

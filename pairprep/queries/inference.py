@@ -8,7 +8,7 @@ from pairprep import storage
 from pairprep.functions.vocabulary import Vocabulary
 from pairprep.models.interface import FINE_TUNED, ORIGINAL
 from pairprep.models.loading import load_model
-from pairprep.models.stand_ins import stand_in_models
+from pairprep.models.stand_ins import STAND_IN_WORDS, stand_in_models
 from pairprep.operators import generation, prompts
 from pairprep.plans import inference, maintenance, training
 from pairprep.queries.tokens import write_corpus_features
@@ -28,10 +28,10 @@ def frequent_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's answer to every evaluation question, one model at a time."""
     questions = table_path(data_dir, "eval_pairs")
-    answers = [
-        inference.generate(spark, name, model, questions, storage.scratch_path(spark, "answers"))
-        for name, model in stand_in_models().items()
-    ]
+    answers = []
+    for name, words in STAND_IN_WORDS.items():
+        model, output = load_model(spark, f"first-words:{words}"), storage.scratch_path(spark, name)
+        answers.append(inference.generate(spark, name, model, questions, output))
     return reduce(DataFrame.unionByName, answers).drop("input")
 
 

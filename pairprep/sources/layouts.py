@@ -67,7 +67,8 @@ ARTICLES = Layout(
 CORPUS = Layout(
     "the corpus",
     "input string, output string",
-    optional="row_id bigint, file_id bigint, keyword_pos int, hit_pos int",
+    optional="file_id bigint, keyword_pos int, hit_pos int",
+    ids=("row_id",),
 )
 FEATURES = Layout(
     "token features", "input_ids array<int>, attention_mask array<int>, labels array<int>"

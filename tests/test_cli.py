@@ -19,6 +19,7 @@ COMMANDS = {
     "prepare --pairs {legacy_pairs} --articles {scraped_articles}": None,
     "collect --keywords {inbox} --replies {search_replies} --fetches {page_fetches}": None,
     "tokenize --input {inbox}/pairs.csv --max-length 8 --label-pad-id -100": None,
+    "batch --input {token_features}": None,
     "fine-tune --input {token_features} --epochs 1": None,
     "generate --input {eval_pairs} --model first-words:2": None,
     f"compare --input {{prompt_requests}} {MODELS}": None,

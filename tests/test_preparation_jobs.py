@@ -6,6 +6,7 @@ import pytest
 from pairprep.functions.missing import CONTENT_NOT_FOUND, FETCH_FAILED
 from pairprep.operators.profiles import null_profile
 from pairprep.plans import preparation
+from pairprep.plans.training import write_batches
 from pairprep.session import small_table
 from pairprep.sources.files import report_path
 from pairprep.sources.layouts import MissingColumnsError
@@ -91,6 +92,15 @@ def test_delivered_files_are_cleaned_and_their_rejects_kept(spark, tmp_path):
     assert tuples(rejected) == [(1, "1.csv", "too_many_cells", "x,y,z")]
 
 
+def test_delivered_records_get_an_id_when_tokenized_and_can_be_batched(spark, tmp_path, vocabulary):
+    (tmp_path / "cleaned.csv").write_text("\ufefffile_id,input,output\n" + "1,same,row\n" * 10)
+    preparation.tokenize_corpus(spark, tmp_path / "cleaned.csv", tmp_path / "features", vocabulary)
+    write_batches(spark, tmp_path / "features", tmp_path / "batches", vocabulary.markers)
+    training = spark.read.parquet(str(tmp_path / "batches" / "training"))
+    sizes = [(epoch, *batch) for epoch in (1, 2, 3) for batch in enumerate([4, 4, 2])]
+    assert_same_rows(training.select("epoch", "batch_id", "examples"), sizes)
+
+
 def test_nan_counts_as_missing(spark):
     rows = small_table(spark, [(float("nan"), "nan"), (None, None)], "score double, text string")
     assert_same_rows(null_profile(rows), [("score", 2, 2), ("text", 1, 2)])

@@ -5,8 +5,8 @@ subsequences use one bit per target token (Allison and Dix 1986), so whole texts
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,12 +32,13 @@ def _token_lines(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), f"[^{LOWER_CASE_AND_DIGITS} \n]", " ")
 
 
-def _shared_ngrams(prediction: list[str], target: list[str], n: int) -> int:
-    ours, theirs = (
-        Counter(zip(*(tokens[start:] for start in range(n))) if n > 1 else tokens)
-        for tokens in (prediction, target)
-    )
-    return sum(min(ours[ngram], theirs[ngram]) for ngram in ours.keys() & theirs.keys())
+def _shared(ours: Iterable[Hashable], theirs: Iterable[Hashable]) -> int:
+    """Sum, over the distinct units, the smaller of their two counts."""
+    unmatched, hits = dict(Counter(ours)), 0
+    for unit in filter(unmatched.get, theirs):
+        unmatched[unit] -= 1
+        hits += 1
+    return hits
 
 
 class _TargetBits:
@@ -128,13 +129,15 @@ def count_hits(prediction: str, target: str, metrics: Sequence[str]) -> dict[str
     ours, theirs = (list(chain.from_iterable(lines)) for lines in (prediction_lines, target_lines))
     counts = {"prediction_tokens": len(ours), "target_tokens": len(theirs)}
     if "rouge1" in metrics:
-        counts["rouge1"] = _shared_ngrams(ours, theirs, 1)
+        counts["rouge1"] = _shared(ours, theirs)
     if "rouge2" in metrics:
-        counts["rouge2"] = _shared_ngrams(ours, theirs, 2)
+        counts["rouge2"] = _shared(pairwise(ours), pairwise(theirs))
     if "rougeL" in metrics or "rougeLsum" in metrics:
         bits = _TargetBits(target_lines, ours)
-        counts["rougeL"] = counts["rougeLsum"] = _lcs_hits(ours, bits)
-        if "rougeLsum" in metrics and len(prediction_lines) * len(target_lines) > 1:
+        has_lines = len(prediction_lines) * len(target_lines) > 1
+        if "rougeL" in metrics or not has_lines:
+            counts["rougeL"] = counts["rougeLsum"] = _lcs_hits(ours, bits)
+        if "rougeLsum" in metrics and has_lines:
             counts["rougeLsum"] = _union_lcs_hits(prediction_lines, bits)
     return counts
 

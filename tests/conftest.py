@@ -14,6 +14,12 @@ from tests.support.dataset import Dataset
 STORED_DATASETS = os.environ.get("TEST_DATASETS", "sf0.001").split()
 
 
+def stored_dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -44,7 +50,7 @@ def awkward(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def medium():
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return stored_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session", params=["awkward", "empty", *STORED_DATASETS])
@@ -55,7 +61,7 @@ def data(request, tmp_path_factory):
         folder = tmp_path_factory.mktemp("empty")
         odd_tables.write_tables(folder, {})
         return Dataset(folder)
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return stored_dataset(request.param)
 
 
 @pytest.fixture

@@ -2,12 +2,12 @@
 
 from collections import defaultdict
 from functools import cached_property
+from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
 import pyarrow.parquet as pq
 
-from pairprep.sources.tables import TABLES
 from tests.support import plain
 
 
@@ -58,8 +58,8 @@ class Dataset:
     def sql(self, statement):
         with duckdb.connect() as connection:
             connection.execute("SET TimeZone = 'UTC'")
-            for table in TABLES:
-                connection.read_parquet(f"{self.path}/{table}.parquet").create_view(table)
+            for table in Path(self.path).glob("*.parquet"):
+                connection.read_parquet(str(table)).create_view(table.stem)
             return connection.sql(statement).to_arrow_table()
 
     @cached_property

@@ -1,38 +1,23 @@
 """Corpus CSV files delivered by others, where each file has its own header and may be damaged."""
 
-import codecs
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairprep import storage
 from pairprep.functions.barriers import computed_once
-from pairprep.functions.csv_text import csv_cells, csv_records, header_names, unquote
+from pairprep.functions.csv_text import csv_cells, unquote
 from pairprep.functions.missing import MISSING_SPELLINGS
 from pairprep.session import task_count
-from pairprep.sources.large_csv import join_lines
-from pairprep.sources.text_files import TextFolder
+from pairprep.sources.csv_files import cell, folder_records, split_records
+from pairprep.sources.text_files import EMPTY, TextFolder
 
 CELL_COLUMNS = ("input", "output", "link", "snippet")
-EMPTY, BAD_HEADER, TOO_MANY_CELLS = "empty", "bad_header", "too_many_cells"
+BAD_HEADER, TOO_MANY_CELLS = "bad_header", "too_many_cells"
 
 _LARGE_BODY_BYTES = 4 << 20
 _ACCEPTED = "reason IS NULL AND record IS NOT NULL"
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Replace each ``body`` by one row per ``record``, each with the file's ``header`` names.
-
-    One further row, whose ``record`` is null, stands for the file itself.
-    """
-    records = F.expr("array_prepend(nvl(slice(records, 2, array_size(records)), array()), NULL)")
-    return (
-        files.withColumn("records", csv_records(F.col("body")))
-        .withColumn("header", header_names(F.get("records", 0)))
-        .withColumn("record", F.explode(records))
-        .drop("body", "records")
-    )
-
-
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the corpus cells, found by header name, and the ``reason`` for rejecting a row, if any.
 
@@ -46,10 +31,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             WHEN array_size(cells) > array_size(header) THEN '{TOO_MANY_CELLS}'
         END"""
     )
-    picked = {
-        name: F.expr(f"get(cells, int(array_position(header, '{name}')) - 1)")
-        for name in CELL_COLUMNS
-    }
+    picked = {name: cell(name) for name in CELL_COLUMNS}
     return (
         records.withColumn("cells", computed_once(csv_cells(F.col("record"))))
         .withColumns({"reason": reason} | picked)
@@ -59,28 +41,23 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
+@storage.releases_scratch
 def read_corpus_files(
     spark: SparkSession, path: str, split_above_bytes: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Read a folder of ``*.csv`` files; return the accepted records and what was rejected.
 
-    Rejected files and records come as delivered and with their reason, so they can be repaired.
-    Small files are cut up where they are read. Larger ones are shared among tasks, at the price of
-    shuffling their lines.
+    Rejected records come as delivered and with their reason, so they can be repaired; so do
+    rejected files and those of another type. Both results are read from one stored parse.
     """
     folder = TextFolder(spark, path, "csv")
-    limit = folder.bytes_per_task if split_above_bytes is None else split_above_bytes
-    # A file of just a byte order mark has no line, and would vanish if it were read by lines.
-    limit = max(limit, len(codecs.BOM_UTF8))
-    records = split_records(folder.bodies(limit))
-    if folder.has_files_over(limit):
-        records = records.unionByName(join_lines(folder.lines_of_files_over(limit)))
-    parsed = parse_records(records)
+    kept = {"is_file": F.isnull("record"), "record": F.when(F.isnotnull("reason"), F.col("record"))}
+    parsed = parse_records(folder_records(folder, split_above_bytes)).withColumns(kept)
+    parsed = storage.materialize(parsed, "csv-records")
     rejected = parsed.where("reason IS NOT NULL").select("file_id", "file_name", "reason", "record")
-    empty = folder.empty_files().select("file_id", "file_name", F.lit(EMPTY).alias("reason"))
     return (
-        parsed.where(_ACCEPTED).select("file_id", *CELL_COLUMNS),
-        rejected.unionByName(empty, allowMissingColumns=True),
+        parsed.where("reason IS NULL AND NOT is_file").select("file_id", *CELL_COLUMNS),
+        rejected.unionByName(folder.unread_files(parsed.where("is_file")), allowMissingColumns=True),
     )
 
 

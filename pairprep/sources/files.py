@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pairprep import storage
+from pairprep.sources.csv_files import read_csv
 from pairprep.sources.layouts import Layout
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and white space is kept. The reader drops
@@ -28,7 +29,7 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A reader cannot split these files, so their number decides its parallelism.
+    # Most readers cannot split these files, so their number decides the parallelism.
     "maxRecordsPerFile": "100000",
 }
 
@@ -42,7 +43,7 @@ def is_csv(path: str) -> bool:
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     """Repartition rows read from ``path`` if its files have far fewer pieces than there are cores.
 
-    Parquet only splits between row groups and multi-line CSV not at all, so a few files would leave
+    Parquet only splits between row groups and a small CSV file not at all, so a few files would leave
     cores idle during parsing or tokenizing. An input with enough pieces is returned unshuffled.
     """
     spark = rows.sparkSession
@@ -56,15 +57,13 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks) if 0 < 2 * pieces <= tasks else rows
 
 
+@storage.releases_scratch
 def read_rows(spark: SparkSession, path: str, layout: Layout, spread: bool = True) -> DataFrame:
     """Read a job's input, failing at once if it lacks a column that ``layout`` requires.
 
     Columns bind by name and take their declared types; no type is guessed from the data.
     """
-    if is_csv(path):
-        rows = spark.read.options(**CSV_READ_OPTIONS).csv(str(path))
-    else:
-        rows = spark.read.parquet(str(path))
+    rows = read_csv(spark, path, layout) if is_csv(path) else spark.read.parquet(str(path))
     rows = layout.conform(rows)
     return spread_small_input(rows, path) if spread else rows
 

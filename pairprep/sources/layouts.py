@@ -6,8 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairprep import storage
+from pairprep.operators.positions import with_position
 
-class MissingColumnsError(ValueError):
+
+class InputError(ValueError):
+    """An input cannot be read without losing or damaging data."""
+
+
+class MissingColumnsError(InputError):
     """An input lacks columns that a job cannot work without."""
 
 
@@ -19,13 +26,16 @@ def _types(ddl: str) -> dict[str, str]:
 class Layout:
     """Columns as ``"name type, ..."``. Undeclared columns are allowed and passed along.
 
-    Rows that have none of the ``ids`` columns are numbered under the first of these names.
+    Rows that have none of the ``ids`` columns are numbered under the first of these names, and
+    stored so that the numbers stay. With ``ids_by_content``, the numbers also do not depend on how
+    the rows lie in files, at the price of a sort.
     """
 
     name: str
     required: str
     optional: str = ""
     ids: tuple[str, ...] = ()
+    ids_by_content: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -37,11 +47,21 @@ class Layout:
         if absent := [column for column in _types(self.required) if column not in found]:
             raise MissingColumnsError(f"Missing columns in {self.name}: {absent}; found {found}")
 
+    @storage.releases_scratch
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        name = self.ids[0]
+        stored = storage.materialize(rows.withColumn(name, F.monotonically_increasing_id()), "rows")
+        if not self.ids_by_content:
+            return stored
+        content = F.xxhash64(*_types(self.required)).alias("content")
+        packed = stored.select(content, name, F.struct("*").dropFields(name).alias("row"))
+        return with_position(packed, ["content", name]).select("row.*", F.col("position").alias(name))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check ``rows``, number them if need be, and cast the declared columns by name."""
         self.check(rows.columns)
         if self.ids and not set(self.ids) & set(rows.columns):
-            rows = rows.withColumn(self.ids[0], F.monotonically_increasing_id())
+            rows = self._numbered(rows)
         casts = {
             column: F.col(column).cast(self.types[column])
             for column, kind in rows.dtypes
@@ -74,7 +94,9 @@ FEATURES = Layout(
     "token features", "input_ids array<int>, attention_mask array<int>, labels array<int>"
 )
 PROMPTS = Layout("prompts", "input string", ids=("example_id",))
-EVAL_PAIRS = Layout("evaluation pairs", "input string, output string", ids=("example_id",))
+EVAL_PAIRS = Layout(
+    "evaluation pairs", "input string, output string", ids=("example_id",), ids_by_content=True
+)
 
 # The stored tables and logs.
 FILE_BODIES = Layout("file bodies", "file_id bigint, file_name string, body string")
@@ -100,6 +122,11 @@ STORED_EVAL_PAIRS = Layout(
 CHECKPOINTS = Layout(
     "checkpoints", "checkpoint_id bigint, run_name string, epoch int, token_logits array<float>"
 )
+NETWORK_WEIGHTS = Layout(
+    "network weights",
+    "weight_id bigint, model string, token_id int, input_vector array<float>, "
+    "last_vector array<float>, prior_vector array<float>, output_vector array<float>, bias float",
+)
 PREDICTIONS = Layout(
     "predictions",
     "prediction_id bigint, example_id bigint, model string, predicted_at timestamp, "

@@ -17,6 +17,7 @@ TABLES = {
     "documents": layouts.DOCUMENTS,
     "token_features": layouts.STORED_FEATURES,
     "model_checkpoints": layouts.CHECKPOINTS,
+    "model_weights": layouts.NETWORK_WEIGHTS,
     "eval_pairs": layouts.STORED_EVAL_PAIRS,
     "model_predictions": layouts.PREDICTIONS,
     "prompt_requests": layouts.PROMPT_REQUESTS,

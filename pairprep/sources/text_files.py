@@ -1,84 +1,81 @@
 """Folders of text files in which it matters which file a text came from."""
 
-import math
-from functools import cached_property
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairprep import storage
-from pairprep.session import small_table, task_count
+from pairprep.session import task_count
+
+EMPTY, OTHER_TYPE = "empty", "other_type"
 
-_SMALL_FILE_BYTES = 256 << 10
 _MIN_BYTES_PER_TASK = 4 << 20
 _MAX_BYTES_PER_TASK = 64 << 20
-
-
-def file_id(file_name: Column) -> Column:
-    """Identify a file by the number that it is named after (``17.json``), else by a name hash."""
-    number = F.regexp_extract(file_name, r"\A(0|-?[1-9][0-9]*)\.[a-z]+\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64(file_name))
-
-
-def _identified(encoded_name: str) -> list[Column]:
-    # Spark reports names as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    return [file_id(name).alias("file_id"), name.alias("file_name")]
+_SCHEME_AND_AUTHORITY = "^[^/]*:(?://[^/]*)?"
 
 
 class TextFolder:
-    """The UTF-8 files with one extension directly inside a folder, or a single such file."""
-
-    def __init__(self, spark: SparkSession, path: str, extension: str):
-        self._spark, self._path, self._pattern = spark, str(path), f"*.{extension}"
-        self._files = spark.read.load(self._path, "binaryFile", pathGlobFilter=self._pattern)
+    """The UTF-8 files with one extension, in any case, anywhere below a folder; or one such file.
 
-    @cached_property
-    def _total_bytes(self) -> int:
-        return storage.total_bytes(self._spark, self._path)
+    A file's ``file_name`` is its path within the folder. Its ``file_id`` is the number that it is
+    named after if it lies at the top (``17.json``), and otherwise a hash of that path.
+    """
 
-    @cached_property
-    def _names(self) -> list[str]:
-        return [path.rpartition("/")[2] for path in storage.input_files(self._files)]
+    def __init__(self, spark: SparkSession, path: str, extension: str):
+        self._spark, self._path, self._extension = spark, str(path), extension
+        self._files = spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
+        root = re.sub(_SCHEME_AND_AUTHORITY, "", storage.qualified(spark, self._path))
+        fixed = f"{root}/" if storage.is_folder(spark, self._path) else re.split(r"[*?\[{]", root)[0]
+        self._root_pattern = f"{_SCHEME_AND_AUTHORITY}(?:[^/]*/){{{fixed.count('/')}}}"
+
+    def _identified(self, uri: str) -> list[Column]:
+        encoded = F.regexp_replace(uri, self._root_pattern, "")
+        # In a URI's path, a plus sign stands for itself.
+        name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        number = F.regexp_extract(name, rf"\A(0|-?[1-9][0-9]*)\.{self._extension}\z", 1)
+        file_id = F.coalesce(number.try_cast("bigint"), F.xxhash64(name))
+        return [file_id.alias("file_id"), name.alias("file_name")]
+
+    def _is_wanted(self, uri: str = "_metadata.file_path") -> Column:
+        return F.col(uri).rlike(rf"(?i)\.{self._extension}\z")
+
+    def _larger(self, files: DataFrame, size: int) -> DataFrame:
+        return files.where(self._is_wanted() & (F.col("_metadata.file_size") > size))
 
     @property
     def bytes_per_task(self) -> int:
         """A fair share of the folder for one task; a larger file is worth splitting."""
-        share = self._total_bytes // task_count(self._spark)
+        share = storage.listed_bytes(self._files) // task_count(self._spark)
         return min(max(share, _MIN_BYTES_PER_TASK), _MAX_BYTES_PER_TASK)
 
     def bodies(self, max_bytes: int | None = None) -> DataFrame:
-        """Return ``(file_id, file_name, body)`` for each file that is not empty or too large.
-
-        Tiny files cost more to open than to read, so they are gathered into one table right away.
-        """
+        """Return ``(file_id, file_name, body)`` for each file that is not empty or too large."""
         files = self._files if max_bytes is None else self._files.where(f"length <= {max_bytes}")
         body = F.col("content").cast("string").alias("body")
-        bodies = files.select(*_identified("_metadata.file_name"), body)
-        if self._total_bytes >= len(self._names) * _SMALL_FILE_BYTES:
-            return bodies
-        tasks = min(math.ceil(self._total_bytes / _SMALL_FILE_BYTES), task_count(self._spark))
-        balanced = bodies.repartition(max(tasks, self._total_bytes // _MAX_BYTES_PER_TASK, 1))
-        return storage.materialize(balanced, "file-bodies")
-
-    def empty_files(self) -> DataFrame:
-        """Return the same columns for files of zero bytes, which Spark lists but never reads."""
-        listed = small_table(self._spark, list(zip(self._names)), "name string")
-        read = self._files.selectExpr("_metadata.file_name AS name")
-        unread = listed.join(read.coalesce(task_count(self._spark)), "name", "left_anti")
-        return unread.select(*_identified("name"), F.lit("").alias("body"))
+        return files.where(self._is_wanted()).select(*self._identified("_metadata.file_path"), body)
+
+    def unread_files(self, read: DataFrame) -> DataFrame:
+        """Return ``(file_id, file_name, reason)`` for the files whose name ``read`` lacks.
+
+        These are the files of another type and those of zero bytes, which Spark never opens.
+        """
+        reason = F.when(self._is_wanted("file_path"), EMPTY).otherwise(OTHER_TYPE).alias("reason")
+        listed = storage.listed_files(self._files).select(*self._identified("file_path"), reason)
+        return listed.join(read.select("file_name"), "file_name", "left_anti").select(listed.columns)
 
     def has_files_over(self, size: int) -> bool:
-        return not self._files.where(f"_metadata.file_size > {size}").isEmpty()
+        possible = storage.listed_bytes(self._files) > size
+        return possible and not self._larger(self._files, size).isEmpty()
 
     def lines_of_files_over(self, size: int) -> DataFrame:
         """Read large files in parallel blocks, cut at line feeds only.
 
         Within a file, ``(block, number)`` gives the order of the ``line`` values.
         """
-        lines = self._spark.read.text(self._path, lineSep="\n", pathGlobFilter=self._pattern)
-        return lines.where(f"_metadata.file_size > {size}").select(
-            *_identified("_metadata.file_name"),
+        lines = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
+        return self._larger(lines, size).select(
+            *self._identified("_metadata.file_path"),
             "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("number"),

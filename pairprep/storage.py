@@ -4,7 +4,10 @@ import functools
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from contextvars import ContextVar
+from fnmatch import fnmatchcase
 from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 from urllib.parse import urlsplit
@@ -14,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairprep.session import runs_locally
 
+# The inputs behind each scratch table of this run, and the tables made by the running step.
+_scratch_origins: dict[str, set[str]] = {}
+_step_tables: ContextVar[list[str] | None] = ContextVar("step_tables", default=None)
+
 
 class DataFile(NamedTuple):
     path: str
@@ -48,27 +55,60 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out in full, as Spark does in its plans."""
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.makeQualified(location).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark.sparkContext, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.isDirectory(location)
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """Return the ``file_path`` of every file in a scan's index, without passing through Python."""
+    spark = rows.sparkSession
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(rows._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("file_path")
+
+
+def listed_bytes(rows: DataFrame) -> int:
+    """Return the total size of the files in a scan's index."""
+    return rows._jdf.queryExecution().analyzed().collectLeaves().head().relation().sizeInBytes()
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """Like ``DataFrame.inputFiles``, but with one call into the JVM instead of two per file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return list(filter(None, strings.join("\n", rows._jdf.inputFiles()).split("\n")))
+def _each(sequence: Any) -> list[Any]:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _scanned_roots(rows: DataFrame) -> set[str]:
+    """Return the paths that were given to the readers in a plan, not the files found there."""
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = (leaf for each in [plan, *_each(plan.subqueriesAll())] for leaf in _each(each.collectLeaves()))
+    relations = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    on_files = (each for each in relations if each.getClass().getSimpleName() == "HadoopFsRelation")
+    return {root.toString() for each in on_files for root in _each(each.location().rootPaths())}
+
+
+def _origins(rows: DataFrame) -> set[str]:
+    return {origin for root in _scanned_roots(rows) for origin in _scratch_origins.get(root, [root])}
 
 
 def is_read_by(rows: DataFrame, path: str) -> bool:
-    """Tell whether ``rows`` come, even in part, from the file or folder at ``path``."""
-    file_system, location = _locate(rows.sparkSession.sparkContext, path)
-    if not file_system.exists(location):
+    """Tell whether ``rows`` come, even in part or through scratch tables, from ``path``."""
+    if not exists(rows.sparkSession, path):
         return False
-    target = urlsplit(file_system.makeQualified(location).toUri().toString())
-    return any(
-        source[:2] == target[:2] and PurePosixPath(source.path).is_relative_to(target.path)
-        for source in map(urlsplit, input_files(rows))
-    )
+    target = PurePosixPath(qualified(rows.sparkSession, path)).parts
+
+    def overlaps(origin: tuple[str, ...]) -> bool:
+        is_hidden = any(name.startswith(("_", ".")) for name in target[len(origin) :])
+        alike = (name == pattern or fnmatchcase(name, pattern) for name, pattern in zip(target, origin))
+        return all(alike) and not is_hidden
+
+    return any(overlaps(PurePosixPath(origin).parts) for origin in _origins(rows))
 
 
 def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
@@ -110,20 +150,18 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     size = file_system.getFileStatus(location).getLen()
     if size > max_bytes:
         raise ValueError(f"{path} has {size} bytes, but at most {max_bytes} are expected")
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+def _create(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark.sparkContext, path)
-    stream = file_system.create(location, True)
-    try:
+    return file_system.create(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    with closing(_create(spark, path)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -134,6 +172,34 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value, indent=1).encode())
 
 
+def _relative_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    prefix = qualified(spark, folder) + "/"
+    return (file.path.removeprefix(prefix) for file in data_files(spark, folder))
+
+
+def _pour(spark: SparkSession, path: str, sink: Any) -> None:
+    file_system, location = _locate(spark.sparkContext, path)
+    with closing(file_system.open(location)) as source:
+        source.transferTo(sink)
+
+
+def copy_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Copy a folder's visible files into ``target``, over any files of the same names."""
+    for name in list(_relative_files(spark, folder)):
+        with closing(_create(spark, child(target, name))) as sink:
+            _pour(spark, child(folder, name), sink)
+
+
+def zip_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Pack a folder's visible files into the archive ``target``, without holding any in memory."""
+    java = spark._jvm.java.util.zip
+    with closing(java.ZipOutputStream(_create(spark, target))) as archive:
+        archive.setLevel(0)
+        for name in _relative_files(spark, folder):
+            archive.putNextEntry(java.ZipEntry(name))
+            _pour(spark, child(folder, name), archive)
+
+
 @functools.lru_cache(maxsize=8)
 def _run_folder(context: SparkContext, shared_folder: str) -> str:
     """Create this run's own folder inside the shared one; it is removed when the run ends."""
@@ -165,4 +231,34 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path)
+    _scratch_origins[path] = _origins(rows)
+    if (made := _step_tables.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def releases_scratch[**P, R](step: Callable[P, R]) -> Callable[P, R]:
+    """Make a step remove, when it returns, the scratch tables that it made and no longer needs.
+
+    Those that a returned DataFrame reads, also within a tuple, pass to the enclosing step.
+    """
+
+    @functools.wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        enclosing, made = _step_tables.get(), []
+        _step_tables.set(made)
+        try:
+            result = step(*args, **kwargs)
+        finally:
+            _step_tables.set(enclosing)
+        parts = result if isinstance(result, tuple) else [result]
+        needed = {root for each in parts if isinstance(each, DataFrame) for root in _scanned_roots(each)}
+        for path in set(made) - needed:
+            file_system, location = _locate(SparkSession.active().sparkContext, path)
+            file_system.delete(location, True)
+            del _scratch_origins[path]
+        if enclosing is not None:
+            enclosing.extend(needed.intersection(made))
+        return result
+
+    return run

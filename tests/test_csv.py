@@ -1,6 +1,7 @@
 import pandas as pd
 import pytest
 
+from pairprep.plans.preparation import combine_corpus
 from pairprep.session import small_table
 from pairprep.sources import layouts
 from pairprep.sources.corpus_files import read_corpus_files
@@ -54,10 +55,54 @@ def test_delivered_files_agree_with_a_plain_parser(spark, configure, tmp_path, s
 
 
 def test_files_with_any_name_get_their_own_id(spark, tmp_path):
-    names = ["7.csv", "07.csv", "-7.csv", "a b+c%.csv", "9" * 30 + ".csv"]
-    for name in [*names, "notes.txt"]:
+    names = ["7.csv", "07.csv", "-7.csv", "a b+c%.csv", "9" * 30 + ".csv", "7.CSV", "7.txt"]
+    for name in names:
         (tmp_path / name).write_text("wrong,header\n")
     _, rejected = read_corpus_files(spark, tmp_path)
     ids = dict(tuples(rejected.select("file_name", "file_id")))
     assert sorted(ids) == sorted(names) and len(set(ids.values())) == len(names)
     assert (ids["7.csv"], ids["-7.csv"]) == (7, -7)
+
+
+@pytest.mark.parametrize("split_above_bytes", [None, 0], ids=["whole", "in blocks"])
+def test_same_named_files_stay_apart_and_skipped_ones_are_reported(spark, tmp_path, split_above_bytes):
+    bodies = {
+        "team=a/corpus.csv": "input,output\nq1,a1\n",
+        "team=b/corpus.csv": "output,input\na2,q2\n",
+        "2.CSV": "input,output\nq3,a3",
+        "sub folder/2.csv": "input,output\nq4,a4",
+        "team=c/corpus.csv": "",
+        "sub folder/notes.txt": "input,output\nq5,a5",
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+    accepted, rejected = read_corpus_files(spark, tmp_path, split_above_bytes)
+    assert_same_rows(accepted.select("input", "output"), [(f"q{n}", f"a{n}") for n in range(1, 5)])
+    assert accepted.select("file_id").distinct().count() == 4
+    assert_same_rows(rejected.select("file_name", "reason"), zip(list(bodies)[4:], ["empty", "other_type"]))
+
+
+def test_a_jobs_input_keeps_line_breaks_and_follows_each_files_header(spark, tmp_path):
+    for team, body in {"a": b'input,output\r\nq,"a\r\nb"\r\n', "b": b"output,extra,input\na,,q"}.items():
+        (tmp_path / "pairs.csv" / f"team={team}").mkdir(parents=True)
+        (tmp_path / "pairs.csv" / f"team={team}" / "part.csv").write_bytes(body)
+    (tmp_path / "articles.csv").write_text("title,link,snippet,content")
+    paths = (tmp_path / name for name in ("pairs.csv", "artic*.csv", "combined.csv"))
+    combined = combine_corpus(spark, *paths).select("input", "output", "team", "extra")
+    assert_same_rows(combined, [("q", "a\r\nb", "a", None), ("q", "a", "b", None)])
+
+
+def test_a_record_with_surplus_cells_fails_the_job(spark, tmp_path):
+    (tmp_path / "pairs.csv").write_text("input,output\nq1,first part, second part\n")
+    with pytest.raises(layouts.InputError, match="pairs.csv has more cells .* second part"):
+        read_rows(spark, tmp_path / "pairs.csv", layouts.PAIRS)
+
+
+def test_evaluation_pairs_get_the_same_ids_in_any_order(spark, tmp_path):
+    lines = [f"q{number % 7},a" for number in range(9)]
+    for name, order in {"one.csv": lines, "other.csv": lines[::-1]}.items():
+        (tmp_path / name).write_text("\n".join(["input,output", *order]))
+    one, other = (read_rows(spark, path, layouts.EVAL_PAIRS) for path in tmp_path.iterdir())
+    assert_same_rows(one, other)
+    assert_same_rows(one.select("example_id"), zip(range(9)))

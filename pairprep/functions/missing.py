@@ -17,8 +17,3 @@ FETCH_FAILED = "Failed to fetch content."
 def is_present(text: Column) -> Column:
     """True for text that is neither null nor, exactly, one of the missing spellings."""
     return text.isin(*MISSING_SPELLINGS).eqNullSafe(False)
-
-
-def na_to_null(text: Column) -> Column:
-    """Turn the missing spellings into null; case matters and nothing is trimmed."""
-    return F.when(~text.isin(*MISSING_SPELLINGS), text)

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairprep.functions.patterns import LOWER_CASE_AND_DIGITS
+from pairprep.functions.text import lowercase
 from pairprep.workers import batch_udf
 
 METRICS = ("rouge1", "rouge2", "rougeL", "rougeLsum")
@@ -24,12 +25,12 @@ _COLUMNS_IN_MEMORY = 2048
 
 def rouge_tokens(text: Column) -> Column:
     """Lower-case a text and list its runs of a-z and 0-9, unstemmed."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{LOWER_CASE_AND_DIGITS}]+"), 0)
+    return F.regexp_extract_all(lowercase(text), F.lit(f"[{LOWER_CASE_AND_DIGITS}]+"), 0)
 
 
 def _token_lines(text: Column) -> Column:
     """The same tokens between spaces and line feeds, which reach Python faster than an array."""
-    return F.regexp_replace(F.lower(text), f"[^{LOWER_CASE_AND_DIGITS} \n]", " ")
+    return F.regexp_replace(lowercase(text), f"[^{LOWER_CASE_AND_DIGITS} \n]", " ")
 
 
 def _shared(ours: Iterable[Hashable], theirs: Iterable[Hashable]) -> int:

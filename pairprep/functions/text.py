@@ -56,7 +56,8 @@ def strip_edges(text: Column) -> Column:
 
 def lowercase(text: Column) -> Column:
     """Apply full, locale-free Unicode lower-casing."""
-    return F.lower(text)
+    # Under the default collation, Spark would lower-case by the JVM's locale.
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
 
 
 def clean_text(text: Column) -> Column:

@@ -4,6 +4,8 @@ from datetime import UTC, date, datetime
 from urllib.parse import quote
 
 from pairprep.functions import missing, text, times, urls
+from pairprep.operators.corpus import null_missing
+from pairprep.session import small_table
 from tests.support import plain
 from tests.support.compare import apply
 from tests.support.samples import mixtures
@@ -62,7 +64,8 @@ def test_entities_with_thousands_of_digits():
 def test_missing_spellings_are_those_of_pandas(spark):
     assert set(missing.MISSING_SPELLINGS) == plain.MISSING
     cells = ["", "NA", " ", "none", "Null", "NA "]
-    assert apply(spark, missing.na_to_null, cells) == [None, None, *cells[2:]]
+    rows = null_missing(small_table(spark, list(zip(cells)), "cell string"))
+    assert [row.cell for row in rows.collect()] == [None, None, *cells[2:]]
 
 
 def test_percent_encoding(spark):
@@ -82,3 +85,13 @@ def test_calendar_buckets_are_utc_also_before_1970(spark):
     hours = apply(spark, times.utc_hour_start, instants, kind="timestamp")
     assert days == [date(1969, 12, 31), date(2024, 12, 31)]
     assert hours == [each.replace(minute=0, second=0, microsecond=0) for each in instants]
+
+
+def test_lower_casing_ignores_the_default_locale(spark):
+    icu = spark._jvm.com.ibm.icu.util.ULocale
+    before = icu.getDefault()
+    icu.setDefault(icu("tr_TR"))
+    try:
+        assert apply(spark, text.lowercase, ["INSTALL é İ"]) == ["INSTALL é İ".lower()]
+    finally:
+        icu.setDefault(before)

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairprep.functions.barriers import rows_where_not_null
+from pairprep.functions.barriers import computed_once, rows_where_not_null
+from pairprep.functions.charsets import decode_page
 from pairprep.functions.markup import container_selector, extract_article
 from pairprep.functions.missing import CONTENT_NOT_FOUND, FETCH_FAILED
 from pairprep.functions.text import clean_text, lowercase
@@ -74,6 +75,19 @@ def extracted_articles(fetches: DataFrame) -> DataFrame:
     return fetches.select("fetch_id", content).dropDuplicates(["fetch_id"])
 
 
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """Replace the raw ``content`` and the header's ``charset`` by ``encoding`` and ``html``."""
+    page = computed_once(decode_page(F.col("content"), F.col("charset")))
+    return responses.withColumn("page", page).select("*", "page.*").drop("content", "charset", "page")
+
+
+def decoded_articles(responses: DataFrame) -> DataFrame:
+    """Return ``(fetch_id, encoding, content)`` once for each raw response: its main text."""
+    content = F.coalesce(extract_article(F.col("html")), F.lit(CONTENT_NOT_FOUND)).alias("content")
+    pages = decode_responses(responses.where("content IS NOT NULL"))
+    return pages.select("fetch_id", "encoding", content).dropDuplicates(["fetch_id"])
+
+
 def article_content() -> Column:
     """The text of a ``page_texts`` row or the reason it has none; no row is a failed fetch."""
     reason = F.when(F.col("status") == NOT_FOUND, CONTENT_NOT_FOUND).otherwise(FETCH_FAILED)

@@ -11,6 +11,7 @@ import urllib.request
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,32 +19,43 @@ from pyspark.sql import functions as F
 
 from pairprep import storage
 from pairprep.functions.urls import SearchEndpoint, search_url
-from pairprep.operators.pages import Fetch
+from pairprep.operators.pages import Fetch, decode_responses
 from pairprep.operators.search import Search
 from pairprep.session import task_count
 from pairprep.workers import ship_package
 
-# A transport takes a URL and returns the HTTP status and the body, or raises. To render
-# JavaScript, pass one that controls a browser.
-Transport = Callable[[str], tuple[int, str]]
-
 _REQUESTS_PER_BATCH = 256
-_RESPONSE = pa.schema([("http_status", pa.int32()), ("body", pa.string()), ("error", pa.string())])
+_RESPONSE = pa.schema(
+    {"http_status": pa.int32(), "content": pa.binary(), "charset": pa.string(), "error": pa.string()}
+)
+
+
+class Response(NamedTuple):
+    """An HTTP status, the body's bytes, and the charset that the header names, if any."""
+
+    http_status: int
+    content: bytes
+    charset: str | None = None
+
+
+# A transport takes a URL and responds, or raises. To render JavaScript, pass one that controls a
+# browser.
+Transport = Callable[[str], Response]
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Plain HTTP GET. A link to an endless download fails, instead of exhausting the worker.
+    """Plain HTTP GET. Set ``max_bytes`` to fail an endless download before it exhausts the worker.
 
     If ``key_variable`` is set, the executor's environment variable of that name is sent as the
     ``key`` parameter, so the secret is never part of a job.
     """
 
     timeout_seconds: float = 20
-    max_bytes: int = 32 << 20
+    max_bytes: int | None = None
     key_variable: str | None = None
 
-    def __call__(self, url: str) -> tuple[int, str]:
+    def __call__(self, url: str) -> Response:
         if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
             raise ValueError("only http and https links are fetched")
         url = urllib.parse.quote(url, safe="%/:?#[]@!$&'()*+,;=")
@@ -54,23 +66,21 @@ class HttpTransport:
         except urllib.error.HTTPError as error_page:
             response = error_page
         with response:
-            content = response.read(self.max_bytes + 1)
-        if len(content) > self.max_bytes:
+            content = response.read(None if self.max_bytes is None else self.max_bytes + 1)
+        if self.max_bytes is not None and len(content) > self.max_bytes:
             raise ValueError(f"the response has more than {self.max_bytes} bytes")
-        charset = response.headers.get_content_charset() or "utf-8"
-        return response.status, content.decode(charset, errors="replace")
+        return Response(response.status, content, response.headers.get_content_charset())
 
 
 def _request(transport: Transport, url: str) -> dict:
     try:
-        status, body = transport(url)
+        return Response(*transport(url))._asdict()
     except Exception as error:
         return {"error": f"{type(error).__name__}: {error}"}
-    return {"http_status": status, "body": body}
 
 
 def _request_all(rows: DataFrame, url: Column, transport: Transport, threads: int) -> DataFrame:
-    """Add ``http_status``, ``body`` and ``error``. A failure stays in its row, with no retry."""
+    """Add the fields of ``Response`` and an ``error``, which stays in its row, with no retry."""
     spark = rows.sparkSession
     ship_package(spark)
 
@@ -88,7 +98,7 @@ def _request_all(rows: DataFrame, url: Column, transport: Transport, threads: in
                     )
 
     requests = rows.withColumn("request_url", url).repartition(task_count(spark), "request_url")
-    schema = f"{requests.schema.toDDL()}, http_status int, body string, error string"
+    schema = f"{requests.schema.toDDL()}, http_status int, content binary, charset string, error string"
     responses = requests.mapInArrow(request_batches, schema).drop("request_url")
     return storage.materialize(responses, "responses")
 
@@ -98,7 +108,8 @@ def live_search(transport: Transport, endpoint: SearchEndpoint, threads: int = 4
 
     def search(keywords: DataFrame) -> DataFrame:
         replies = _request_all(keywords, search_url(F.col("keyword"), endpoint), transport, threads)
-        return replies.withColumn("reply_id", F.when(F.isnull("error"), F.xxhash64("keyword")))
+        reply_id = F.when(F.isnull("error"), F.xxhash64("keyword"))
+        return decode_responses(replies).withColumnRenamed("html", "body").withColumn("reply_id", reply_id)
 
     return search
 
@@ -107,8 +118,7 @@ def live_fetch(transport: Transport, threads: int = 8) -> Fetch:
     """Send one request per distinct link, with ``threads`` requests in flight per task."""
 
     def fetch(links: DataFrame) -> DataFrame:
-        pages = _request_all(links, F.col("url"), transport, threads)
-        fetch_id, html = F.xxhash64("url").alias("fetch_id"), F.col("body").alias("html")
-        return pages.select(*links.columns, fetch_id, html, "error")
+        pages = decode_responses(_request_all(links, F.col("url"), transport, threads))
+        return pages.select(*links.columns, F.xxhash64("url").alias("fetch_id"), "html", "error")
 
     return fetch

@@ -15,7 +15,7 @@ from pairprep.operators.search import search_lookup
 from pairprep.plans.collection import collect_articles, scan_keywords
 from pairprep.session import small_table
 from pairprep.sources.files import report_path
-from pairprep.sources.web import HttpTransport, live_fetch, live_search
+from pairprep.sources.web import HttpTransport, Response, live_fetch, live_search
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plain import FAILED, NOT_FOUND
 
@@ -24,15 +24,18 @@ def made_up_web(request_log):
     """A transport that answers in process, and leaves one file in ``request_log`` per request."""
     request_log.mkdir()
     links = {"a&b": ["http://good", "http://bare", None], "c": ["http://good", "http://down"]}
-    pages = {"http://good": "<article>Text</article>", "http://bare": "<p>No container</p>"}
+    pages = {
+        "http://good": b"<meta charset=windows-1252><article>caf\xe9</article>",
+        "http://bare": b"<p>No container</p>",
+    }
 
     def transport(url):
         (request_log / uuid.uuid4().hex).write_text(url)
         if url.startswith("https://search.example"):
             (keyword,) = parse_qs(urlsplit(url).query)["q"]
             items = [{"title": keyword, "link": link} for link in links[keyword]]
-            return 200, json.dumps({"items": items})
-        return 200, pages[url]
+            return Response(200, json.dumps({"items": items}).encode())
+        return Response(200, pages[url])
 
     return transport
 
@@ -58,8 +61,8 @@ def test_live_collection_requests_everything_once_and_reports_failures(spark, tm
     search, fetch = live_search(transport, SearchEndpoint()), live_fetch(transport)
     articles = collect_articles(spark, keywords, str(output), search, fetch)
 
-    contents = [(0, 0, "Text"), (0, 1, NOT_FOUND), (0, 2, FAILED)]
-    contents += [(position, *hit) for position in (2, 3) for hit in enumerate(["Text", FAILED])]
+    contents = [(0, 0, "café"), (0, 1, NOT_FOUND), (0, 2, FAILED)]
+    contents += [(position, *hit) for position in (2, 3) for hit in enumerate(["café", FAILED])]
     assert_same_rows(articles.select("keyword_pos", "hit_pos", "content"), contents)
     written = pd.concat(map(pd.read_csv, output.glob("*.csv")))
     assert_same_rows(zip(written.keyword_pos, written.hit_pos, written.content), contents)
@@ -90,7 +93,8 @@ def test_the_http_transport_adds_the_key_and_returns_error_pages(monkeypatch):
     # The key is made up for this test.
     monkeypatch.setenv("SEARCH_KEY", "made up")
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert HttpTransport(key_variable="SEARCH_KEY")("https://a.example/é ?q=%26") == (429, "café")
+    response = HttpTransport(key_variable="SEARCH_KEY")("https://a.example/é ?q=%26")
+    assert response == (429, b"caf\xe9", "latin-1")
     with pytest.raises(ValueError, match="more than 3 bytes"):
         HttpTransport(max_bytes=3, key_variable="SEARCH_KEY")("https://a.example/é ?q=%26")
 

@@ -6,28 +6,34 @@ from pyspark.sql import functions as F
 from pairprep.functions.markup import SELECTORS
 from pairprep.functions.missing import CONTENT_NOT_FOUND, is_present
 from pairprep.functions.urls import url_host
-from pairprep.operators.joins import lookup
-from pairprep.operators.pages import ATTEMPT_ORDER, FAILED, NOT_FOUND, OK, page_verdicts
+from pairprep.operators.joins import lookup, narrow_to
+from pairprep.operators.pages import (
+    ATTEMPT_ORDER,
+    FAILED,
+    NOT_FOUND,
+    OK,
+    latest_attempts,
+    page_texts,
+    page_verdicts,
+)
 from pairprep.operators.search import unpack_hits
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def keyword_yield(results: DataFrame, texts: DataFrame) -> DataFrame:
-    """Count, for each row of ``keyword_results``, what became of its hits.
+def keyword_yield(results: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Count, for each row of ``keyword_results``, what became of its hits' latest ``fetches``.
 
-    ``texts`` is ``page_texts`` of distinct urls; only a verdict per page enters the join.
+    Pages are judged where they are read, so only a status and a flag per attempt are shuffled.
     """
-    text = F.col("text")
-    verdicts = texts.select(
-        F.col("url").alias("link"),
-        "status",
-        (is_present(text) & (text != CONTENT_NOT_FOUND)).alias("has_text"),
-    )
     hits = unpack_hits(results).select(
         "keyword", "entries", "hit_pos", "link", is_present(F.col("title")).alias("has_title")
     )
+    texts = page_texts(narrow_to(fetches, hits.selectExpr("link AS url"), ["url"]))
+    has_text = is_present(F.col("text")) & (F.col("text") != CONTENT_NOT_FOUND)
+    attempts = texts.select("url", *ATTEMPT_ORDER, "status", has_text.alias("has_text"))
+    verdicts = latest_attempts(attempts).selectExpr("url AS link", "status", "has_text")
     judged = lookup(hits, verdicts, "link", ["keyword", "hit_pos"])
     every_keyword = results.select("keyword", "entries")
     return (

@@ -1,5 +1,6 @@
 """Jobs that update stored tables in place. Each can be stopped and run again at any point."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,10 @@ from pairprep.operators.joins import lookup, narrow_to
 from pairprep.operators.predictions import current_predictions
 from pairprep.session import task_count
 from pairprep.sources.keyed_table import KeyedTable
-from pairprep.storage import materialize
+from pairprep.storage import materialize, releases_scratch
+
+ANSWERS_PER_TASK_AND_SLICE = 1_000
+MAX_SLICES = 32
 
 
 def article_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,6 +42,7 @@ def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ("model", "example_id"))
 
 
+@releases_scratch
 def repair_failed_articles(articles: DataFrame, fetches: DataFrame, path: str) -> DataFrame:
     """Give each article whose fetch had failed the text of its link's latest successful fetch.
 
@@ -81,16 +86,20 @@ def corpus_growth(spark: SparkSession, path: str) -> DataFrame:
     return days.withColumn("corpus_rows", size).where("day IS NOT NULL")
 
 
+@releases_scratch
 def resume_generation(
     examples: DataFrame,
     logged_predictions: DataFrame,
     models: Mapping[str, Model],
     path: str,
     settings: Settings = EVALUATION_SETTINGS,
+    slices: int | None = None,
 ) -> DataFrame:
     """Complete the prediction table at ``path``, running each model only where it has no answer.
 
-    The table starts with the logged predictions, and is updated after each model.
+    The table starts with the logged predictions. Each model's missing answers are generated and
+    committed in ``slices`` by a hash of the id, so a stop loses one slice at most. By default there
+    are as many as keep all tasks busy, up to ``MAX_SLICES``.
     """
     spark = examples.sparkSession
     table = prediction_table(spark, path)
@@ -101,7 +110,11 @@ def resume_generation(
         table.replace(known.withColumn("source", F.lit("stored")))
     for name, model in models.items():
         answered = table.read().where(F.col("model") == name)
-        missing = questions.join(answered, "example_id", "left_anti")
-        generated = predict(missing.repartition(task_count(spark)), name, model, settings)
-        table.upsert(generated.withColumn("source", F.lit("generated")))
+        missing = materialize(questions.join(answered, "example_id", "left_anti"), "unanswered")
+        busy_slices = math.ceil(missing.count() / task_count(spark) / ANSWERS_PER_TASK_AND_SLICE)
+        count = slices or min(busy_slices, MAX_SLICES)
+        for index in range(count):
+            some = missing.where(F.pmod(F.xxhash64("example_id"), F.lit(count)) == index)
+            generated = predict(some.repartition(task_count(spark)), name, model, settings)
+            table.upsert(generated.withColumn("source", F.lit("generated")))
     return table.read()

@@ -30,7 +30,7 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     newest: tuple[str, ...] = ()
-    max_changed_parts: int = 64
+    max_added_parts: int = 64
 
     def exists(self) -> bool:
         return bool(self._live_parts())
@@ -65,12 +65,12 @@ class KeyedTable:
         key = list(self.key)
         stored_keys = narrow_to(self.read().select(key), rows, key)
         self._write(finish(rows.dropDuplicates(key).join(stored_keys, key, "left_anti")), "new")
+        self._fold_if_scattered()
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add or replace rows by key, and fold the parts into one when they get many."""
+        """Add or replace rows by key."""
         self._write(rows, "changed")
-        if sum(part.endswith("changed") for part in self._live_parts()) > self.max_changed_parts:
-            self.replace(self.read())
+        self._fold_if_scattered()
 
     def obsolete_parts(self) -> list[str]:
         """List the superseded and abandoned parts that lie before all parts still in use."""
@@ -78,6 +78,11 @@ class KeyedTable:
         unused = [part for part in self._parts() if live and part < min(live)]
         return [storage.child(self.path, part) for part in unused]
 
+    def _fold_if_scattered(self) -> None:
+        """Rewrite the table as one part, so that no reader has to look at many."""
+        if sum(not part.endswith("all") for part in self._live_parts()) > self.max_added_parts:
+            self.replace(self.read())
+
     def _parts(self) -> list[str]:
         return list(filter(_PART_NAME.fullmatch, storage.child_names(self.spark, self.path)))
 

@@ -1,26 +1,27 @@
-"""Model scores as predictions arrive."""
+"""Model scores as predictions arrive.
 
-from pyspark.sql import DataFrame, SparkSession
+Below the job's folder, ``examples`` logs each example's scores by batch and by a hash of its id,
+``totals`` holds each model's sums and counts after each batch, and ``means`` is the result.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairprep import storage
 from pairprep.functions.rouge import METRICS
 from pairprep.operators.joins import narrow_to
+from pairprep.operators.logs import latest
 from pairprep.operators.predictions import ATTEMPT_ORDER, pair_predictions
 from pairprep.operators.scoring import fmeasures
 from pairprep.sources import layouts
 from pairprep.sources.keyed_table import KeyedTable
 from pairprep.streaming.feed import Feed
 
+# The stored scores are laid out by this number, so it cannot change under an existing folder.
+BUCKETS = 16
 
-def _example_scores(spark: SparkSession, path: str) -> KeyedTable:
-    schema = ", ".join(
-        ["model string, example_id bigint, predicted_at timestamp, prediction_id bigint"]
-        + [f"{metric} double" for metric in METRICS]
-    )
-    key = ("model", "example_id")
-    return KeyedTable(spark, storage.child(path, "examples"), schema, key, newest=ATTEMPT_ORDER)
+_KEY = ["model", "example_id"]
 
 
 def score_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -28,20 +29,61 @@ def score_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, storage.child(path, "means"), schema, ("model", "metric"))
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash("example_id"), F.lit(BUCKETS))
+
+
+def _contributions(scores: DataFrame, sign: int) -> DataFrame:
+    """What scores add to the totals. Decimals let a score be taken out again without a trace."""
+    amounts = ((sign * F.col(name)).cast("decimal(28, 15)").alias(name) for name in METRICS)
+    return scores.select("model", F.lit(sign).cast("bigint").alias("examples"), *amounts)
+
+
+def _changes(scores: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Log a batch's scores; return what they add to the totals, less the scores that they replace.
+
+    Earlier scores are read only from the batch's buckets, and only its own keys are shuffled.
+    """
+    reader, own = scores.sparkSession.read, storage.child(folder, f"batch={batch_id}")
+    placed = scores.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+    placed.write.parquet(own, "overwrite", partitionBy="bucket")
+    new = reader.schema(placed.schema).parquet(own)
+    names = storage.child_names(scores.sparkSession, own)
+    buckets = [number for number in range(BUCKETS) if f"bucket={number}" in names]
+    logged = reader.schema(f"{placed.schema.toDDL()}, batch bigint").parquet(folder)
+    earlier = logged.where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).drop("batch")
+    old = latest(narrow_to(earlier, new, _KEY), _KEY, ATTEMPT_ORDER).join(new, _KEY, "left_semi")
+    current = latest(old.unionByName(new), _KEY, ATTEMPT_ORDER)
+    return _contributions(current, 1).unionByName(_contributions(old, -1))
+
+
+def _totals(changes: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Add changes to the totals of the batch before, so that a repeated batch counts once."""
+    spark, own = changes.sparkSession, storage.child(folder, f"batch={batch_id}")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("model").agg(*(F.sum(name).alias(name) for name in ("examples", *METRICS)))
+
+    reader = spark.read.schema(add_up(changes).schema)
+    if batch_id > 0:
+        changes = changes.unionByName(reader.parquet(storage.child(folder, f"batch={batch_id - 1}")))
+    add_up(changes).write.parquet(own, "overwrite")
+    return reader.parquet(own)
+
+
 def track_scores(feed: Feed, examples: DataFrame, path: str) -> StreamingQuery:
     """Keep each model's mean F-measures in ``score_table`` current.
 
-    Only a batch's own predictions are scored. Since a newer prediction replaces an example's score,
-    the means are then taken afresh from a narrow table of four numbers per model and example.
+    Only a batch's own predictions are scored, and only its changes are added to running totals. A
+    newer prediction replaces an example's score, whichever of them arrives first.
     """
-    by_example, means = _example_scores(feed.spark, path), score_table(feed.spark, path)
 
-    def update(predictions: DataFrame, _batch_id: int) -> None:
+    def update(predictions: DataFrame, batch_id: int) -> None:
         pairs = pair_predictions(predictions, narrow_to(examples, predictions, ["example_id"]))
-        by_example.upsert(fmeasures(pairs, *by_example.key, *ATTEMPT_ORDER))
-        by_model = by_example.read().groupBy("model").agg(
-            F.count("*").alias("examples"), *(F.avg(metric).alias(metric) for metric in METRICS)
-        )
-        means.replace(by_model.unpivot(["model", "examples"], list(METRICS), "metric", "fmeasure"))
+        scores = fmeasures(pairs, *_KEY, *ATTEMPT_ORDER)
+        changes = _changes(scores, storage.child(path, "examples"), batch_id)
+        totals = _totals(changes, storage.child(path, "totals"), batch_id)
+        sums = totals.unpivot(["model", "examples"], list(METRICS), "metric", "sum")
+        score_table(feed.spark, path).replace(sums.selectExpr("*", "double(sum) / examples AS fmeasure"))
 
     return feed.for_each_batch(feed.read(layouts.PREDICTIONS), update)

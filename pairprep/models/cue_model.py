@@ -10,18 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairprep.functions.text import lowercase
 from pairprep.operators.joins import lookup
 from pairprep.storage import materialize
 
 MAX_ANSWER_WORDS = 150
-TYPICAL_WORDS = 30
 
 # Every question has this cue, and it is the weakest, so it serves those that have no other.
 _NO_CUE = ""
 
 
 def _words(text: str) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{javaLetterOrDigit}+"), 0)
+    words = F.regexp_extract_all(lowercase(F.col(text)), F.lit(r"\p{javaLetterOrDigit}+"), 0)
     return F.array_distinct(words)
 
 
@@ -51,25 +51,13 @@ def _strongest_cues(
     return known.unionByName(fallback).groupBy(*key).agg(strongest).select(*key, "strongest.*")
 
 
-def _typical_words(rows: DataFrame) -> DataFrame:
-    """Count, for each cue, its ``answers`` and in how many of them its commonest words occur."""
-    commonest_first = Window.partitionBy("cue").orderBy(F.desc("count"), "word")
-    # Every answer also counts for the empty word, whose count is thus the number of answers.
-    counts = (
-        rows.select("cue", F.explode(F.array_append("said", "")).alias("word"))
-        .groupBy("cue", "word")
-        .count()
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(f"rank <= {TYPICAL_WORDS + 1}")
-        .groupBy("cue")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"))
-    )
-    return counts.selectExpr(
-        "cue",
-        "counts",
-        "counts[''] AS answers",
-        "aggregate(map_values(counts), -counts[''], (total, count) -> total + count) AS words",
-    )
+def _expected_overlaps(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count, for each answer, the words that it ``shared`` with all other answers to its cue."""
+    uses = rows.select(*key, "cue", F.explode("said").alias("word"))
+    uses = uses.select(*key, F.concat_ws(" ", "cue", "word").alias("cued_word"))
+    counts = materialize(uses.groupBy("cued_word").count(), "cued-words")
+    counted = lookup(uses, counts, "cued_word", key, "inner", key_counts=counts)
+    return counted.groupBy(*key).agg(F.sum(F.col("count") - 1).alias("shared"))
 
 
 def train(corpus: DataFrame, key: Sequence[str] = ("origin", "row_id")) -> DataFrame:
@@ -79,13 +67,12 @@ def train(corpus: DataFrame, key: Sequence[str] = ("origin", "row_id")) -> DataF
     rows = materialize(corpus.select(*key, asked, said, answer), "corpus-words")
     cues = materialize(_cue_strengths(rows), "cues")
     strongest = _strongest_cues(rows, key, cues, cues.select("cue", "asked"))
-    cued = rows.join(materialize(strongest, "corpus-cues"), list(key))
-    typical = materialize(_typical_words(cued), "typical-words")
-    candidates = lookup(cued, typical, "cue", key, key_counts=typical.select("cue", "answers"))
+    cued = materialize(rows.join(strongest, list(key)), "corpus-cues")
+    totals = cued.groupBy("cue").agg(F.count("*").alias("answers"), F.sum(F.size("said")).alias("words"))
+    candidates = lookup(cued.join(_expected_overlaps(cued, key), list(key), "left"), totals, "cue", key)
 
     # An answer's fit is the overlap that it can expect with another answer to the same cue.
-    shared = "aggregate(array_intersect(said, map_keys(counts)), 0L, (n, word) -> n + counts[word])"
-    fit = F.expr(f"{shared} / (size(said) * answers + words + 1)")
+    fit = F.expr("nvl(shared, 0) / (size(said) * answers + words + 1)")
     return (
         candidates.select("cue", "strength", F.struct(fit, "answer").alias("candidate"))
         .groupBy("cue", "strength")

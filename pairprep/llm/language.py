@@ -22,7 +22,7 @@ from pairprep.llm.columns import sliced_udf, with_fields
 from pairprep.storage import materialize
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.4
+MIN_SCORE = 0.2
 MAX_LANGUAGES = 256
 _TEXTS_PER_PRODUCT = 32
 _FITTING_TASKS = 16
@@ -59,7 +59,10 @@ class Spectrum:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The regressions with their landmarks multiplied in: one weight per n-gram and language."""
+    """The regressions with their landmarks multiplied in: one weight per n-gram and language.
+
+    Two more columns of ``weights`` count a text's familiar n-grams, and all its n-grams.
+    """
 
     languages: list[str]
     weights: np.ndarray
@@ -128,7 +131,7 @@ def fit_language_model(
     sample = _training_sample(labelled.withColumn("draw", F.xxhash64("text")), texts_per_language)
     languages = sorted(lang for (lang,) in sample.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((1 << spectrum.bits, 1), np.float32), spectrum)
+        return LanguageModel([UNDETERMINED], np.zeros((1 << spectrum.bits, 3), np.float32), spectrum)
 
     packed = _landmarks(sample, max(1, landmarks // len(languages)), spectrum)
     shared = documents.sparkSession.sparkContext.broadcast(packed)
@@ -143,27 +146,33 @@ def fit_language_model(
     weights = basis.T @ (dual / lengths).astype(np.float32)
     # Small whole numbers add up exactly in any order, so no score depends on the rest of its batch.
     weights = np.rint(weights * (2**23 / np.abs(weights).sum(axis=0).max()))
-    return LanguageModel(languages, weights, spectrum)
+    holders = basis.sum(axis=0)
+    counters = [holders > np.median(holders), np.ones_like(holders)]
+    return LanguageModel(languages, np.column_stack([weights, *counters]), spectrum)
 
 
 def _predict(texts: pa.Array, shared: Broadcast) -> pa.Array:
     model = shared.value
-    outputs = model.spectrum.products(texts, model.weights)
+    products = model.spectrum.products(texts, model.weights)
+    outputs, familiar = products[:, :-2], products[:, -2] / np.maximum(products[:, -1], 1e-9)
+    by_chance = model.weights[:, -2].mean(dtype=np.float64)
     evidence = np.maximum(outputs, 0)
-    share = evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), 1e-9)
+    score = evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), 1e-9)
+    score *= np.clip((familiar - by_chance) / (1 - by_chance), 0, 1)
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
     best = pa.array(model.languages).take(outputs.argmax(axis=1))
     return arrays.records(
-        lang_pred=pc.if_else(has_letter, best, UNDETERMINED), score=pc.if_else(has_letter, share, 0.0)
+        lang_pred=pc.if_else(has_letter, best, UNDETERMINED), score=pc.if_else(has_letter, score, 0.0)
     )
 
 
 def language(text: Column | str, model: LanguageModel) -> Column:
     """Return the struct ``(lang_pred, score)`` for a whole text.
 
-    The score is the winner's share of all positive regression outputs; ties go to the first label
-    in order. A text that is null or has no letter is ``und`` with score 0, and so is every text if
-    the model knows no language.
+    The score is the winner's share of all positive regression outputs, times the share of the
+    text's n-grams that the landmarks know beyond chance. So it is low for mixed texts and near 0
+    for an unknown script. Ties go to the first label in order. A text that is null or has no letter
+    is ``und`` with score 0, and so is every text if the model knows no language.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     return sliced_udf(partial(_predict, shared=shared), "lang_pred string, score double")(text)

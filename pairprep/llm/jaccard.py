@@ -250,6 +250,20 @@ def _components(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFr
     return connected_components(components.union(_links(tiles, sets, threshold)))
 
 
+def _classify(texts: DataFrame, width: int, threshold: float, block_sets: int) -> DataFrame:
+    """Return ``(doc_id, n_shingles, component_id)`` and the number of ``rows`` with that id."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("Expected a threshold in (0, 1] and at least one word per shingle")
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    summaries = _summaries(texts, width, ratio)
+    members = _with_leaders(summaries)
+    tokens = _weighted_tokens(texts, _candidates(summaries, members, ratio), width)
+    components = _components(_ordered_sets(tokens, ratio), ratio, block_sets)
+    return lookup(members, components.toDF("leader", "root"), "leader", ["doc_id"]).selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(root, leader, doc_id) AS component_id", "rows"
+    )
+
+
 def similarity_components(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -259,7 +273,7 @@ def similarity_components(
     text_column: str = "text",
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """Return ``(doc_id, n_shingles, component_id, n_rows)``, one row per id.
+    """Return ``(doc_id, n_shingles, component_id)``, one row per id.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased; a
     shorter text is one shingle. Documents link if their Jaccard similarity reaches ``threshold``,
@@ -267,22 +281,10 @@ def similarity_components(
     hashes. ``block_sets`` bounds the work of one task and does not affect the result.
 
     A null or blank text has no shingles and links with nothing. Rows without an id are ignored.
-    The ``n_rows`` rows that share an id are one document (see ``identified_texts``).
+    Rows that share an id are one document (see ``identified_texts``).
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("Expected a threshold in (0, 1] and at least one word per shingle")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = identified_texts(documents, id_column, text_column)
-    summaries = _summaries(texts, shingle_words, ratio)
-    members = _with_leaders(summaries)
-    tokens = _weighted_tokens(texts, _candidates(summaries, members, ratio), shingle_words)
-    components = _components(_ordered_sets(tokens, ratio), ratio, block_sets)
-    return lookup(members, components.toDF("leader", "root"), "leader", ["doc_id"]).selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(root, leader, doc_id) AS component_id",
-        "rows AS n_rows",
-    )
+    return _classify(texts, shingle_words, threshold, block_sets).drop("rows")
 
 
 def drop_near_duplicates(
@@ -297,10 +299,9 @@ def drop_near_duplicates(
 
     Of rows that share an id, one stays. Rows without an id or without words all stay.
     """
-    found = similarity_components(
-        documents, shingle_words, threshold, id_column=id_column, text_column=text_column
-    )
-    surplus = materialize(found.where("doc_id != component_id OR n_rows > 1"), "duplicates")
+    texts = identified_texts(documents, id_column, text_column)
+    found = _classify(texts, shingle_words, threshold, BLOCK_SETS)
+    surplus = materialize(found.where("doc_id != component_id OR rows > 1"), "duplicates")
     key, row = unused_name(), unused_name()
     same_id = F.col(id_column) == F.col(key)
     kept = documents.join(surplus.select(F.col("doc_id").alias(key)), same_id, "left_anti")

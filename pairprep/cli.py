@@ -13,12 +13,12 @@ from pairprep.functions.tokens import MAX_LENGTH
 from pairprep.functions.urls import SearchEndpoint
 from pairprep.functions.vocabulary import Markers, Vocabulary
 from pairprep.models.interface import FINE_TUNED, ORIGINAL, Model, TrainingSettings
-from pairprep.models.loading import load_model
+from pairprep.models.loading import load_model, network_scorer
 from pairprep.operators import generation
 from pairprep.operators.pages import Fetch, stored_fetch
 from pairprep.operators.search import Search, stored_search
 from pairprep.plans import collection, inference, maintenance, preparation, training
-from pairprep.plans.workflow import STAGE_OUTPUTS, Workflow
+from pairprep.plans.workflow import STAGE_OUTPUTS, Trainer, Workflow
 from pairprep.session import build_session
 from pairprep.sources import layouts, web
 from pairprep.sources.files import read_rows, write_rows
@@ -56,6 +56,8 @@ def _web_options(parser: ArgumentParser) -> None:
     search.add_argument("--endpoint", nargs=2, metavar=("URL", "ENGINE"), help="search live")
     parser.add_argument("--key-variable", help="the executors' variable that holds the search key")
     parser.add_argument("--fetches", metavar="PATH", help="take pages from this log, not the web")
+    parser.add_argument("--transport", type=pkgutil.resolve_name, help="your function to fetch pages")
+    parser.add_argument("--max-page-bytes", type=int, help="count a larger page as a failed fetch")
 
 
 def _web(spark: SparkSession, args: Namespace) -> tuple[Search, Fetch]:
@@ -66,7 +68,7 @@ def _web(spark: SparkSession, args: Namespace) -> tuple[Search, Fetch]:
         search = web.live_search(transport, SearchEndpoint(*args.endpoint))
     if args.fetches:
         return search, stored_fetch(read_rows(spark, args.fetches, layouts.PAGE_FETCHES))
-    return search, web.live_fetch(web.HttpTransport())
+    return search, web.live_fetch(args.transport or web.HttpTransport(max_bytes=args.max_page_bytes))
 
 
 def _vocabulary_options(parser: ArgumentParser) -> None:
@@ -84,7 +86,7 @@ def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
 
 
 def _model_option(name: str, required: bool = True) -> Options:
-    kinds = "a saved model's folder, transformers:NAME, python:LOADER or first-words:N"
+    kinds = "a saved network's folder, transformers:NAME, python:LOADER[=FOLDER] or first-words:N"
     return _option(name, required=required, metavar="MODEL", help=kinds)
 
 
@@ -94,6 +96,8 @@ def _both_models(spark: SparkSession, args: Namespace) -> dict[str, Model]:
 
 _MODELS = (_model_option("--original"), _model_option("--tuned"))
 _LENGTH = _option("--max-length", type=int, default=MAX_LENGTH)
+_LABEL_PADDING = _option("--label-pad-id", type=int, help="-100 leaves padding out of the loss")
+_EPOCHS = _option("--epochs", type=int, default=TrainingSettings.epochs)
 _CASE = _option("--keep-case", dest="lower", action="store_false", help="do not lower-case")
 _SENTINELS = _option(
     "--drop-failed",
@@ -141,7 +145,7 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
     preparation.prepare_corpus(spark, *paths, args.sentinels, args.lower)
 
 
-@_job("input output", _vocabulary_options, _LENGTH, _option("--label-pad-id", type=int))
+@_job("input output", _vocabulary_options, _LENGTH, _LABEL_PADDING)
 def tokenize(spark: SparkSession, args: Namespace) -> None:
     """Turn a cleaned corpus into fixed-length token features."""
     preparation.tokenize_corpus(
@@ -160,12 +164,12 @@ def batch(spark: SparkSession, args: Namespace) -> None:
     "input output",
     _vocabulary_options,
     _LENGTH,
-    _option("--base", metavar="PATH", help="a saved model to go on from"),
+    _option("--base", metavar="PATH", help="a saved token model to go on from"),
     _option("--validation", metavar="PATH", help="features to validate on; by default the input"),
-    _option("--epochs", type=int, default=TrainingSettings.epochs),
+    _EPOCHS,
 )
 def fine_tune(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Train the token model on stored features and save its best checkpoint."""
+    """Train the token model, a baseline for the loss, and save its best checkpoint."""
     return training.fine_tune(
         spark,
         args.input,
@@ -178,6 +182,33 @@ def fine_tune(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_job("input output", _vocabulary_options)
+def export_networks(spark: SparkSession, args: Namespace) -> None:
+    """Save each network in a table of weights as a model folder."""
+    weights = read_rows(spark, args.input, layouts.NETWORK_WEIGHTS)
+    training.export_networks(weights, args.output, _vocabulary(spark, args))
+
+
+@_job("input base output", _vocabulary_options, _LENGTH, _EPOCHS)
+def tune_network(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fine-tune a saved network on stored features and save its best checkpoint."""
+    inputs = args.input, args.output, _vocabulary(spark, args), TrainingSettings(epochs=args.epochs)
+    return training.tune_network(spark, *inputs, base_dir=args.base, max_length=args.max_length)
+
+
+@_job(
+    "input output",
+    _vocabulary_options,
+    _LENGTH,
+    _option("--models", nargs="+", required=True, metavar="FOLDER"),
+    _option("--loader", type=pkgutil.resolve_name, default=network_scorer, help="your function from a folder to a scorer"),
+)
+def validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report saved models' losses on stored features, and keep a copy of the best."""
+    folders, markers = {folder: folder for folder in args.models}, _vocabulary(spark, args).markers
+    return training.validate_models(spark, folders, args.input, args.output, args.loader, markers, args.max_length)
+
+
 @_job("input output", _model_option("--model"))
 def generate(spark: SparkSession, args: Namespace) -> None:
     """Answer the input column of a table with one model."""
@@ -202,17 +233,25 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     _web_options,
     _vocabulary_options,
     _option("--examples", metavar="PATH", help="go on to fine-tune, and evaluate on these pairs"),
+    _option("--base", metavar="PATH", help="the folder of the model to tune"),
     _model_option("--original", required=False),
+    _option("--trainer", type=pkgutil.resolve_name, default=Trainer(), help="your own Trainer"),
+    _option("--sample", action="append", default=[], help="a prompt for both models to answer"),
+    _LENGTH,
+    _LABEL_PADDING,
+    _SENTINELS,
     _option("--force", action="append", default=[], choices=list(STAGE_OUTPUTS)),
 )
 def workflow(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run the stages in order, reusing those that finished before."""
-    if bool(args.examples) != bool(args.original):
-        raise SystemExit("--examples and --original go together")
-    paths = (args.keywords, args.pairs, args.output)
-    stages = Workflow(spark, *paths, *_web(spark, args), _vocabulary(spark, args))
+    if not bool(args.examples) == bool(args.base) == bool(args.original):
+        raise SystemExit("--examples, --base and --original go together")
+    paths = args.keywords, args.pairs, args.output
+    options = args.trainer, args.max_length, args.label_pad_id, args.sentinels
+    stages = Workflow(spark, *paths, *_web(spark, args), _vocabulary(spark, args), *options)
     if args.examples:
-        return stages.run_to_report(args.examples, load_model(spark, args.original), args.force)
+        original = load_model(spark, args.original)
+        return stages.run_to_report(args.base, original, args.examples, args.sample, args.force)
     stages.run_to_features(args.force)
     return None
 
@@ -308,7 +347,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.job(SparkSession.getActiveSession() or build_session(), args)
-    except layouts.MissingColumnsError as error:
+    except layouts.InputError as error:
         raise SystemExit(str(error)) from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

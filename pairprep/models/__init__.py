@@ -1 +1 @@
-"""Models that answer prompts: the interface for your own, and two that Spark trains."""
+"""Text-to-text models: the interface for your own, and three that Spark trains."""

@@ -27,6 +27,16 @@ INTERACTIVE_SETTINGS: Settings = MappingProxyType(
         "repetition_penalty": 1.1,
     }
 )
+# What a tuned network uses where a caller's settings are silent. It remembers only two ids, so left
+# alone it would loop, forget the question or stop at its first full stop.
+TUNED_DEFAULTS: Settings = MappingProxyType(
+    {
+        "min_length": 80,
+        "no_repeat_ngram_size": 4,
+        "repetition_penalty": 1.3,
+        "encoder_repetition_penalty": 2.0,
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -38,11 +48,15 @@ class TrainingSettings:
     validation_batch_size: int = 8
     warmup_steps: int = 500
     weight_decay: float = 0.01
+    learning_rate: float = 0.1
     seed: int = 42
 
 
 # Called as ``generate(prompts, **settings)``; returns one answer per prompt.
 Generate = Callable[..., list[str]]
+# Called with the matrices ``input_ids``, ``attention_mask`` and ``labels``; returns a matrix with
+# the loss of each label.
+Score = Callable[..., Any]
 
 
 @dataclass(frozen=True)

@@ -5,34 +5,27 @@ the input, and overall frequency. The experts are counted once. Each epoch is th
 expectation-maximisation on the mixture weights, with every position left out of its own counts
 (deleted interpolation, Jelinek and Mercer 1980).
 
-The model's size depends on the vocabulary only: at most one row per id, with at most
-``SUCCESSORS`` successors. The probability of all other successors goes to overall frequency.
+Every pair of labels keeps its count, and the counts meet the positions in a join. The model gives
+the loss that a network ought to beat; it does not generate text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairprep import storage
 from pairprep.functions.tokens import IGNORED_LABEL
 from pairprep.functions.vocabulary import Markers
 
-SUCCESSORS = 64
 EXPERTS = ("follow", "copy", "overall")
 
 # Contexts share weights by tier: one tier per power of two of their count, then one per marker.
 _COUNT_TIERS = 64
 TIERS = _COUNT_TIERS + 4
 
-PAIRS_SCHEMA = "previous int, label int, count bigint"
-COUNTS_SCHEMA = (
-    "token int, frequency bigint, followed bigint, unlisted bigint, tier int, "
-    "next_ids array<int>, next_counts array<bigint>"
-)
-
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -50,18 +43,29 @@ def label_events(features: DataFrame, markers: Markers) -> DataFrame:
     """Count the label positions by all that the model sees of them.
 
     That is the previous label (``markers.size`` for the first), the label, and the label's chance
-    of being copied from the input's distinct ids and the end marker.
+    of being copied from the input's distinct ids and the end marker. Padding at the end of a row
+    is counted by arithmetic: its second position stands for all later ones.
     """
     text = f"array_remove(array_remove(input_ids, {markers.pad}), {markers.start})"
-    source = f"array_union({text}, array({markers.end}))"
-    positions = features.selectExpr(
-        f"{source} AS source", f"array_remove(labels, {IGNORED_LABEL}) AS labels"
-    ).select("source", "labels", F.posexplode("labels").alias("at", "label"))
-    return positions.groupBy(
-        F.expr(f"nvl(get(labels, at - 1), {markers.size}) AS previous"),
-        "label",
-        F.expr("if(array_contains(source, label), 1 / size(source), 0) AS copy"),
-    ).agg(F.count("*").alias("positions"))
+    rows = features.selectExpr(
+        f"array_union({text}, array({markers.end})) AS source",
+        f"array_remove(labels, {IGNORED_LABEL}) AS labels",
+    )
+    unpadded = f"size(array_remove(labels, {markers.pad}))"
+    pads_last = f"array_position(labels, {markers.pad}) = {unpadded} + 1"
+    shortened = f"if({pads_last}, slice(labels, 1, {unpadded} + 2), labels)"
+    positions = rows.selectExpr("source", "size(labels) AS length", f"{shortened} AS labels").select(
+        "*", F.posexplode_outer("labels").alias("at", "label")
+    )
+    return (
+        positions.where("label IS NOT NULL")
+        .groupBy(
+            F.expr(f"nvl(get(labels, at - 1), {markers.size}) AS previous"),
+            "label",
+            F.expr("if(array_contains(source, label), 1 / size(source), 0) AS copy"),
+        )
+        .agg(F.expr("sum(if(at = size(labels) - 1, length - at, 1)) AS positions"))
+    )
 
 
 def count_pairs(events: DataFrame, learned_before: DataFrame | None = None) -> DataFrame:
@@ -72,37 +76,18 @@ def count_pairs(events: DataFrame, learned_before: DataFrame | None = None) -> D
     return pairs.groupBy("previous", "label").agg(F.sum("count").alias("count"))
 
 
-def count_experts(pairs: DataFrame, markers: Markers) -> DataFrame:
-    """Return the model's table: for each id its frequency and its commonest successors."""
-    commonest_first = Window.partitionBy("previous").orderBy(F.desc("count"), "label")
-    listed = F.expr(f"if(rank <= {SUCCESSORS}, struct(label, count), NULL)")
-    contexts = (
-        pairs.withColumn("rank", F.row_number().over(commonest_first))
-        .groupBy(F.col("previous").alias("token"))
-        .agg(
-            F.sum("count").alias("followed"),
-            F.expr(f"sum(if(rank > {SUCCESSORS}, count, 0)) AS unlisted"),
-            F.sort_array(F.collect_list(listed)).alias("next"),
-        )
-    )
+def _token_counts(pairs: DataFrame, markers: Markers) -> DataFrame:
+    """Return one row per id: its frequency, how often it was followed, and its tier as a context."""
     # Padding only ever follows the end marker or itself, so it is left out of overall frequency.
-    frequencies = pairs.groupBy(F.col("label").alias("token")).agg(
-        F.expr(f"sum(if(label = {markers.pad}, 0, count)) AS frequency")
-    )
+    both_ends = f"""stack(2, previous, count, 0L, label, 0L, if(label = {markers.pad}, 0L, count))
+        AS (token, followed, frequency)"""
     special = f"array({markers.size}, {markers.start}, {markers.end}, {markers.pad})"
     marker_tier = f"{_COUNT_TIERS - 1} + nullifzero(array_position({special}, token))"
     return (
-        contexts.join(frequencies, "token", "full")
-        .fillna(0)
-        .selectExpr(
-            "token",
-            "frequency",
-            "followed",
-            "unlisted",
-            f"int(nvl({marker_tier}, floor(log2(followed + 1)))) AS tier",
-            "nvl(next.label, array()) AS next_ids",
-            "nvl(next.count, array()) AS next_counts",
-        )
+        pairs.selectExpr(both_ends)
+        .groupBy("token")
+        .agg(F.sum("followed").alias("followed"), F.sum("frequency").alias("frequency"))
+        .withColumn("tier", F.expr(f"int(nvl({marker_tier}, floor(log2(followed + 1))))"))
     )
 
 
@@ -112,26 +97,27 @@ def label_entropy(events: DataFrame) -> tuple[int | None, float | None]:
     return tuple(frequencies.selectExpr("sum(n)", "ln(sum(n)) - sum(n * ln(n)) / sum(n)").first())
 
 
-def expert_probabilities(events: DataFrame, counts: DataFrame, markers: Markers) -> DataFrame:
+def expert_probabilities(events: DataFrame, pairs: DataFrame, markers: Markers) -> DataFrame:
     """Give each event its tier and each expert's probability of its label.
 
-    ``follow_unseen`` is what ``follow`` would be had this one position not been counted.
+    ``follow_unseen`` is what ``follow`` would be had this one position not been counted. Only
+    the totals per id are broadcast. A pair has at most one event per input length, so none is hot.
     """
+    counts = storage.materialize(_token_counts(pairs, markers), "token-counts")
     all_labels = counts.agg(F.sum("frequency")).scalar()
     contexts = counts.drop("frequency").withColumnRenamed("token", "previous")
     frequencies = counts.selectExpr("token AS label", "frequency")
     return (
-        events.join(F.broadcast(contexts), "previous", "left")
+        events.join(pairs.withColumnRenamed("count", "seen"), ["previous", "label"], "left")
+        .join(F.broadcast(contexts), "previous", "left")
         .join(F.broadcast(frequencies), "label", "left")
-        .withColumn("seen", F.expr("get(next_counts, int(array_position(next_ids, label)) - 1)"))
         .fillna(0)
         .withColumn("overall", (F.col("frequency") + 1 / markers.size) / (all_labels + 1))
         .selectExpr(
             "tier",
             "positions",
-            "(seen + (unlisted + 1) * overall) / (followed + 1) AS follow",
-            """if(seen > 0, seen - 1 + (unlisted + 1) * overall, unlisted * overall)
-                / greatest(followed, 1) AS follow_unseen""",
+            "(seen + overall) / (followed + 1) AS follow",
+            "(greatest(seen - 1, 0) + overall) / greatest(followed, 1) AS follow_unseen",
             "copy",
             "overall",
         )

@@ -5,13 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from pairprep import storage
-from pairprep.functions.vocabulary import Vocabulary
 from pairprep.models.interface import FINE_TUNED, ORIGINAL
 from pairprep.models.loading import load_model
 from pairprep.models.stand_ins import STAND_IN_WORDS, stand_in_models
 from pairprep.operators import generation, prompts
-from pairprep.plans import inference, maintenance, training
-from pairprep.queries.tokens import write_corpus_features
+from pairprep.plans import inference, maintenance
+from pairprep.queries.training import stored_network
 from pairprep.sources.tables import read_table, table_path
 
 
@@ -53,17 +52,7 @@ def compare_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beam_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submitted prompt answered by beam search with two trained token models.
-
-    The original is trained on the earlier corpus's stored features, and the tuned one goes on from
-    there on the clean corpus. To use neural networks, pass them to ``generation.compare_answers``.
-    """
-    features, original, tuned = (
-        storage.scratch_path(spark, name) for name in ("features", ORIGINAL, FINE_TUNED)
-    )
-    vocabulary = Vocabulary.installed(spark)
-    training.fine_tune(spark, table_path(data_dir, "token_features"), original, vocabulary)
-    write_corpus_features(spark, data_dir, features)
-    training.fine_tune(spark, features, tuned, vocabulary, base_dir=original)
-    models = {FINE_TUNED: load_model(spark, tuned), ORIGINAL: load_model(spark, original)}
+    """Every submitted prompt answered by the two stored networks, with seven beams each."""
+    folders = {name: stored_network(spark, data_dir, name) for name in (FINE_TUNED, ORIGINAL)}
+    models = {name: load_model(spark, folder) for name, folder in folders.items()}
     return generation.compare_answers(read_table(spark, data_dir, "prompt_requests"), models)

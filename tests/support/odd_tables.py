@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -101,6 +102,19 @@ def _corpus():
     }
 
 
+def _weights():
+    generator, rows = np.random.default_rng(0), []
+    for model in ("base", "original", "fine_tuned"):
+        for token in (START, PAD, END, 5, 13, *range(257, 290)):
+            vectors = generator.normal(0, 0.4, (4, 32)).tolist()
+            rows.append((len(rows), model, token, *vectors, 11.0 if token == END else 9.0))
+    sound = [[0.5] * 32] * 4
+    damaged = [(5, [0.0], *sound[1:], 1.0), (13, *sound, float("nan")), (50260, *sound, 1.0)]
+    damaged += [(257, *sound[1:], [bad] * 32, 1.0) for bad in (None, float("-inf"))]
+    rows += [(BIG + n, "original", *row) for n, row in enumerate([*damaged, (258, *sound, 2.0)])]
+    return [*rows, (-1, "original", 259, *sound, 30.0), (-2, "../Knows nothing", -1, *sound, 1.0)]
+
+
 def _training():
     ids, mask = padded([START, 5, 158, 7, END]), padded([1] * 5, 0)
     labels = [padded([START, 5, n, 50256, END], (PAD, -100)[n % 2]) for n in range(17)]
@@ -116,6 +130,7 @@ def _training():
     return {
         "token_features": [((BIG + n) * (-1) ** n, *arrays) for n, arrays in enumerate(features)],
         "model_checkpoints": checkpoints,
+        "model_weights": _weights(),
     }
 
 
@@ -147,6 +162,7 @@ def _evaluation():
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "float": pa.float32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<int>": pa.list_(pa.int32()),

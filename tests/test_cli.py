@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pairprep import cli
+from pairprep.queries.training import stored_network
 from pairprep.sources.tables import TABLES, table_path
 
 MODELS = "--original first-words:1 --tuned python:tests.test_cli.shouting_loader"
@@ -21,6 +22,9 @@ COMMANDS = {
     "tokenize --input {inbox}/pairs.csv --max-length 8 --label-pad-id -100": None,
     "batch --input {token_features}": None,
     "fine-tune --input {token_features} --epochs 1": None,
+    "export-networks --input {model_weights}": None,
+    "tune-network --input {token_features} --base {network} --epochs 1": None,
+    "validate --input {token_features} --models {network}": None,
     "generate --input {eval_pairs} --model first-words:2": None,
     f"compare --input {{prompt_requests}} {MODELS}": None,
     f"evaluate --input {{inbox}}/pairs.csv {MODELS}": None,
@@ -45,8 +49,13 @@ def _shouting_loader():
 shouting_loader = _shouting_loader()
 
 
+@pytest.fixture(scope="module")
+def network(spark, awkward):
+    return stored_network(spark, awkward.path, "base")
+
+
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.split()[0])
-def test_command(spark, tmp_path, awkward, command):
+def test_command(spark, tmp_path, awkward, network, command):
     tables = {name: table_path(awkward.path, name) for name in TABLES}
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
@@ -55,7 +64,7 @@ def test_command(spark, tmp_path, awkward, command):
     else:
         (inbox / "pairs.csv").write_text("input,output\nA question?,An answer.\n")
         (inbox / "keywords.json").write_text('["a b"]')
-    places = {"inbox": inbox, "work": tmp_path, "data": awkward.path}
+    places = {"inbox": inbox, "work": tmp_path, "data": awkward.path, "network": network}
     words = [word.format(**tables, **places) for word in command.split()]
     cli.main([*words, f"--output={output}"])
     assert any(pq.read_metadata(part).num_rows for part in output.rglob("*.parquet"))

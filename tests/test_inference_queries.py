@@ -2,6 +2,7 @@ import pytest
 
 from pairprep.queries import inference, inference_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.support.plain_network import PlainNetwork
 
 STATED_IN_SQL = {
     inference.prompt_filter: inference_sql.REQUESTS_WITH_PROMPT,
@@ -17,10 +18,13 @@ def test_query_matches_its_sql(spark, data, query):
     assert_matches_sql(query(spark, data.path), data, STATED_IN_SQL[query])
 
 
-def test_beam_search_answers_each_request_once_and_equal_prompts_alike(spark, awkward):
-    rows = tuples(inference.beam_search_answers(spark, awkward.path))
-    requests = awkward.once_each("prompt_requests", "request_id")
+def test_beam_search_answers_equal_a_search_over_the_whole_vocabulary(spark, data):
+    rows = tuples(inference.beam_search_answers(spark, data.path))
+    requests = data.once_each("prompt_requests", "request_id")
     expected = [(each.request_id, each.input_text) for each in requests if each.input_text]
     assert_same_rows([row[:2] for row in rows], expected)
-    assert all(None not in row for row in rows)
-    assert len({row[1:] for row in rows}) == len({row[1] for row in rows})
+    answers = sorted({row[1:] for row in rows}, key=lambda each: (-len(each[0]), each))
+    assert len(answers) == len({row[1] for row in rows})
+    networks = [PlainNetwork.named(data, name) for name in ("fine_tuned", "original")]
+    for prompt, *found in answers[:: len(answers) // 6 + 1]:
+        assert found == [network.beam_answer(prompt) for network in networks]

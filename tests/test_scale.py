@@ -4,10 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pairprep import storage
 from pairprep.operators import batches, bootstrap, corpus, features
 from pairprep.operators.joins import lookup, narrow_to
-from pairprep.queries import collection, evaluation, tokens
+from pairprep.plans.collection import collect_articles
+from pairprep.queries import collection, evaluation, tokens, training
 from pairprep.queries import corpus as corpus_queries
+from pairprep.sources.corpus_files import read_corpus_files
 from tests.support.compare import assert_bootstrap_interval, assert_same_rows, physical_plan, tuples
 
 NO_SHORTCUTS = {
@@ -94,6 +97,59 @@ def test_python_is_entered_no_more_often_than_needed(spark, awkward, query, pass
     assert physical_plan(query(spark, awkward.path)).count("EvalPython") == passes
 
 
-def test_reports_on_pages_shuffle_no_html(spark, awkward):
-    plan = physical_plan(collection.host_fetch_report(spark, awkward.path))
-    assert "html#" not in plan.rpartition("Exchange")[0]
+def shuffled_columns(rows):
+    """List the column names of each shuffle in a plan."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().fieldNames())
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    return list(walk(rows._jdf.queryExecution().executedPlan().initialPlan()))
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "times"),
+    [
+        (collection.host_fetch_report, "html", 0),
+        (collection.keyword_yield, "html", 0),
+        (collection.keyword_yield, "text", 0),
+        (training.validation_batches, "labels", 1),
+    ],
+)
+def test_wide_columns_are_shuffled_no_more_often_than_needed(spark, awkward, query, column, times):
+    shuffles = shuffled_columns(query(spark, awkward.path))
+    assert shuffles and sum(column in names or "buf" in names for names in shuffles) == times
+
+
+def test_costly_parses_are_not_repeated_by_the_results(spark, tmp_path, awkward):
+    (tmp_path / "1.csv").write_text("input,output\nq,a\n")
+    (tmp_path / "1.json").write_text('["a b"]')
+    assert not any("regexp_extract_all" in physical_plan(each) for each in read_corpus_files(spark, tmp_path))
+    assert physical_plan(collection.top_hits(spark, awkward.path)).count("FileScan") == 2
+    web = collection.logged_search(spark, awkward.path), collection.logged_fetch(spark, awkward.path)
+    articles = collect_articles(spark, tmp_path / "1.json", str(tmp_path / "articles.csv"), *web)
+    assert "Join" not in physical_plan(articles)
+
+
+def test_a_groups_interval_does_not_depend_on_other_groups(spark):
+    scores = spark.range(300).selectExpr("id", "id < 100 AS first", "id / 300 AS score")
+    alone, together = (
+        bootstrap.bootstrap_means(rows, ["score"], ["id"], ["first"], rows_per_bucket=40)
+        for rows in (scores.where("first"), scores)
+    )
+    assert tuples(alone) == tuples(together.where("first"))
+
+
+def test_a_step_removes_only_its_own_scratch_tables_that_its_result_does_not_read(spark):
+    earlier, tables = storage.materialize(spark.range(3), "earlier"), {}
+
+    @storage.releases_scratch
+    def step():
+        tables.update((name, storage.materialize(earlier, name)) for name in ("spent", "read", "asked"))
+        return tables["read"].withColumn("total", tables["asked"].agg(F.sum("id")).scalar())
+
+    assert_same_rows(step(), [(0, 3), (1, 3), (2, 3)])
+    present = [storage.exists(spark, each.inputFiles()[0]) for each in (earlier, *tables.values())]
+    assert present == [True, False, True, True]

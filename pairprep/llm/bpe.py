@@ -7,6 +7,7 @@ A task reduces many megabytes of text to its distinct words, merges all of their
 import functools
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 
@@ -23,7 +24,8 @@ from pairprep.llm import arrays
 from pairprep.llm.columns import sliced_udf
 from pairprep.llm.pair_index import Merges, merge_pieces
 
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 6 << 20
+_DECODED_IDS = 1 << 18
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_BLANK_STARTS = b"\xc2\xe1\xe2\xe3"
@@ -55,7 +57,9 @@ def _piece_pattern() -> re.Pattern:
 
 
 @dataclass(frozen=True)
-class _Tables:
+class PairCodec:
+    """Encodes and decodes Arrow arrays inside a task."""
+
     id_of_byte: np.ndarray
     merges: Merges
     spelling_of_id: pa.Array
@@ -63,7 +67,7 @@ class _Tables:
     pattern: re.Pattern
 
     @classmethod
-    def parse(cls, definition: dict) -> "_Tables":
+    def parse(cls, definition: dict) -> "PairCodec":
         model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
         added = definition.get("added_tokens") or []
         unsupported = [
@@ -130,6 +134,9 @@ class _Tables:
         return _regrouped(by_word, words.offsets)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(self._spell, arrays.slices(id_lists, _DECODED_IDS))))
+
+    def _spell(self, id_lists: pa.Array) -> pa.Array:
         nothing = len(self.spelling_of_id) - 1
         ids = id_lists.flatten().fill_null(nothing).to_numpy()
         spellings = self.spelling_of_id.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
@@ -144,33 +151,51 @@ def _regrouped(id_lists: pa.Array, offsets: np.ndarray) -> pa.Array:
     return arrays.lists(id_lists.values, id_lists.offsets.to_numpy()[offsets])
 
 
+def _encode_and_check(codec: PairCodec, texts: pa.Array) -> pa.Array:
+    ids = codec.encode(texts)
+    return arrays.records(ids=ids, round_trip=pc.equal(codec.decode(ids), texts.fill_null("")))
+
+
 @dataclass(frozen=True)
 class Tokenizer:
-    """The tables of a byte-level BPE ``tokenizer.json``, broadcast to the executors."""
+    """The codec of a byte-level BPE ``tokenizer.json``, broadcast to the executors."""
 
-    tables: Broadcast
+    codec: Broadcast
 
     @classmethod
     def from_json(cls, spark: SparkSession, content: bytes) -> "Tokenizer":
-        return cls(spark.sparkContext.broadcast(_Tables.parse(json.loads(content))))
+        return cls(spark.sparkContext.broadcast(PairCodec.parse(json.loads(content))))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Tokenizer":
         return cls.from_json(spark, storage.read_bytes(spark, path, MAX_FILE_BYTES))
 
+    def apply(
+        self, function: Callable[[PairCodec, pa.Array], pa.Array], values: Column | str, return_type: str
+    ) -> Column:
+        """Return a column that ``function`` computes from the codec and batches of ``values``.
+
+        Steps that follow each other in one such function spare the ids their way through the JVM.
+        """
+        return sliced_udf(lambda batch: function(self.codec.value, batch), return_type, INDEX_BYTES)(values)
+
     def encode(self, text: Column | str) -> Column:
         """Return the ids of a whole text, without markers, truncation or padding.
 
         A special token's spelling in the text gives its id. A null text has no ids.
         """
-        return sliced_udf(lambda texts: self.tables.value.encode(texts), "array<int>", INDEX_BYTES)(text)
+        return self.apply(PairCodec.encode, text, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """Return the text of ids, special tokens included.
 
         A null list, a null id and an unknown id spell nothing. Broken UTF-8 gives U+FFFD.
         """
-        return sliced_udf(lambda id_lists: self.tables.value.decode(id_lists), "string")(ids)
+        return self.apply(PairCodec.decode, ids, "string")
+
+    def encode_and_check(self, text: Column | str) -> Column:
+        """Return the struct ``(ids, round_trip)``, the latter true if the ids decode to the text."""
+        return self.apply(_encode_and_check, text, "ids array<int>, round_trip boolean")
 
 
 def encode_documents(

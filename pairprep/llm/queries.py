@@ -1,14 +1,15 @@
 """Ready-made reports that apply each corpus operator to a whole table in a folder."""
 
 import hashlib
+from collections.abc import Buffer, Iterable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairprep.functions.vocabulary import installed_definition
 from pairprep.llm import (
+    arrays,
     bpe,
     context_mixing,
     decontamination,
@@ -20,7 +21,7 @@ from pairprep.llm import (
     unigram,
     urls,
 )
-from pairprep.llm.columns import identified_texts, sliced_udf
+from pairprep.llm.columns import identified_texts
 from pairprep.llm.tables import read_corpus_table, read_documents
 from pairprep.operators.logs import latest
 from pairprep.storage import materialize
@@ -46,25 +47,27 @@ def _listed(values: Column) -> Column:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 85% alike."""
-    found = jaccard.similarity_components(read_documents(spark, data_dir), 4, 0.85)
-    return found.select("doc_id", "n_shingles", "component_id")
+    return jaccard.similarity_components(read_documents(spark, data_dir), 4, 0.85)
 
 
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    packed = (each.values.to_numpy().astype(np.dtype("<u4")) for each in id_lists)
-    return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())
+def _round_trip_digests(codec: bpe.PairCodec, texts: pa.Array) -> pa.Array:
+    def digests(contents: Iterable[Buffer]) -> pa.Array:
+        return pa.array([hashlib.sha256(each).hexdigest() for each in contents], pa.string())
+
+    id_lists = codec.encode(texts)
+    return arrays.records(
+        n_tokens=id_lists.value_lengths().cast(pa.int64()),
+        ids_sha256=digests(ids.values.to_numpy().astype("<u4") for ids in id_lists),
+        decoded_sha256=digests(text.as_buffer() for text in codec.decode(id_lists)),
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests by which two runs can be compared."""
     tokenizer = bpe.Tokenizer.from_json(spark, installed_definition())
-    encoded = bpe.encode_documents(read_documents(spark, data_dir), tokenizer)
-    return bpe.decode_documents(encoded, tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        sliced_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    digests = tokenizer.apply(_round_trip_digests, "text", fields).alias("digests")
+    return read_documents(spark, data_dir).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

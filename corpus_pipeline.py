@@ -47,13 +47,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's ``ids``, and whether decoding them gives its text back; null is empty."""
     tokenizer = bpe.Tokenizer.from_json(spark, installed_definition())
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == F.nvl("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = docs.select("doc_id", tokenizer.encode_and_check("text").alias("tokens"))
+    return encoded.select("doc_id", "tokens.ids", F.expr("bigint(size(tokens.ids)) AS n_tokens"), "tokens.round_trip")
 
 
 STAGES = [

@@ -9,7 +9,6 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +73,11 @@ class PairCodec:
             splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
             definition.get("normalizer") or splitter.get("add_prefix_space"),
             "merges" not in model or model.get("dropout") or model.get("ignore_merges"),
-            *(token.get(option) for token in added for option in ("single_word", "lstrip", "rstrip")),
+            *(
+                token.get(option)
+                for token in added
+                for option in ("single_word", "lstrip", "rstrip")
+            ),
             *(" " in token["content"] for token in added),
         ]
         if any(unsupported):
@@ -109,8 +112,10 @@ class PairCodec:
         special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         def around_special(word: str) -> list[str]:
-            parts = enumerate(special.split(word))
-            return list(chain(*([p] if index % 2 else self.pattern.findall(p) for index, p in parts)))
+            pieces = []
+            for index, part in enumerate(special.split(word)):
+                pieces += [part] if index % 2 else self.pattern.findall(part)
+            return pieces
 
         pieces = (
             around_special(word) if special.search(word) else self.pattern.findall(word)
@@ -171,13 +176,20 @@ class Tokenizer:
         return cls.from_json(spark, storage.read_bytes(spark, path, MAX_FILE_BYTES))
 
     def apply(
-        self, function: Callable[[PairCodec, pa.Array], pa.Array], values: Column | str, return_type: str
+        self,
+        function: Callable[[PairCodec, pa.Array], pa.Array],
+        values: Column | str,
+        return_type: str,
     ) -> Column:
         """Return a column that ``function`` computes from the codec and batches of ``values``.
 
         Steps that follow each other in one such function spare the ids their way through the JVM.
         """
-        return sliced_udf(lambda batch: function(self.codec.value, batch), return_type, INDEX_BYTES)(values)
+
+        def with_codec(batch: pa.Array) -> pa.Array:
+            return function(self.codec.value, batch)
+
+        return sliced_udf(with_codec, return_type, INDEX_BYTES)(values)
 
     def encode(self, text: Column | str) -> Column:
         """Return the ids of a whole text, without markers, truncation or padding.
@@ -194,7 +206,7 @@ class Tokenizer:
         return self.apply(PairCodec.decode, ids, "string")
 
     def encode_and_check(self, text: Column | str) -> Column:
-        """Return the struct ``(ids, round_trip)``, the latter true if the ids decode to the text."""
+        """Return a struct of the ``ids`` and whether they decode to the text: ``round_trip``."""
         return self.apply(_encode_and_check, text, "ids array<int>, round_trip boolean")
 
 

@@ -69,7 +69,9 @@ def _summarise(texts: pa.Array, width: int, screened_share: float) -> pa.Array:
     return arrays.records(
         size=np.diff(offsets),
         fingerprint=pa.array(fingerprints, pa.binary()),
-        screened=arrays.lists(hashes[screened].view(np.int64), arrays.offsets_of(screened)[offsets]),
+        screened=arrays.lists(
+            hashes[screened].view(np.int64), arrays.offsets_of(screened)[offsets]
+        ),
     )
 
 

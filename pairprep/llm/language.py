@@ -97,7 +97,10 @@ def _landmarks(sample: DataFrame, per_language: int, spectrum: Spectrum) -> np.n
 
 
 def _normal_equations(
-    batches: Iterator[pa.RecordBatch], landmarks: Broadcast, languages: list[str], spectrum: Spectrum
+    batches: Iterator[pa.RecordBatch],
+    landmarks: Broadcast,
+    languages: list[str],
+    spectrum: Spectrum,
 ) -> Iterator[pa.RecordBatch]:
     """Sum ``K'[K Y]`` over a task's texts, for kernel values ``K`` and 0/1 targets ``Y``."""
     basis = np.unpackbits(landmarks.value, axis=1).astype(np.float32)
@@ -131,7 +134,9 @@ def fit_language_model(
     sample = _training_sample(labelled.withColumn("draw", F.xxhash64("text")), texts_per_language)
     languages = sorted(lang for (lang,) in sample.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((1 << spectrum.bits, 3), np.float32), spectrum)
+        return LanguageModel(
+            [UNDETERMINED], np.zeros((1 << spectrum.bits, 3), np.float32), spectrum
+        )
 
     packed = _landmarks(sample, max(1, landmarks // len(languages)), spectrum)
     shared = documents.sparkSession.sparkContext.broadcast(packed)
@@ -162,7 +167,8 @@ def _predict(texts: pa.Array, shared: Broadcast) -> pa.Array:
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
     best = pa.array(model.languages).take(outputs.argmax(axis=1))
     return arrays.records(
-        lang_pred=pc.if_else(has_letter, best, UNDETERMINED), score=pc.if_else(has_letter, score, 0.0)
+        lang_pred=pc.if_else(has_letter, best, UNDETERMINED),
+        score=pc.if_else(has_letter, score, 0.0),
     )
 
 
@@ -181,7 +187,7 @@ def language(text: Column | str, model: LanguageModel) -> Column:
 def identify_language(
     documents: DataFrame, model: LanguageModel, *, text_column: str = "text"
 ) -> DataFrame:
-    """Add the fields of ``language`` to every row, repeats included, replacing same-named columns."""
+    """Add the fields of ``language`` to every row, repeats too, replacing same-named columns."""
     return with_fields(documents, language(text_column, model))
 
 

@@ -100,7 +100,8 @@ def _word_runs(texts: DataFrame, gram_words: int) -> DataFrame:
     """
     words = F.regexp_extract_all(ascii_lower(F.nvl("text", F.lit(""))), F.lit(_WORD), 0)
     shifted = [
-        F.slice("words", step + 1, F.size("words")).alias(f"word{step}") for step in range(gram_words)
+        F.slice("words", step + 1, F.size("words")).alias(f"word{step}")
+        for step in range(gram_words)
     ]
     return (
         texts.withColumn("words", words)
@@ -118,7 +119,9 @@ def _hash(length: int) -> Column:
     return F.xxhash64(F.lit(length), *_run_words(length))
 
 
-def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
+def _template_grams(
+    spark: SparkSession, templates: Sequence[Template], gram_words: int
+) -> DataFrame:
     """Return one row per place in a template. A template shorter than a gram is one gram."""
     if sum(len(each.text) for each in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARACTERS} characters at a time")
@@ -128,12 +131,13 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         "template int, label string, text string, min_coverage double",
     )
     length = F.least("n_words", F.lit(gram_words)).cast("int")
+    template = F.struct("template", "label", "min_coverage", "n_words", length.alias("gram"))
     hashes = F.array(*(_hash(each + 1) for each in range(gram_words)))
     return (
         _word_runs(listed, gram_words)
         .where(F.col("position") + length <= F.col("n_words"))
         .select(
-            F.struct("template", "label", "min_coverage", "n_words", length.alias("gram")).alias("of"),
+            template.alias("of"),
             F.col("position").alias("place"),
             F.element_at(hashes, length).alias("hash"),
             F.slice(F.array(*_run_words(gram_words)), 1, length).alias("expected"),
@@ -145,14 +149,14 @@ def _votes(texts: DataFrame, grams: DataFrame, gram_words: int) -> DataFrame:
     """Return the runs that a template has too. Each text's first run stays, to carry its length."""
     lengths = sorted(length for (length,) in grams.select("of.gram").distinct().collect())
     hashes = F.array(*map(_hash, lengths or [gram_words]))
-    is_verbatim = F.slice(F.array(*_run_words(gram_words)), 1, F.col("of.gram")) == F.col("expected")
+    found = F.slice(F.array(*_run_words(gram_words)), 1, F.col("of.gram"))
     return (
         _word_runs(texts, gram_words)
         .withColumn("hash", F.explode(hashes))
         .join(F.broadcast(grams), "hash", "left")
         .where("place IS NOT NULL OR nvl(position, 0) = 0")
         .withColumn("diagonal", F.expr("position - place"))
-        .withColumn("vote", F.when(is_verbatim, F.struct("position", "place")))
+        .withColumn("vote", F.when(found == F.col("expected"), F.struct("position", "place")))
         .select("doc_id", "version", "n_words", "of", "diagonal", "vote")
     )
 
@@ -202,7 +206,9 @@ def scan_licenses(
         .withColumn("band", F.count_if("is_apart").over(along))
         .groupBy(*document, "of", "band")
         .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
-        .withColumn("coverage", _words_in_order(F.col("votes"), F.col("of.gram")) / F.col("of.n_words"))
+        .withColumn(
+            "coverage", _words_in_order(F.col("votes"), F.col("of.gram")) / F.col("of.n_words")
+        )
     )
     span = F.struct(
         F.expr("bigint(array_min(votes.position)) AS first_word"),

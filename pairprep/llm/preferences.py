@@ -1,4 +1,4 @@
-"""Formatting chosen and rejected conversations for preference tuning, with built-in functions only."""
+"""Formatting chosen and rejected conversations for preference tuning, without Python UDFs."""
 
 from dataclasses import dataclass
 
@@ -41,8 +41,11 @@ class ChatTemplate:
         def add(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self.header(turn))
             end = start + F.length(self.body(turn))
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn["role"].isin(*self.trained_roles), longer).otherwise(so_far["spans"])
+            longer = F.array_append(
+                so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
+            )
+            is_trained = turn["role"].isin(*self.trained_roles)
+            spans = F.when(is_trained, longer).otherwise(so_far["spans"])
             return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
 
         no_spans = F.array().cast("array<struct<start: int, end: int>>")

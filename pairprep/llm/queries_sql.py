@@ -10,7 +10,8 @@ def _runs(table: str, key: str, words: str, length: int) -> str:
     """One row per word: its ``place`` from 0, and the ``run`` of up to so many words from it on."""
     return f"""
     SELECT {key}, n_words, place, list(word) OVER (
-        PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING) AS run
+        PARTITION BY {key} ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING) AS run
     FROM (
         SELECT {key}, len(words) AS n_words, unnest(words) AS word,
                generate_subscripts(words, 1) - 1 AS place

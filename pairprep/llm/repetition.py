@@ -54,7 +54,9 @@ def _repeated_runs(words: arrays.Words, lengths: Sequence[int]) -> Iterator[tupl
             yield length, starts
 
 
-def _covered(starts: np.ndarray, length: int, before: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _covered(
+    starts: np.ndarray, length: int, before: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
     """Sum, per text, a measure of the words inside the runs; ``before`` is its running total."""
     ends = starts + length
     ends[:-1] = np.minimum(ends[:-1], starts[1:])
@@ -129,7 +131,7 @@ def quality(text: Column | str, rules: QualityRules = QualityRules()) -> Column:
 def measure_quality(
     documents: DataFrame, rules: QualityRules = QualityRules(), *, text_column: str = "text"
 ) -> DataFrame:
-    """Add the fields of ``quality`` to every row, repeats included, replacing same-named columns."""
+    """Add the fields of ``quality`` to every row, repeats too, replacing same-named columns."""
     return with_fields(documents, quality(text_column, rules))
 
 

@@ -88,7 +88,7 @@ def write_shards(
 ) -> None:
     """Write rows to the new folder ``path`` as Parquet, with one subfolder ``shard=N`` per shard.
 
-    Many tasks write each shard. Its files, read in the order of their names, give the slots in turn.
+    Many tasks write each shard. Its files, in the order of their names, give the slots in turn.
     """
     placed = assign_shards(rows, shards, key, seed).orderBy("shard", "slot")
     placed.write.partitionBy("shard").parquet(path)

@@ -67,9 +67,9 @@ def longest_matches(
     low, high = np.zeros_like(starts), np.full_like(starts, len(suffixes))
     found, depth = [np.zeros((3, 0), np.int64)], 0
     while len(starts):
-        wanted = queries[starts + depth]
-        next_low = _first_at_least(text[depth:], suffixes, low, high, wanted)
-        next_high = _first_at_least(text[depth:], suffixes, next_low, high, wanted + (wanted != GAP))
+        words, wanted = text[depth:], queries[starts + depth]
+        next_low = _first_at_least(words, suffixes, low, high, wanted)
+        next_high = _first_at_least(words, suffixes, next_low, high, wanted + (wanted != GAP))
         for first, last in ((low, next_low), (next_high, high)):
             counts = (last - first) * (depth >= min_lengths)
             position, start = suffixes[arrays.ranges(first, counts)], np.repeat(starts, counts)

@@ -40,7 +40,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_unigram_model(documents: DataFrame, *, text_column: str = "text") -> UnigramModel:
-    """Count the words, with A to Z lower-cased, and one end per row. A null text is only its end."""
+    """Count the words, with A to Z lower-cased, and one end per row. A null text is just an end."""
     ship_package(documents.sparkSession)
     count = partial(arrays.count_keys, keys_of=lambda texts: _word_hashes(texts)[0])
     partial_counts = documents.select(text_column).mapInArrow(count, "key bigint, count bigint")

@@ -1,6 +1,6 @@
 """Judging URLs by host rules and, where no rule fits, by gradient-boosted trees.
 
-The trees see only how a URL is spelled, so they can judge hosts that no list knows (Ma et al. 2009).
+The trees see only how a URL is spelled, so they can judge unlisted hosts (Ma et al. 2009).
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,9 @@ def fitting_rule(url_host: Column, url_path: Column, rules: Sequence[Rule]) -> C
     """Return ``(rule, verdict)`` of the longest rule that fits, or null. On a tie, block wins."""
     if len(rules) > MAX_RULES:
         raise ValueError(f"Expected at most {MAX_RULES} rules")
-    ordered = sorted(rules, key=lambda each: (len(each.host + each.path), each.verdict), reverse=True)
+    ordered = sorted(
+        rules, key=lambda each: (len(each.host + each.path), each.verdict), reverse=True
+    )
     listed = F.array(*(F.struct(*map(F.lit, each)) for each in ordered))
     listed = listed.cast("array<struct<verdict: string, host: string, path: string>>")
 
@@ -100,7 +102,9 @@ def _affixes(parts: Column) -> list[Column]:
 
 
 def _parts(url: str) -> Column:
-    return F.struct(F.nvl(url, F.lit("")).alias("url"), host(url).alias("host"), path(url).alias("path"))
+    return F.struct(
+        F.nvl(url, F.lit("")).alias("url"), host(url).alias("host"), path(url).alias("path")
+    )
 
 
 def _with_features(
@@ -137,7 +141,9 @@ class UrlModel:
         return rows.withColumn(name, vector_to_array(F.col(both))[1]).drop(features, both)
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule], *, url_column: str = "url") -> DataFrame:
+def label_by_rules(
+    pages: DataFrame, rules: Sequence[Rule], *, url_column: str = "url"
+) -> DataFrame:
     """Return ``(url, blocked)`` for the rows that a rule fits, to learn from."""
     parts = pages.select(_parts(url_column).alias("parts")).select("parts.*")
     blocked = fitting_rule(F.col("host"), F.col("path"), rules)["verdict"] == "block"
@@ -156,21 +162,29 @@ def fit_url_model(
     labelled = labelled.select("url", "blocked").dropna()
     distinct = labelled.select(F.approx_count_distinct("url")).first()[0]
     drawn = labelled.where(F.pmod(F.xxhash64("url"), F.lit(2**52)) / 2**52 * distinct < max_urls)
-    sample = drawn.distinct().select(_parts("url").alias("parts"), F.expr("double(blocked) AS label"))
+    sample = drawn.distinct().select(
+        _parts("url").alias("parts"), F.expr("double(blocked) AS label")
+    )
     sample = materialize(sample, "url-sample")
     size, base_rate = sample.selectExpr("count(*)", "nvl(avg(label), 0)").first()
 
     # A rate starts from twenty URLs at the base rate, so that rare affixes give no label away.
     affixes = sample.select("label", F.explode(F.array(*_affixes(F.col("parts")))).alias("affix"))
-    counted = affixes.groupBy("affix").agg(F.sum("label").alias("blocked"), F.count("*").alias("urls"))
+    counted = affixes.groupBy("affix").agg(
+        F.sum("label").alias("blocked"), F.count("*").alias("urls")
+    )
     rate = (F.col("blocked") + 20 * base_rate) / (F.col("urls") + 20)
-    rates = materialize(counted.where("urls >= 5").select("affix", rate.alias("rate")), "affix-rates")
+    rates = materialize(
+        counted.where("urls >= 5").select("affix", rate.alias("rate")), "affix-rates"
+    )
     if base_rate in (0, 1):
         return UrlModel(None, rates, base_rate)
 
     ordered = sample.repartition(size // _URLS_PER_TASK + 1).sortWithinPartitions("parts", "label")
     examples = _with_features(ordered, F.col("parts"), rates, base_rate, "features")
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, checkpointInterval=-1, seed=0)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, checkpointInterval=-1, seed=0
+    )
     return UrlModel(booster.fit(examples), rates, base_rate)
 
 

@@ -23,10 +23,19 @@ def _awkward_rows():
     texts += [(text, None) for text in ODD_TEXTS]
     texts += [texts[0], (edited(texts[11][0], 1, 0), "en"), (f"{prose(70, 'own')} {item}", "en")]
     texts += [(f"{prose(60, 'free')}\nMIT License, GNU General Public License.", None)]
-    links = [f"http://{host}/{folder}/7" for host in ("a.com", "B.net", "c.org") for folder in SYLLABLES]
-    turns = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (2, None, None, None), (3, 0, "assistant", None)]
+    links = [
+        f"http://{host}/{folder}/7" for host in ("a.com", "B.net", "c.org") for folder in SYLLABLES
+    ]
+    turns = [
+        (1, 0, "user", "Hi"),
+        (1, 1, "assistant", "Hello"),
+        (2, None, None, None),
+        (3, 0, "assistant", None),
+    ]
     return {
-        "documents": [(2**62 - 5 + n if n % 2 else -n, *text, "clash", None) for n, text in enumerate(texts)],
+        "documents": [
+            (2**62 - 5 + n if n % 2 else -n, *text, "clash", None) for n, text in enumerate(texts)
+        ],
         "benchmark": [(9, item), (10, item), (10, item), (11, None), (12, "One, two")],
         "pages": list(enumerate([None, "", *links])),
         "conversations": turns + turns[:1],

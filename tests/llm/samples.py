@@ -29,7 +29,9 @@ def plain_words(text):
 
 def prose(words, seed, lang="en"):
     generator = random.Random(f"{lang} {seed}")
-    made = ("".join(generator.choices(SYLLABLES[lang], k=generator.randint(1, 4))) for _ in range(words))
+    made = (
+        "".join(generator.choices(SYLLABLES[lang], k=generator.randint(1, 4))) for _ in range(words)
+    )
     return " ".join(made)
 
 

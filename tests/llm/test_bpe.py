@@ -27,11 +27,15 @@ def library():
 
 
 def test_ids_equal_those_of_the_tokenizers_library(spark, tokenizer, library):
-    every_character = "".join(f"{chr(point)}'s" for point in range(0, 0x33500, 7) if point >> 11 != 27)
+    every_character = "".join(
+        f"{chr(point)}'s" for point in range(0, 0x33500, 7) if point >> 11 != 27
+    )
     texts = [*ODD_TEXTS, *mixtures(FRAGMENTS, 20_000, 12), prose(30_000, 0, "fr"), every_character]
     texts += [character * count for character in "a= \n0" for count in (2, 3, 7, 65, 20_001)]
     expected = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    for text, ours, theirs in zip(texts, apply(spark, tokenizer.encode, texts), expected, strict=True):
+    for text, ours, theirs in zip(
+        texts, apply(spark, tokenizer.encode, texts), expected, strict=True
+    ):
         assert ours == theirs.ids, text
 
 
@@ -46,7 +50,9 @@ def test_a_table_makes_the_round_trip_without_a_shuffle(spark, tokenizer):
     rows = [(text, "clash", 7) for text in ODD_TEXTS * 2]
     table = small_table(spark, rows, "text string, ids string, decoded int")
     result = decode_documents(encode_documents(table, tokenizer), tokenizer)
-    assert tuples(result.select("text", "decoded")) == [(text, text or "") for text in ODD_TEXTS * 2]
+    assert tuples(result.select("text", "decoded")) == [
+        (text, text or "") for text in ODD_TEXTS * 2
+    ]
     assert "Exchange" not in physical_plan(result)
 
 

@@ -19,9 +19,8 @@ def maximal_matches(words, items, window):
     for item_id, item in ((item_id, plain_words(text)) for item_id, text in set(items)):
         for start in range(len(words)):
             for item_start in range(len(item)):
-                length = 0
-                while start + length < len(words) and item[item_start + length :][:1] == [words[start + length]]:
-                    length += 1
+                same = map(str.__eq__, words[start:], item[item_start:])
+                length = [*same, False].index(False)
                 extends = start and item_start and words[start - 1] == item[item_start - 1]
                 if length >= min(window, len(item)) and not extends:
                     yield start, length, str(item_id), item_start
@@ -42,7 +41,9 @@ def test_matches_equal_those_of_comparing_all_places(spark, block_bytes):
     items = list(enumerate([*mixtures(fragments, 30, 14, seed=1), None, "?!", "a " * 12]))
     items += [items[0], (0, "é é a b")]
     texts = [*ODD_TEXTS[:8], *mixtures([*fragments, "other "], 200, 30), "a " * 60, "a " * 60]
-    rows = find_contamination(documents(spark, texts), benchmark(spark, items), 5, block_bytes=block_bytes)
+    rows = find_contamination(
+        documents(spark, texts), benchmark(spark, items), 5, block_bytes=block_bytes
+    )
     found = by_id(rows)
     assert len(found) == rows.count() == len(texts)
     for doc_id, words in enumerate(map(plain_words, texts)):
@@ -54,7 +55,10 @@ def test_matches_equal_those_of_comparing_all_places(spark, block_bytes):
 
 def test_documents_go_from_a_twentieth_on_and_the_others_stay_unchanged(spark):
     item = prose(40, "item", "fr").split()
-    quoting = [f"{prose(own, 0)} {' '.join(item[5 : 5 + quoted])}" for own, quoted in ((247, 13), (248, 13), (0, 12))]
+    quoting = [
+        f"{prose(own, 0)} {' '.join(item[5 : 5 + quoted])}"
+        for own, quoted in ((247, 13), (248, 13), (0, 12))
+    ]
     rows = [(text, "clash", None) for text in (*quoting, quoting[1], None, prose(100_000, 1))]
     table = small_table(spark, rows, "text string, contaminated string, matches int")
     kept = drop_contaminated(table, benchmark(spark, [(None, " ".join(item))]))

@@ -59,7 +59,10 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, block_sets
 
 def test_sparse_links_across_the_blocks_of_large_groups_are_all_found(spark):
     generator = random.Random(1)
-    texts = [" ".join(generator.sample("abcdefghijklmnopqr", generator.randint(5, 10))) for _ in range(300)]
+    texts = [
+        " ".join(generator.sample("abcdefghijklmnopqr", generator.randint(5, 10)))
+        for _ in range(300)
+    ]
     found = similarity_components(documents(spark, texts), 1, 0.7, block_sets=10)
     assert_same_rows(found, brute_force(texts, 1, 0.7))
 
@@ -79,21 +82,33 @@ def test_the_trie_connects_what_comparing_all_pairs_connects(seed):
     weights = [generator.randint(1, 4) for _ in range(9)]
     rows, sets = [], []
     for label in range(25):
-        tokens, private = sorted(generator.sample(range(9), generator.randint(1, 8))), generator.randrange(2)
-        sets.append({(token, n) for token in tokens for n in range(weights[token])} | set([-label] * private))
+        tokens = sorted(generator.sample(range(9), generator.randint(1, 8)))
+        private = {label} if generator.randrange(2) else set()
+        sets.append({(token, n) for token in tokens for n in range(weights[token])} | private)
         listed = [{"holders": token, "token": -token, "weight": weights[token]} for token in tokens]
         roles = {role: generator.random() < 0.6 for role in ("stored", "probing")}
         rows.append({"label": label, "size": len(sets[-1]), "tokens": listed} | roles)
-    pairs = ((a, b) for a in range(25) for b in range(25) if rows[a]["stored"] and rows[b]["probing"])
-    expected = smallest_reachable(range(25), [(a, b) for a, b in pairs if similar(sets[a], sets[b], 0.75)])
+    pairs = (
+        (a, b) for a in range(25) for b in range(25) if rows[a]["stored"] and rows[b]["probing"]
+    )
+    expected = smallest_reachable(
+        range(25), [(a, b) for a, b in pairs if similar(sets[a], sets[b], 0.75)]
+    )
     assert_same_rows(link_tile(pa.Table.from_pylist(rows), Fraction(3, 4)), expected.items())
 
 
 def test_components_of_a_long_path_and_a_hub(spark):
     order = random.Random(0).sample(range(60), 60)
-    links = [*zip(order, order[1:]), *((5_000, leaf) for leaf in range(100, 1_500)), (7, 7), (99, 99)]
+    links = [
+        *zip(order, order[1:]),
+        *((5_000, leaf) for leaf in range(100, 1_500)),
+        (7, 7),
+        (99, 99),
+    ]
     found = connected_components(small_table(spark, links, "one bigint, other bigint"))
-    expected = [(node, 0) for node in range(1, 60)] + [(node, 100) for node in (*range(101, 1_500), 5_000)]
+    expected = [(node, 0) for node in range(1, 60)] + [
+        (node, 100) for node in (*range(101, 1_500), 5_000)
+    ]
     assert_same_rows(found, expected)
 
 

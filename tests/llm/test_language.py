@@ -19,13 +19,17 @@ SCHEMA = "text string, lang string"
 @pytest.fixture(scope="module")
 def model(spark):
     sizes = {"en": 600, "de": 40, "fr": 40}
-    rows = [(prose(5 + seed % 90, seed, lang), lang) for lang in sizes for seed in range(sizes[lang])]
+    rows = [
+        (prose(5 + seed % 90, seed, lang), lang) for lang in sizes for seed in range(sizes[lang])
+    ]
     rows += [rows[0]] * 500 + [(None, "xx"), ("123", "xx"), (prose(50, 0), None)]
     return fit_language_model(small_table(spark, rows, SCHEMA), texts_per_language=50, landmarks=30)
 
 
 def predict(spark, model, texts):
-    return [tuple(each.values()) for each in apply(spark, lambda text: language(text, model), texts)]
+    return [
+        tuple(each.values()) for each in apply(spark, lambda text: language(text, model), texts)
+    ]
 
 
 def test_the_kernel_counts_shared_ngrams_of_all_lengths():

@@ -4,7 +4,18 @@ from tests.llm.samples import ODD_TEXTS, by_id, documents, plain_words, prose
 from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.samples import mixtures
 
-FRAGMENTS = ["MIT ", "mit-", "License", "license ", "Apache\n", "general ", "PUBLIC_", "é", " ", "x "]
+FRAGMENTS = [
+    "MIT ",
+    "mit-",
+    "License",
+    "license ",
+    "Apache\n",
+    "general ",
+    "PUBLIC_",
+    "é",
+    " ",
+    "x ",
+]
 
 
 def test_phrases_are_found_at_exactly_their_places(spark):
@@ -26,17 +37,27 @@ def test_a_notice_is_found_despite_edits_but_not_from_scattered_parts(spark):
     words = plain_words(next(each.text for each in NOTICES if each.label == "mit"))
     altered = [*words[:9], "natural", "or", "legal", *words[9:20], *words[21:]]
     scattered = [*words[:14], prose(50, 1), *words[14:]]
-    swapped = [word for at in range(0, 24, 8) for word in words[at + 4 : at + 8] + words[at : at + 4]]
-    texts = [f"{prose(10, 0)} {' '.join(each)}" for each in (words * 2, altered, scattered, swapped)]
+    swapped = [
+        word for at in range(0, 24, 8) for word in words[at + 4 : at + 8] + words[at : at + 4]
+    ]
+    texts = [
+        f"{prose(10, 0)} {' '.join(each)}" for each in (words * 2, altered, scattered, swapped)
+    ]
     found = by_id(scan_licenses(documents(spark, texts)))
-    spans = [[(s["first_word"], s["last_word"], s["coverage"]) for s in found[n]["spans"]] for n in range(4)]
+    spans = [
+        [(s["first_word"], s["last_word"], s["coverage"]) for s in found[n]["spans"]]
+        for n in range(4)
+    ]
     size = len(words)
     assert spans[0] == [(10, 9 + size, 1.0), (10 + size, 9 + 2 * size, 1.0)]
     assert spans[1:] == [[(10, 9 + len(altered), (size - 1) / size)], [], []]
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
-    rows = [(1, "the MIT license", 0, "x")] * 3 + [(None, "MIT license", 0, "x"), (2, None, None, None)]
+    rows = [(1, "the MIT license", 0, "x")] * 3 + [
+        (None, "MIT license", 0, "x"),
+        (2, None, None, None),
+    ]
     table = small_table(spark, rows, "doc_id bigint, text string, n_words int, spans string")
     found = scan_licenses(table).select("doc_id", "n_words", "spans.label")
     assert_same_rows(found, [(1, 3, ["mit"]), (2, 0, [])])

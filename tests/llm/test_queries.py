@@ -37,7 +37,9 @@ def test_bpe_round_trip(spark, corpus):
     for document in corpus.rows("documents"):
         ids = library.encode(document.text or "", add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
-        expected.append((document.doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        expected.append(
+            (document.doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents))
+        )
     assert_same_rows(queries.bpe_round_trip(spark, corpus.path), expected)
 
 
@@ -46,8 +48,18 @@ def test_lm_scores(spark, corpus):
     counts = Counter(token for each, tokens in rows if not held_out(each, 7) for token in tokens)
     total = counts.total()
     expected = [
-        (each.doc_id, held_out(each, 7), len(tokens), sum(token in counts for token in tokens), total)
-        + (math.fsum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens),)
+        (
+            each.doc_id,
+            held_out(each, 7),
+            len(tokens),
+            sum(token in counts for token in tokens),
+            total,
+        )
+        + (
+            math.fsum(
+                math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens
+            ),
+        )
         for each, tokens in rows
     ]
     scored = tuples(queries.lm_scores(spark, corpus.path))
@@ -60,15 +72,21 @@ def test_shard_assignment(spark, corpus):
     rows = queries.shard_assignment(spark, corpus.path).collect()
     expected = [(doc_id, len(text) + 16, zlib.crc32(text), "rows") for doc_id, text in contents]
     assert_same_rows([row[:4] for row in rows], expected)
-    assert sorted((row.slot, row.shard) for row in rows) == [divmod(n, 40) for n in range(len(rows))]
+    assert sorted((row.slot, row.shard) for row in rows) == [
+        divmod(n, 40) for n in range(len(rows))
+    ]
 
 
 def test_language_id(spark, corpus):
     documents = corpus.rows("documents")
     found = {row.doc_id: row for row in queries.language_id(spark, corpus.path).collect()}
-    assert [found[each.doc_id].held_out for each in documents] == [held_out(d, 4) for d in documents]
+    assert [found[each.doc_id].held_out for each in documents] == [
+        held_out(d, 4) for d in documents
+    ]
     tested = [each for each in documents if held_out(each, 4) and each.lang and each.text]
-    assert not documents or fmean(found[each.doc_id].lang_pred == each.lang for each in tested) > 0.97
+    assert not documents or fmean(
+        found[each.doc_id].lang_pred == each.lang for each in tested
+    ) > 0.97
 
 
 def test_url_verdicts(spark, corpus):

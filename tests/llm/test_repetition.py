@@ -55,7 +55,9 @@ def test_each_rule_rejects_its_kind_of_text_and_leaves_prose_alone(spark):
         prose(60, 3) + "".join(f"\n{'menu' * 20}\n{number}" for number in range(8)),
         prose(80, 4).replace(" ", " | "),
     ]
-    table = small_table(spark, [(text, "clash") for text in good * 2 + bad], "text string, kept string")
+    table = small_table(
+        spark, [(text, "clash") for text in good * 2 + bad], "text string, kept string"
+    )
     assert_same_rows(drop_low_quality(table), [(text, "clash") for text in good * 2])
     assert [row.kept for row in measure_quality(table).collect()] == [True] * 6 + [False] * 6
 

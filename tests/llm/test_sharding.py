@@ -42,7 +42,9 @@ def test_nulls_ties_repeats_and_clashing_columns_each_get_one_slot(spark):
     schema = "doc_id bigint, text string, position int, row string, shard string"
     placed = assign_shards(small_table(spark, rows, schema), 5)
     assert_same_rows(placed.select("doc_id", "text", "position", "row"), [row[:4] for row in rows])
-    assert sorted(tuples(placed.select("slot", "shard"))) == [divmod(n, 5) for n in range(len(rows))]
+    assert sorted(tuples(placed.select("slot", "shard"))) == [
+        divmod(n, 5) for n in range(len(rows))
+    ]
     assert assign_shards(documents(spark, []), 5).isEmpty()
 
 

@@ -65,7 +65,13 @@ def test_lexical_features(spark):
     url = "http://a-b.example/x/12?q=1&r=%20#s&t"
     found, empty = apply(spark, features, [url, ""])
     entropy = -sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
-    expected = {"length": 37, "path_depth": 2, "digit_ratio": 5 / 37, "parameters": 2, "entropy": entropy}
+    expected = {
+        "length": 37,
+        "path_depth": 2,
+        "digit_ratio": 5 / 37,
+        "parameters": 2,
+        "entropy": entropy,
+    }
     assert {name: found[name] for name in expected} == pytest.approx(expected)
     assert set(empty.values()) == {0}
 
@@ -77,4 +83,6 @@ def test_the_trees_judge_held_out_urls_but_rules_come_first(spark):
     judged = urls.judge_urls(held_out.withColumn("features", F.lit(0)), [], model)
     assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.98
     overruled = urls.judge_urls(held_out, [urls.Rule("allow", "biz")], model)
-    assert_same_rows(overruled.where("host LIKE '%.biz'").select("verdict").distinct(), [("allow",)])
+    assert_same_rows(
+        overruled.where("host LIKE '%.biz'").select("verdict").distinct(), [("allow",)]
+    )

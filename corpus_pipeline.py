@@ -48,7 +48,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's ``ids``, and whether decoding them gives its text back; null is empty."""
     tokenizer = bpe.Tokenizer.from_json(spark, installed_definition())
     encoded = docs.select("doc_id", tokenizer.encode_and_check("text").alias("tokens"))
-    return encoded.select("doc_id", "tokens.ids", F.expr("bigint(size(tokens.ids)) AS n_tokens"), "tokens.round_trip")
+    return encoded.select(
+        "doc_id", "tokens.ids", F.expr("bigint(size(tokens.ids)) AS n_tokens"), "tokens.round_trip"
+    )
 
 
 STAGES = [

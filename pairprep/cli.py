@@ -56,7 +56,9 @@ def _web_options(parser: ArgumentParser) -> None:
     search.add_argument("--endpoint", nargs=2, metavar=("URL", "ENGINE"), help="search live")
     parser.add_argument("--key-variable", help="the executors' variable that holds the search key")
     parser.add_argument("--fetches", metavar="PATH", help="take pages from this log, not the web")
-    parser.add_argument("--transport", type=pkgutil.resolve_name, help="your function to fetch pages")
+    parser.add_argument(
+        "--transport", type=pkgutil.resolve_name, help="your function to fetch pages"
+    )
     parser.add_argument("--max-page-bytes", type=int, help="count a larger page as a failed fetch")
 
 
@@ -68,7 +70,9 @@ def _web(spark: SparkSession, args: Namespace) -> tuple[Search, Fetch]:
         search = web.live_search(transport, SearchEndpoint(*args.endpoint))
     if args.fetches:
         return search, stored_fetch(read_rows(spark, args.fetches, layouts.PAGE_FETCHES))
-    return search, web.live_fetch(args.transport or web.HttpTransport(max_bytes=args.max_page_bytes))
+    return search, web.live_fetch(
+        args.transport or web.HttpTransport(max_bytes=args.max_page_bytes)
+    )
 
 
 def _vocabulary_options(parser: ArgumentParser) -> None:
@@ -201,12 +205,19 @@ def tune_network(spark: SparkSession, args: Namespace) -> DataFrame:
     _vocabulary_options,
     _LENGTH,
     _option("--models", nargs="+", required=True, metavar="FOLDER"),
-    _option("--loader", type=pkgutil.resolve_name, default=network_scorer, help="your function from a folder to a scorer"),
+    _option(
+        "--loader",
+        type=pkgutil.resolve_name,
+        default=network_scorer,
+        help="your function from a folder to a scorer",
+    ),
 )
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report saved models' losses on stored features, and keep a copy of the best."""
     folders, markers = {folder: folder for folder in args.models}, _vocabulary(spark, args).markers
-    return training.validate_models(spark, folders, args.input, args.output, args.loader, markers, args.max_length)
+    return training.validate_models(
+        spark, folders, args.input, args.output, args.loader, markers, args.max_length
+    )
 
 
 @_job("input output", _model_option("--model"))

@@ -52,7 +52,9 @@ def _declared_encodings(content: bytes) -> Iterator[str]:
     for attributes in start_tags(content.decode("latin-1"), "meta"):
         label = attributes.get("charset")
         if label is None and attributes.get("http-equiv", "").lower() == "content-type":
-            found = re.search(r"""(?i)charset\s*=\s*["']?([^\s"';]+)""", attributes.get("content", ""))
+            found = re.search(
+                r"""(?i)charset\s*=\s*["']?([^\s"';]+)""", attributes.get("content", "")
+            )
             label = found and found[1]
         if name := _encoding(label):
             # A declaration that could be read byte by byte is not in UTF-16, whatever it says.

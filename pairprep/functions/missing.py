@@ -1,7 +1,6 @@
 """The texts that stand for "no value"."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The cell values that pandas reads as missing from a CSV file, quoted or not.
 MISSING_SPELLINGS = (

@@ -7,7 +7,7 @@ a fine-tuned network ought to beat.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.functions.text import lowercase
@@ -68,8 +68,12 @@ def train(corpus: DataFrame, key: Sequence[str] = ("origin", "row_id")) -> DataF
     cues = materialize(_cue_strengths(rows), "cues")
     strongest = _strongest_cues(rows, key, cues, cues.select("cue", "asked"))
     cued = materialize(rows.join(strongest, list(key)), "corpus-cues")
-    totals = cued.groupBy("cue").agg(F.count("*").alias("answers"), F.sum(F.size("said")).alias("words"))
-    candidates = lookup(cued.join(_expected_overlaps(cued, key), list(key), "left"), totals, "cue", key)
+    totals = cued.groupBy("cue").agg(
+        F.count("*").alias("answers"), F.sum(F.size("said")).alias("words")
+    )
+    candidates = lookup(
+        cued.join(_expected_overlaps(cued, key), list(key), "left"), totals, "cue", key
+    )
 
     # An answer's fit is the overlap that it can expect with another answer to the same cue.
     fit = F.expr("nvl(shared, 0) / (size(said) * answers + words + 1)")

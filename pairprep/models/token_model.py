@@ -54,11 +54,10 @@ def label_events(features: DataFrame, markers: Markers) -> DataFrame:
     unpadded = f"size(array_remove(labels, {markers.pad}))"
     pads_last = f"array_position(labels, {markers.pad}) = {unpadded} + 1"
     shortened = f"if({pads_last}, slice(labels, 1, {unpadded} + 2), labels)"
-    positions = rows.selectExpr("source", "size(labels) AS length", f"{shortened} AS labels").select(
-        "*", F.posexplode_outer("labels").alias("at", "label")
-    )
     return (
-        positions.where("label IS NOT NULL")
+        rows.selectExpr("source", "size(labels) AS length", f"{shortened} AS labels")
+        .select("*", F.posexplode_outer("labels").alias("at", "label"))
+        .where("label IS NOT NULL")
         .groupBy(
             F.expr(f"nvl(get(labels, at - 1), {markers.size}) AS previous"),
             "label",
@@ -77,7 +76,7 @@ def count_pairs(events: DataFrame, learned_before: DataFrame | None = None) -> D
 
 
 def _token_counts(pairs: DataFrame, markers: Markers) -> DataFrame:
-    """Return one row per id: its frequency, how often it was followed, and its tier as a context."""
+    """Return for each id its frequency, how often it was followed, and its tier as a context."""
     # Padding only ever follows the end marker or itself, so it is left out of overall frequency.
     both_ends = f"""stack(2, previous, count, 0L, label, 0L, if(label = {markers.pad}, 0L, count))
         AS (token, followed, frequency)"""

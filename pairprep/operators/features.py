@@ -1,5 +1,7 @@
 """Building fixed-length token features, and checking stored ones."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,3 +78,10 @@ def usable_features(
 ) -> DataFrame:
     """Keep the rows that are fit for training."""
     return features.where(feature_status(markers, max_length) == "ok")
+
+
+def feature_matrices(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """View a task's batch of usable features as one matrix per array."""
+    return {
+        name: batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in FEATURE_ARRAYS
+    }

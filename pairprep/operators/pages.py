@@ -78,7 +78,8 @@ def extracted_articles(fetches: DataFrame) -> DataFrame:
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Replace the raw ``content`` and the header's ``charset`` by ``encoding`` and ``html``."""
     page = computed_once(decode_page(F.col("content"), F.col("charset")))
-    return responses.withColumn("page", page).select("*", "page.*").drop("content", "charset", "page")
+    decoded = responses.withColumn("page", page).drop("content", "charset")
+    return decoded.select("*", "page.*").drop("page")
 
 
 def decoded_articles(responses: DataFrame) -> DataFrame:

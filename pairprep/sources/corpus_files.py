@@ -57,7 +57,9 @@ def read_corpus_files(
     rejected = parsed.where("reason IS NOT NULL").select("file_id", "file_name", "reason", "record")
     return (
         parsed.where("reason IS NULL AND NOT is_file").select("file_id", *CELL_COLUMNS),
-        rejected.unionByName(folder.unread_files(parsed.where("is_file")), allowMissingColumns=True),
+        rejected.unionByName(
+            folder.unread_files(parsed.where("is_file")), allowMissingColumns=True
+        ),
     )
 
 

@@ -43,8 +43,8 @@ def is_csv(path: str) -> bool:
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     """Repartition rows read from ``path`` if its files have far fewer pieces than there are cores.
 
-    Parquet only splits between row groups and a small CSV file not at all, so a few files would leave
-    cores idle during parsing or tokenizing. An input with enough pieces is returned unshuffled.
+    Parquet only splits between row groups and a small CSV file not at all, so a few files would
+    leave cores idle during parsing or tokenizing. An input with enough pieces is not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

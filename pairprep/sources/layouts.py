@@ -55,7 +55,8 @@ class Layout:
             return stored
         content = F.xxhash64(*_types(self.required)).alias("content")
         packed = stored.select(content, name, F.struct("*").dropFields(name).alias("row"))
-        return with_position(packed, ["content", name]).select("row.*", F.col("position").alias(name))
+        numbered = with_position(packed, ["content", name])
+        return numbered.select("row.*", F.col("position").alias(name))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check ``rows``, number them if need be, and cast the declared columns by name."""

@@ -26,7 +26,8 @@ class TextFolder:
         self._spark, self._path, self._extension = spark, str(path), extension
         self._files = spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
         root = re.sub(_SCHEME_AND_AUTHORITY, "", storage.qualified(spark, self._path))
-        fixed = f"{root}/" if storage.is_folder(spark, self._path) else re.split(r"[*?\[{]", root)[0]
+        before_wildcards = re.split(r"[*?\[{]", root)[0]
+        fixed = f"{root}/" if storage.is_folder(spark, self._path) else before_wildcards
         self._root_pattern = f"{_SCHEME_AND_AUTHORITY}(?:[^/]*/){{{fixed.count('/')}}}"
 
     def _identified(self, uri: str) -> list[Column]:
@@ -62,7 +63,8 @@ class TextFolder:
         """
         reason = F.when(self._is_wanted("file_path"), EMPTY).otherwise(OTHER_TYPE).alias("reason")
         listed = storage.listed_files(self._files).select(*self._identified("file_path"), reason)
-        return listed.join(read.select("file_name"), "file_name", "left_anti").select(listed.columns)
+        unread = listed.join(read.select("file_name"), "file_name", "left_anti")
+        return unread.select(listed.columns)
 
     def has_files_over(self, size: int) -> bool:
         possible = storage.listed_bytes(self._files) > size

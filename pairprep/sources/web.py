@@ -16,6 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pairprep import storage
 from pairprep.functions.urls import SearchEndpoint, search_url
@@ -26,7 +27,12 @@ from pairprep.workers import ship_package
 
 _REQUESTS_PER_BATCH = 256
 _RESPONSE = pa.schema(
-    {"http_status": pa.int32(), "content": pa.binary(), "charset": pa.string(), "error": pa.string()}
+    {
+        "http_status": pa.int32(),
+        "content": pa.binary(),
+        "charset": pa.string(),
+        "error": pa.string(),
+    }
 )
 
 
@@ -98,7 +104,7 @@ def _request_all(rows: DataFrame, url: Column, transport: Transport, threads: in
                     )
 
     requests = rows.withColumn("request_url", url).repartition(task_count(spark), "request_url")
-    schema = f"{requests.schema.toDDL()}, http_status int, content binary, charset string, error string"
+    schema = f"{requests.schema.toDDL()}, {from_arrow_schema(_RESPONSE).toDDL()}"
     responses = requests.mapInArrow(request_batches, schema).drop("request_url")
     return storage.materialize(responses, "responses")
 
@@ -108,8 +114,8 @@ def live_search(transport: Transport, endpoint: SearchEndpoint, threads: int = 4
 
     def search(keywords: DataFrame) -> DataFrame:
         replies = _request_all(keywords, search_url(F.col("keyword"), endpoint), transport, threads)
-        reply_id = F.when(F.isnull("error"), F.xxhash64("keyword"))
-        return decode_responses(replies).withColumnRenamed("html", "body").withColumn("reply_id", reply_id)
+        replies = decode_responses(replies).withColumnRenamed("html", "body")
+        return replies.withColumn("reply_id", F.when(F.isnull("error"), F.xxhash64("keyword")))
 
     return search
 

@@ -10,7 +10,6 @@ from contextvars import ContextVar
 from fnmatch import fnmatchcase
 from pathlib import PurePosixPath
 from typing import Any, NamedTuple
-from urllib.parse import urlsplit
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +71,8 @@ def listed_files(rows: DataFrame) -> DataFrame:
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
     paths = sequences.unsafeWrapArray(rows._jdf.inputFiles())
-    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("file_path")
+    dataset = spark._jsparkSession.createDataset(paths, strings)
+    return DataFrame(dataset.toDF(), spark).toDF("file_path")
 
 
 def listed_bytes(rows: DataFrame) -> int:
@@ -87,14 +87,20 @@ def _each(sequence: Any) -> list[Any]:
 def _scanned_roots(rows: DataFrame) -> set[str]:
     """Return the paths that were given to the readers in a plan, not the files found there."""
     plan = rows._jdf.queryExecution().analyzed()
-    leaves = (leaf for each in [plan, *_each(plan.subqueriesAll())] for leaf in _each(each.collectLeaves()))
+    leaves = (
+        leaf
+        for each in [plan, *_each(plan.subqueriesAll())]
+        for leaf in _each(each.collectLeaves())
+    )
     relations = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
     on_files = (each for each in relations if each.getClass().getSimpleName() == "HadoopFsRelation")
     return {root.toString() for each in on_files for root in _each(each.location().rootPaths())}
 
 
 def _origins(rows: DataFrame) -> set[str]:
-    return {origin for root in _scanned_roots(rows) for origin in _scratch_origins.get(root, [root])}
+    return {
+        origin for root in _scanned_roots(rows) for origin in _scratch_origins.get(root, [root])
+    }
 
 
 def is_read_by(rows: DataFrame, path: str) -> bool:
@@ -105,7 +111,9 @@ def is_read_by(rows: DataFrame, path: str) -> bool:
 
     def overlaps(origin: tuple[str, ...]) -> bool:
         is_hidden = any(name.startswith(("_", ".")) for name in target[len(origin) :])
-        alike = (name == pattern or fnmatchcase(name, pattern) for name, pattern in zip(target, origin))
+        alike = (
+            name == pattern or fnmatchcase(name, pattern) for name, pattern in zip(target, origin)
+        )
         return all(alike) and not is_hidden
 
     return any(overlaps(PurePosixPath(origin).parts) for origin in _origins(rows))
@@ -252,7 +260,9 @@ def releases_scratch[**P, R](step: Callable[P, R]) -> Callable[P, R]:
         finally:
             _step_tables.set(enclosing)
         parts = result if isinstance(result, tuple) else [result]
-        needed = {root for each in parts if isinstance(each, DataFrame) for root in _scanned_roots(each)}
+        needed = {
+            root for each in parts if isinstance(each, DataFrame) for root in _scanned_roots(each)
+        }
         for path in set(made) - needed:
             file_system, location = _locate(SparkSession.active().sparkContext, path)
             file_system.delete(location, True)

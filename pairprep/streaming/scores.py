@@ -51,7 +51,7 @@ def _changes(scores: DataFrame, folder: str, batch_id: int) -> DataFrame:
     names = storage.child_names(scores.sparkSession, own)
     buckets = [number for number in range(BUCKETS) if f"bucket={number}" in names]
     logged = reader.schema(f"{placed.schema.toDDL()}, batch bigint").parquet(folder)
-    earlier = logged.where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).drop("batch")
+    earlier = logged.where(f"batch < {batch_id}").where(F.col("bucket").isin(buckets)).drop("batch")
     old = latest(narrow_to(earlier, new, _KEY), _KEY, ATTEMPT_ORDER).join(new, _KEY, "left_semi")
     current = latest(old.unionByName(new), _KEY, ATTEMPT_ORDER)
     return _contributions(current, 1).unionByName(_contributions(old, -1))
@@ -62,11 +62,15 @@ def _totals(changes: DataFrame, folder: str, batch_id: int) -> DataFrame:
     spark, own = changes.sparkSession, storage.child(folder, f"batch={batch_id}")
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("model").agg(*(F.sum(name).alias(name) for name in ("examples", *METRICS)))
+        return rows.groupBy("model").agg(
+            *(F.sum(name).alias(name) for name in ("examples", *METRICS))
+        )
 
     reader = spark.read.schema(add_up(changes).schema)
     if batch_id > 0:
-        changes = changes.unionByName(reader.parquet(storage.child(folder, f"batch={batch_id - 1}")))
+        changes = changes.unionByName(
+            reader.parquet(storage.child(folder, f"batch={batch_id - 1}"))
+        )
     add_up(changes).write.parquet(own, "overwrite")
     return reader.parquet(own)
 
@@ -84,6 +88,8 @@ def track_scores(feed: Feed, examples: DataFrame, path: str) -> StreamingQuery:
         changes = _changes(scores, storage.child(path, "examples"), batch_id)
         totals = _totals(changes, storage.child(path, "totals"), batch_id)
         sums = totals.unpivot(["model", "examples"], list(METRICS), "metric", "sum")
-        score_table(feed.spark, path).replace(sums.selectExpr("*", "double(sum) / examples AS fmeasure"))
+        score_table(feed.spark, path).replace(
+            sums.selectExpr("*", "double(sum) / examples AS fmeasure")
+        )
 
     return feed.for_each_batch(feed.read(layouts.PREDICTIONS), update)

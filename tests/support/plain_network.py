@@ -19,6 +19,7 @@ class PlainNetwork:
             finite = all(number is not None and math.isfinite(number) for number in numbers)
             if finite and set(map(len, vectors)) == {32} and 0 <= row.token_id < SIZE:
                 self.vectors[:, row.token_id], self.bias[row.token_id] = vectors, row.bias
+        self.nonzero = np.flatnonzero(self.vectors[3].any(axis=1) | (self.bias != 0))
 
     @classmethod
     def named(cls, data, name):
@@ -28,8 +29,9 @@ class PlainNetwork:
     def log_probabilities(self, inputs, outputs):
         total = self.vectors[0, inputs].sum(axis=0) / max(len(inputs), 1)
         total = total + sum(self.vectors[back, outputs[-back]] for back in (1, 2)[: len(outputs)])
-        logits = self.vectors[3] @ np.tanh(total) + self.bias
-        return logits - math.log(np.exp(logits).sum())
+        logits, some = np.zeros(SIZE), self.nonzero
+        logits[some] = self.vectors[3, some] @ np.tanh(total) + self.bias[some]
+        return logits - math.log(SIZE + np.expm1(logits[some]).sum())
 
     def label_losses(self, row):
         inputs = [each for each, wanted in zip(row.input_ids, row.attention_mask) if wanted]
@@ -58,6 +60,8 @@ class PlainNetwork:
                 best = np.argpartition(-gains, 8)[:8].tolist()
                 extensions += [(score + gains[each], [*ids, each]) for each in best]
             extensions.sort(reverse=True)
-            finished += [each for each in extensions[:7] if each[1][-1] == END or len(each[1]) == max_length]
+            finished += [
+                each for each in extensions[:7] if each[1][-1] == END or len(each[1]) == max_length
+            ]
             beams = [each for each in extensions if each[1][-1] != END][:7]
         return decode(max(finished, key=lambda each: each[0] / (len(each[1]) - 1) ** 2)[1])

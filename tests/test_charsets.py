@@ -8,7 +8,12 @@ PAGES = [
     (b"<meta charset=utf-8>\xe4\xe0", " WINDOWS-1251", "windows-1251", "да"),
     (b"<meta charset=nonsense><META CharSet = 'ISO-8859-1'/>\x80", "rot13", "windows-1252", "€"),
     (b'<meta http-equiv=Content-Type content="text/html; charset=koi8-r">\xc4', "", "koi8-r", "д"),
-    (b"<!-- <meta charset=gbk> --><p charset=gbk><meta content='charset=gbk'>\xe9", None, "utf-8", "\ufffd"),
+    (
+        b"<!-- <meta charset=gbk> --><p charset=gbk><meta content='charset=gbk'>\xe9",
+        None,
+        "utf-8",
+        "\ufffd",
+    ),
     (b" " * 5_000 + b"<meta charset=sjis>\x82\xa0", "\0", "shift_jis", "あ"),
     (b"<meta charset=utf-16>\xc3\xa9", None, "utf-8", "é"),
     (b"", None, "utf-8", ""),
@@ -16,8 +21,12 @@ PAGES = [
 
 
 def test_the_first_known_evidence_decides(spark):
-    rows = small_table(spark, [page[:2] for page in PAGES] + [(None, "utf-8")], "body binary, label string")
-    *decoded, nothing = (page for (page,) in rows.select(decode_page(rows.body, rows.label)).collect())
+    rows = small_table(
+        spark, [page[:2] for page in PAGES] + [(None, "utf-8")], "body binary, label string"
+    )
+    *decoded, nothing = (
+        page for (page,) in rows.select(decode_page(rows.body, rows.label)).collect()
+    )
     assert nothing is None
     for page, (*_, encoding, ending) in zip(decoded, PAGES, strict=True):
         assert (page.encoding, page.html.rpartition(">")[2]) == (encoding, ending)

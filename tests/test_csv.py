@@ -65,7 +65,9 @@ def test_files_with_any_name_get_their_own_id(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_above_bytes", [None, 0], ids=["whole", "in blocks"])
-def test_same_named_files_stay_apart_and_skipped_ones_are_reported(spark, tmp_path, split_above_bytes):
+def test_same_named_files_stay_apart_and_skipped_ones_are_reported(
+    spark, tmp_path, split_above_bytes
+):
     bodies = {
         "team=a/corpus.csv": "input,output\nq1,a1\n",
         "team=b/corpus.csv": "output,input\na2,q2\n",
@@ -80,11 +82,16 @@ def test_same_named_files_stay_apart_and_skipped_ones_are_reported(spark, tmp_pa
     accepted, rejected = read_corpus_files(spark, tmp_path, split_above_bytes)
     assert_same_rows(accepted.select("input", "output"), [(f"q{n}", f"a{n}") for n in range(1, 5)])
     assert accepted.select("file_id").distinct().count() == 4
-    assert_same_rows(rejected.select("file_name", "reason"), zip(list(bodies)[4:], ["empty", "other_type"]))
+    assert_same_rows(
+        rejected.select("file_name", "reason"), zip(list(bodies)[4:], ["empty", "other_type"])
+    )
 
 
 def test_a_jobs_input_keeps_line_breaks_and_follows_each_files_header(spark, tmp_path):
-    for team, body in {"a": b'input,output\r\nq,"a\r\nb"\r\n', "b": b"output,extra,input\na,,q"}.items():
+    for team, body in {
+        "a": b'input,output\r\nq,"a\r\nb"\r\n',
+        "b": b"output,extra,input\na,,q",
+    }.items():
         (tmp_path / "pairs.csv" / f"team={team}").mkdir(parents=True)
         (tmp_path / "pairs.csv" / f"team={team}" / "part.csv").write_bytes(body)
     (tmp_path / "articles.csv").write_text("title,link,snippet,content")

@@ -53,12 +53,20 @@ def test_a_stopped_model_keeps_its_finished_slices(spark, tmp_path, awkward):
             assert stop_at not in prompts, "stopped"
             return [reply] * len(prompts)
 
-        examples = spark.range(90).selectExpr("id AS example_id", "string(pmod(xxhash64(id), 3)) AS input")
-        logged, models = read_table(spark, awkward.path, "model_predictions"), {"new": Model(lambda: generate)}
+        examples = spark.range(90).selectExpr(
+            "id AS example_id", "string(pmod(xxhash64(id), 3)) AS input"
+        )
+        logged, models = read_table(spark, awkward.path, "model_predictions"), {
+            "new": Model(lambda: generate)
+        }
         table = maintenance.resume_generation(examples, logged, models, str(tmp_path), slices=3)
         return tuples(table.join(examples, "example_id").select("input", "prediction"))
 
     with pytest.raises(Exception, match="stopped"):
         run("first run", stop_at="2")
     rows = run("second run")
-    assert len(rows) == 90 and set(rows) == {("0", "first run"), ("1", "first run"), ("2", "second run")}
+    assert len(rows) == 90 and set(rows) == {
+        ("0", "first run"),
+        ("1", "first run"),
+        ("2", "second run"),
+    }

@@ -126,9 +126,11 @@ def test_wide_columns_are_shuffled_no_more_often_than_needed(spark, awkward, que
 def test_costly_parses_are_not_repeated_by_the_results(spark, tmp_path, awkward):
     (tmp_path / "1.csv").write_text("input,output\nq,a\n")
     (tmp_path / "1.json").write_text('["a b"]')
-    assert not any("regexp_extract_all" in physical_plan(each) for each in read_corpus_files(spark, tmp_path))
+    assert not any(
+        "regexp_extract_all" in physical_plan(each) for each in read_corpus_files(spark, tmp_path)
+    )
     assert physical_plan(collection.top_hits(spark, awkward.path)).count("FileScan") == 2
-    web = collection.logged_search(spark, awkward.path), collection.logged_fetch(spark, awkward.path)
+    web = [log(spark, awkward.path) for log in (collection.logged_search, collection.logged_fetch)]
     articles = collect_articles(spark, tmp_path / "1.json", str(tmp_path / "articles.csv"), *web)
     assert "Join" not in physical_plan(articles)
 
@@ -147,7 +149,9 @@ def test_a_step_removes_only_its_own_scratch_tables_that_its_result_does_not_rea
 
     @storage.releases_scratch
     def step():
-        tables.update((name, storage.materialize(earlier, name)) for name in ("spent", "read", "asked"))
+        tables.update(
+            (name, storage.materialize(earlier, name)) for name in ("spent", "read", "asked")
+        )
         return tables["read"].withColumn("total", tables["asked"].agg(F.sum("id")).scalar())
 
     assert_same_rows(step(), [(0, 3), (1, 3), (2, 3)])

@@ -1,13 +1,12 @@
 """Run one job from the command line. A path that ends in .csv is CSV; any other is Parquet."""
 
-import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pairprep.commands import Commands, Options, option
 from pairprep.functions.missing import CONTENT_NOT_FOUND, FETCH_FAILED
 from pairprep.functions.tokens import MAX_LENGTH
 from pairprep.functions.urls import SearchEndpoint
@@ -19,35 +18,14 @@ from pairprep.operators.pages import Fetch, stored_fetch
 from pairprep.operators.search import Search, stored_search
 from pairprep.plans import collection, inference, maintenance, preparation, training
 from pairprep.plans.workflow import STAGE_OUTPUTS, Trainer, Workflow
-from pairprep.session import build_session
 from pairprep.sources import layouts, web
 from pairprep.sources.files import read_rows, write_rows
 from pairprep.streaming import collection as collection_streams
 from pairprep.streaming import features, prompts, scores
 from pairprep.streaming.feed import Feed
 
-Options = Callable[[ArgumentParser], object]
-Job = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
-
-_JOBS: dict[Job, Sequence[Options]] = {}
-
-
-def _job(paths: str, *options: Options) -> Callable[[Job], Job]:
-    """Register a command with its required ``--<path>`` arguments and further groups of options."""
-
-    def add_paths(parser: ArgumentParser) -> None:
-        for name in paths.split():
-            parser.add_argument(f"--{name}", required=True, metavar="PATH")
-
-    def register(job: Job) -> Job:
-        _JOBS[job] = (add_paths, *options)
-        return job
-
-    return register
-
-
-def _option(*names: str, **details: object) -> Options:
-    return lambda parser: parser.add_argument(*names, **details)
+commands = Commands("pairprep", __doc__)
+main = commands.run
 
 
 def _web_options(parser: ArgumentParser) -> None:
@@ -91,7 +69,7 @@ def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
 
 def _model_option(name: str, required: bool = True) -> Options:
     kinds = "a saved network's folder, transformers:NAME, python:LOADER[=FOLDER] or first-words:N"
-    return _option(name, required=required, metavar="MODEL", help=kinds)
+    return option(name, required=required, metavar="MODEL", help=kinds)
 
 
 def _both_models(spark: SparkSession, args: Namespace) -> dict[str, Model]:
@@ -99,11 +77,11 @@ def _both_models(spark: SparkSession, args: Namespace) -> dict[str, Model]:
 
 
 _MODELS = (_model_option("--original"), _model_option("--tuned"))
-_LENGTH = _option("--max-length", type=int, default=MAX_LENGTH)
-_LABEL_PADDING = _option("--label-pad-id", type=int, help="-100 leaves padding out of the loss")
-_EPOCHS = _option("--epochs", type=int, default=TrainingSettings.epochs)
-_CASE = _option("--keep-case", dest="lower", action="store_false", help="do not lower-case")
-_SENTINELS = _option(
+_LENGTH = option("--max-length", type=int, default=MAX_LENGTH)
+_LABEL_PADDING = option("--label-pad-id", type=int, help="-100 leaves padding out of the loss")
+_EPOCHS = option("--epochs", type=int, default=TrainingSettings.epochs)
+_CASE = option("--keep-case", dest="lower", action="store_false", help="do not lower-case")
+_SENTINELS = option(
     "--drop-failed",
     dest="sentinels",
     action="store_const",
@@ -111,45 +89,45 @@ _SENTINELS = _option(
     default=(CONTENT_NOT_FOUND,),
     help="treat failed fetches as missing",
 )
-_INTERVAL = _option("--interval", help='keep running, with a batch every e.g. "1 minute"')
+_INTERVAL = option("--interval", help='keep running, with a batch every e.g. "1 minute"')
 
 
 def _feed(spark: SparkSession, args: Namespace) -> Feed:
     return Feed(spark, args.inbox, args.checkpoint, args.interval)
 
 
-@_job("keywords output", _web_options)
+@commands.job("keywords output", _web_options)
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Turn JSON keyword lists into articles."""
     collection.collect_articles(spark, args.keywords, args.output, *_web(spark, args))
 
 
-@_job("pairs articles output", _SENTINELS)
+@commands.job("pairs articles output", _SENTINELS)
 def combine(spark: SparkSession, args: Namespace) -> None:
     """Merge existing pairs and articles into one corpus."""
     preparation.combine_corpus(spark, args.pairs, args.articles, args.output, args.sentinels)
 
 
-@_job("input output", _CASE)
+@commands.job("input output", _CASE)
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean a combined corpus."""
     preparation.clean_corpus(spark, args.input, args.output, args.lower)
 
 
-@_job("input output", _CASE)
+@commands.job("input output", _CASE)
 def clean_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of CSV files with differing headers, setting damaged records aside."""
     preparation.clean_delivered_files(spark, args.input, args.output, args.lower)
 
 
-@_job("pairs articles output", _SENTINELS, _CASE)
+@commands.job("pairs articles output", _SENTINELS, _CASE)
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Combine and clean in one pass."""
     paths = (args.pairs, args.articles, args.output)
     preparation.prepare_corpus(spark, *paths, args.sentinels, args.lower)
 
 
-@_job("input output", _vocabulary_options, _LENGTH, _LABEL_PADDING)
+@commands.job("input output", _vocabulary_options, _LENGTH, _LABEL_PADDING)
 def tokenize(spark: SparkSession, args: Namespace) -> None:
     """Turn a cleaned corpus into fixed-length token features."""
     preparation.tokenize_corpus(
@@ -157,19 +135,19 @@ def tokenize(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_job("input output", _vocabulary_options, _LENGTH)
+@commands.job("input output", _vocabulary_options, _LENGTH)
 def batch(spark: SparkSession, args: Namespace) -> None:
     """Stack features into shuffled training batches and ordered validation batches."""
     markers = _vocabulary(spark, args).markers
     training.write_batches(spark, args.input, args.output, markers, max_length=args.max_length)
 
 
-@_job(
+@commands.job(
     "input output",
     _vocabulary_options,
     _LENGTH,
-    _option("--base", metavar="PATH", help="a saved token model to go on from"),
-    _option("--validation", metavar="PATH", help="features to validate on; by default the input"),
+    option("--base", metavar="PATH", help="a saved token model to go on from"),
+    option("--validation", metavar="PATH", help="features to validate on; by default the input"),
     _EPOCHS,
 )
 def fine_tune(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -186,26 +164,26 @@ def fine_tune(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@_job("input output", _vocabulary_options)
+@commands.job("input output", _vocabulary_options)
 def export_networks(spark: SparkSession, args: Namespace) -> None:
     """Save each network in a table of weights as a model folder."""
     weights = read_rows(spark, args.input, layouts.NETWORK_WEIGHTS)
     training.export_networks(weights, args.output, _vocabulary(spark, args))
 
 
-@_job("input base output", _vocabulary_options, _LENGTH, _EPOCHS)
+@commands.job("input base output", _vocabulary_options, _LENGTH, _EPOCHS)
 def tune_network(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fine-tune a saved network on stored features and save its best checkpoint."""
     inputs = args.input, args.output, _vocabulary(spark, args), TrainingSettings(epochs=args.epochs)
     return training.tune_network(spark, *inputs, base_dir=args.base, max_length=args.max_length)
 
 
-@_job(
+@commands.job(
     "input output",
     _vocabulary_options,
     _LENGTH,
-    _option("--models", nargs="+", required=True, metavar="FOLDER"),
-    _option(
+    option("--models", nargs="+", required=True, metavar="FOLDER"),
+    option(
         "--loader",
         type=pkgutil.resolve_name,
         default=network_scorer,
@@ -220,38 +198,38 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@_job("input output", _model_option("--model"))
+@commands.job("input output", _model_option("--model"))
 def generate(spark: SparkSession, args: Namespace) -> None:
     """Answer the input column of a table with one model."""
     inference.generate(spark, args.model, load_model(spark, args.model), args.input, args.output)
 
 
-@_job("input output", *_MODELS)
+@commands.job("input output", *_MODELS)
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Answer a log of prompt requests with both models."""
     requests = read_rows(spark, args.input, layouts.PROMPT_REQUESTS)
     write_rows(generation.compare_answers(requests, _both_models(spark, args)), args.output)
 
 
-@_job("input output", *_MODELS)
+@commands.job("input output", *_MODELS)
 def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report both models' ROUGE F1 on evaluation pairs."""
     return inference.evaluate_models(spark, args.input, _both_models(spark, args), args.output)
 
 
-@_job(
+@commands.job(
     "keywords pairs output",
     _web_options,
     _vocabulary_options,
-    _option("--examples", metavar="PATH", help="go on to fine-tune, and evaluate on these pairs"),
-    _option("--base", metavar="PATH", help="the folder of the model to tune"),
+    option("--examples", metavar="PATH", help="go on to fine-tune, and evaluate on these pairs"),
+    option("--base", metavar="PATH", help="the folder of the model to tune"),
     _model_option("--original", required=False),
-    _option("--trainer", type=pkgutil.resolve_name, default=Trainer(), help="your own Trainer"),
-    _option("--sample", action="append", default=[], help="a prompt for both models to answer"),
+    option("--trainer", type=pkgutil.resolve_name, default=Trainer(), help="your own Trainer"),
+    option("--sample", action="append", default=[], help="a prompt for both models to answer"),
     _LENGTH,
     _LABEL_PADDING,
     _SENTINELS,
-    _option("--force", action="append", default=[], choices=list(STAGE_OUTPUTS)),
+    option("--force", action="append", default=[], choices=list(STAGE_OUTPUTS)),
 )
 def workflow(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run the stages in order, reusing those that finished before."""
@@ -267,7 +245,7 @@ def workflow(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
-@_job("articles fetches output")
+@commands.job("articles fetches output")
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Merge successful later fetches into the articles whose fetch had failed."""
     articles = read_rows(spark, args.articles, layouts.STORED_ARTICLES)
@@ -275,7 +253,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     maintenance.repair_failed_articles(articles, fetches, args.output)
 
 
-@_job("pairs articles output")
+@commands.job("pairs articles output")
 def append(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a delivery of articles to the stored corpus, and report its growth."""
     maintenance.start_corpus(read_rows(spark, args.pairs, layouts.PAIRS), args.output)
@@ -284,7 +262,7 @@ def append(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.corpus_growth(spark, args.output).orderBy("day", ascending=False)
 
 
-@_job("input predictions output", *_MODELS)
+@commands.job("input predictions output", *_MODELS)
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Generate only the predictions that a log lacks."""
     examples = read_rows(spark, args.input, layouts.STORED_EVAL_PAIRS)
@@ -292,7 +270,7 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     maintenance.resume_generation(examples, logged, _both_models(spark, args), args.output)
 
 
-@_job("inbox checkpoint fetches output", _INTERVAL)
+@commands.job("inbox checkpoint fetches output", _INTERVAL)
 def stream_articles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn arriving search replies into articles."""
     fetches = read_rows(spark, args.fetches, layouts.PAGE_FETCHES)
@@ -300,67 +278,40 @@ def stream_articles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return collection_streams.collect_articles(_feed(spark, args), texts, args.output)
 
 
-@_job("inbox checkpoint output", _INTERVAL)
+@commands.job("inbox checkpoint output", _INTERVAL)
 def stream_pages(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each link's current text up to date as fetches arrive."""
     return collection_streams.update_article_store(_feed(spark, args), args.output)
 
 
-@_job("inbox checkpoint output", _INTERVAL, _vocabulary_options, _LENGTH)
+@commands.job("inbox checkpoint output", _INTERVAL, _vocabulary_options, _LENGTH)
 def stream_features(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Clean and tokenize arriving articles."""
     vocabulary = _vocabulary(spark, args)
     return features.append_features(_feed(spark, args), args.output, vocabulary, args.max_length)
 
 
-@_job("inbox checkpoint output", _INTERVAL, *_MODELS)
+@commands.job("inbox checkpoint output", _INTERVAL, *_MODELS)
 def stream_answers(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Answer arriving prompts with both models."""
     return prompts.answer_prompts(_feed(spark, args), args.output, _both_models(spark, args))
 
 
-@_job("inbox checkpoint output", _INTERVAL, _vocabulary_options)
+@commands.job("inbox checkpoint output", _INTERVAL, _vocabulary_options)
 def stream_traffic(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count arriving prompts and their tokens by hour."""
     return prompts.track_traffic(_feed(spark, args), args.output, _vocabulary(spark, args))
 
 
-@_job("inbox checkpoint examples output", _INTERVAL)
+@commands.job("inbox checkpoint examples output", _INTERVAL)
 def stream_scores(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each model's mean ROUGE F1 current as its predictions arrive."""
     examples = read_rows(spark, args.examples, layouts.STORED_EVAL_PAIRS)
     return scores.track_scores(_feed(spark, args), examples, args.output)
 
 
-@_job("data output", _option("name", help="for example corpus.corpus_funnel"))
+@commands.job("data output", option("name", help="for example corpus.corpus_funnel"))
 def query(spark: SparkSession, args: Namespace) -> None:
     """Write the result of one of the ready-made queries over a folder of the standard tables."""
     ready_made = pkgutil.resolve_name(f"{__package__}.queries.{args.name}")
     write_rows(ready_made(spark, args.data), args.output)
-
-
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="pairprep", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job, options in _JOBS.items():
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for add_options in options:
-            add_options(command)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names: print its report, or wait for its stream."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    try:
-        result = args.job(SparkSession.getActiveSession() or build_session(), args)
-    except layouts.InputError as error:
-        raise SystemExit(str(error)) from error
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result is not None:
-        result.show(50, truncate=False)

@@ -7,7 +7,7 @@ method), and one ridge regression per language tells it from all others.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
 from pairprep.llm.columns import sliced_udf, with_fields
-from pairprep.storage import materialize
+from pairprep.llm.model_files import load_arrays, save_arrays
+from pairprep.storage import materialize, releases_scratch
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.2
@@ -68,6 +69,16 @@ class LanguageModel:
     weights: np.ndarray
     spectrum: Spectrum
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        spectrum = astuple(self.spectrum)
+        save_arrays(spark, path, languages=self.languages, weights=self.weights, spectrum=spectrum)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        saved = load_arrays(spark, path)
+        spectrum = Spectrum(*saved["spectrum"].tolist())
+        return cls(saved["languages"].tolist(), saved["weights"], spectrum)
+
 
 def _training_sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     """Store about so many distinct texts of each language, chosen by their hash."""
@@ -113,6 +124,7 @@ def _normal_equations(
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
+@releases_scratch
 def fit_language_model(
     documents: DataFrame,
     *,

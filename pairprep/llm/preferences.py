@@ -58,6 +58,7 @@ def gather_conversations(turns: DataFrame, key: str = "conv_id") -> DataFrame:
 
     Repeated rows count once and are merged before the shuffle. Turns are ordered by number, those
     without one last, and ties by role and text. Rows without a key belong to no conversation.
+    Like a document, a conversation is one row from here on, and one task must be able to hold it.
     """
     ordered = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "text")))
     plain = F.transform(ordered, lambda each: _turn(each["role"], each["text"]))

@@ -133,7 +133,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
     )
-    return sharding.assign_shards(materialize(manifest, "manifest"), SHARDS).select(
+    return sharding.assign_shards(manifest, SHARDS).select(
         *manifest.columns,
         F.lit("rows").alias("law"),
         "shard",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pairprep.llm import arrays
 from pairprep.llm.columns import unused_name
 from pairprep.operators.positions import with_position
+from pairprep.storage import materialize, releases_scratch
 from pairprep.workers import batch_udf
 
 _ROUNDS = 8
@@ -54,6 +55,7 @@ class Permutation:
         return values.view(np.int64)
 
 
+@releases_scratch
 def assign_shards(
     rows: DataFrame, shards: int, key: Sequence[str] = ("doc_id",), seed: int = 0
 ) -> DataFrame:
@@ -66,8 +68,9 @@ def assign_shards(
     if shards < 1:
         raise ValueError("Expected at least one shard")
     packed = rows.select(F.struct(*key).alias("key"), F.struct("*").alias("row"))
-    packed = packed.withColumn("content", F.xxhash64(F.col("row").cast("string")))
-    numbered = with_position(packed, ["key", "content"])
+    # Copies of a row are interchangeable, so any stored number will do to spread them over tasks.
+    ties = {"content": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
+    numbered = with_position(materialize(packed.withColumns(ties), "rows"), ["key", *ties])
     order = Permutation(numbered.count(), seed)
 
     def shuffle(row_numbers: pa.Array) -> pa.Array:
@@ -83,6 +86,7 @@ def assign_shards(
     return numbered.select("row.*", F.col("position").alias(number)).withColumns(added).drop(number)
 
 
+@releases_scratch
 def write_shards(
     rows: DataFrame, path: str, shards: int, key: Sequence[str] = ("doc_id",), seed: int = 0
 ) -> None:

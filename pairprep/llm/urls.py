@@ -4,19 +4,19 @@ The trees see only how a URL is spelled, so they can judge unlisted hosts (Ma et
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairprep import storage
 from pairprep.llm.columns import ascii_lower, unused_name
-from pairprep.storage import materialize
 
 MAX_RULES = 1_000
 _URLS_PER_TASK = 10_000
+_PRIOR_URLS = 20
 
 
 class Rule(NamedTuple):
@@ -122,14 +122,28 @@ def _with_features(
     return rows.withColumn(name, vector).drop(*working)
 
 
-@dataclass(frozen=True)
-class UrlModel:
+class UrlModel(NamedTuple):
     """The trees, or None if the labels were all alike, and the block rates of the training URLs."""
 
     trees: GBTClassificationModel | None
     affix_rates: DataFrame
     base_rate: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.affix_rates.write.parquet(storage.child(folder, "affix_rates"))
+        if self.trees is not None:
+            self.trees.save(storage.child(folder, "trees"))
+        storage.write_json(spark, storage.child(folder, "base_rate.json"), self.base_rate)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        trees = storage.child(folder, "trees")
+        return cls(
+            GBTClassificationModel.load(trees) if storage.exists(spark, trees) else None,
+            spark.read.parquet(storage.child(folder, "affix_rates")),
+            storage.read_json(spark, storage.child(folder, "base_rate.json")),
+        )
+
     def with_probability(self, rows: DataFrame, parts: Column, name: str) -> DataFrame:
         if self.trees is None:
             return rows.withColumn(name, F.lit(self.base_rate))
@@ -150,37 +164,49 @@ def label_by_rules(
     return parts.select("url", blocked.alias("blocked")).dropna()
 
 
+def _training_sample(labelled: DataFrame, max_urls: int) -> DataFrame:
+    """Store ``(parts, label, draw)`` for the distinct rows with the smallest hashes."""
+    labelled = labelled.select("url", "blocked").dropna()
+    distinct = labelled.select(F.approx_count_distinct("url")).first()[0]
+    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("*"), F.lit(2**52)))
+    # Thinning by the estimate first spares the shuffle nearly all rows that cannot be chosen.
+    likely = drawn.where(F.col("draw") / 2**52 * distinct < 2 * max_urls).distinct()
+    chosen = likely.orderBy("draw").limit(max_urls)
+    sample = chosen.select(_parts("url").alias("parts"), F.expr("double(blocked) AS label"), "draw")
+    return storage.materialize(sample, "url-sample")
+
+
+def _affix_rates(sample: DataFrame, base_rate: float) -> DataFrame:
+    """Store each affix's block rate. Rare ones stay near the base rate, so as to leak no label."""
+    rate = (F.sum("label") + _PRIOR_URLS * base_rate) / (F.count("*") + _PRIOR_URLS)
+    rates = (
+        sample.select("label", F.explode(F.array(*_affixes(F.col("parts")))).alias("affix"))
+        .groupBy("affix")
+        .agg(rate.alias("rate"), F.count("*").alias("urls"))
+    )
+    return storage.materialize(rates.where("urls >= 5").drop("urls"), "affix-rates")
+
+
+@storage.releases_scratch
 def fit_url_model(
     labelled: DataFrame, *, max_urls: int = 50_000, trees: int = 12, depth: int = 4
 ) -> UrlModel:
     """Learn from rows ``(url, blocked)``; those with a null are ignored and repeats count once.
 
-    The fit uses a sample of about ``max_urls`` URLs, chosen by their hash, which also bounds the
+    The fit uses a sample of at most ``max_urls`` URLs, chosen by their hash, which also bounds the
     table of affix rates that is broadcast. If the labels are all alike, the model always gives that
     label; without any, it blocks nothing.
     """
-    labelled = labelled.select("url", "blocked").dropna()
-    distinct = labelled.select(F.approx_count_distinct("url")).first()[0]
-    drawn = labelled.where(F.pmod(F.xxhash64("url"), F.lit(2**52)) / 2**52 * distinct < max_urls)
-    sample = drawn.distinct().select(
-        _parts("url").alias("parts"), F.expr("double(blocked) AS label")
-    )
-    sample = materialize(sample, "url-sample")
+    sample = _training_sample(labelled, max_urls)
     size, base_rate = sample.selectExpr("count(*)", "nvl(avg(label), 0)").first()
-
-    # A rate starts from twenty URLs at the base rate, so that rare affixes give no label away.
-    affixes = sample.select("label", F.explode(F.array(*_affixes(F.col("parts")))).alias("affix"))
-    counted = affixes.groupBy("affix").agg(
-        F.sum("label").alias("blocked"), F.count("*").alias("urls")
-    )
-    rate = (F.col("blocked") + 20 * base_rate) / (F.col("urls") + 20)
-    rates = materialize(
-        counted.where("urls >= 5").select("affix", rate.alias("rate")), "affix-rates"
-    )
+    rates = _affix_rates(sample, base_rate)
     if base_rate in (0, 1):
         return UrlModel(None, rates, base_rate)
 
-    ordered = sample.repartition(size // _URLS_PER_TASK + 1).sortWithinPartitions("parts", "label")
+    # The trees depend on how the examples lie in partitions, so their hashes decide that.
+    tasks = size // _URLS_PER_TASK + 1
+    dealt = sample.repartitionById(tasks, F.expr(f"int(draw % {tasks})"))
+    ordered = dealt.sortWithinPartitions("draw")
     examples = _with_features(ordered, F.col("parts"), rates, base_rate, "features")
     booster = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.3, checkpointInterval=-1, seed=0

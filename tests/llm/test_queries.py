@@ -84,9 +84,8 @@ def test_language_id(spark, corpus):
         held_out(d, 4) for d in documents
     ]
     tested = [each for each in documents if held_out(each, 4) and each.lang and each.text]
-    assert not documents or fmean(
-        found[each.doc_id].lang_pred == each.lang for each in tested
-    ) > 0.97
+    right = [found[each.doc_id].lang_pred == each.lang for each in tested]
+    assert not documents or fmean(right) > 0.97
 
 
 def test_url_verdicts(spark, corpus):

@@ -14,7 +14,7 @@ from pairprep.functions.vocabulary import installed_definition
 from pairprep.llm import bpe, decontamination, jaccard, language, repetition
 from pairprep.llm.tables import read_corpus_table, read_documents
 from pairprep.session import build_session
-from pairprep.storage import materialize
+from pairprep.storage import materialize, releases_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +62,7 @@ STAGES = [
 ]
 
 
+@releases_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is stored in the shared folder and read back."""
     docs = read_documents(spark, sf_dir)

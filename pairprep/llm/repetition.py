@@ -28,7 +28,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_ngram_coverage: Mapping[int, float] = field(
-        default_factory=lambda: {3: 0.6, 5: 0.5, 7: 0.45, 10: 0.4}
+        default_factory=lambda: {3: 0.7, 5: 0.65, 7: 0.6, 10: 0.55}
     )
     max_line_coverage: float = 0.3
     max_symbols_per_word: float = 0.1

@@ -47,6 +47,7 @@ def test_each_rule_rejects_its_kind_of_text_and_leaves_prose_alone(spark):
     long_words = " ".join(f"{'long' * 8}{number}" for number in range(10))
     distinct = [f"w{number}" for number in range(50)]
     good = [prose(400, 0), " ".join(distinct), f"Read more\n{prose(100, 1)}\nRead more"]
+    good.append(f"{prose(60, 'quoted')} {prose(160, 5)} {prose(60, 'quoted')}")
     bad = [
         None,
         " ".join(distinct[1:]),
@@ -59,7 +60,7 @@ def test_each_rule_rejects_its_kind_of_text_and_leaves_prose_alone(spark):
         spark, [(text, "clash") for text in good * 2 + bad], "text string, kept string"
     )
     assert_same_rows(drop_low_quality(table), [(text, "clash") for text in good * 2])
-    assert [row.kept for row in measure_quality(table).collect()] == [True] * 6 + [False] * 6
+    assert [row.kept for row in measure_quality(table).collect()] == [True] * 8 + [False] * 6
 
 
 def test_measuring_enters_python_once_and_passes_an_empty_table(spark):

@@ -23,7 +23,7 @@ from pairprep.llm.model_files import load_arrays, save_arrays
 from pairprep.storage import materialize, releases_scratch
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.2
+MIN_SCORE = 0.3
 MAX_LANGUAGES = 256
 _TEXTS_PER_PRODUCT = 32
 _FITTING_TASKS = 16

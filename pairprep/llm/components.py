@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.operators.joins import lookup
-from pairprep.storage import materialize
+from pairprep.storage import materialize, releases_scratch
 
 
 def _downward(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
@@ -24,6 +24,7 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
     return materialize(summary, "nodes")
 
 
+@releases_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for each node that can reach a smaller one: the smallest such.
 

@@ -27,7 +27,7 @@ from pairprep.llm.columns import identified_texts, sliced_udf, unused_name
 from pairprep.llm.components import connected_components
 from pairprep.operators.joins import lookup, narrow_to
 from pairprep.operators.logs import latest
-from pairprep.storage import materialize
+from pairprep.storage import materialize, releases_scratch
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -106,8 +106,11 @@ def _candidates(summaries: DataFrame, members: DataFrame, threshold: Fraction) -
     A set links only if others hold the threshold's share of it. Its private shingles within one
     range of hashes are a lower bound on all its private ones, and usually rule it out already.
     """
+    distinct_sets = summaries.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("screened").alias("screened")
+    )
     private = (
-        summaries.select("doc_id", F.explode("screened").alias("shingle"))
+        distinct_sets.select("doc_id", F.explode("screened").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
@@ -120,6 +123,13 @@ def _candidates(summaries: DataFrame, members: DataFrame, threshold: Fraction) -
     return materialize(possible.select("doc_id", "size"), "set-candidates")
 
 
+@releases_scratch
+def _screen(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    summaries = _summaries(texts, width, threshold)
+    members = _with_leaders(summaries)
+    return members, _candidates(summaries, members, threshold)
+
+
 def _weighted_tokens(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """Return one row per candidate and token, a token being all shingles with the same holders.
 
@@ -252,14 +262,14 @@ def _components(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFr
     return connected_components(components.union(_links(tiles, sets, threshold)))
 
 
+@releases_scratch
 def _classify(texts: DataFrame, width: int, threshold: float, block_sets: int) -> DataFrame:
     """Return ``(doc_id, n_shingles, component_id)`` and the number of ``rows`` with that id."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("Expected a threshold in (0, 1] and at least one word per shingle")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    summaries = _summaries(texts, width, ratio)
-    members = _with_leaders(summaries)
-    tokens = _weighted_tokens(texts, _candidates(summaries, members, ratio), width)
+    members, candidates = _screen(texts, width, ratio)
+    tokens = _weighted_tokens(texts, candidates, width)
     components = _components(_ordered_sets(tokens, ratio), ratio, block_sets)
     return lookup(members, components.toDF("leader", "root"), "leader", ["doc_id"]).selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(root, leader, doc_id) AS component_id", "rows"
@@ -289,6 +299,7 @@ def similarity_components(
     return _classify(texts, shingle_words, threshold, block_sets).drop("rows")
 
 
+@releases_scratch
 def drop_near_duplicates(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,

@@ -56,6 +56,11 @@ class TextFolder:
         body = F.col("content").cast("string").alias("body")
         return files.where(self._is_wanted()).select(*self._identified("_metadata.file_path"), body)
 
+    def other_files(self) -> DataFrame:
+        """Return ``(file_id, file_name)`` for the files with another extension."""
+        others = storage.listed_files(self._files).where(~self._is_wanted("file_path"))
+        return others.select(*self._identified("file_path"))
+
     def unread_files(self, read: DataFrame) -> DataFrame:
         """Return ``(file_id, file_name, reason)`` for the files whose name ``read`` lacks.
 

@@ -156,37 +156,38 @@ def _weighted_tokens(texts: DataFrame, candidates: DataFrame, width: int) -> Dat
 
 
 def _ordered_sets(tokens: DataFrame, threshold: Fraction) -> DataFrame:
-    """Store each set's tokens in the global order, and the anchors of its two prefixes.
+    """Store each set's tokens in the global order, and the ``groups`` that its prefix leads to.
 
-    From the first common token of a similar pair on, both sets still have ``t`` of their size
-    left, and the smaller one ``2t / (1 + t)``. So a set probes under the longer prefix, but is
-    stored in a trie only under the shorter one (Xiao et al. 2008).
+    Two sets overlap by no more than is left of either from their first common token on. That rest
+    must be the threshold's share of a set, and it limits the size of a partner (Xiao et al. 2008).
     """
     backwards = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("token"))
-
-    def anchors(share: Fraction) -> Column:
-        in_prefix = _at_least(F.col("rest"), share, F.col("size"))
-        return F.collect_set(F.when(in_prefix, F.col("anchor")))
-
+    rest, (part, whole) = F.col("rest"), threshold.as_integer_ratio()
+    opens_group = rest == F.max(rest).over(Window.partitionBy("doc_id", "anchor"))
+    opens_group &= _at_least(rest, threshold, F.col("size"))
+    group = F.expr(f"struct(anchor, rest * {whole + part} div {part} - size AS max_partner)")
     sets = (
         tokens.withColumn("rest", F.sum("weight").over(backwards))
+        .withColumn("group", F.when(opens_group, group))
         .groupBy("doc_id", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("holders", "token", "weight"))).alias("tokens"),
-            anchors(threshold).alias("probes_under"),
-            anchors(2 * threshold / (1 + threshold)).alias("stored_under"),
+            F.collect_list("group").alias("groups"),
         )
-        .where("size(probes_under) > 0")
+        .where("size(groups) > 0")
         .withColumn("load", F.ceil(F.size("tokens") / _TOKENS_PER_SET))
     )
     return materialize(sets, "ordered-sets")
 
 
 def _group_members(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Store who is in which anchor's group, and how many ``blocks`` that group needs."""
-    members = sets.withColumn("anchor", F.explode("probes_under")).selectExpr(
-        "anchor", "doc_id", "load", "array_contains(stored_under, anchor) AS stored"
-    )
+    """Store who is in which anchor's group, and how many ``blocks`` that group needs.
+
+    Every member probes the group's trie, but only those that can be the smaller set of a pair are
+    ``stored`` in it.
+    """
+    members = sets.select("doc_id", "size", "load", F.inline("groups"))
+    members = members.withColumn("stored", F.expr("size <= max_partner"))
     groups = members.groupBy("anchor").agg(
         F.ceil(F.sum("load") / block_sets).alias("blocks"),
         ((F.count("*") > 1) & F.bool_or("stored")).alias("has_pairs"),
@@ -206,24 +207,41 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_across_blocks(members: DataFrame, components: DataFrame, block_sets: int) -> DataFrame:
-    """Cover every pair of a large group in which a set lies outside the group's main component."""
+def _open_sides(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Store the two sides of the joins that are still open, as two grids per group.
+
+    A set outside its group's main component is a stray. Strays probe all stored sets, and the main
+    component probes the stored strays.
+    """
     labelled = members.join(components.toDF("doc_id", "label"), "doc_id", "left")
     labelled = materialize(labelled.withColumn("label", F.nvl("label", "doc_id")), "labelled")
     main = labelled.groupBy("anchor", "label").count().groupBy("anchor")
     main = main.agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    # Strays probe all stored sets, and the main component probes the stored strays.
     roles = """stack(3,
         true, true, stored,
         false, true, stored AND label != main,
         label != main, false, true) AS (strays_probe, in_trie, wanted)"""
-    sides = (
-        lookup(labelled, main, "anchor", ["doc_id"])
-        .selectExpr("anchor", "doc_id", "label", "load", roles)
-        .where("wanted")
-        .selectExpr("xxhash64(anchor, strays_probe) AS grid", "doc_id", "label", "load", "in_trie")
+    sides = lookup(labelled, main, "anchor", ["doc_id"]).selectExpr("*", roles).where("wanted")
+    grid = F.xxhash64("anchor", "strays_probe").alias("grid")
+    kept = ["in_trie", "doc_id", "label", "load", "size", "max_partner"]
+    return materialize(sides.select(grid, *kept), "open-sides")
+
+
+def _within_reach(sides: DataFrame) -> DataFrame:
+    """Keep the sets whose size suits some set on the other side of their grid.
+
+    This settles most pages that share one template but have too much text of their own.
+    """
+    other_sides = sides.groupBy(F.expr("xxhash64(grid, NOT in_trie) AS side")).agg(
+        F.min("size").alias("smallest"), F.max("max_partner").alias("largest_wanted")
     )
-    sides = materialize(sides, "tile-sides")
+    own_sides = sides.withColumn("side", F.xxhash64("grid", "in_trie"))
+    facing = lookup(own_sides, other_sides, "side", ["doc_id"], "inner")
+    return materialize(facing.where("smallest <= max_partner AND size <= largest_wanted"), "sides")
+
+
+def _tiles_across_blocks(sides: DataFrame, block_sets: int) -> DataFrame:
+    """Cut both sides of each grid into blocks, and pair the blocks up as tiles."""
     grids = sides.groupBy("grid").agg(
         F.expr(f"ceil(sum(load) FILTER (WHERE in_trie) / {block_sets}) AS tries"),
         F.expr(f"ceil(sum(load) FILTER (WHERE NOT in_trie) / {block_sets}) AS probes"),
@@ -258,7 +276,10 @@ def _components(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFr
     in_large_groups = members.where("blocks > 1")
     if in_large_groups.isEmpty():
         return components
-    tiles = _tiles_across_blocks(in_large_groups, components, block_sets)
+    sides = _within_reach(_open_sides(in_large_groups, components))
+    if sides.isEmpty():
+        return components
+    tiles = _tiles_across_blocks(sides, block_sets)
     return connected_components(components.union(_links(tiles, sets, threshold)))
 
 

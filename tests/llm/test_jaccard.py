@@ -5,6 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from pairprep.llm import jaccard
 from pairprep.llm.components import connected_components
 from pairprep.llm.jaccard import drop_near_duplicates, similarity_components
 from pairprep.llm.prefix_tree import link_tile
@@ -67,6 +68,20 @@ def test_sparse_links_across_the_blocks_of_large_groups_are_all_found(spark):
     assert_same_rows(found, brute_force(texts, 1, 0.7))
 
 
+def test_pages_of_one_template_cost_linear_work_in_bounded_tiles(spark, monkeypatch):
+    def counting_links(tiles, *others, links=jaccard._links):
+        tile_sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return links(tiles, *others)
+
+    tile_sizes, template = [], prose(200, "template")
+    monkeypatch.setattr(jaccard, "_links", counting_links)
+    own = (" ".join(f"p{page}w{word}" for word in range(10 + page % 24)) for page in range(600))
+    texts = [f"{words} {template}" for words in own]
+    found = similarity_components(documents(spark, texts), 4, 0.85, block_sets=50)
+    assert_same_rows(found, brute_force(texts, 4, 0.85))
+    assert max(tile_sizes) < 150 and sum(tile_sizes) < 3 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def words(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count))

@@ -20,10 +20,10 @@ from pairprep import storage
 from pairprep.functions.barriers import computed_once
 from pairprep.functions.vocabulary import MAX_FILE_BYTES, stand_in_characters
 from pairprep.llm import arrays
-from pairprep.llm.columns import sliced_udf
+from pairprep.llm.columns import streamed_udf
 from pairprep.llm.pair_index import Merges, merge_pieces
 
-INDEX_BYTES = 6 << 20
+INDEX_BYTES = 4 << 20
 _DECODED_IDS = 1 << 18
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
@@ -189,7 +189,7 @@ class Tokenizer:
         def with_codec(batch: pa.Array) -> pa.Array:
             return function(self.codec.value, batch)
 
-        return sliced_udf(with_codec, return_type, INDEX_BYTES)(values)
+        return streamed_udf(with_codec, return_type, INDEX_BYTES)(values)
 
     def encode(self, text: Column | str) -> Column:
         """Return the ids of a whole text, without markers, truncation or padding.

@@ -1,7 +1,7 @@
 """Turning functions of text batches into columns, and columns into results."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,12 @@ from pairprep.workers import batch_udf
 SLICE_BYTES = 1 << 20
 
 
+def _return_free_memory() -> None:
+    """Spark reuses its Python workers, which would each keep the peak of every earlier step."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced_udf(
     function: Callable[[pa.Array], pa.Array], return_type: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -22,7 +28,26 @@ def sliced_udf(
     """
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(each) for each in arrays.slices(values, limit)])
+        result = pa.concat_arrays([function(each) for each in arrays.slices(values, limit)])
+        _return_free_memory()
+        return result
+
+    return batch_udf(apply, return_type)
+
+
+def streamed_udf(
+    function: Callable[[pa.Array], pa.Array], return_type: str, limit: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
+    """Like ``sliced_udf``, for large results: each slice's result leaves the worker at once.
+
+    The price is that Spark gives every such column a Python pass of its own.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for each in arrays.slices(values, limit):
+                yield function(each)
+                _return_free_memory()
 
     return batch_udf(apply, return_type)
 

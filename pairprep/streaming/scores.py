@@ -42,7 +42,7 @@ def _contributions(scores: DataFrame, sign: int) -> DataFrame:
 def _changes(scores: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Log a batch's scores; return what they add to the totals, less the scores that they replace.
 
-    Earlier scores are read only from the batch's buckets, and only its own keys are shuffled.
+    Earlier scores are read only from the batch's buckets, and narrowed to its keys.
     """
     reader, own = scores.sparkSession.read, storage.child(folder, f"batch={batch_id}")
     placed = scores.withColumn("bucket", _bucket()).hint("rebalance", "bucket")

@@ -4,13 +4,28 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
 from pairprep.workers import batch_udf
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _document_udf(function: Callable, return_type: str) -> Callable[[Column | str], Column]:
+    """Wrap a function of batches, and make those small unless the session names their size.
+
+    Spark's default suits narrow rows. With documents, every task would hold several copies of tens
+    of megabytes, outside the JVM's heap and in Python.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return batch_udf(function, return_type)
 
 
 def _return_free_memory() -> None:
@@ -32,7 +47,7 @@ def sliced_udf(
         _return_free_memory()
         return result
 
-    return batch_udf(apply, return_type)
+    return _document_udf(apply, return_type)
 
 
 def streamed_udf(
@@ -49,7 +64,7 @@ def streamed_udf(
                 yield function(each)
                 _return_free_memory()
 
-    return batch_udf(apply, return_type)
+    return _document_udf(apply, return_type)
 
 
 def unused_name() -> str:

@@ -1,8 +1,8 @@
 """Finding and removing training documents that quote a benchmark, by suffix arrays.
 
 Each task cuts its documents into shards, builds a suffix array of each shard's words, and searches
-it for every suffix of every benchmark item. The corpus is never shuffled. The benchmark travels to
-the tasks in blocks of bounded size, with one pass over the corpus per block.
+it for every suffix of every benchmark item. The benchmark travels to the tasks in blocks of bounded
+size, with one pass over the corpus per block. The corpus is shuffled only if there are several.
 """
 
 import math
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pairprep.functions.barriers import computed_once
 from pairprep.llm import arrays, suffix_array
 from pairprep.llm.columns import sliced_udf, unused_name, with_fields
-from pairprep.storage import materialize
+from pairprep.operators.joins import lookup
+from pairprep.storage import materialize, releases_scratch
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -104,22 +105,35 @@ def _verdict(n_words: Column, matches: Column, min_hit_percent: float) -> Column
     )
 
 
+@releases_scratch
+def _with_matches(documents: DataFrame, searches: list[Column], text: str, name: str) -> DataFrame:
+    """Add the column ``name`` with the matches of all searches, each made in a pass of its own.
+
+    Matches find their rows by a digest of the text, and the copies of a frequent text are salted.
+    """
+    digest = F.sha2(text, 256).alias("digest")
+    passes = [
+        materialize(documents.select(digest, F.explode(search["matches"])), "matches")
+        for search in searches
+    ]
+    found = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("col").alias(name))
+    packed = documents.select(digest, F.struct("*").alias("row"))
+    joined = lookup(packed, materialize(found, "matches"), "digest", identity=["to_json(row)"])
+    return joined.select("row.*", name)
+
+
 def _judged(
     documents: DataFrame, searches: Iterator[Column], text: str, min_hit_percent: float
 ) -> tuple[DataFrame, Column, list[str]]:
     """Return the documents with working columns, their verdict, and those columns' names."""
-    first, key, more = unused_name(), unused_name(), unused_name()
-    rows = documents.withColumn(first, computed_once(next(searches)))
-    matches, digest = F.col(first)["matches"], F.sha2(text, 256)
-    later = [
-        materialize(documents.select(digest.alias(key), F.explode(search["matches"])), "matches")
-        for search in searches
-    ]
-    if later:
-        by_text = reduce(DataFrame.union, later).groupBy(key).agg(F.collect_set("col").alias(more))
-        rows = rows.join(materialize(by_text, "matches"), digest == F.col(key), "left")
+    first, more = unused_name(), unused_name()
+    first_search, *other_searches = searches
+    matches = F.col(first)["matches"]
+    if other_searches:
+        documents = _with_matches(documents, other_searches, text, more)
         matches = F.concat(matches, F.coalesce(more, F.array()))
-    return rows, _verdict(F.col(first)["n_words"], matches, min_hit_percent), [first, key, more]
+    rows = documents.withColumn(first, computed_once(first_search))
+    return rows, _verdict(F.col(first)["n_words"], matches, min_hit_percent), [first, more]
 
 
 def find_contamination(

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -66,6 +68,17 @@ def test_documents_go_from_a_twentieth_on_and_the_others_stay_unchanged(spark):
     assert "Exchange" not in physical_plan(kept)
 
 
+def test_copies_of_one_text_are_spread_when_the_benchmark_has_several_blocks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    items = [(item_id, prose(15, item_id, "fr")) for item_id in range(6)]
+    quoting = " and ".join(text for _, text in items)
+    table = documents(spark, [quoting] * 8_000 + [None, prose(50, 0)])
+    found = find_contamination(table, benchmark(spark, items), block_bytes=len(quoting))
+    rows = found.selectExpr("n_hit", "spark_partition_id() AS task").collect()
+    assert Counter(row.n_hit for row in rows) == {90: 8_000, 0: 2}
+    assert max(Counter(row.task for row in rows).values()) < 5_000
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     found = find_contamination(documents(spark, ["a b", None]), benchmark(spark, []))

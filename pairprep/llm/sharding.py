@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pairprep.llm import arrays
 from pairprep.llm.columns import unused_name
 from pairprep.operators.positions import with_position
+from pairprep.session import task_count
 from pairprep.storage import materialize, releases_scratch
 from pairprep.workers import batch_udf
 
@@ -93,6 +94,11 @@ def write_shards(
     """Write rows to the new folder ``path`` as Parquet, with one subfolder ``shard=N`` per shard.
 
     Many tasks write each shard. Its files, in the order of their names, give the slots in turn.
+    A row's task follows from its shard and slot, so no pass is spent on sampling range bounds.
     """
-    placed = assign_shards(rows, shards, key, seed).orderBy("shard", "slot")
-    placed.write.partitionBy("shard").parquet(path)
+    placed, tasks = assign_shards(rows, shards, key, seed), task_count(rows.sparkSession)
+    slots_per_shard = placed.count() // shards + 1
+    rows_per_task = shards * slots_per_shard // tasks + 1
+    task = F.expr(f"int((shard * {slots_per_shard}L + slot) div {rows_per_task})")
+    dealt = placed.repartitionById(tasks, task).sortWithinPartitions("shard", "slot")
+    dealt.write.partitionBy("shard").parquet(path)

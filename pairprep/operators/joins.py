@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.session import task_count
@@ -13,6 +15,11 @@ ROWS_PER_SALT = 1_000
 SALTS_PER_TASK = 8
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEY_BYTES = 32 << 20
+# With 16 keys in a word of the Bloom filter, about one absent key in six still passes it.
+MAX_FILTER_WORDS = 4_000_000
+MAX_FILTER_KEYS = 16 * MAX_FILTER_WORDS
+_BITS_PER_KEY = 3
 
 
 def _hot_keys(key_counts: DataFrame, rows_per_salt: int, max_salts: int) -> pa.Table:
@@ -66,15 +73,74 @@ def lookup(
     return rows.join(table, on, how).drop("salt")
 
 
+def _keys_like(table: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give the keys of ``listed`` the types that ``table`` has, on which their hashes depend."""
+    kinds = [field.dataType for field in table.select(*key).schema]
+    casts = [F.col(name).try_cast(kind).alias(name) for name, kind in zip(key, kinds)]
+    return listed.select(casts)
+
+
+def _filter_place(key: Sequence[str], words: int) -> tuple[Column, Column]:
+    """Return the 64-bit word of a Bloom filter that holds a key, and the key's bits in it."""
+    shifts = (F.pmod(F.hash(F.lit(draw), *key), F.lit(64)) for draw in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) for shift in shifts)
+    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    return F.pmod(F.xxhash64(*key), F.lit(words)), mask
+
+
+def _bloom_filter(keys: DataFrame, count: int, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Return a filter of bounded size, and the join condition that all ``keys`` meet with it."""
+    words = min(count, MAX_FILTER_WORDS)
+    word, bits = _filter_place(key, words)
+    filled = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (filled["filter_word"] == word) & (filled["filter_bits"].bitwiseAND(bits) == bits)
+    return F.broadcast(filled), passes
+
+
 def narrow_to(
-    table: DataFrame, wanted: DataFrame, key: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+    table: DataFrame,
+    wanted: DataFrame,
+    key: Sequence[str],
+    max_keys: int = MAX_BROADCAST_KEYS,
+    max_filter_keys: int = MAX_FILTER_KEYS,
 ) -> DataFrame:
     """Thin out a large table, ahead of a shuffle, to about the keys that ``wanted`` has.
 
-    If ``wanted`` is counted to be small, its key hashes are broadcast and filter the scan.
-    Otherwise the table comes back whole, and the join that follows does all the matching.
+    ``wanted`` is counted first. Up to ``max_keys``, its key hashes are broadcast and filter the
+    scan; up to ``max_filter_keys``, a Bloom filter does. Beyond that the table comes back whole.
+    No wanted row is ever lost, and the join that follows does the exact matching.
+    """
+    count, keys = wanted.count(), _keys_like(table, wanted, key)
+    if count <= max_keys:
+        hashes = keys.select(F.xxhash64(*key).alias("wanted_hash"))
+        return table.join(F.broadcast(hashes), F.xxhash64(*key) == hashes.wanted_hash, "left_semi")
+    if count <= max_filter_keys:
+        return table.join(*_bloom_filter(keys, count, key), "left_semi")
+    return table
+
+
+def without_keys(
+    table: DataFrame,
+    unwanted: DataFrame,
+    key: Sequence[str],
+    max_keys: int = MAX_BROADCAST_KEYS,
+    max_filter_keys: int = MAX_FILTER_KEYS,
+) -> DataFrame:
+    """Drop the rows whose key ``unwanted`` has, shuffling few of the others. Null keys stay.
+
+    ``unwanted`` is measured first. Few and short keys are broadcast. Up to ``max_filter_keys``, the
+    table is read twice, and only the rows that pass a Bloom filter are shuffled to be matched
+    exactly. Beyond that all are. The rows are the same either way.
     """
-    if wanted.count() > max_keys:
-        return table
-    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("wanted_hash")))
-    return table.join(hashes, F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
+    keys = _keys_like(table, unwanted, key)
+    length = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in key)))
+    count, size = keys.select(F.count("*"), F.zeroifnull(F.sum(length))).first()
+    listed = keys.toDF(*(f"unwanted_{index}" for index in range(len(key))))
+    same = reduce(and_, (F.col(name) == listed[index] for index, name in enumerate(key)))
+    if count <= max_keys and size <= MAX_BROADCAST_KEY_BYTES:
+        return table.join(F.broadcast(listed), same, "left_anti")
+    if count > max_filter_keys:
+        return table.join(listed, same, "left_anti")
+    bloom = _bloom_filter(keys, count, key)
+    doubtful = table.join(*bloom, "left_semi")
+    return table.join(*bloom, "left_anti").union(doubtful.join(listed, same, "left_anti"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairprep import storage
-from pairprep.operators.joins import narrow_to
+from pairprep.operators.joins import narrow_to, without_keys
 from pairprep.operators.logs import latest
 
 _PART_NAME = re.compile(r"(\d{9})-(all|new|changed)")
@@ -45,11 +45,10 @@ class KeyedTable:
         key, changed = list(self.key), self._scan(changed_parts)
         rivals = changed.withColumn("written", F.substring_index("_metadata.file_path", "/", -2))
         if self.newest:
-            challenged = settled.join(changed.select(key), key, "left_semi")
+            challenged = narrow_to(settled, changed, key).join(changed, key, "left_semi")
             rivals = rivals.unionByName(challenged.withColumn("written", F.lit("")))
         winners = latest(rivals, key, [*self.newest, "written"]).drop("written")
-        untouched = settled.join(changed.select(key), key, "left_anti")
-        return untouched.unionByName(winners).select(settled.columns)
+        return without_keys(settled, changed, key).unionByName(winners)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the table's whole content."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pairprep import storage
 from pairprep.operators import batches, bootstrap, corpus, features
-from pairprep.operators.joins import lookup, narrow_to
+from pairprep.operators.joins import lookup, narrow_to, without_keys
 from pairprep.plans.collection import collect_articles
 from pairprep.queries import collection, evaluation, tokens, training
 from pairprep.queries import corpus as corpus_queries
@@ -34,7 +34,31 @@ def test_a_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, configure,
 def test_narrowing_broadcasts_only_up_to_its_limit(spark):
     table, wanted = spark.range(100), spark.range(5)
     assert narrow_to(table, wanted, ["id"], max_keys=5).count() == 5
-    assert narrow_to(table, wanted, ["id"], max_keys=4) is table
+    assert narrow_to(table, wanted, ["id"], max_keys=4, max_filter_keys=4) is table
+
+
+@pytest.mark.parametrize("max_keys", [10**6, 0], ids=["hashes", "full Bloom filter"])
+def test_narrowing_keeps_every_wanted_key_of_another_type(spark, monkeypatch, max_keys):
+    monkeypatch.setattr("pairprep.operators.joins.MAX_FILTER_WORDS", 100)
+    wanted = spark.range(0, 80_000, 50).selectExpr("int(id) AS id")
+    kept = {row.id for row in narrow_to(spark.range(80_000), wanted, ["id"], max_keys).collect()}
+    assert kept >= set(range(0, 80_000, 50)) and len(kept) < 80_000 / 5
+
+
+@pytest.mark.parametrize(
+    "limits", [(10**6, 10**6), (0, 10**6), (0, 0)], ids=["broadcast", "Bloom filter", "shuffle"]
+)
+def test_every_way_of_dropping_keys_gives_the_same_rows(spark, monkeypatch, limits):
+    monkeypatch.setattr("pairprep.operators.joins.MAX_FILTER_WORDS", 20)
+    table = spark.range(2_000).selectExpr(
+        "'clash' AS filter_word", "nullif(id div 2, 3) AS id", "string(id % 2) AS half"
+    )
+    unwanted = spark.range(0, 1_500, 3).selectExpr("int(nullif(id, 3)) AS id", "'0' AS half")
+    rows = [("clash", None if n == 3 else n, half) for n in range(1_000) for half in "01"]
+    expected = [row for row in rows if row[1] is None or row[1] % 3 or row[2] == "1"]
+    kept = without_keys(table, unwanted.union(unwanted), ["id", "half"], *limits)
+    assert_same_rows(kept, expected)
+    assert_same_rows(without_keys(table, unwanted.limit(0), ["id", "half"], *limits), rows)
 
 
 def test_epochs_are_unrelated_orders_whatever_the_partitioning(spark, configure):

@@ -139,9 +139,10 @@ def fit_language_model(
 
     The fit uses a sample of about ``texts_per_language`` distinct whole texts per label, so neither
     copies nor a dominant language tilt it, and ``landmarks`` of these, shared equally among the
-    labels. Without any such row, the model knows no language.
+    labels. Labels of any type are taken as text. Without any such row, the model knows no language.
     """
-    labelled = documents.select(F.col(label_column).alias("lang"), F.col(text_column).alias("text"))
+    label = F.col(label_column).cast("string")
+    labelled = documents.select(label.alias("lang"), F.col(text_column).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = _training_sample(labelled.withColumn("draw", F.xxhash64("text")), texts_per_language)
     languages = sorted(lang for (lang,) in sample.select("lang").distinct().collect())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pairprep.llm import arrays, prefix_tree
 from pairprep.llm.columns import identified_texts, sliced_udf, unused_name
 from pairprep.llm.components import connected_components
-from pairprep.operators.joins import MAX_BROADCAST_KEYS, lookup, narrow_to
+from pairprep.operators.joins import lookup, narrow_to, without_keys
 from pairprep.operators.logs import latest
 from pairprep.storage import materialize, releases_scratch
 
@@ -336,12 +336,9 @@ def drop_near_duplicates(
     texts = identified_texts(documents, id_column, text_column)
     found = _classify(texts, shingle_words, threshold, BLOCK_SETS)
     surplus = materialize(found.where("doc_id != component_id OR rows > 1"), "duplicates")
+    kept = without_keys(documents, surplus.select(F.col("doc_id").alias(id_column)), [id_column])
     key, row = unused_name(), unused_name()
     same_id = F.col(id_column) == F.col(key)
-    unwanted = surplus.select(F.col("doc_id").alias(key))
-    if surplus.count() <= MAX_BROADCAST_KEYS:
-        unwanted = F.broadcast(unwanted)
-    kept = documents.join(unwanted, same_id, "left_anti")
     repeated = surplus.where("doc_id = component_id").select(F.col("doc_id").alias(key))
     if repeated.isEmpty():
         return kept

@@ -63,12 +63,20 @@ STAGES = [
 
 
 @releases_scratch
+def _stored_result(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """Store what the last of ``stages`` returns, and then release the table of the one before."""
+    *earlier, (name, stage) = stages
+    docs = _stored_result(spark, sf_dir, earlier) if earlier else read_documents(spark, sf_dir)
+    return materialize(stage(spark, docs, sf_dir), name)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is stored in the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages in order to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read back as the next stage's input.
+    No more than two of these copies of the corpus exist at a time.
+    """
+    return _stored_result(spark, sf_dir, STAGES)
 
 
 if __name__ == "__main__":

@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import tokenizers
 
 import corpus_pipeline
+from pairprep import storage
 from pairprep.functions.vocabulary import installed_definition
 from pairprep.session import small_table
 from tests.llm.samples import SYLLABLES, edited, prose
@@ -33,6 +34,20 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
     assert len(rows) == len(clean)
 
 
+def test_a_stage_table_goes_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    pq.write_table(pa.table({"text": ["raw"]}), tmp_path / "documents.parquet")
+    inputs, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([storage.exists(spark, path) for path in inputs])
+        return docs.selectExpr(f"text || ' {len(inputs)}' AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("step", stage)] * 4)
+    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), [("raw 1 2 3 4",)])
+    assert present[-1] == [True, False, False, True]
+
+
 def test_the_whole_pipeline_encodes_distinct_documents(spark, corpus):
     library = tokenizers.Tokenizer.from_buffer(installed_definition())
     texts = {each.doc_id: each.text for each in corpus.rows("documents")}

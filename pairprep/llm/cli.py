@@ -46,11 +46,16 @@ def fit_languages(spark: SparkSession, args: Namespace) -> None:
     language.fit_language_model(_input(spark, args)).save(spark, args.output)
 
 
-@commands.job("input model output", option("--min-score", type=float, default=language.MIN_SCORE))
+@commands.job(
+    "input model output",
+    option("--min-score", type=float, default=language.MIN_SCORE),
+    option("--keep", nargs="+", metavar="LANG", help="only these languages"),
+)
 def filter_languages(spark: SparkSession, args: Namespace) -> None:
     """Keep the documents that are in one of a model's languages."""
     model = language.LanguageModel.load(spark, args.model)
-    kept = language.drop_unidentified(_input(spark, args), model, args.min_score)
+    documents = _input(spark, args)
+    kept = language.drop_unidentified(documents, model, args.min_score, languages=args.keep)
     kept.write.parquet(args.output)
 
 
@@ -71,17 +76,27 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
     kept.write.parquet(args.output)
 
 
-@commands.job("input benchmark output")
+@commands.job(
+    "input benchmark output",
+    option("--window", type=int, default=decontamination.WINDOW_WORDS),
+    option("--min-hit-percent", type=float, default=decontamination.MIN_HIT_PERCENT),
+)
 def decontaminate(spark: SparkSession, args: Namespace) -> None:
     """Drop the documents that quote a benchmark."""
-    benchmark = spark.read.parquet(args.benchmark)
-    decontamination.drop_contaminated(_input(spark, args), benchmark).write.parquet(args.output)
+    tables = _input(spark, args), spark.read.parquet(args.benchmark)
+    kept = decontamination.drop_contaminated(*tables, args.window, args.min_hit_percent)
+    kept.write.parquet(args.output)
 
 
-@commands.job("input output")
+@commands.job(
+    "input output",
+    option("--templates", metavar="PATH", help='more, as JSON: [["label", "notice text", 0.8]]'),
+)
 def scan_licenses(spark: SparkSession, args: Namespace) -> None:
     """List the licence names and notices in each document."""
-    licenses.scan_licenses(_input(spark, args)).write.parquet(args.output)
+    own = storage.read_json(spark, args.templates) if args.templates else []
+    templates = [*licenses.TEMPLATES, *(licenses.Template(*each) for each in own)]
+    licenses.scan_licenses(_input(spark, args), templates).write.parquet(args.output)
 
 
 @commands.job("input output")

@@ -6,7 +6,7 @@ both, divided by the geometric mean of their own numbers: the blended-spectrum p
 method), and one ridge regression per language tells it from all others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -209,8 +209,16 @@ def drop_unidentified(
     model: LanguageModel,
     min_score: float = MIN_SCORE,
     *,
+    languages: Collection[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep, unchanged, the rows that are in a known language with at least ``min_score``."""
+    """Keep, unchanged, the rows that are in a known language with at least ``min_score``.
+
+    ``languages`` narrows this to some of the model's languages; naming any other is an error.
+    """
+    known = set(model.languages) - {UNDETERMINED}
+    wanted = known if languages is None else set(languages)
+    if unknown := wanted - known:
+        raise ValueError(f"The model knows {sorted(known)}, but not {sorted(unknown)}")
     found = language(text_column, model)
-    return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    return documents.where(found["lang_pred"].isin(sorted(wanted)) & (found["score"] >= min_score))

@@ -1,5 +1,7 @@
 """The commands, chained as a user would chain them. All texts, URLs and turns are made up."""
 
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -40,6 +42,26 @@ def test_from_documents_to_shards_and_back(run, tmp_path):
     assert decoded["text"] == list(texts[1:]) and max(decoded["bits_per_byte"]) < 3
 
 
+def test_own_languages_contamination_rule_and_notices(run, tmp_path):
+    texts, langs = zip(*((prose(90, seed, lang), lang) for lang in SYLLABLES for seed in range(2)))
+    pq.write_table(pa.table({"doc_id": range(6), "text": texts, "lang": langs}), tmp_path / "raw")
+    openings = [" ".join(text.split()[:4]) for text in texts]
+    pq.write_table(pa.table({"item_id": [1], "text": openings[:1]}), tmp_path / "benchmark")
+    (tmp_path / "notices").write_text(json.dumps([["house", openings[5], 1]]))
+    run(
+        "fit-languages --input @raw --output @languages",
+        "filter-languages --input @raw --model @languages --keep en fr --output @chosen",
+        "decontaminate --input @chosen --benchmark @benchmark --output @clean "
+        "--window 4 --min-hit-percent 0",
+        "scan-licenses --input @clean --templates @notices --output @scanned",
+    )
+    scanned = pq.read_table(tmp_path / "scanned").to_pylist()
+    labels = {row["doc_id"]: [span["label"] for span in row["spans"]] for row in scanned}
+    assert labels == {1: [], 4: [], 5: ["house"]}
+    with pytest.raises(ValueError, match="but not"):
+        run("filter-languages --input @raw --model @languages --keep xx --output @none")
+
+
 def test_saved_trees_judge_other_urls(run, tmp_path):
     links = [f"http://site{number}.{suffix}/" for number in range(20) for suffix in ("biz", "org")]
     pq.write_table(pa.table({"url": links}), tmp_path / "pages")

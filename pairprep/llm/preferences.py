@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.llm.columns import unused_name, with_fields
+from pairprep.llm.conversations import as_turn
+from pairprep.operators.joins import narrow_to
+from pairprep.storage import materialize, releases_scratch
 
 UNKNOWN_ROLE = "unknown"
 
@@ -26,6 +29,9 @@ class ChatTemplate:
     def body(self, turn: Column) -> Column:
         return F.concat(turn["text"], F.lit(self.end_of_turn))
 
+    def is_trained(self, turn: Column) -> Column:
+        return turn["role"].isin(*self.trained_roles)
+
     def render(self, turns: Column) -> Column:
         def write(turn: Column) -> Column:
             return F.concat(self.header(turn), self.body(turn), F.lit(self.separator))
@@ -44,8 +50,7 @@ class ChatTemplate:
             longer = F.array_append(
                 so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
             )
-            is_trained = turn["role"].isin(*self.trained_roles)
-            spans = F.when(is_trained, longer).otherwise(so_far["spans"])
+            spans = F.when(self.is_trained(turn), longer).otherwise(so_far["spans"])
             return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
 
         no_spans = F.array().cast("array<struct<start: int, end: int>>")
@@ -53,25 +58,9 @@ class ChatTemplate:
         return F.aggregate(turns, empty, add)["spans"]
 
 
-def gather_conversations(turns: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Turn rows ``(key, turn, role, text)`` into ``(key, turns)``, an array of ``(role, text)``.
-
-    Repeated rows count once and are merged before the shuffle. Turns are ordered by number, those
-    without one last, and ties by role and text. Rows without a key belong to no conversation.
-    Like a document, a conversation is one row from here on, and one task must be able to hold it.
-    """
-    ordered = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    plain = F.transform(ordered, lambda each: _turn(each["role"], each["text"]))
-    return turns.where(F.col(key).isNotNull()).groupBy(key).agg(plain.alias("turns"))
-
-
-def _turn(role: Column, text: Column) -> Column:
-    return F.struct(role.alias("role"), text.alias("text"))
-
-
 def _without_nulls(turns: str) -> Column:
     def fill(turn: Column) -> Column:
-        return _turn(F.nvl(turn["role"], F.lit(UNKNOWN_ROLE)), F.nvl(turn["text"], F.lit("")))
+        return as_turn(F.nvl(turn["role"], F.lit(UNKNOWN_ROLE)), F.nvl(turn["text"], F.lit("")))
 
     return F.coalesce(F.transform(turns, fill), F.array())
 
@@ -81,6 +70,33 @@ def _common_turns(chosen: Column, rejected: Column) -> Column:
     return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
 
+def _status(identical: Column, both_answer: Column) -> Column:
+    return F.when(identical, "identical").when(both_answer, "ok").otherwise("no_answer")
+
+
+def _formatted(
+    pairs: DataFrame, template: ChatTemplate, sides: tuple[str, str], past_fork: Column
+) -> DataFrame:
+    """Format each row; one that lies ``past_fork`` adds nothing to its pair's prompt."""
+    chosen, rejected, common = working = unused_name(), unused_name(), unused_name()
+    rows = pairs.withColumns(dict(zip((chosen, rejected), map(_without_nulls, sides))))
+    in_common = F.when(past_fork, 0).otherwise(_common_turns(F.col(chosen), F.col(rejected)))
+    rows = rows.withColumn(common, in_common)
+    fields = [
+        F.col(common).alias("prompt_turns"),
+        template.render(F.slice(chosen, 1, F.col(common))).alias("prompt"),
+    ]
+    for side, turns in (("chosen", chosen), ("rejected", rejected)):
+        rest = F.slice(turns, F.col(common) + 1, F.size(turns))
+        fields.append(template.render(rest).alias(f"{side}_completion"))
+        fields.append(template.mask(rest).alias(f"{side}_mask"))
+    status = _status(
+        F.expr("chosen_completion = '' AND rejected_completion = ''"),
+        F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"),
+    )
+    return with_fields(rows, F.struct(*fields)).withColumn("status", status).drop(*working)
+
+
 def format_preferences(
     pairs: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -99,21 +115,60 @@ def format_preferences(
     Every row is kept, repeats included, and same-named columns are replaced. A null conversation
     has no turns, a null text is empty and a null role is ``unknown``.
     """
-    chosen, rejected, common = working = unused_name(), unused_name(), unused_name()
-    rows = pairs.withColumns(
-        {chosen: _without_nulls(chosen_column), rejected: _without_nulls(rejected_column)}
+    return _formatted(pairs, template, (chosen_column, rejected_column), F.lit(False))
+
+
+def _part_states(
+    parts: DataFrame, key: str, template: ChatTemplate, sides: tuple[str, str]
+) -> DataFrame:
+    """Store ``(key, part, past_fork, status)``, shuffling only a few numbers per part."""
+    chosen, rejected = map(_without_nulls, sides)
+
+    def place(index: Column) -> Column:
+        return F.when(index.isNotNull(), F.struct("part", index.alias("index")))
+
+    def last_trained(turns: Column) -> Column:
+        trained = F.transform(turns, lambda turn, index: F.when(template.is_trained(turn), index))
+        return place(F.array_max(trained))
+
+    places = parts.dropna(subset=[key, "part"]).select(
+        F.col(key).alias("key"),
+        "part",
+        place(F.when(chosen != rejected, _common_turns(chosen, rejected))).alias("fork"),
+        last_trained(chosen).alias("chosen"),
+        last_trained(rejected).alias("rejected"),
     )
-    rows = rows.withColumn(common, _common_turns(F.col(chosen), F.col(rejected)))
-    fields = [
-        F.col(common).alias("prompt_turns"),
-        template.render(F.slice(chosen, 1, F.col(common))).alias("prompt"),
-    ]
-    for side, turns in (("chosen", chosen), ("rejected", rejected)):
-        rest = F.slice(turns, F.col(common) + 1, F.size(turns))
-        fields.append(template.render(rest).alias(f"{side}_completion"))
-        fields.append(template.mask(rest).alias(f"{side}_mask"))
-    status = F.expr("""CASE
-        WHEN chosen_completion = '' AND rejected_completion = '' THEN 'identical'
-        WHEN size(chosen_mask) = 0 OR size(rejected_mask) = 0 THEN 'no_answer'
-        ELSE 'ok' END""")
-    return with_fields(rows, F.struct(*fields)).withColumn("status", status).drop(*working)
+    places, fork = materialize(places, "forks"), F.min("fork")
+    status = _status(fork.isNull(), (F.max("chosen") >= fork) & (F.max("rejected") >= fork))
+    pairs = places.groupBy("key").agg(fork["part"].alias("fork_part"), status.alias("status"))
+    states = places.select("key", "part").distinct().join(pairs, "key")
+    states = states.selectExpr("key", "part", "part > fork_part AS past_fork", "status")
+    return materialize(states, "part-states")
+
+
+@releases_scratch
+def format_preferences_in_parts(
+    parts: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    key: str = "conv_id",
+    chosen_column: str = "chosen",
+    rejected_column: str = "rejected",
+) -> DataFrame:
+    """Like ``format_preferences``, for pairs of any length, with one row per ``key`` and ``part``.
+
+    Both sides must be cut at the same turns, as ``gather_in_parts`` does. Joined in the order of
+    ``part``, a pair's prompts and completions give those of the whole pair. Masks refer to their
+    own row's completion, and ``status`` to the whole pair. A row without a key or a part is a pair
+    of its own.
+    """
+    sides, later = (chosen_column, rejected_column), parts.where("part > 0").select(key)
+    if later.isEmpty():
+        return _formatted(parts, template, sides, F.lit(False))
+    states = _part_states(narrow_to(parts, later.distinct(), [key]), key, template, sides)
+    name = unused_name()
+    state = F.col(name)
+    same_part = (F.col(key) == state["key"]) & (F.col("part") == state["part"])
+    rows = parts.join(states.select(F.struct("*").alias(name)), same_part, "left")
+    rows = _formatted(rows, template, sides, state["past_fork"])
+    return rows.withColumn("status", F.nvl(state["status"], "status")).drop(name)

@@ -23,7 +23,12 @@ from pairprep.llm import (
 commands = Commands("pairprep.llm", __doc__)
 
 _TOKENIZER = option("--tokenizer", metavar="PATH", help="a byte-level BPE tokenizer.json")
-_RULES = option("--rules", metavar="PATH", help='JSON such as [["block", "example.com", "/ads/"]]')
+_RULES = option(
+    "--rules",
+    metavar="PATH",
+    help='JSON such as [["block", "example.com", "/ads/"]], or for long lists a path ending in '
+    ".parquet with the columns verdict, host and path",
+)
 
 
 def _input(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -36,7 +41,9 @@ def _tokenizer(spark: SparkSession, args: Namespace) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_json(spark, installed_definition())
 
 
-def _rules(spark: SparkSession, args: Namespace) -> list[urls.Rule]:
+def _rules(spark: SparkSession, args: Namespace) -> list[urls.Rule] | DataFrame:
+    if args.rules and args.rules.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(args.rules)
     return [urls.Rule(*each) for each in storage.read_json(spark, args.rules)] if args.rules else []
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pairprep import storage
 from pairprep.llm.columns import ascii_lower, unused_name
+from pairprep.operators.joins import lookup
 
 MAX_RULES = 1_000
 _URLS_PER_TASK = 10_000
@@ -40,7 +41,7 @@ def path(url: Column | str) -> Column:
 def fitting_rule(url_host: Column, url_path: Column, rules: Sequence[Rule]) -> Column:
     """Return ``(rule, verdict)`` of the longest rule that fits, or null. On a tie, block wins."""
     if len(rules) > MAX_RULES:
-        raise ValueError(f"Expected at most {MAX_RULES} rules")
+        raise ValueError(f"Pass more than {MAX_RULES} rules as a table")
     ordered = sorted(
         rules, key=lambda each: (len(each.host + each.path), each.verdict), reverse=True
     )
@@ -62,6 +63,52 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
+def _longest_listed_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """Store ``(place, fitting)`` for those rows ``(place, host, path)`` that a listed rule fits.
+
+    A URL is tried once for each of its domains and each length that the domain's rule paths have,
+    however many rules that domain has. Frequent domains and rules are salted.
+    """
+    rules = rules.selectExpr("verdict", "host", "nvl(path, '/') AS path").dropna()
+    most_dots = rules.select(F.zeroifnull(F.max(_count(F.col("host"), ".")))).first()[0]
+    labels = F.sequence(F.lit(1), F.least(_count(F.col("host"), "."), F.lit(most_dots)) + 1)
+    within = places.withColumn("labels", F.explode(labels))
+    within = within.selectExpr("place", "path", "substring_index(host, '.', -labels) AS host")
+    lengths = rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
+    # A URL's host and path never hold a question mark, so it keeps the two apart.
+    tried = (
+        lookup(within, lengths, "host", ["place"], "inner")
+        .withColumn("length", F.explode("lengths"))
+        .selectExpr("place", "concat(host, '?', left(path, length)) AS start")
+    )
+    ranked = F.expr("struct(length(concat(host, path)), verdict, concat(host, path) AS rule)")
+    starts = rules.groupBy(F.expr("concat(host, '?', path) AS start"))
+    starts = starts.agg(F.max(ranked).alias("fitting"))
+    fits = lookup(storage.materialize(tried, "url-starts"), starts, "start", ["place"], "inner")
+    longest = fits.groupBy("place").agg(F.max("fitting").alias("fitting"))
+    return storage.materialize(longest, "url-rules")
+
+
+@storage.releases_scratch
+def _with_rule(
+    rows: DataFrame, parts: Column, rules: Sequence[Rule] | DataFrame, name: str
+) -> DataFrame:
+    """Add the struct ``name`` with the ``rule`` and ``verdict`` of the longest rule that fits."""
+    if not isinstance(rules, DataFrame):
+        return rows.withColumn(name, fitting_rule(parts["host"], parts["path"], rules))
+    place = F.concat(parts["host"], parts["path"]).alias("place")
+    places = rows.groupBy(place, parts["host"].alias("host"), parts["path"].alias("path")).count()
+    places = storage.materialize(places, "url-places")
+    joined = lookup(
+        rows.select(place, F.struct("*").alias("row")),
+        _longest_listed_rules(places, rules),
+        "place",
+        identity=["to_json(row)"],
+        key_counts=places.select("place", "count"),
+    )
+    return joined.select("row.*", F.col("fitting").alias(name))
+
+
 def _entropy(text: Column) -> Column:
     def add(bits: Column, character: Column) -> Column:
         share = 1 - F.length(F.replace(text, character)) / F.length(text)
@@ -156,12 +203,12 @@ class UrlModel(NamedTuple):
 
 
 def label_by_rules(
-    pages: DataFrame, rules: Sequence[Rule], *, url_column: str = "url"
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, *, url_column: str = "url"
 ) -> DataFrame:
     """Return ``(url, blocked)`` for the rows that a rule fits, to learn from."""
-    parts = pages.select(_parts(url_column).alias("parts")).select("parts.*")
-    blocked = fitting_rule(F.col("host"), F.col("path"), rules)["verdict"] == "block"
-    return parts.select("url", blocked.alias("blocked")).dropna()
+    parts = pages.select(_parts(url_column).alias("parts"))
+    ruled = _with_rule(parts, F.col("parts"), rules, "fitting")
+    return ruled.selectExpr("parts.url", "fitting.verdict = 'block' AS blocked").dropna()
 
 
 def _training_sample(labelled: DataFrame, max_urls: int) -> DataFrame:
@@ -215,17 +262,20 @@ def fit_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, *, url_column: str = "url"
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, model: UrlModel, *, url_column: str = "url"
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict``, without a shuffle.
+    """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict``.
 
     The verdict, ``allow`` or ``block``, is the fitting rule's. Without one, ``rule`` is null and
     the URL is blocked if the model's probability exceeds one half. A URL that is null or lacks
     ``://`` has an empty host and path. Every row is kept and same-named columns are replaced.
+
+    A list of up to ``MAX_RULES`` rules needs no shuffle. A table ``(verdict, host, path)`` may have
+    any size and is joined; there a null path means ``/``, and rows with another null are ignored.
     """
-    name = unused_name()
-    rows, parts = pages.withColumn(name, _parts(url_column)), F.col(name)
-    fitting = fitting_rule(parts["host"], parts["path"], rules)
+    name, rule = unused_name(), unused_name()
+    parts, fitting = F.col(name), F.col(rule)
+    rows = _with_rule(pages.withColumn(name, _parts(url_column)), parts, rules, rule)
     learned = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     added = {
         "host": parts["host"],
@@ -233,4 +283,5 @@ def judge_urls(
         "rule": fitting["rule"],
         "verdict": F.coalesce(fitting["verdict"], learned),
     }
-    return model.with_probability(rows, parts, "block_probability").withColumns(added).drop(name)
+    rows = model.with_probability(rows, parts, "block_probability")
+    return rows.withColumns(added).drop(name, rule)

@@ -72,6 +72,11 @@ def test_saved_trees_judge_other_urls(run, tmp_path):
     )
     assert pq.read_table(tmp_path / "judged")["verdict"].to_pylist() == ["block", "allow"] * 20
 
+    rules = pa.table({"verdict": ["block"], "host": ["org"], "path": ["/"]})
+    pq.write_table(rules, tmp_path / "rules.parquet")
+    run("judge-urls --input @pages --model @trees --rules @rules.parquet --output @overruled")
+    assert pq.read_table(tmp_path / "overruled")["verdict"].to_pylist() == ["block"] * 40
+
 
 def test_preferences(run, tmp_path):
     sides = {side: [[{"role": "assistant", "text": side}]] for side in ("chosen", "rejected")}

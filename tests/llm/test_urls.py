@@ -57,6 +57,24 @@ def test_rules_agree_with_a_plain_matcher(spark):
     assert urls.judge_urls(pages.limit(0), [], nothing).isEmpty()
 
 
+def test_a_long_table_of_rules_agrees_with_a_plain_matcher(spark):
+    hosts = mixtures(["www.", "Example.", "example.", "com", "net", ".", ":80"], 3_000, 3)
+    paths = mixtures(["/en/", "/es/", "/fr", "/", "?", "#"], 3_000, 3, seed=1)
+    links = [None, "", f"http://{'a.' * 50_000}com/", *map("http://{}{}".format, hosts, paths)]
+    links += [f"https://a.example.com/en/?copy={number}" for number in range(2_500)]
+    unused = [("block", "example.com", f"/old/{number}") for number in range(5 * urls.MAX_RULES)]
+    odd = [("allow", "net", "/es/"), ("allow", "com", None), (None, "net", "/")]
+    odd += [("block", None, "/"), ("block", "co", "m/")]
+    listed = [*map(tuple, URL_RULES * 2), *unused, *odd]
+    rules = small_table(spark, listed, "verdict string, host string, path string")
+    pages = small_table(spark, [(url, 1, 2) for url in links], "url string, place int, row int")
+    nothing = urls.fit_url_model(small_table(spark, [], LABELLED))
+    judged = urls.judge_urls(pages, rules, nothing)
+    expected = [(*parts, verdict or "allow", 1, 2) for *parts, verdict in map(plain_verdict, links)]
+    assert_same_rows(judged.select("host", "path", "rule", "verdict", "place", "row"), expected)
+    assert urls.label_by_rules(pages, rules.limit(0)).isEmpty()
+
+
 def test_lexical_features(spark):
     def features(url):
         named = urls.lexical_features(url, urls.host(url), urls.path(url))

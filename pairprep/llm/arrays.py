@@ -3,7 +3,7 @@
 A flat array comes with ``offsets``: row ``i`` owns the elements ``offsets[i]:offsets[i + 1]``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -66,6 +66,12 @@ def run_starts(values: np.ndarray, offsets: np.ndarray | None = None) -> np.ndar
     return starts[:-1]
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Number the elements of each run of equal values from 0."""
+    places = np.arange(len(values))
+    return places - np.maximum.accumulate(places * run_starts(values))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit words one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -82,6 +88,15 @@ def slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
         yield values.slice(start, end - start)
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``limit`` bytes in the column ``text``."""
+    for batch in batches:
+        start = 0
+        for texts in slices(batch["text"], limit):
+            yield batch.slice(start, len(texts))
+            start += len(texts)
+
+
 def flat_bytes(texts: pa.Array, terminator: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of all texts, each followed by ``terminator``. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -16,15 +16,18 @@ BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def _document_udf(function: Callable, return_type: str) -> Callable[[Column | str], Column]:
-    """Wrap a function of batches, and make those small unless the session names their size.
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the batches that go to Python small, unless the session names their size.
 
     Spark's default suits narrow rows. With documents, every task would hold several copies of tens
     of megabytes, outside the JVM's heap and in Python.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _document_udf(function: Callable, return_type: str) -> Callable[[Column | str], Column]:
+    use_small_batches(SparkSession.active())
     return batch_udf(function, return_type)
 
 

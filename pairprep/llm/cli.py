@@ -15,8 +15,11 @@ from pairprep.llm import (
     language,
     licenses,
     preferences,
+    ranking,
     repetition,
     sharding,
+    spelling,
+    substrings,
     urls,
 )
 
@@ -83,6 +86,37 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
     kept.write.parquet(args.output)
 
 
+@commands.job("input output", option("--min-words", type=int, default=substrings.MIN_WORDS))
+def cut_repeats(spark: SparkSession, args: Namespace) -> None:
+    """Cut every long passage that occurs twice out of the documents."""
+    substrings.remove_repeats(_input(spark, args), args.min_words).write.parquet(args.output)
+
+
+@commands.job("input index")
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Add documents to a search index, which is started if there is none."""
+    ranking.add_to_index(_input(spark, args), args.index)
+
+
+@commands.job("input index output", option("--results", type=int, default=ranking.RESULTS))
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Rank the indexed documents for each row with a query_id and a text."""
+    found = ranking.search_index(spark.read.parquet(args.index), _input(spark, args), args.results)
+    found.write.parquet(args.output)
+
+
+@commands.job(
+    "input output",
+    option("--min-length", type=int, default=spelling.MIN_LENGTH),
+    option("--min-count", type=int, default=spelling.MIN_COUNT),
+    option("--ratio", type=float, default=spelling.RATIO),
+)
+def group_spellings(spark: SparkSession, args: Namespace) -> None:
+    """List the documents' words, each with the frequent form of which it may be a misspelling."""
+    limits = args.min_length, args.min_count, args.ratio
+    spelling.spelling_variants(_input(spark, args), *limits).write.parquet(args.output)
+
+
 @commands.job(
     "input benchmark output",
     option("--window", type=int, default=decontamination.WINDOW_WORDS),

@@ -16,8 +16,10 @@ from pairprep.llm import (
     jaccard,
     language,
     licenses,
+    ranking,
     repetition,
     sharding,
+    substrings,
     unigram,
     urls,
 )
@@ -162,3 +164,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = urls.fit_url_model(urls.label_by_rules(pages, URL_RULES))
     judged = urls.judge_urls(pages, URL_RULES, model)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 20 documents that fit each benchmark item best, by BM25 in whole numbers."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    found = ranking.rank_documents(read_documents(spark, data_dir), items, 20, query_id="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 35 words or more that occurs twice, and give a digest of the rest."""
+    cut = substrings.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), 35)
+    kept = F.trim(F.regexp_replace(F.nvl("text", F.lit("")), r"[\t-\r ]{2,}+|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

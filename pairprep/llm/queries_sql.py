@@ -92,3 +92,42 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN repeats USING (doc_id)
 """
+
+BEST_DOCUMENTS = f"""
+WITH postings AS (
+    SELECT doc_id, n, term, count(*) AS tf
+    FROM (
+        SELECT doc_id, len(terms) AS n, unnest(terms) AS term
+        FROM (SELECT doc_id, {_PLAIN_WORDS} AS terms FROM documents))
+    GROUP BY ALL
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS texts, sum(tf)::BIGINT AS terms FROM postings
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * texts + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, texts
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        weight * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * texts // terms)))
+    )::BIGINT AS score
+    FROM (SELECT item_id, unnest({_PLAIN_WORDS}) AS term FROM (SELECT DISTINCT * FROM benchmark))
+    JOIN postings USING (term) JOIN weights USING (term), totals
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+WORDS_OUTSIDE_REPEATS = f"""
+WITH runs AS (
+    {_runs("documents", "doc_id", f"regexp_extract_all(text, {_BLANK_WORD})", 35)}
+), removed AS (
+    SELECT DISTINCT doc_id, place + step AS place, true AS is_removed
+    FROM (SELECT * FROM runs QUALIFY len(run) = 35 AND count(*) OVER (PARTITION BY run) > 1),
+         range(35) steps(step)
+)
+SELECT doc_id, count(place) AS n_words, count(is_removed) AS n_removed,
+       sha256(coalesce(string_agg(run[1], ' ' ORDER BY place) FILTER (is_removed IS NULL), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN runs USING (doc_id) LEFT JOIN removed USING (doc_id, place) GROUP BY ALL
+"""

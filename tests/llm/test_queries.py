@@ -19,6 +19,8 @@ STATED_IN_SQL = {
     queries.license_scan: queries_sql.LICENSE_PHRASES,
     queries.benchmark_overlap: queries_sql.BENCHMARK_HITS,
     queries.quality_report: queries_sql.REPETITION_COUNTS,
+    queries.ranked_search: queries_sql.BEST_DOCUMENTS,
+    queries.substring_dedup: queries_sql.WORDS_OUTSIDE_REPEATS,
 }
 
 

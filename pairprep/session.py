@@ -1,6 +1,7 @@
 """Session defaults and the facts about a session that jobs size their work by."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,19 @@ def build_session(name: str = "pairprep", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, those of the settings that the session leaves open."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Tell whether all executors share this machine."""
     return spark.sparkContext.master.startswith("local")

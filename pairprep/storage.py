@@ -4,7 +4,7 @@ import functools
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from contextvars import ContextVar
 from fnmatch import fnmatchcase
@@ -19,6 +19,8 @@ from pairprep.session import runs_locally
 # The inputs behind each scratch table of this run, and the tables made by the running step.
 _scratch_origins: dict[str, set[str]] = {}
 _step_tables: ContextVar[list[str] | None] = ContextVar("step_tables", default=None)
+# The lasting tables that this run has created, and so may remove again.
+_own_tables: set[str] = set()
 
 
 class DataFile(NamedTuple):
@@ -65,6 +67,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def listed_files(rows: DataFrame) -> DataFrame:
     """Return the ``file_path`` of every file in a scan's index, without passing through Python."""
     spark = rows.sparkSession
@@ -180,6 +187,22 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value, indent=1).encode())
 
 
+def write_own_table(rows: DataFrame, path: str) -> None:
+    """Write Parquet to a folder that must not exist yet, and mark it ``_SUCCESS`` when done."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    _own_tables.add(path)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if ``write_own_table`` created it in this run, and tell whether it had."""
+    if path not in _own_tables:
+        return False
+    file_system, location = _locate(spark.sparkContext, path)
+    file_system.delete(location, True)
+    _own_tables.remove(path)
+    return True
+
+
 def _relative_files(spark: SparkSession, folder: str) -> Iterator[str]:
     prefix = qualified(spark, folder) + "/"
     return (file.path.removeprefix(prefix) for file in data_files(spark, folder))
@@ -230,7 +253,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return child(_run_folder(context, shared_folder), f"{uuid.uuid4().hex[:12]}-{name}")
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table and return that table.
 
     Unlike a cache, the table outlives lost executors, so requests and model calls behind it are
@@ -238,7 +261,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     _scratch_origins[path] = _origins(rows)
     if (made := _step_tables.get()) is not None:
         made.append(path)

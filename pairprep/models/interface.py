@@ -41,15 +41,27 @@ TUNED_DEFAULTS: Settings = MappingProxyType(
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """What a trainer is asked for. It uses those settings that apply to its kind of model."""
+    """What a trainer is asked for. It uses those settings that apply to its kind of model.
+
+    ``width`` tasks share each epoch, and merge what they have learned at least ``rounds`` times in
+    it if they have so many steps each. Left open, the width grows with the number of examples.
+    """
 
     epochs: int = 3
     batch_size: int = 4
     validation_batch_size: int = 8
     warmup_steps: int = 500
     weight_decay: float = 0.01
-    learning_rate: float = 0.1
+    learning_rate: float = 0.2
     seed: int = 42
+    width: int | None = None
+    rounds: int = 4
+    logging_steps: int = 10
+
+    def __post_init__(self) -> None:
+        counts = self.batch_size, self.rounds, self.logging_steps, self.width
+        if any(count is not None and count < 1 for count in counts):
+            raise ValueError("The batch size, width, rounds and logging steps must be at least 1")
 
 
 # Called as ``generate(prompts, **settings)``; returns one answer per prompt.

@@ -1,8 +1,10 @@
 """A Parquet table that can be updated by key without being rewritten."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,31 @@ from pairprep import storage
 from pairprep.operators.joins import narrow_to, without_keys
 from pairprep.operators.logs import latest
 
-_PART_NAME = re.compile(r"(\d{9})-(all|new|changed)")
+# A part holds all rows, rows with new keys only, or rows that may replace earlier ones.
+ALL, NEW, CHANGED = "all", "new", "changed"
+TIER_RATIO = 3
+
+_PART_NAME = re.compile(rf"(\d{{9}})-({ALL}|{NEW}|{CHANGED})(?:-from-(\d+))?")
+
+
+class _Part(NamedTuple):
+    """A part supersedes all earlier ones from the number ``first`` on."""
+
+    number: int
+    kind: str
+    first: int
+    path: str
+
+
+def parts_to_merge(sizes: Sequence[int], at_least: int) -> int:
+    """Tell how many of the newest parts to merge, given their sizes from the newest back.
+
+    These are as many as possible that are of one tier: together ``TIER_RATIO`` times their largest.
+    A row thus moves only into much larger parts, and so is rewritten a logarithmic number of times.
+    """
+    runs = enumerate(zip(accumulate(sizes), accumulate(sizes, max)), start=1)
+    even = (count for count, (total, largest) in runs if total >= TIER_RATIO * largest)
+    return max((count for count in even if count >= at_least), default=0)
 
 
 @dataclass(frozen=True)
@@ -20,9 +46,11 @@ class KeyedTable:
 
     A write costs as much as the rows it brings; readers resolve keys that several parts hold. A
     part counts once Spark has marked it ``_SUCCESS``, so a write that stops halfway leaves the
-    table as it was. Nothing is ever deleted: ``obsolete_parts`` tells what retention may remove.
+    table as it was. Among the versions of a key, the greatest ``newest`` columns win, and then the
+    later write.
 
-    Among the versions of a key, the greatest ``newest`` columns win, and then the later write.
+    Whenever ``merge_parts`` parts of one size tier have gathered, they are merged. A base that
+    ``replace`` wrote is left alone until the other parts outweigh both it and ``min_fold_bytes``.
     """
 
     spark: SparkSession
@@ -30,29 +58,19 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     newest: tuple[str, ...] = ()
-    max_added_parts: int = 64
+    merge_parts: int = 8
+    min_fold_bytes: int = 64 << 20
 
     def exists(self) -> bool:
         return bool(self._live_parts())
 
     def read(self) -> DataFrame:
         """Return the current version of every key."""
-        parts = self._live_parts()
-        settled = self._scan([part for part in parts if not part.endswith("changed")])
-        changed_parts = [part for part in parts if part.endswith("changed")]
-        if not changed_parts:
-            return settled
-        key, changed = list(self.key), self._scan(changed_parts)
-        rivals = changed.withColumn("written", F.substring_index("_metadata.file_path", "/", -2))
-        if self.newest:
-            challenged = narrow_to(settled, changed, key).join(changed, key, "left_semi")
-            rivals = rivals.unionByName(challenged.withColumn("written", F.lit("")))
-        winners = latest(rivals, key, [*self.newest, "written"]).drop("written")
-        return without_keys(settled, changed, key).unionByName(winners)
+        return self._resolved(self._live_parts())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the table's whole content."""
-        self._write(rows, "all")
+        self._write(rows, ALL)
 
     def insert_new(
         self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -62,46 +80,84 @@ class KeyedTable:
         ``finish`` does any costly work that keeps keys as they are, on the new rows only.
         """
         key = list(self.key)
-        stored_keys = narrow_to(self.read().select(key), rows, key)
-        self._write(finish(rows.dropDuplicates(key).join(stored_keys, key, "left_anti")), "new")
-        self._fold_if_scattered()
+        stored_keys = narrow_to(self._scan(self._live_parts()).select(key), rows, key)
+        self._write(finish(rows.dropDuplicates(key).join(stored_keys, key, "left_anti")), NEW)
+        self._merge_if_due()
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows by key."""
-        self._write(rows, "changed")
-        self._fold_if_scattered()
+        self._write(rows, CHANGED)
+        self._merge_if_due()
 
-    def obsolete_parts(self) -> list[str]:
-        """List the superseded and abandoned parts that lie before all parts still in use."""
-        live = self._live_parts()
-        unused = [part for part in self._parts() if live and part < min(live)]
-        return [storage.child(self.path, part) for part in unused]
+    def fold(self) -> None:
+        """Rewrite the whole table as one part."""
+        self.replace(self.read())
 
-    def _fold_if_scattered(self) -> None:
-        """Rewrite the table as one part, so that no reader has to look at many."""
-        if sum(not part.endswith("all") for part in self._live_parts()) > self.max_added_parts:
-            self.replace(self.read())
+    def obsolete_parts(self, older_than: int = 0) -> list[str]:
+        """List the parts that were superseded or abandoned at least so many writes ago."""
+        parts = self._parts()
+        then = [part for part in parts if part.number <= parts[-1].number - older_than]
+        live = self._live_among(then)
+        return [part.path for part in then if live and part < live[0] and part not in live]
 
-    def _parts(self) -> list[str]:
-        return list(filter(_PART_NAME.fullmatch, storage.child_names(self.spark, self.path)))
+    def expire(self, older_than: int) -> list[str]:
+        """Remove the ``obsolete_parts`` that this run wrote, and list those of earlier runs.
+
+        A reader is safe if it ends within ``older_than`` writes, merges included.
+        """
+        obsolete = self.obsolete_parts(older_than)
+        return [path for path in obsolete if not storage.remove_if_own(self.spark, path)]
 
-    def _live_parts(self) -> list[str]:
+    def _resolved(self, parts: list[_Part]) -> DataFrame:
+        settled = self._scan([part for part in parts if part.kind != CHANGED])
+        changed_parts = [part for part in parts if part.kind == CHANGED]
+        if not changed_parts:
+            return settled
+        key, changed = list(self.key), self._scan(changed_parts)
+        rivals = changed.withColumn("written", F.substring_index("_metadata.file_path", "/", -2))
+        if changed_parts == parts:
+            return latest(rivals, key, [*self.newest, "written"]).select(changed.columns)
+        if self.newest:
+            challenged = narrow_to(settled, changed, key).join(changed, key, "left_semi")
+            rivals = rivals.unionByName(challenged.withColumn("written", F.lit("")))
+        winners = latest(rivals, key, [*self.newest, "written"]).drop("written")
+        return without_keys(settled, changed, key).unionByName(winners)
+
+    def _merge_if_due(self) -> None:
+        sizes = {part: storage.folder_bytes(self.spark, part.path) for part in self._live_parts()}
+        added = {part: size for part, size in sizes.items() if part.kind != ALL}
+        base_bytes = sum(sizes.values()) - sum(added.values())
+        if base_bytes and sum(added.values()) >= max(base_bytes, self.min_fold_bytes):
+            self.fold()
+        elif tier := list(added)[: parts_to_merge(list(added.values()), self.merge_parts)]:
+            kind = NEW if all(part.kind == NEW for part in tier) else CHANGED
+            self._write(self._resolved(tier).hint("rebalance"), f"{kind}-from-{tier[-1].first}")
+
+    def _parts(self) -> list[_Part]:
+        def described(name: re.Match) -> _Part:
+            first = 0 if name[2] == ALL else int(name[3] or name[1])
+            return _Part(int(name[1]), name[2], first, storage.child(self.path, name[0]))
+
+        names = map(_PART_NAME.fullmatch, storage.child_names(self.spark, self.path))
+        return [described(name) for name in names if name]
+
+    def _live_among(self, parts: list[_Part]) -> list[_Part]:
+        """Return the finished parts that no later one supersedes, the newest first."""
         live = []
-        for part in reversed(self._parts()):
-            if storage.exists(self.spark, storage.child(self.path, part, "_SUCCESS")):
+        for part in reversed(parts):
+            is_open = not live or part.number < live[-1].first
+            if is_open and storage.exists(self.spark, storage.child(part.path, "_SUCCESS")):
                 live.append(part)
-                if part.endswith("all"):
-                    break
         return live
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*(storage.child(self.path, part) for part in parts))
+    def _live_parts(self) -> list[_Part]:
+        return self._live_among(self._parts())
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
         return rows if parts else rows.limit(0)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((int(part[:9]) for part in self._parts()), default=0)
-        writer = rows.to(self._scan([]).schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            storage.child(self.path, f"{number:09d}-{kind}")
-        )
+    def _write(self, rows: DataFrame, ending: str) -> None:
+        number = 1 + max((part.number for part in self._parts()), default=0)
+        path = storage.child(self.path, f"{number:09d}-{ending}")
+        storage.write_own_table(rows.to(self._scan([]).schema), path)

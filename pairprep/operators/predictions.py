@@ -22,7 +22,8 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
     return latest(answered, ["model", "example_id"], ATTEMPT_ORDER)
 
 
-def _with_targets(answers: DataFrame, examples: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def with_targets(answers: DataFrame, examples: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Give answers their example's ``target``, and drop those whose example has none."""
     targets = examples.where("output IS NOT NULL").select(
         "example_id", F.col("output").alias("target"), *carry
     )
@@ -36,7 +37,7 @@ def pair_predictions(
     predictions: DataFrame, examples: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Match each current prediction with its ``target`` and the example's ``carry`` columns."""
-    return _with_targets(current_predictions(predictions), examples, carry).select(
+    return with_targets(current_predictions(predictions), examples, carry).select(
         "model", "example_id", "predicted_at", "prediction_id", "prediction", "target", *carry
     )
 
@@ -54,7 +55,7 @@ def side_by_side(
             F.max_by("prediction", F.when(model == tuned, order)).alias("tuned"),
         )
     )
-    return _with_targets(answers.dropna(), examples)
+    return with_targets(answers.dropna(), examples)
 
 
 def prediction_coverage(predictions: DataFrame, examples: DataFrame) -> DataFrame:

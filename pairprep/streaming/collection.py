@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pairprep import storage
 from pairprep.functions.urls import HITS_PER_KEYWORD
 from pairprep.operators import pages
-from pairprep.operators.joins import narrow_to
 from pairprep.operators.search import search_hits
 from pairprep.sources import layouts
 from pairprep.sources.keyed_table import KeyedTable
-from pairprep.streaming.feed import Feed, first_deliveries
+from pairprep.sources.lookup_table import LookupTable
+from pairprep.streaming.feed import Feed
+from pairprep.streaming.state import first_deliveries
 
 _ARTICLES_SCHEMA = (
     "reply_id bigint, hit_pos int, keyword string, title string, link string, snippet string, "
@@ -18,26 +19,28 @@ _ARTICLES_SCHEMA = (
 )
 
 
-def current_page_texts(fetches: DataFrame) -> DataFrame:
-    """Extract each url's text from a fetch log once, so that no batch has to parse HTML."""
+def current_page_texts(fetches: DataFrame, path: str | None = None) -> LookupTable:
+    """Extract each url's text from a fetch log once, so that no batch has to parse HTML.
+
+    With a ``path``, later runs can take the table from there by ``LookupTable.open``.
+    """
     texts = pages.page_texts(pages.latest_attempts(fetches))
-    return storage.materialize(texts.select("url", "status", "text"), "page-texts")
+    return LookupTable.write(texts.select("url", "status", "text"), "url", path)
 
 
-def collect_articles(feed: Feed, texts: DataFrame, path: str) -> StreamingQuery:
+def collect_articles(feed: Feed, texts: LookupTable, path: str) -> StreamingQuery:
     """Append the articles of each arriving search reply, with content from ``current_page_texts``.
 
-    Each batch has its own partition of the table, which a repeat of that batch replaces.
+    A batch opens only the files of ``texts`` that can hold its links. It has its own partition of
+    the articles, which a repeat of that batch replaces.
     """
 
-    def append(hits: DataFrame, batch_id: int) -> None:
-        hits.persist()
-        try:
-            needed = narrow_to(texts, hits.selectExpr("link AS url"), ["url"])
-            articles = pages.attach_content(hits, needed, ["reply_id", "hit_pos"])
-            articles.write.parquet(storage.child(path, f"batch={batch_id}"), mode="overwrite")
-        finally:
-            hits.unpersist()
+    @storage.releases_scratch
+    def append(batch: DataFrame, batch_id: int) -> None:
+        hits = storage.materialize(batch, "hits")
+        needed = texts.narrowed_to(hits.selectExpr("link AS url"))
+        articles = pages.attach_content(hits, needed, ["reply_id", "hit_pos"])
+        articles.write.parquet(storage.child(path, f"batch={batch_id}"), mode="overwrite")
 
     replies = first_deliveries(feed.read(layouts.SEARCH_REPLIES), "reply_id")
     return feed.for_each_batch(search_hits(replies, HITS_PER_KEYWORD), append)
@@ -58,7 +61,9 @@ def update_article_store(feed: Feed, path: str) -> StreamingQuery:
     """Keep ``article_store`` current as fetch attempts arrive, in any order and however late."""
 
     def upsert(attempts: DataFrame, _batch_id: int) -> None:
+        store = article_store(feed.spark, path)
         texts = pages.page_texts(pages.latest_attempts(attempts))
-        article_store(feed.spark, path).upsert(texts.withColumn("content", pages.article_content()))
+        store.upsert(texts.withColumn("content", pages.article_content()))
+        feed.tidy(store)
 
     return feed.for_each_batch(feed.read(layouts.PAGE_FETCHES), upsert)

@@ -1,47 +1,33 @@
 """A folder into which Parquet files arrive, and how streams over it start and restart."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pairprep.session import task_count
+from pairprep.session import default_settings, task_count
+from pairprep.sources.keyed_table import KeyedTable
 from pairprep.sources.layouts import Layout
 from pairprep.workers import ship_package
 
+_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Rows may be weeks late, so there is no watermark and state only grows. It belongs on disk.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just while a stream takes its copy of them."""
-    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class Feed:
     """Files arrive anywhere below ``inbox``; ``checkpoint`` remembers which ones were handled.
 
     With an ``interval`` such as ``"1 minute"`` a stream keeps running. Without one it handles what
-    has arrived and stops, and the next start goes on from there.
+    has arrived and stops, and the next start goes on from there. With ``expire_after``, a stream
+    removes the table parts that it has written once they have been obsolete for so many writes.
     """
 
     spark: SparkSession
@@ -49,6 +35,7 @@ class Feed:
     checkpoint: str
     interval: str | None = None
     files_per_batch: int = 10_000
+    expire_after: int | None = None
 
     def read(self, layout: Layout) -> DataFrame:
         reader = self.spark.readStream.schema(layout.required)
@@ -65,23 +52,16 @@ class Feed:
         """Hand each batch to ``write``, which must be safe to repeat for the same batch."""
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(write))
 
+    def tidy(self, table: KeyedTable) -> None:
+        if self.expire_after is not None:
+            table.expire(self.expire_after)
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger)
         ship_package(self.spark)
-        with _stream_defaults(self.spark):
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        chosen_store = self.spark.conf.get(_STORE, _STATE_ON_DISK[_STORE])
+        state = _STATE_ON_DISK if chosen_store == _STATE_ON_DISK[_STORE] else {}
+        with default_settings(self.spark, state | partitions):
             return writer.start()
-
-
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Keep one row per id, across all batches and restarts.
-
-    Streaming deduplication has no map-side step, so copies are first thinned out within each Arrow
-    batch. Otherwise a row that is redelivered endlessly would swamp one state partition.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])

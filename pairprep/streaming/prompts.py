@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairprep.functions.vocabulary import Vocabulary
@@ -11,15 +12,24 @@ from pairprep.operators.generation import with_answers
 from pairprep.operators.prompts import hourly_traffic, with_prompt
 from pairprep.sources import layouts
 from pairprep.sources.keyed_table import KeyedTable
-from pairprep.streaming.feed import Feed, first_deliveries
+from pairprep.streaming.feed import Feed
+from pairprep.streaming.state import first_deliveries, join_remembered
 
 
 def answer_prompts(
     feed: Feed, path: str, models: Mapping[str, Model], settings: Settings = INTERACTIVE_SETTINGS
 ) -> StreamingQuery:
-    """Append every model's answer to each new request, once, however late or often it comes."""
-    prompts = first_deliveries(with_prompt(feed.read(layouts.PROMPT_REQUESTS)), "request_id")
-    return feed.append_to(with_answers(prompts, "prompt", models, settings), path)
+    """Append every model's answer to each new request, once, however late or often it comes.
+
+    The models see a prompt only the first time that it arrives. Their answers stay in the feed's
+    checkpoint for all later requests, so give other models or settings a checkpoint of their own.
+    """
+    digest = F.unhex(F.sha2("prompt", 256))
+    requests = with_prompt(feed.read(layouts.PROMPT_REQUESTS)).withColumn("digest", digest)
+    new_prompts = first_deliveries(requests.select("digest", "prompt"), "digest")
+    new_requests = first_deliveries(requests.drop("prompt"), "request_id")
+    answers = with_answers(new_prompts, "prompt", models, settings)
+    return feed.append_to(join_remembered(new_requests, answers, "digest").drop("digest"), path)
 
 
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -34,7 +44,9 @@ def track_traffic(feed: Feed, path: str, vocabulary: Vocabulary) -> StreamingQue
     """Keep ``traffic_table`` current. Each batch writes only the hours whose totals it changed."""
 
     def upsert(changed_hours: DataFrame, _batch_id: int) -> None:
-        traffic_table(feed.spark, path).upsert(changed_hours)
+        table = traffic_table(feed.spark, path)
+        table.upsert(changed_hours)
+        feed.tidy(table)
 
     requests = first_deliveries(feed.read(layouts.PROMPT_REQUESTS), "request_id")
     return feed.for_each_batch(hourly_traffic(requests, vocabulary), upsert, mode="update")

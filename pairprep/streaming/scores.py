@@ -1,27 +1,22 @@
 """Model scores as predictions arrive.
 
-Below the job's folder, ``examples`` logs each example's scores by batch and by a hash of its id,
+The stream's state holds each model's current prediction for each example. Below the job's folder,
 ``totals`` holds each model's sums and counts after each batch, and ``means`` is the result.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairprep import storage
 from pairprep.functions.rouge import METRICS
-from pairprep.operators.joins import narrow_to
-from pairprep.operators.logs import latest
-from pairprep.operators.predictions import ATTEMPT_ORDER, pair_predictions
+from pairprep.operators.predictions import with_targets
 from pairprep.operators.scoring import fmeasures
 from pairprep.sources import layouts
 from pairprep.sources.keyed_table import KeyedTable
+from pairprep.sources.lookup_table import LookupTable
 from pairprep.streaming.feed import Feed
-
-# The stored scores are laid out by this number, so it cannot change under an existing folder.
-BUCKETS = 16
-
-_KEY = ["model", "example_id"]
+from pairprep.streaming.state import replacements
 
 
 def score_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -29,32 +24,15 @@ def score_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, storage.child(path, "means"), schema, ("model", "metric"))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.hash("example_id"), F.lit(BUCKETS))
+def target_table(examples: DataFrame, path: str | None = None) -> LookupTable:
+    """Lay the evaluation targets out once, so that a batch reads only the files that it needs."""
+    return LookupTable.write(examples.select("example_id", "output"), "example_id", path)
 
 
-def _contributions(scores: DataFrame, sign: int) -> DataFrame:
+def _contributions(scores: DataFrame) -> DataFrame:
     """What scores add to the totals. Decimals let a score be taken out again without a trace."""
-    amounts = ((sign * F.col(name)).cast("decimal(28, 15)").alias(name) for name in METRICS)
-    return scores.select("model", F.lit(sign).cast("bigint").alias("examples"), *amounts)
-
-
-def _changes(scores: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Log a batch's scores; return what they add to the totals, less the scores that they replace.
-
-    Earlier scores are read only from the batch's buckets, and narrowed to its keys.
-    """
-    reader, own = scores.sparkSession.read, storage.child(folder, f"batch={batch_id}")
-    placed = scores.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
-    placed.write.parquet(own, "overwrite", partitionBy="bucket")
-    new = reader.schema(placed.schema).parquet(own)
-    names = storage.child_names(scores.sparkSession, own)
-    buckets = [number for number in range(BUCKETS) if f"bucket={number}" in names]
-    logged = reader.schema(f"{placed.schema.toDDL()}, batch bigint").parquet(folder)
-    earlier = logged.where(f"batch < {batch_id}").where(F.col("bucket").isin(buckets)).drop("batch")
-    old = latest(narrow_to(earlier, new, _KEY), _KEY, ATTEMPT_ORDER).join(new, _KEY, "left_semi")
-    current = latest(old.unionByName(new), _KEY, ATTEMPT_ORDER)
-    return _contributions(current, 1).unionByName(_contributions(old, -1))
+    amounts = (f"CAST(sign * {name} AS decimal(28, 15)) AS {name}" for name in METRICS)
+    return scores.selectExpr("model", "bigint(sign) AS examples", *amounts)
 
 
 def _totals(changes: DataFrame, folder: str, batch_id: int) -> DataFrame:
@@ -75,21 +53,24 @@ def _totals(changes: DataFrame, folder: str, batch_id: int) -> DataFrame:
     return reader.parquet(own)
 
 
-def track_scores(feed: Feed, examples: DataFrame, path: str) -> StreamingQuery:
+def track_scores(feed: Feed, examples: DataFrame | LookupTable, path: str) -> StreamingQuery:
     """Keep each model's mean F-measures in ``score_table`` current.
 
-    Only a batch's own predictions are scored, and only its changes are added to running totals. A
-    newer prediction replaces an example's score, whichever of them arrives first.
+    A newer prediction replaces an example's score, whichever of them arrives first. A batch scores
+    only the predictions that take over and those that they displace, and adds the difference to
+    running totals; it reads nothing else of the history. The ``examples``, or their
+    ``target_table``, must stay the same for as long as the feed's checkpoint is used.
     """
+    targets = examples if isinstance(examples, LookupTable) else target_table(examples)
 
-    def update(predictions: DataFrame, batch_id: int) -> None:
-        pairs = pair_predictions(predictions, narrow_to(examples, predictions, ["example_id"]))
-        scores = fmeasures(pairs, *_KEY, *ATTEMPT_ORDER)
-        changes = _changes(scores, storage.child(path, "examples"), batch_id)
-        totals = _totals(changes, storage.child(path, "totals"), batch_id)
+    @storage.releases_scratch
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changes, means = storage.materialize(batch, "changes"), score_table(feed.spark, path)
+        scores = fmeasures(with_targets(changes, targets.narrowed_to(changes)), "model", "sign")
+        totals = _totals(_contributions(scores), storage.child(path, "totals"), batch_id)
         sums = totals.unpivot(["model", "examples"], list(METRICS), "metric", "sum")
-        score_table(feed.spark, path).replace(
-            sums.selectExpr("*", "double(sum) / examples AS fmeasure")
-        )
+        means.replace(sums.selectExpr("*", "double(sum) / examples AS fmeasure"))
+        feed.tidy(means)
 
-    return feed.for_each_batch(feed.read(layouts.PREDICTIONS), update)
+    log, order = feed.read(layouts.PREDICTIONS), [F.unix_micros("predicted_at"), F.col("prediction_id")]
+    return feed.for_each_batch(replacements(log, ["model", "example_id"], order, "prediction"), update)

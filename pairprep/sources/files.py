@@ -58,12 +58,19 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
 
 
 @storage.releases_scratch
-def read_rows(spark: SparkSession, path: str, layout: Layout, spread: bool = True) -> DataFrame:
+def read_rows(
+    spark: SparkSession, path: str, layout: Layout, spread: bool = True, declared_only: bool = False
+) -> DataFrame:
     """Read a job's input, failing at once if it lacks a column that ``layout`` requires.
 
-    Columns bind by name and take their declared types; no type is guessed from the data.
+    Columns bind by name and take their declared types; no type is guessed from the data. Other
+    columns are passed along, unless ``declared_only`` is set.
     """
-    rows = read_csv(spark, path, layout) if is_csv(path) else spark.read.parquet(str(path))
+    if is_csv(path):
+        rows = read_csv(spark, path, layout, declared_only)
+    else:
+        rows = spark.read.parquet(str(path))
+        rows = rows.drop(*(set(rows.columns) - set(layout.types))) if declared_only else rows
     rows = layout.conform(rows)
     return spread_small_input(rows, path) if spread else rows
 

@@ -15,6 +15,11 @@ _MAX_BYTES_PER_TASK = 64 << 20
 _SCHEME_AND_AUTHORITY = "^[^/]*:(?://[^/]*)?"
 
 
+def _file_number() -> Column:
+    """Tell files apart more cheaply than by ``file_id``, for use on every line."""
+    return F.xxhash64("_metadata.file_path").alias("file")
+
+
 class TextFolder:
     """The UTF-8 files with one extension, in any case, anywhere below a folder; or one such file.
 
@@ -75,16 +80,21 @@ class TextFolder:
         possible = storage.listed_bytes(self._files) > size
         return possible and not self._larger(self._files, size).isEmpty()
 
+    def files_over(self, size: int) -> DataFrame:
+        """Return ``(file, file_id, file_name)`` for the large files, without opening them."""
+        return self._larger(self._files, size).select(
+            _file_number(), *self._identified("_metadata.file_path")
+        )
+
     def lines_of_files_over(self, size: int) -> DataFrame:
-        """Read large files in parallel blocks, cut at line feeds only.
+        """Read large files in parallel blocks of bytes, cut at line feeds only.
 
-        Within a file, ``(block, number)`` gives the order of the ``line`` values.
+        Returns ``(file, file_size, block, line)``; a task gets each of its blocks whole and in order.
         """
         lines = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
         return self._larger(lines, size).select(
-            *self._identified("_metadata.file_path"),
+            _file_number(),
             "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("number"),
             F.col("value").alias("line"),
         )

@@ -3,11 +3,12 @@ import pytest
 
 from pairprep.plans.preparation import combine_corpus
 from pairprep.session import small_table
-from pairprep.sources import layouts
+from pairprep.sources import large_csv, layouts
 from pairprep.sources.corpus_files import read_corpus_files
 from pairprep.sources.files import read_rows, write_rows
 from tests.support import plain
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.costs import costs_of
 from tests.support.odd_tables import CSV_BODIES
 from tests.support.samples import mixtures
 
@@ -113,3 +114,30 @@ def test_evaluation_pairs_get_the_same_ids_in_any_order(spark, tmp_path):
     one, other = (read_rows(spark, path, layouts.EVAL_PAIRS) for path in tmp_path.iterdir())
     assert_same_rows(one, other)
     assert_same_rows(one.select("example_id"), zip(range(9)))
+
+
+@pytest.mark.parametrize("max_blocks", [large_csv.MAX_BROADCAST_BLOCKS, 0])
+def test_only_the_summaries_of_a_large_file_are_shuffled(
+    spark, configure, tmp_path, monkeypatch, max_blocks
+):
+    columns = {"input": 1, "output": 2, "link": 3}
+    frame = pd.DataFrame({name: mixtures(CELL_FRAGMENTS, 30_000, 40, n) for name, n in columns.items()})
+    body = "\n" * 900 + frame.to_csv(index=False, quoting=1, lineterminator="\r\n\n")
+    body += '"' + "a long cell\n" * 1_000 + '",end'
+    (tmp_path / "1.csv").write_bytes(body.encode())
+    monkeypatch.setattr(large_csv, "MAX_BROADCAST_BLOCKS", max_blocks)
+    configure({"spark.sql.files.maxPartitionBytes": "200k"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    with costs_of(spark) as costs:
+        accepted, _ = read_corpus_files(spark, tmp_path, split_above_bytes=0)
+    assert_same_rows(accepted, [(1, *row) for row in plain.corpus_file(body)[1]])
+    assert not max_blocks or (costs["shuffled_rows"] < 100 and costs["shuffled_bytes"] < 30_000)
+
+
+def test_a_job_can_take_just_its_declared_columns(spark, tmp_path):
+    (tmp_path / "pairs.csv").mkdir()
+    (tmp_path / "pairs.csv" / "a.csv").write_text('notes,output,input,example_id\nx,"a ""b""",q,1')
+    (tmp_path / "pairs.csv" / "b.csv").write_text('example_id,input,output,header\n2,"",a,y')
+    rows = read_rows(spark, tmp_path / "pairs.csv", layouts.EVAL_PAIRS, declared_only=True)
+    assert rows.columns == ["example_id", "input", "output"]
+    assert_same_rows(rows, [(1, "q", 'a "b"'), (2, None, "a")])

@@ -2,29 +2,37 @@
 
 Replies are written to shared storage before anything reads them. A second action thus repeats no
 request, and a lost executor only those of the tasks that it was running.
+
+A host's requests are dealt into as many lanes as its ``Budget`` has connections. One task owns each
+lane and paces it, so the budget holds across the cluster without the tasks ever talking. Spark's
+speculative execution would run a lane twice, so leave it off.
 """
 
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pairprep import storage
-from pairprep.functions.urls import SearchEndpoint, search_url
+from pairprep.functions.urls import SearchEndpoint, search_url, url_host
 from pairprep.operators.pages import Fetch, decode_responses
 from pairprep.operators.search import Search
 from pairprep.session import task_count
 from pairprep.workers import ship_package
 
+_LANE = ["request_host", "lane"]
 _REQUESTS_PER_BATCH = 256
 _RESPONSE = pa.schema(
     {
@@ -49,6 +57,28 @@ class Response(NamedTuple):
 Transport = Callable[[str], Response]
 
 
+@dataclass(frozen=True)
+class Budget:
+    """What all tasks together may ask of one host; ``hosts`` names, in lower case, any exceptions.
+
+    At most ``connections`` requests are under way at once, and in any ``t`` seconds at most
+    ``connections + t * per_second`` begin. Requests wait for their turn, and none is dropped.
+    """
+
+    connections: int = 4
+    per_second: float = 10
+    hosts: Mapping[str, "Budget"] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.connections < 1 or not self.per_second > 0:
+            raise ValueError("A budget needs at least one connection, and a rate above zero")
+
+    def pause(self, host: str) -> float:
+        """The least time from the start of one request of a lane to that of the next."""
+        own = self.hosts.get(host, self)
+        return own.connections / own.per_second
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Plain HTTP GET. Set ``max_bytes`` to fail an endless download before it exhausts the worker.
@@ -85,46 +115,86 @@ def _request(transport: Transport, url: str) -> dict:
         return {"error": f"{type(error).__name__}: {error}"}
 
 
-def _request_all(rows: DataFrame, url: Column, transport: Transport, threads: int) -> DataFrame:
+def in_lanes(requests: DataFrame, budget: Budget) -> DataFrame:
+    """Add the ``request_host`` and ``lane`` of each ``request_url``, and give each lane to one task.
+
+    A task's lanes take turns, so that the pauses of one are filled with the requests of the others.
+    """
+    without_user = F.regexp_replace("request_url", "://[^/?#]*@", "://")
+    host = F.rtrim(F.nvl(url_host(without_user), F.lit("")), F.lit("."))
+    exceptions = F.map_from_arrays(
+        F.lit(list(budget.hosts)).cast("array<string>"),
+        F.lit([each.connections for each in budget.hosts.values()]).cast("array<int>"),
+    )
+    lanes = F.nvl(F.try_element_at(exceptions, "request_host"), F.lit(budget.connections))
+    turn = F.row_number().over(Window.partitionBy(_LANE).orderBy("request_url"))
+    return (
+        requests.withColumn("request_host", host)
+        .withColumn("lane", F.pmod(F.xxhash64("request_url"), lanes))
+        .repartition(task_count(requests.sparkSession), *_LANE)
+        .withColumn("turn", turn)
+        .sortWithinPartitions("turn", F.xxhash64(*_LANE))
+        .drop("turn")
+    )
+
+
+def _serve_lanes(
+    batches: Iterator[pa.RecordBatch], transport: Transport, threads: int, budget: Budget
+) -> Iterator[pa.RecordBatch]:
+    def serve(lane: tuple[str, int], places: list[int]) -> float:
+        ready = paused_until.get(lane, 0)
+        for place in places:
+            time.sleep(max(ready - time.monotonic(), 0))
+            ready = time.monotonic() + budget.pause(lane[0])
+            responses[place] = _request(transport, urls[place])
+        return ready
+
+    paused_until: dict[tuple[str, int], float] = {}
+    # Pages are far larger than their links, so they go back in small batches.
+    parts = (part for batch in batches for part in pa.table(batch).to_batches(_REQUESTS_PER_BATCH))
+    with ThreadPoolExecutor(threads) as pool:
+        for part in parts:
+            urls, responses = part["request_url"].to_pylist(), [None] * len(part)
+            lanes = defaultdict(list)
+            for place, lane in enumerate(zip(*(part[name].to_pylist() for name in _LANE))):
+                lanes[lane].append(place)
+            paused = paused_until | dict(zip(lanes, pool.map(serve, lanes, lanes.values())))
+            paused_until = {lane: end for lane, end in paused.items() if end > time.monotonic()}
+            added = pa.RecordBatch.from_pylist(responses, _RESPONSE)
+            yield pa.record_batch(part.columns + added.columns, part.schema.names + _RESPONSE.names)
+
+
+def _request_all(
+    rows: DataFrame, url: Column, transport: Transport, threads: int, budget: Budget
+) -> DataFrame:
     """Add the fields of ``Response`` and an ``error``, which stays in its row, with no retry."""
-    spark = rows.sparkSession
-    ship_package(spark)
-
-    def request_batches(batches):
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                # Pages are far larger than their links, so they go back in small batches.
-                for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-                    part = batch.slice(start, _REQUESTS_PER_BATCH)
-                    urls = part["request_url"].to_pylist()
-                    responses = list(pool.map(lambda each: _request(transport, each), urls))
-                    added = pa.RecordBatch.from_pylist(responses, _RESPONSE)
-                    yield pa.record_batch(
-                        part.columns + added.columns, part.schema.names + _RESPONSE.names
-                    )
-
-    requests = rows.withColumn("request_url", url).repartition(task_count(spark), "request_url")
+    ship_package(rows.sparkSession)
+    requests = in_lanes(rows.withColumn("request_url", url), budget)
     schema = f"{requests.schema.toDDL()}, {from_arrow_schema(_RESPONSE).toDDL()}"
-    responses = requests.mapInArrow(request_batches, schema).drop("request_url")
+    serve = partial(_serve_lanes, transport=transport, threads=threads, budget=budget)
+    responses = requests.mapInArrow(serve, schema).drop("request_url", *_LANE)
     return storage.materialize(responses, "responses")
 
 
-def live_search(transport: Transport, endpoint: SearchEndpoint, threads: int = 4) -> Search:
-    """Send one request per distinct keyword, with ``threads`` requests in flight per task."""
+def live_search(
+    transport: Transport, endpoint: SearchEndpoint, threads: int = 4, budget: Budget = Budget()
+) -> Search:
+    """Send one request per distinct keyword, within ``budget`` and ``threads`` at a time per task."""
 
     def search(keywords: DataFrame) -> DataFrame:
-        replies = _request_all(keywords, search_url(F.col("keyword"), endpoint), transport, threads)
-        replies = decode_responses(replies).withColumnRenamed("html", "body")
+        url = search_url(F.col("keyword"), endpoint)
+        replies = decode_responses(_request_all(keywords, url, transport, threads, budget))
+        replies = replies.withColumnRenamed("html", "body")
         return replies.withColumn("reply_id", F.when(F.isnull("error"), F.xxhash64("keyword")))
 
     return search
 
 
-def live_fetch(transport: Transport, threads: int = 8) -> Fetch:
-    """Send one request per distinct link, with ``threads`` requests in flight per task."""
+def live_fetch(transport: Transport, threads: int = 8, budget: Budget = Budget()) -> Fetch:
+    """Send one request per distinct link, within ``budget`` and ``threads`` at a time per task."""
 
     def fetch(links: DataFrame) -> DataFrame:
-        pages = decode_responses(_request_all(links, F.col("url"), transport, threads))
+        pages = decode_responses(_request_all(links, F.col("url"), transport, threads, budget))
         return pages.select(*links.columns, F.xxhash64("url").alias("fetch_id"), "html", "error")
 
     return fetch

@@ -1,5 +1,6 @@
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -9,14 +10,16 @@ from urllib.parse import parse_qs, urlsplit
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from pairprep.functions.urls import SearchEndpoint
 from pairprep.operators.search import search_lookup
 from pairprep.plans.collection import collect_articles, scan_keywords
 from pairprep.session import small_table
 from pairprep.sources.files import report_path
-from pairprep.sources.web import HttpTransport, Response, live_fetch, live_search
+from pairprep.sources.web import Budget, HttpTransport, Response, live_fetch, live_search
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.dataset import grouped
 from tests.support.plain import FAILED, NOT_FOUND
 
 
@@ -102,3 +105,51 @@ def test_the_http_transport_adds_the_key_and_returns_error_pages(monkeypatch):
 def test_a_link_cannot_make_the_transport_read_local_files():
     with pytest.raises(ValueError, match="only http"):
         HttpTransport()("file:///etc/hostname")
+
+
+def timed_transport():
+    """A transport that answers in process with when, and in which task, it was at work."""
+
+    def transport(_url):
+        start = time.monotonic()
+        time.sleep(0.005)
+        trace = {"start": start, "end": time.monotonic(), "task": TaskContext.get().partitionId()}
+        return Response(200, json.dumps(trace).encode())
+
+    return transport
+
+
+def assert_within(budget, traces):
+    starts = sorted(each["start"] for each in traces)
+    for number, start in enumerate(starts):
+        assert sum(each["start"] <= start < each["end"] for each in traces) <= budget.connections
+        for begun, later in enumerate(starts[number:], start=1):
+            # A thread may be held up briefly between its turn and the transport's look at the clock.
+            assert begun <= budget.connections + (later - start + 0.1) * budget.per_second
+
+
+def test_all_tasks_together_keep_each_hosts_budget_and_lose_no_link(spark, configure):
+    spellings = ["http://hot.example", "https://HOT.example.:8443", "http://me:x@hot.example"]
+    hosts = {f"{spellings[number % 3]}/{number}": "hot" for number in range(90)}
+    hosts |= {f"http://big.example/{number}": "big" for number in range(300)}
+    hosts |= {f"http://{number}.example/": "small" for number in range(200)} | {"no link": "small"}
+    budget = Budget(2, 40, hosts={"big.example": Budget(16, 400)})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    links = small_table(spark, list(zip(hosts)), "url string").repartition(8)
+    pages = live_fetch(timed_transport(), budget=budget)(links).collect()
+
+    assert sorted(page.url for page in pages) == sorted(hosts)
+    traces = grouped([json.loads(p.html) | {"of": hosts[p.url]} for p in pages], lambda t: t["of"])
+    assert_within(budget, traces["hot"])
+    assert_within(budget.hosts["big.example"], traces["big"])
+    tasks = {name: len({each["task"] for each in some}) for name, some in traces.items()}
+    assert tasks["hot"] <= 2 < 5 < min(tasks["big"], tasks["small"])
+
+
+def test_searches_keep_the_budget_of_their_service(spark):
+    budget, keywords = Budget(3, 50), spark.range(60).selectExpr("string(id) AS keyword")
+    replies = live_search(timed_transport(), SearchEndpoint(), budget=budget)(keywords).collect()
+    assert len({reply.keyword for reply in replies}) == 60
+    assert_within(budget, [json.loads(reply.body) for reply in replies])
+    with pytest.raises(ValueError, match="at least one connection"):
+        Budget(connections=0)

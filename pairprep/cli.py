@@ -2,6 +2,7 @@
 
 import pkgutil
 from argparse import ArgumentParser, Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ from pairprep.plans import collection, inference, maintenance, preparation, trai
 from pairprep.plans.workflow import STAGE_OUTPUTS, Trainer, Workflow
 from pairprep.sources import layouts, web
 from pairprep.sources.files import read_rows, write_rows
+from pairprep.sources.lookup_table import LookupTable
 from pairprep.streaming import collection as collection_streams
 from pairprep.streaming import features, prompts, scores
 from pairprep.streaming.feed import Feed
@@ -38,19 +40,31 @@ def _web_options(parser: ArgumentParser) -> None:
         "--transport", type=pkgutil.resolve_name, help="your function to fetch pages"
     )
     parser.add_argument("--max-page-bytes", type=int, help="count a larger page as a failed fetch")
+    for name, limit in {"connections": int, "per_second": float}.items():
+        flag, default = f"--{name.replace('_', '-')}", getattr(web.Budget, name)
+        parser.add_argument(flag, type=limit, default=default, help="the limit for each host")
+    parser.add_argument(
+        "--host-budget",
+        action="append",
+        default=[],
+        nargs=3,
+        metavar=("HOST", "CONNECTIONS", "PER_SECOND"),
+        help="other limits for one host, such as the search service",
+    )
 
 
 def _web(spark: SparkSession, args: Namespace) -> tuple[Search, Fetch]:
+    hosts = {host.lower(): web.Budget(int(n), float(rate)) for host, n, rate in args.host_budget}
+    budget = web.Budget(args.connections, args.per_second, hosts)
     if args.replies:
         search = stored_search(read_rows(spark, args.replies, layouts.SEARCH_REPLIES))
     else:
         transport = web.HttpTransport(key_variable=args.key_variable)
-        search = web.live_search(transport, SearchEndpoint(*args.endpoint))
+        search = web.live_search(transport, SearchEndpoint(*args.endpoint), budget=budget)
     if args.fetches:
         return search, stored_fetch(read_rows(spark, args.fetches, layouts.PAGE_FETCHES))
-    return search, web.live_fetch(
-        args.transport or web.HttpTransport(max_bytes=args.max_page_bytes)
-    )
+    transport = args.transport or web.HttpTransport(max_bytes=args.max_page_bytes)
+    return search, web.live_fetch(transport, budget=budget)
 
 
 def _vocabulary_options(parser: ArgumentParser) -> None:
@@ -67,6 +81,25 @@ def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
     return Vocabulary.installed(spark)
 
 
+_TUNING_SETTINGS = {
+    "epochs": (int, "passes over all examples"),
+    "width": (int, "tasks that share an epoch; by default more for more examples"),
+    "rounds": (int, "how often in an epoch, at least, the tasks merge what they have learned"),
+    "learning_rate": (float, "the rate after the warm-up"),
+    "logging_steps": (int, "steps per row of the loss log"),
+}
+
+
+def _tuning_options(parser: ArgumentParser) -> None:
+    for name, (kind, meaning) in _TUNING_SETTINGS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
+
+
+def _tuning(args: Namespace, defaults: TrainingSettings) -> TrainingSettings:
+    given = {name: getattr(args, name) for name in _TUNING_SETTINGS}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+
+
 def _model_option(name: str, required: bool = True) -> Options:
     kinds = "a saved network's folder, transformers:NAME, python:LOADER[=FOLDER] or first-words:N"
     return option(name, required=required, metavar="MODEL", help=kinds)
@@ -90,10 +123,17 @@ _SENTINELS = option(
     help="treat failed fetches as missing",
 )
 _INTERVAL = option("--interval", help='keep running, with a batch every e.g. "1 minute"')
+_EXPIRY = option(
+    "--expire-after",
+    type=int,
+    metavar="WRITES",
+    help="remove this run's table parts once they have been obsolete for so many writes",
+)
 
 
 def _feed(spark: SparkSession, args: Namespace) -> Feed:
-    return Feed(spark, args.inbox, args.checkpoint, args.interval)
+    expiry = getattr(args, "expire_after", None)
+    return Feed(spark, args.inbox, args.checkpoint, args.interval, expire_after=expiry)
 
 
 @commands.job("keywords output", _web_options)
@@ -171,10 +211,10 @@ def export_networks(spark: SparkSession, args: Namespace) -> None:
     training.export_networks(weights, args.output, _vocabulary(spark, args))
 
 
-@commands.job("input base output", _vocabulary_options, _LENGTH, _EPOCHS)
+@commands.job("input base output", _vocabulary_options, _LENGTH, _tuning_options)
 def tune_network(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fine-tune a saved network on stored features and save its best checkpoint."""
-    inputs = args.input, args.output, _vocabulary(spark, args), TrainingSettings(epochs=args.epochs)
+    """Fine-tune a saved network and save its best checkpoint; a stopped run is resumed."""
+    inputs = args.input, args.output, _vocabulary(spark, args), _tuning(args, TrainingSettings())
     return training.tune_network(spark, *inputs, base_dir=args.base, max_length=args.max_length)
 
 
@@ -226,6 +266,7 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     _model_option("--original", required=False),
     option("--trainer", type=pkgutil.resolve_name, default=Trainer(), help="your own Trainer"),
     option("--sample", action="append", default=[], help="a prompt for both models to answer"),
+    _tuning_options,
     _LENGTH,
     _LABEL_PADDING,
     _SENTINELS,
@@ -236,7 +277,8 @@ def workflow(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if not bool(args.examples) == bool(args.base) == bool(args.original):
         raise SystemExit("--examples, --base and --original go together")
     paths = args.keywords, args.pairs, args.output
-    options = args.trainer, args.max_length, args.label_pad_id, args.sentinels
+    trainer = replace(args.trainer, settings=_tuning(args, args.trainer.settings))
+    options = trainer, args.max_length, args.label_pad_id, args.sentinels
     stages = Workflow(spark, *paths, *_web(spark, args), _vocabulary(spark, args), *options)
     if args.examples:
         original = load_model(spark, args.original)
@@ -270,15 +312,31 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     maintenance.resume_generation(examples, logged, _both_models(spark, args), args.output)
 
 
-@commands.job("inbox checkpoint fetches output", _INTERVAL)
+@commands.job("fetches output")
+def index_pages(spark: SparkSession, args: Namespace) -> None:
+    """Store each link's current text, laid out for stream-articles to look links up in."""
+    fetches = read_rows(spark, args.fetches, layouts.PAGE_FETCHES)
+    collection_streams.current_page_texts(fetches, args.output)
+
+
+def _page_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--pages", metavar="PATH", help="what index-pages has stored")
+    source.add_argument("--fetches", metavar="PATH", help="a fetch log to index at every start")
+
+
+@commands.job("inbox checkpoint output", _page_options, _INTERVAL)
 def stream_articles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn arriving search replies into articles."""
-    fetches = read_rows(spark, args.fetches, layouts.PAGE_FETCHES)
-    texts = collection_streams.current_page_texts(fetches)
+    if args.pages:
+        texts = LookupTable.open(spark, args.pages)
+    else:
+        fetches = read_rows(spark, args.fetches, layouts.PAGE_FETCHES)
+        texts = collection_streams.current_page_texts(fetches)
     return collection_streams.collect_articles(_feed(spark, args), texts, args.output)
 
 
-@commands.job("inbox checkpoint output", _INTERVAL)
+@commands.job("inbox checkpoint output", _INTERVAL, _EXPIRY)
 def stream_pages(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each link's current text up to date as fetches arrive."""
     return collection_streams.update_article_store(_feed(spark, args), args.output)
@@ -297,13 +355,13 @@ def stream_answers(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return prompts.answer_prompts(_feed(spark, args), args.output, _both_models(spark, args))
 
 
-@commands.job("inbox checkpoint output", _INTERVAL, _vocabulary_options)
+@commands.job("inbox checkpoint output", _INTERVAL, _EXPIRY, _vocabulary_options)
 def stream_traffic(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count arriving prompts and their tokens by hour."""
     return prompts.track_traffic(_feed(spark, args), args.output, _vocabulary(spark, args))
 
 
-@commands.job("inbox checkpoint examples output", _INTERVAL)
+@commands.job("inbox checkpoint examples output", _INTERVAL, _EXPIRY)
 def stream_scores(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each model's mean ROUGE F1 current as its predictions arrive."""
     examples = read_rows(spark, args.examples, layouts.STORED_EVAL_PAIRS)

@@ -23,7 +23,7 @@ COMMANDS = {
     "batch --input {token_features}": None,
     "fine-tune --input {token_features} --epochs 1": None,
     "export-networks --input {model_weights}": None,
-    "tune-network --input {token_features} --base {network} --epochs 1": None,
+    "tune-network --input {token_features} --base {network} --epochs 1 --width 2": None,
     "validate --input {token_features} --models {network}": None,
     "generate --input {eval_pairs} --model first-words:2": None,
     f"compare --input {{prompt_requests}} {MODELS}": None,
@@ -33,7 +33,8 @@ COMMANDS = {
     f"resume --input {{eval_pairs}} --predictions {{model_predictions}} {MODELS}": None,
     "query evaluation.prediction_coverage --data {data}": None,
     f"stream-articles {FEED} --fetches {{page_fetches}}": "search_replies",
-    f"stream-pages {FEED}": "page_fetches",
+    "index-pages --fetches {page_fetches}": None,
+    f"stream-pages {FEED} --expire-after 0": "page_fetches",
     f"stream-features {FEED}": "scraped_articles",
     f"stream-answers {FEED} {MODELS}": "prompt_requests",
     f"stream-traffic {FEED}": "prompt_requests",

@@ -4,8 +4,12 @@ The kernel of two texts is the number of byte n-grams, of all lengths up to a li
 both, divided by the geometric mean of their own numbers: the blended-spectrum presence kernel
 (Ionescu et al. 2014). A few landmark texts stand in for the full kernel matrix (the Nyström
 method), and one ridge regression per language tells it from all others.
+
+A long text has nearly every n-gram somewhere, so the kernel compares windows of bounded length. All
+of a text's windows are judged, and each counts by its number of distinct n-grams.
 """
 
+import math
 from collections.abc import Collection, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -25,10 +29,21 @@ from pairprep.storage import materialize, releases_scratch
 UNDETERMINED = "und"
 MIN_SCORE = 0.3
 MAX_LANGUAGES = 256
+WINDOW_CHARACTERS = 2_048
 _TEXTS_PER_PRODUCT = 32
 _FITTING_TASKS = 16
 
 
+def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut each text into as few windows of equal length as will hold it; add their offsets."""
+    windows, offsets = [], [0]
+    for text in texts.fill_null("").to_pylist():
+        size, count = len(text), math.ceil(len(text) / WINDOW_CHARACTERS) or 1
+        windows += [text[size * n // count : size * (n + 1) // count] for n in range(count)]
+        offsets.append(len(windows))
+    return pa.array(windows, pa.large_string()), np.array(offsets)
+
+
 @dataclass(frozen=True)
 class Spectrum:
     """The n-grams of 1 to ``longest`` bytes of a lower-cased text, hashed to ``bits`` bits."""
@@ -94,12 +109,14 @@ def _training_sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
 
 
 def _packed_presence(texts: pa.Array, spectrum: Spectrum) -> pa.Array:
-    rows = (row for matrix in spectrum.presence(texts) for row in np.packbits(matrix > 0, axis=1))
+    windows, offsets = _windows(texts)
+    middles = windows.take((offsets[:-1] + offsets[1:]) // 2)
+    rows = (row for matrix in spectrum.presence(middles) for row in np.packbits(matrix > 0, axis=1))
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
 def _landmarks(sample: DataFrame, per_language: int, spectrum: Spectrum) -> np.ndarray:
-    """Return the presence vectors of the first texts of each language, eight n-grams to a byte."""
+    """Return presence vectors, eight n-grams to a byte, of a window of each language's first texts."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     pack = sliced_udf(partial(_packed_presence, spectrum=spectrum), "binary")
     chosen = sample.withColumn("rank", rank).where(F.col("rank") <= per_language)
@@ -113,14 +130,18 @@ def _normal_equations(
     languages: list[str],
     spectrum: Spectrum,
 ) -> Iterator[pa.RecordBatch]:
-    """Sum ``K'[K Y]`` over a task's texts, for kernel values ``K`` and 0/1 targets ``Y``."""
+    """Sum ``K'[K Y]`` over a task's texts, for kernel values ``K`` and 0/1 targets ``Y``.
+
+    Every window is a row, and those of one text together weigh as much as any other text.
+    """
     basis = np.unpackbits(landmarks.value, axis=1).astype(np.float32)
     lengths = np.sqrt(basis.sum(axis=1, dtype=np.float64))
     sums = np.zeros((len(basis), len(basis) + len(languages)))
     for batch in batches:
-        kernel = spectrum.products(batch["text"], basis.T) / lengths
+        windows, offsets = _windows(batch["text"])
+        kernel, text = spectrum.products(windows, basis.T) / lengths, arrays.owners(offsets)
         targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
-        sums += kernel.T @ np.hstack([kernel, targets])
+        sums += (kernel.T / np.diff(offsets)[text]) @ np.hstack([kernel, targets[text]])
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
@@ -171,10 +192,17 @@ def fit_language_model(
 
 def _predict(texts: pa.Array, shared: Broadcast) -> pa.Array:
     model = shared.value
-    products = model.spectrum.products(texts, model.weights)
-    outputs, familiar = products[:, :-2], products[:, -2] / np.maximum(products[:, -1], 1e-9)
-    by_chance = model.weights[:, -2].mean(dtype=np.float64)
-    evidence = np.maximum(outputs, 0)
+    windows, offsets = _windows(texts)
+    products = model.spectrum.products(windows, model.weights)
+    lengths = products[:, -1:]
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, offsets[:-1])
+
+    weighted = products[:, :-2] * lengths**2
+    outputs, evidence = by_text(weighted), by_text(np.maximum(weighted, 0))
+    known, ngrams = by_text(products[:, -2:] * lengths).T
+    familiar, by_chance = known / np.maximum(ngrams, 1), model.weights[:, -2].mean(dtype=np.float64)
     score = evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), 1e-9)
     score *= np.clip((familiar - by_chance) / (1 - by_chance), 0, 1)
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
@@ -189,9 +217,9 @@ def language(text: Column | str, model: LanguageModel) -> Column:
     """Return the struct ``(lang_pred, score)`` for a whole text.
 
     The score is the winner's share of all positive regression outputs, times the share of the
-    text's n-grams that the landmarks know beyond chance. So it is low for mixed texts and near 0
-    for an unknown script. Ties go to the first label in order. A text that is null or has no letter
-    is ``und`` with score 0, and so is every text if the model knows no language.
+    windows' n-grams that the landmarks know beyond chance. So it is low for mixed texts, near 0 for
+    an unknown script, and does not depend on length. Ties go to the first label in order. A text
+    that is null or has no letter is ``und`` with score 0, as is any if the model knows no language.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     return sliced_udf(partial(_predict, shared=shared), "lang_pred string, score double")(text)

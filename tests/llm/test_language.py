@@ -1,8 +1,12 @@
+import random
+from pydoc_data.topics import topics
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from pairprep.llm.language import (
+    LanguageModel,
     Spectrum,
     drop_unidentified,
     fit_language_model,
@@ -73,3 +77,47 @@ def test_without_labels_no_language_is_known(spark):
     untrained = fit_language_model(empty)
     assert predict(spark, untrained, ["text"]) == [("und", 0)]
     assert identify_language(empty, untrained).isEmpty()
+
+
+def test_a_score_does_not_sink_with_length_and_an_unknown_script_still_fails(spark):
+    def made_up(first, characters, size):
+        weights = [1 / rank for rank in range(1, characters + 1)]
+        return "".join(map(chr, draw.choices(range(first, first + characters), weights, k=size)))
+
+    draw = random.Random(0)
+    known = {"zh": made_up(0x4E00, 3_000, 300_000), "en": "".join(topics.values())[:300_000]}
+    starts = range(0, 300_000, 2_000)
+    pieces = [(text[at : at + 600], lang) for lang, text in known.items() for at in starts]
+    model = fit_language_model(small_table(spark, pieces, SCHEMA))
+    for lang, text in known.items():
+        labels, scores = zip(*predict(spark, model, [text[:20_000], text, text * 10]))
+        assert set(labels) == {lang} and max(scores) - 0.05 < min(scores) > 0.5
+    rows = [(text, lang) for lang, text in known.items()]
+    table = small_table(spark, [*rows, (made_up(0x430, 32, 300_000), "en")], SCHEMA)
+    assert_same_rows(drop_unidentified(table, model), rows)
+
+
+@pytest.mark.parametrize("landmarks", [36, 12], ids=["all texts", "a third"])
+def test_the_fit_equals_a_dense_kernel_ridge_regression(spark, landmarks):
+    def unit_vectors(texts):
+        matrix = np.vstack(list(Spectrum().presence(pa.array(texts)))).astype(float)
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    rows = [(prose(20 + seed, seed, lang), lang) for lang in SYLLABLES for seed in range(12)]
+    table = small_table(spark, rows, SCHEMA)
+    model = fit_language_model(table, landmarks=landmarks, ridge=0.3)
+    texts = [row.text for row in table.selectExpr("*", "xxhash64(text)").orderBy(2, 3).collect()]
+    unseen = [prose(30, "unseen", lang) for lang in SYLLABLES]
+    training, basis = unit_vectors(texts), unit_vectors(texts)[np.arange(36) % 12 < landmarks // 3]
+    through_basis = np.linalg.solve(basis @ basis.T, basis @ training.T)
+    kernel, targets = training @ basis.T @ through_basis, np.eye(3).repeat(12, axis=0)
+    dual = np.linalg.solve(kernel + 0.3 * np.eye(36), targets)
+    expected = unit_vectors(unseen) @ basis.T @ through_basis @ dual
+    found = model.spectrum.products(pa.array(unseen), model.weights[:, :3])
+    assert found / found.max() == pytest.approx(expected / expected.max(), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_label(spark, model):
+    twins = LanguageModel(["a", "b"], model.weights[:, [1, 1, -2, -1]], model.spectrum)
+    ((lang, score),) = predict(spark, twins, [prose(50, 0)])
+    assert lang == "a" and 0 < score <= 0.5

@@ -3,7 +3,8 @@
 Every run of a few words is hashed and joined to the places where a template has that run. Runs that
 belong to one quotation agree on the difference between their place in the text and in the template:
 their diagonal. An inserted or missing word shifts the diagonal by one, so neighbouring diagonals
-are merged, and the span that they form is then verified word by word.
+are merged into bands. Votes are verified word by word, and a span is the best chain of them that
+advances in both the text and the template, so a stray phrase nearby cannot spoil it.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ MAX_DRIFT = 8
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# One or more verbatim stretches, with the diagonal of the last.
+_CHAIN = "struct<last_word: int, words: int, first_word: int, diagonal: int>"
 
 
 class Template(NamedTuple):
@@ -156,22 +159,67 @@ def _votes(texts: DataFrame, grams: DataFrame, gram_words: int) -> DataFrame:
         .join(F.broadcast(grams), "hash", "left")
         .where("place IS NOT NULL OR nvl(position, 0) = 0")
         .withColumn("diagonal", F.expr("position - place"))
-        .withColumn("vote", F.when(found == F.col("expected"), F.struct("position", "place")))
+        .withColumn("vote", F.when(found == F.col("expected"), F.col("position")))
         .select("doc_id", "version", "n_words", "of", "diagonal", "vote")
     )
 
 
-def _words_in_order(votes: Column, gram: Column) -> Column:
-    """Count the words in those sorted votes that advance in both the text and the template."""
+def _stretches(votes: Column) -> Column:
+    """Join a diagonal's sorted votes into the verbatim stretches that they form."""
+    firsts = F.filter(votes, lambda at, index: ~F.get(votes, index - 1).eqNullSafe(at - 1))
+    lasts = F.filter(votes, lambda at, index: ~F.get(votes, index + 1).eqNullSafe(at + 1))
 
-    def advance(so_far: Column, vote: Column) -> Column:
-        last = so_far["last"]
-        new = F.least(gram, vote["position"] - last["position"], vote["place"] - last["place"])
-        moved = F.struct((so_far["words"] + new).alias("words"), vote.alias("last"))
-        return F.when(new > 0, moved).otherwise(so_far)
+    def stretch(first: Column, last: Column) -> Column:
+        end = last + F.col("of.gram")
+        return F.struct(end - 1, end - first, first, "diagonal").cast(_CHAIN)
 
-    first = F.struct(gram.alias("words"), F.get(votes, 0).alias("last"))
-    return F.when(F.size(votes) > 0, F.aggregate(votes, first, advance)["words"])
+    return F.zip_with(firsts, lasts, stretch)
+
+
+def _best_chains(stretches: Column, drift: Column) -> Column:
+    """Return a band's chains with enough words, and of overlapping ones the best.
+
+    This is dynamic programming over the stretches in the order of their ends. A stretch continues
+    the chain that gives it the most words, the shortest on a tie, and adds those of its words that
+    lie beyond that chain in both the text and the template. Chains out of reach are forgotten.
+    """
+
+    def continued(chain: Column, stretch: Column) -> Column:
+        ahead = stretch["last_word"] - chain["last_word"]
+        shift = stretch["diagonal"] - chain["diagonal"]
+        added = F.least(stretch["words"], ahead, ahead - shift)
+        longer = stretch.withField("words", chain["words"] + added)
+        fits = (added > 0) & (F.abs(shift) <= drift)
+        return F.when(fits, longer.withField("first_word", chain["first_word"]))
+
+    def noted(state: Column, chain: Column) -> Column:
+        found, rival = state["found"], F.try_element_at(state["found"], F.lit(-1))
+        overlaps = F.nvl(chain["first_word"] <= rival["last_word"], F.lit(False))
+        wins = chain["words"] / F.col("of.n_words") >= F.col("of.min_coverage")
+        wins &= ~overlaps | (chain["words"] > rival["words"])
+        others = F.slice(found, 1, F.size(found) - overlaps.cast("int"))
+        horizon = chain["last_word"] - F.col("of.n_words") - drift
+        recent = F.filter(state["recent"], lambda each: each["last_word"] >= horizon)
+        return F.struct(
+            F.array_append(recent, chain).alias("recent"),
+            F.when(wins, F.array_append(others, chain)).otherwise(found).alias("found"),
+        )
+
+    def advance(state: Column, stretch: Column) -> Column:
+        longer = F.transform(state["recent"], lambda chain: continued(chain, stretch))
+        return F.aggregate(F.array(F.array_max(F.array_append(longer, stretch))), state, noted)
+
+    nothing = F.array().cast(f"array<{_CHAIN}>")
+    start = F.struct(nothing.alias("recent"), nothing.alias("found"))
+    return F.aggregate(stretches, start, advance)["found"]
+
+
+def _span(chain: Column) -> Column:
+    return F.struct(
+        *(chain[name].cast("bigint").alias(name) for name in ("first_word", "last_word")),
+        *(F.col("of")[name].alias(name) for name in ("template", "label")),
+        (chain["words"] / F.col("of.n_words")).alias("coverage"),
+    )
 
 
 def scan_licenses(
@@ -191,13 +239,14 @@ def scan_licenses(
     allows missing words also allows as many inserted ones in a row, up to ``max_drift``.
 
     A null text has no words and no spans. Rows without an id are ignored, and rows that share an id
-    are one document (see ``identified_texts``). Only matching runs are shuffled, and only once.
+    are one document (see ``identified_texts``). Other columns are ignored, and an empty table gives
+    an empty one. Texts are scanned whole, but only matching runs are shuffled, and only once.
     """
     grams = _template_grams(documents.sparkSession, templates, gram_words)
     votes = _votes(identified_texts(documents, id_column, text_column), grams, gram_words)
     document = ["doc_id", "version", "n_words"]
     diagonals = votes.repartition("doc_id").groupBy(*document, "of", "diagonal")
-    diagonals = diagonals.agg(F.collect_set("vote").alias("votes"))
+    diagonals = diagonals.agg(F.sort_array(F.collect_set("vote")).alias("votes"))
 
     along = Window.partitionBy(*document, "of").orderBy("diagonal")
     drift = F.least(F.expr("(1 - of.min_coverage) * of.n_words"), F.lit(max_drift))
@@ -205,18 +254,9 @@ def scan_licenses(
         diagonals.withColumn("is_apart", F.col("diagonal") - F.lag("diagonal").over(along) > drift)
         .withColumn("band", F.count_if("is_apart").over(along))
         .groupBy(*document, "of", "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
-        .withColumn(
-            "coverage", _words_in_order(F.col("votes"), F.col("of.gram")) / F.col("of.n_words")
-        )
-    )
-    span = F.struct(
-        F.expr("bigint(array_min(votes.position)) AS first_word"),
-        F.expr("bigint(array_max(votes.position) + of.gram - 1) AS last_word"),
-        "of.template",
-        "of.label",
-        "coverage",
+        .agg(F.sort_array(F.flatten(F.collect_list(_stretches(F.col("votes"))))).alias("stretches"))
+        .withColumn("spans", F.transform(_best_chains(F.col("stretches"), drift), _span))
     )
-    spans = F.sort_array(F.collect_list(F.when(F.expr("coverage >= of.min_coverage"), span)))
+    spans = F.sort_array(F.flatten(F.collect_list("spans")))
     scanned = bands.groupBy(*document).agg(spans.alias("spans"))
     return latest(scanned, ["doc_id"], ["version"]).drop("version")

@@ -1,3 +1,6 @@
+import random
+from functools import cache
+
 from pairprep.llm.licenses import BASE_PHRASES, NOTICES, Template, scan_licenses
 from pairprep.session import small_table
 from tests.llm.samples import ODD_TEXTS, by_id, documents, plain_words, prose
@@ -71,3 +74,52 @@ def test_no_documents_or_no_templates(spark):
 def test_the_scan_shuffles_once_and_stays_in_the_jvm(spark):
     plan = physical_plan(scan_licenses(documents(spark, ["text"])))
     assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+
+
+def most_words_in_order(words, notice):
+    """Try every chain of shared three-word runs that advances on both sides without drifting far."""
+    votes = [
+        (at, place)
+        for at in range(len(words) - 2)
+        for place in range(len(notice) - 2)
+        if words[at : at + 3] == notice[place : place + 3]
+    ]
+
+    @cache
+    def ending_with(at, place):
+        steps = ((at - a, place - p, (a, p)) for a, p in votes if a < at and p < place)
+        near = (each for each in steps if abs(each[0] - each[1]) <= min(0.3 * len(notice), 8))
+        return max((ending_with(*vote) + min(3, *ahead) for *ahead, vote in near), default=3)
+
+    return max((ending_with(*vote) for vote in votes), default=0)
+
+
+def test_coverage_is_that_of_the_best_chain_whatever_strays_lie_around(spark):
+    def stray(notice):
+        start = draw.randrange(len(notice) - 2)
+        return notice[start : start + draw.randint(3, 6)]
+
+    draw, cases = random.Random(0), []
+    for template in draw.choices(range(5), k=600):
+        notice = plain_words(NOTICES[template].text)
+        words = list(notice)
+        for at in draw.choices(range(len(notice)), k=draw.randrange(4)):
+            words[at : at + 1] = draw.choice([[], ["other"], ["some", "other", *words[at : at + 1]]])
+        cases += [(template, words), (template, stray(notice) + words + stray(notice))]
+    found = by_id(scan_licenses(documents(spark, [" ".join(words) for _, words in cases]), NOTICES))
+    coverages = []
+    for doc_id, (template, words) in enumerate(cases):
+        notice, spans = plain_words(NOTICES[template].text), found[doc_id]["spans"]
+        best = most_words_in_order(words, notice) / len(notice)
+        coverages.append(max((s["coverage"] for s in spans if s["template"] == template), default=0))
+        assert coverages[-1] == (best if best >= 0.7 else 0), words
+    assert all(alone <= among for alone, among in zip(coverages[::2], coverages[1::2]))
+
+
+def test_a_span_ends_where_its_chain_does(spark):
+    apache, *_, mit, _ = (each.text for each in NOTICES)
+    texts = [f"Free of charge. {mit}", f"Apache License, Version 2.0\n{apache}"]
+    texts.append(f"{mit} {'free of charge ' * 20_000}{mit}")
+    found = by_id(scan_licenses(documents(spark, texts), NOTICES))
+    spans = [[(s["first_word"], s["last_word"], s["coverage"]) for s in found[n]["spans"]] for n in range(3)]
+    assert spans == [[(3, 31, 1)], [(5, 34, 1)], [(0, 28, 1), (60_029, 60_057, 1)]]

@@ -22,6 +22,7 @@ from pairprep.llm import (
     substrings,
     urls,
 )
+from pairprep.llm.columns import use_small_batches
 
 commands = Commands("pairprep.llm", __doc__)
 
@@ -35,6 +36,7 @@ _RULES = option(
 
 
 def _input(spark: SparkSession, args: Namespace) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(args.input)
 
 

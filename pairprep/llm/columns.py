@@ -20,18 +20,14 @@ def use_small_batches(spark: SparkSession) -> None:
     """Make the batches that go to Python small, unless the session names their size.
 
     Spark's default suits narrow rows. With documents, every task would hold several copies of tens
-    of megabytes, outside the JVM's heap and in Python.
+    of megabytes, outside the JVM's heap and in Python. The commands, queries and pipeline stages
+    call this when they start; a job of your own should too.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def _document_udf(function: Callable, return_type: str) -> Callable[[Column | str], Column]:
-    use_small_batches(SparkSession.active())
-    return batch_udf(function, return_type)
-
-
-def _return_free_memory() -> None:
+def return_free_memory() -> None:
     """Spark reuses its Python workers, which would each keep the peak of every earlier step."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -47,10 +43,10 @@ def sliced_udf(
 
     def apply(values: pa.Array) -> pa.Array:
         result = pa.concat_arrays([function(each) for each in arrays.slices(values, limit)])
-        _return_free_memory()
+        return_free_memory()
         return result
 
-    return _document_udf(apply, return_type)
+    return batch_udf(apply, return_type)
 
 
 def streamed_udf(
@@ -65,9 +61,9 @@ def streamed_udf(
         for values in batches:
             for each in arrays.slices(values, limit):
                 yield function(each)
-                _return_free_memory()
+                return_free_memory()
 
-    return _document_udf(apply, return_type)
+    return batch_udf(apply, return_type)
 
 
 def unused_name() -> str:

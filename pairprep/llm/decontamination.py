@@ -1,13 +1,18 @@
 """Finding and removing training documents that quote a benchmark, by suffix arrays.
 
 Each task cuts its documents into shards, builds a suffix array of each shard's words, and searches
-it for every suffix of every benchmark item. The benchmark travels to the tasks in blocks of bounded
-size, with one pass over the corpus per block. The corpus is shuffled only if there are several.
+it for every suffix of every benchmark item. Suffixes that begin with the same window are searched
+as one, so instructions that thousands of items share cost no more than any other words. The places
+found are then extended to the longest verbatim matches.
+
+The benchmark travels to the tasks in blocks of bounded size, one at a time, with one pass over the
+corpus per block. The corpus is shuffled only if there are several.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,121 +24,240 @@ from pyspark.sql import functions as F
 
 from pairprep.functions.barriers import computed_once
 from pairprep.llm import arrays, suffix_array
-from pairprep.llm.columns import sliced_udf, unused_name, with_fields
+from pairprep.llm.columns import return_free_memory, sliced_udf, unused_name, with_fields
+from pairprep.llm.suffix_array import GAP, Matches
 from pairprep.operators.joins import lookup
 from pairprep.storage import materialize, releases_scratch
+from pairprep.workers import batch_udf
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 
-_MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
+_IDS_PER_BATCH = 1 << 19
+_HITS = (
+    "n_hit bigint, "
+    "matches array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
+)
+
 
+class Block(NamedTuple):
+    """Some benchmark items, in the order of their ids, as one array of word ids.
 
-class _Block(NamedTuple):
-    """Some benchmark items as one array of word ids, and the suffixes to search for."""
+    Each distinct window begins at one of ``starts`` and has one of ``lengths``. Its ``holders`` are
+    the first item of each id that has it.
+    """
 
     item_ids: pa.Array
     vocabulary: pa.Array
     words: np.ndarray
     offsets: np.ndarray
+    window: int
     starts: np.ndarray
-    min_lengths: np.ndarray
+    lengths: np.ndarray
+    holders: np.ndarray
+    holder_offsets: np.ndarray
 
 
 def _word_ids(words: arrays.Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number words from 1, with a gap after each text and in place of each unknown word."""
     ids = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy() + 1
     offsets = words.offsets + np.arange(len(words.offsets))
-    return np.insert(ids, words.offsets[1:], suffix_array.GAP), offsets
+    return np.insert(ids, words.offsets[1:], GAP), offsets
+
 
+def _distinct_by_row(row: np.ndarray, value: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return each row's distinct values in ascending order, with offsets."""
+    keys = np.sort(row << 32 | value)
+    keys = keys[arrays.run_starts(keys)]
+    return keys.astype(np.int32), np.searchsorted(keys, np.arange(rows + 1) << 32)
 
-def _prepare(items: pa.Table, window: int) -> _Block:
+
+def _row_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, positions, "right") - 1
+
+
+def prepare_block(items: pa.Table, window: int) -> Block:
+    items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+    item_ids = items["item_id"].combine_chunks()
     words = arrays.split_words(items["text"].combine_chunks(), arrays.NON_ALPHANUMERIC)
-    vocabulary = words.values.unique()
+    vocabulary = words.values.unique().sort()
     ids, offsets = _word_ids(words, vocabulary)
-    suffixes = np.maximum(words.counts - window + 1, words.counts > 0)
-    starts = arrays.ranges(offsets[:-1], suffixes)
-    min_lengths = np.repeat(np.minimum(words.counts, window), suffixes)
-    return _Block(items["item_id"].combine_chunks(), vocabulary, ids, offsets, starts, min_lengths)
+    windows, length_at = np.maximum(words.counts - window + 1, words.counts > 0), np.zeros_like(ids)
+    length_at[arrays.ranges(offsets[:-1], windows)] = words.counts.clip(max=window).repeat(windows)
+
+    starts = suffix_array.sorted_suffixes(ids)
+    starts = starts[length_at[starts] > 0]
+    lengths = length_at[starts]
+    is_new = arrays.run_starts(lengths)
+    for depth in range(window):
+        is_new |= arrays.run_starts(ids[starts + np.minimum(lengths, depth)])
+    item = _row_at(offsets, starts)
+    has_id = item_ids.is_valid().to_numpy(zero_copy_only=False)[item]
+    holder = pc.index_in(item_ids, item_ids).to_numpy()[item[has_id]]
+    holders = _distinct_by_row((np.cumsum(is_new) - 1)[has_id], holder, is_new.sum())
+    distinct = starts[is_new], lengths[is_new]
+    return Block(item_ids, vocabulary, ids, offsets, window, *distinct, *holders)
+
+
+def _outermost(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pick, in order, the runs that lie within no other; add how many new words each one covers."""
+    order = np.lexsort((-length, start))
+    start, end = start[order], (start + length)[order]
+    new_words = end - np.maximum(start, np.append(0, np.maximum.accumulate(end))[:-1])
+    return order[new_words > 0], new_words[new_words > 0]
+
+
+def _extended(block: Block, ids: np.ndarray, position: np.ndarray, window: np.ndarray) -> Matches:
+    """Make each whole window that occurs as long as it goes on; a shorter item is whole already."""
+    found = Matches(position, block.starts[window], block.lengths[window].astype(np.int64))
+    whole = np.flatnonzero(found.length == block.window)
+    if not len(whole):
+        return found
+    quoted = np.zeros(len(ids), bool)
+    for depth in range(block.window):
+        quoted[position[whole] + depth] = True
+    is_quoted_word = np.bincount(ids[quoted], minlength=len(block.vocabulary) + 1) > 0
+    ours, theirs = (_long_runs(each, block.window) for each in (quoted, is_quoted_word[block.words]))
+    longest = suffix_array.longest_matches(ids[ours], block.words[theirs])
+    at = np.zeros(len(ids), np.int64)
+    at[ours[longest.position]] = np.arange(len(longest.position))
+    found.query_position[whole] = theirs[longest.query_position[at[position[whole]]]]
+    found.length[whole] = longest.length[at[position[whole]]]
+    return found
+
+
+def _long_runs(marks: np.ndarray, length: int) -> np.ndarray:
+    """List the places in runs of at least so many marks; after each run comes -1, the last gap."""
+    first, end = np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).T
+    first, sizes = first[end - first >= length], (end - first)[end - first >= length]
+    return np.insert(arrays.ranges(first, sizes), np.cumsum(sizes), -1)
+
 
+def _quoted_items(block: Block, windows: np.ndarray, offsets: np.ndarray) -> Iterator[pa.Array]:
+    """Yield the ids that hold each text's ``windows``, for only as many texts at a time as fit."""
+    first = block.holder_offsets[windows]
+    counts, text = block.holder_offsets[windows + 1] - first, arrays.owners(offsets)
+    turn = arrays.offsets_of(counts)[offsets[:-1]] // _IDS_PER_BATCH
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(turn)) + 1, len(turn)]):
+        own = slice(offsets[start], offsets[end])
+        holder = block.holders[arrays.ranges(first[own], counts[own])]
+        items, by_text = _distinct_by_row(text[own].repeat(counts[own]) - start, holder, end - start)
+        yield arrays.lists(block.item_ids.take(items), by_text)
 
-def _search_shard(texts: pa.Array, shared: Broadcast) -> pa.Array:
-    block = shared.value
+
+def search_shard(texts: pa.Array, block: Block, list_items: bool) -> Iterator[pa.Array]:
+    """Yield ``(n_words, n_hit, matches, item_ids)`` for the texts, some at a time."""
     words = arrays.split_words(texts, arrays.NON_ALPHANUMERIC)
     ids, offsets = _word_ids(words, block.vocabulary)
-    found = suffix_array.longest_matches(ids, block.words, block.starts, block.min_lengths)
-    by_text = np.searchsorted(found.position, offsets)
-    item = np.searchsorted(block.offsets, found.query_position, "right") - 1
+    position, window = suffix_array.occurrences(ids, block.words, block.starts, block.lengths)
+    found = _extended(block, ids, position, window)
+    kept, new_words = _outermost(found.position, found.length)
+    start, item_start, length = (each[kept] for each in found)
+    by_text, item = np.searchsorted(start, offsets), _row_at(block.offsets, item_start)
     matches = arrays.records(
-        start=found.position - offsets[arrays.owners(by_text)],
-        length=found.length,
+        start=start - offsets[arrays.owners(by_text)],
+        length=length,
         item_id=block.item_ids.take(item),
-        item_start=found.query_position - block.offsets[item],
+        item_start=item_start - block.offsets[item],
     )
-    return arrays.records(n_words=words.counts, matches=arrays.lists(matches, by_text))
+    fields = {
+        "n_words": words.counts,
+        "n_hit": arrays.row_sums(new_words, by_text),
+        "matches": arrays.lists(matches, by_text),
+    }
+    listed = slice(None if list_items else 0)
+    windows = _distinct_by_row(_row_at(offsets, position[listed]), window[listed], len(texts))
+    for item_ids in _quoted_items(block, *windows):
+        own = {name: column[: len(item_ids)] for name, column in fields.items()}
+        fields = {name: column[len(item_ids) :] for name, column in fields.items()}
+        yield arrays.records(**own, item_ids=item_ids)
+
+
+def _search(shared: Broadcast, text: str, list_items: bool) -> Column:
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for shard in arrays.slices(texts, SHARD_BYTES):
+                yield from search_shard(shard, shared.value, list_items)
+            return_free_memory()
+
+    return computed_once(batch_udf(search, f"n_words bigint, {_HITS}, item_ids array<string>")(text))
 
 
-def _searches(benchmark: DataFrame, text: str, window: int, block_bytes: int) -> Iterator[Column]:
-    """Yield one column ``(n_words, matches)`` for each block of the benchmark; at least one."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Deal the distinct items into blocks; there is at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     items = materialize(items, "benchmark")
     size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
-    for index in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == index)
-        shared = benchmark.sparkSession.sparkContext.broadcast(_prepare(block.toArrow(), window))
-        search = partial(_search_shard, shared=shared)
-        yield sliced_udf(search, f"n_words bigint, matches {_MATCHES}", SHARD_BYTES)(text)
-
-
-def _verdict(n_words: Column, matches: Column, min_hit_percent: float) -> Column:
-    def add_new_words(so_far: Column, match: Column) -> Column:
-        end = F.greatest(match["start"] + match["length"], so_far["end"])
-        words = so_far["words"] + end - F.greatest(match["start"], so_far["end"])
-        return F.struct(words.alias("words"), end.alias("end"))
-
-    matches, zero = F.sort_array(matches), F.lit(0).cast("bigint")
-    nothing = F.struct(zero.alias("words"), zero.alias("end"))
-    n_hit = F.aggregate(matches, nothing, add_new_words)["words"]
-    return F.struct(
-        n_words.alias("n_words"),
-        n_hit.alias("n_hit"),
-        matches.alias("matches"),
-        ((n_hit > 0) & (100 * n_hit >= min_hit_percent * n_words)).alias("contaminated"),
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == index) for index in range(blocks)]
+
+
+def _share(block: DataFrame, window: int) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(prepare_block(block.toArrow(), window))
+
+
+def _merge_matches(lists: pa.Array) -> pa.Array:
+    matches, text = lists.flatten(), arrays.owners(arrays.offsets_of(lists.value_lengths()))
+    start, length = (matches.field(name).to_numpy() for name in ("start", "length"))
+    kept, new_words = _outermost(text << 32 | start, length)
+    by_text = np.searchsorted(text[kept], np.arange(len(lists) + 1))
+    return arrays.records(
+        n_hit=arrays.row_sums(new_words, by_text), matches=arrays.lists(matches.take(kept), by_text)
     )
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array(arrays.split_words(texts, arrays.NON_ALPHANUMERIC).counts)
+
+
 @releases_scratch
-def _with_matches(documents: DataFrame, searches: list[Column], text: str, name: str) -> DataFrame:
-    """Add the column ``name`` with the matches of all searches, each made in a pass of its own.
+def _in_passes(
+    documents: DataFrame, blocks: list[DataFrame], window: int, text: str, list_items: bool
+) -> DataFrame:
+    """Return ``(row, found)``, searching for one block after the other and releasing each.
 
     Matches find their rows by a digest of the text, and the copies of a frequent text are salted.
     """
-    digest = F.sha2(text, 256).alias("digest")
-    passes = [
-        materialize(documents.select(digest, F.explode(search["matches"])), "matches")
-        for search in searches
-    ]
-    found = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("col").alias(name))
+    digest, passes = F.sha2(text, 256).alias("digest"), []
+    for block in blocks:
+        shared = _share(block, window)
+        searched = documents.select(digest, _search(shared, text, list_items).alias("found"))
+        passes.append(materialize(searched.where("found.n_hit > 0"), "matches"))
+        shared.destroy()
+    merged = reduce(DataFrame.union, passes).groupBy("digest").agg(
+        *(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set(f"found.{name}")))).alias(name)
+            for name in ("matches", "item_ids")
+        )
+    )
+    hits = sliced_udf(_merge_matches, _HITS)("matches").alias("hits")
+    merged = materialize(merged.select("digest", hits, "item_ids"), "matches")
     packed = documents.select(digest, F.struct("*").alias("row"))
-    joined = lookup(packed, materialize(found, "matches"), "digest", identity=["to_json(row)"])
-    return joined.select("row.*", name)
+    found = F.struct(
+        sliced_udf(_count_words, "bigint")(F.col("row")[text]).alias("n_words"),
+        F.zeroifnull("hits.n_hit").alias("n_hit"),
+        F.coalesce("hits.matches", F.array()).alias("matches"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+    return lookup(packed, merged, "digest", ["to_json(row)"]).select("row", found.alias("found"))
+
+
+def _searched(
+    documents: DataFrame, blocks: list[DataFrame], window: int, text: str, list_items: bool
+) -> tuple[DataFrame, str]:
+    """Return the documents with one more column, the result of ``search_shard``, and its name."""
+    name = unused_name()
+    if len(blocks) == 1:
+        return documents.withColumn(name, _search(_share(*blocks, window), text, list_items)), name
+    searched = _in_passes(documents, blocks, window, text, list_items)
+    return searched.select("row.*", F.col("found").alias(name)), name
 
 
-def _judged(
-    documents: DataFrame, searches: Iterator[Column], text: str, min_hit_percent: float
-) -> tuple[DataFrame, Column, list[str]]:
-    """Return the documents with working columns, their verdict, and those columns' names."""
-    first, more = unused_name(), unused_name()
-    first_search, *other_searches = searches
-    matches = F.col(first)["matches"]
-    if other_searches:
-        documents = _with_matches(documents, other_searches, text, more)
-        matches = F.concat(matches, F.coalesce(more, F.array()))
-    rows = documents.withColumn(first, computed_once(first_search))
-    return rows, _verdict(F.col(first)["n_words"], matches, min_hit_percent), [first, more]
+def _is_contaminated(found: Column, min_hit_percent: float) -> Column:
+    return (found["n_hit"] > 0) & (100 * found["n_hit"] >= min_hit_percent * found["n_words"])
 
 
 def find_contamination(
@@ -145,20 +269,23 @@ def find_contamination(
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``matches`` and ``contaminated``, replacing same-named columns.
+    """Add ``n_words``, ``n_hit``, ``matches``, ``item_ids`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are split at ASCII punctuation and white
-    space, with A to Z lower-cased. ``matches`` lists every verbatim run of at least ``window``
-    words of an item, or of a whole shorter item, at its full length: its ``start`` in the document,
-    ``length``, ``item_id`` and ``item_start``. ``n_hit`` counts the words inside any match, and a
-    document is contaminated if there are some and they make up ``min_hit_percent`` of it.
+    space, with A to Z lower-cased. A document quotes an item if it has ``window`` of its words in a
+    row, or the whole of a shorter one. ``item_ids`` lists all these items, sorted as text.
+    ``matches`` lists the longest quotations, those within no other: each one's ``start`` in the
+    document, its ``length``, and the ``item_id`` and ``item_start`` of any item that has it.
+    ``n_hit`` counts the words inside any, and a document is contaminated if there are some and they
+    make up ``min_hit_percent`` of it.
 
-    Every row is judged, repeats included. A null text or item has no words, repeated items count
-    once, an item without an id matches under a null id, and an empty benchmark matches nothing.
+    Every row is judged, repeats included, and same-named columns are replaced. A null text or item
+    has no words, repeated items count once, and an item without an id matches but is not listed. An
+    empty benchmark matches nothing. Time and memory grow about linearly with long texts and items.
     """
-    searches = _searches(benchmark, text_column, window, block_bytes)
-    rows, verdict, working = _judged(documents, searches, text_column, min_hit_percent)
-    return with_fields(rows, verdict).drop(*working)
+    rows, name = _searched(documents, _blocks(benchmark, block_bytes), window, text_column, True)
+    verdict = _is_contaminated(F.col(name), min_hit_percent)
+    return with_fields(rows, F.col(name).withField("contaminated", verdict)).drop(name)
 
 
 def drop_contaminated(
@@ -171,6 +298,5 @@ def drop_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Keep, unchanged, the rows that ``find_contamination`` does not call contaminated."""
-    searches = _searches(benchmark, text_column, window, block_bytes)
-    rows, verdict, working = _judged(documents, searches, text_column, min_hit_percent)
-    return rows.where(~verdict["contaminated"]).drop(*working)
+    rows, name = _searched(documents, _blocks(benchmark, block_bytes), window, text_column, False)
+    return rows.where(~_is_contaminated(F.col(name), min_hit_percent)).drop(name)

@@ -95,13 +95,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of each document is quoted from the benchmark, and from which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     found = decontamination.find_contamination(read_documents(spark, data_dir), benchmark)
-    items = F.array_distinct(F.array_compact("matches.item_id"))
     return found.select(
         "doc_id",
         "n_words",
         "n_hit",
-        F.size(items).cast("bigint").alias("n_items"),
-        F.sha2(_listed(items), 256).alias("items_sha256"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
         F.nvl(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )

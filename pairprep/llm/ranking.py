@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
-from pairprep.llm.columns import SLICE_BYTES, ascii_lower, identified_texts, use_small_batches
+from pairprep.llm.columns import SLICE_BYTES, ascii_lower, identified_texts
 from pairprep.llm.range_search import PostingLists
 from pairprep.operators.joins import lookup, narrow_to
 from pairprep.operators.logs import latest
@@ -139,7 +139,6 @@ def _shards(
 def _index(texts: DataFrame, only_terms: pa.Array | None, shard_postings: int) -> DataFrame:
     """Index without a shuffle. Shards get random names, so store the result before using it."""
     ship_package(texts.sparkSession)
-    use_small_batches(texts.sparkSession)
     schema = (
         "shard string, term string, holders bigint, occurrences bigint, documents array<int>, "
         f"counts array<int>, doc_ids array<{dict(texts.dtypes)['doc_id']}>"

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
-from pairprep.llm.columns import SLICE_BYTES, unused_name, use_small_batches, with_fields
+from pairprep.llm.columns import SLICE_BYTES, unused_name, with_fields
 from pairprep.llm.suffix_tree import GROUP_SUFFIXES, shared_leaves, symbol_names
 from pairprep.operators.joins import narrow_to, without_keys
 from pairprep.storage import materialize, releases_scratch
@@ -189,7 +189,6 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("A repeat has at least one word")
     ship_package(documents.sparkSession)
-    use_small_batches(documents.sparkSession)
     key, found = [unused_name() for _ in _KEY], unused_name()
     doc_id, text = F.col(id_column), F.col(text_column)
     keyed = documents.withColumns(dict(zip(key, [doc_id, F.hash(text)])))

@@ -54,29 +54,62 @@ def _first_at_least(
     return low
 
 
-def longest_matches(
-    text: np.ndarray, queries: np.ndarray, starts: np.ndarray, min_lengths: np.ndarray
-) -> Matches:
-    """Find all places where the suffix of ``queries`` at a start matches for its minimum length.
-
-    Each suffix narrows its range of the suffix array word by word. The places that fall out of the
-    range have just reached their longest match. Matches that extend to the left are passed over,
-    since an earlier suffix reports them whole.
+def occurrences(
+    text: np.ndarray, queries: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return ``(position, number)`` wherever a suffix of ``queries`` matches for its whole length.
+
+    Each suffix narrows its range of the text's suffix array word by word. If the suffixes differ
+    within their lengths, a position is found at most once per length.
     """
     suffixes = sorted_suffixes(text)
     low, high = np.zeros_like(starts), np.full_like(starts, len(suffixes))
-    found, depth = [np.zeros((3, 0), np.int64)], 0
-    while len(starts):
-        words, wanted = text[depth:], queries[starts + depth]
-        next_low = _first_at_least(words, suffixes, low, high, wanted)
-        next_high = _first_at_least(words, suffixes, next_low, high, wanted + (wanted != GAP))
-        for first, last in ((low, next_low), (next_high, high)):
-            counts = (last - first) * (depth >= min_lengths)
-            position, start = suffixes[arrays.ranges(first, counts)], np.repeat(starts, counts)
-            is_whole = (text[position - 1] != queries[start - 1]) | (queries[start - 1] == GAP)
-            found.append(np.stack([position, start, np.full_like(start, depth)])[:, is_whole])
-        alive = next_low < next_high
-        starts, min_lengths = starts[alive], min_lengths[alive]
-        low, high, depth = next_low[alive], next_high[alive], depth + 1
-    matches = np.concatenate(found, axis=1)
-    return Matches(*matches[:, np.argsort(matches[0])])
+    live = np.arange(len(starts))
+    for depth in range(lengths.max(initial=0)):
+        live = live[(low[live] < high[live]) & (depth < lengths[live])]
+        words, wanted = text[depth:], queries[starts[live] + depth]
+        low[live] = _first_at_least(words, suffixes, low[live], high[live], wanted)
+        high[live] = _first_at_least(words, suffixes, low[live], high[live], wanted + 1)
+    return suffixes[arrays.ranges(low, high - low)], arrays.owners(arrays.offsets_of(high - low))
+
+
+def shared_with_previous(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Count the words that each sorted suffix has in common with the one before it.
+
+    A pair that also agrees on the word before it shares one less than the pair that starts there.
+    Only the others are compared, which takes n log n steps at worst (Kärkkäinen et al. 2009).
+    """
+    positions, previous = np.arange(len(text)), np.full(len(text), len(text) - 1)
+    previous[suffixes[1:]] = suffixes[:-1]
+    before = np.roll(text, 1)
+    follows = (before == before[previous]) & (before != GAP) & (text[previous] != GAP)
+    ends, live, width = positions.copy(), np.flatnonzero(~follows), 1
+    while len(live):
+        ours = ends[live, None] + np.arange(width)
+        words = text.take(ours, mode="clip")
+        same = words == text.take(ours + (previous[live] - live)[:, None], mode="clip")
+        agreed = np.logical_and.accumulate(same & (words != GAP), axis=1).sum(axis=1)
+        ends[live] += agreed
+        live, width = live[agreed == width], 2 * width
+    return (np.maximum.accumulate(ends) - positions)[suffixes]
+
+
+def longest_matches(text: np.ndarray, queries: np.ndarray) -> Matches:
+    """Return for each word of ``text`` a longest run from it on that ``queries`` has too.
+
+    In the order of all suffixes, it is shared with the nearest query suffix on one of the sides.
+    """
+    both = np.concatenate([text, queries, [GAP]])
+    suffixes = sorted_suffixes(both)
+    shared, is_query = shared_with_previous(both, suffixes), suffixes >= len(text)
+
+    def nearest(step: int) -> np.ndarray:
+        marks = is_query[::step]
+        links = np.where(marks, len(both), np.roll(shared, min(step, 0))[::step])
+        restarts = np.cumsum(marks) * 2 * len(both)
+        query = suffixes[::step][np.maximum.accumulate(np.arange(len(marks)) * marks)]
+        return np.stack([query, np.minimum.accumulate(links - restarts) + restarts])[:, ::step]
+
+    left, right = nearest(1), nearest(-1)
+    query, length = np.where(left[1] > right[1], left, right)[:, ~is_query]
+    return Matches(suffixes[~is_query], query - len(text), length)

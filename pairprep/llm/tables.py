@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairprep.llm.columns import use_small_batches
 from pairprep.sources.files import spread_small_input
 from pairprep.sources.tables import table_path
 
@@ -12,6 +13,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``documents`` for CPU-heavy work, in enough pieces to occupy all cores."""
+    """Start a CPU-heavy job on ``documents``: in small batches, and enough pieces for all cores."""
+    use_small_batches(spark)
     path = table_path(data_dir, "documents")
     return spread_small_input(spark.read.parquet(path), path)

@@ -1,12 +1,21 @@
+import time
+import tracemalloc
 from collections import Counter
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pairprep.llm.decontamination import drop_contaminated, find_contamination
-from pairprep.llm.suffix_array import sorted_suffixes
+from pairprep.llm.decontamination import (
+    drop_contaminated,
+    find_contamination,
+    prepare_block,
+    search_shard,
+)
+from pairprep.llm.suffix_array import shared_with_previous, sorted_suffixes
 from pairprep.session import small_table
 from tests.llm.samples import ODD_TEXTS, by_id, documents, plain_words, prose
 from tests.support.compare import assert_same_rows, physical_plan
@@ -35,6 +44,8 @@ def test_suffixes_come_in_order(words):
     assert sorted(suffixes) == [at for at, word in enumerate(text) if word]
     runs = [text[at : text.index(0, at)] for at in suffixes]
     assert runs == sorted(runs)
+    shared = shared_with_previous(np.array(text), np.array(suffixes, int))
+    assert shared.tolist() == [len(commonprefix(pair)) for pair in zip([[], *runs], runs)]
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200], ids=["one block", "several blocks"])
@@ -50,7 +61,12 @@ def test_matches_equal_those_of_comparing_all_places(spark, block_bytes):
     assert len(found) == rows.count() == len(texts)
     for doc_id, words in enumerate(map(plain_words, texts)):
         expected, row = sorted(maximal_matches(words, items, 5)), found[doc_id]
-        assert [tuple(match.values()) for match in row["matches"]] == expected
+        spans = {(start, start + length) for start, length, *_ in expected}
+        outermost = [(a, b) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]
+        matches = [tuple(match.values()) for match in row["matches"]]
+        assert [(start, start + length) for start, length, *_ in matches] == sorted(outermost)
+        assert set(matches) <= set(expected)
+        assert row["item_ids"] == sorted({item_id for _, _, item_id, _ in expected})
         hit = {at for start, length, *_ in expected for at in range(start, start + length)}
         assert (row["n_words"], row["n_hit"]) == (len(words), len(hit))
 
@@ -82,4 +98,32 @@ def test_copies_of_one_text_are_spread_when_the_benchmark_has_several_blocks(spa
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     found = find_contamination(documents(spark, ["a b", None]), benchmark(spark, []))
-    assert_same_rows(found.drop("text"), [(0, 2, 0, [], False), (1, 0, 0, [], False)])
+    assert_same_rows(found.drop("text"), [(0, 2, 0, [], [], False), (1, 0, 0, [], [], False)])
+
+
+def block_of(items):
+    return prepare_block(pa.table({"item_id": list(map(str, range(len(items)))), "text": items}), 13)
+
+
+def test_instructions_that_all_items_share_need_little_memory():
+    preamble = prose(15, "preamble", "de")
+    block = block_of([f"{preamble} {number} {prose(10, number, 'fr')}" for number in range(10_000)])
+    texts = pa.array([f"{prose(130, seed % 50)} {preamble} {prose(130, -1)}" for seed in range(2_000)])
+    tracemalloc.start()
+    counts = Counter()
+    for part in search_shard(texts, block, list_items=True):
+        assert part.nbytes < 8 << 20
+        lists = (part.field(name).value_lengths().to_pylist() for name in ("matches", "item_ids"))
+        counts.update(zip(part.field("n_hit").to_pylist(), *lists))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts == {(15, 1, 10_000): 2_000} and peak < 100 << 20
+
+
+@pytest.mark.parametrize("distinct_words", [1, 100_000])
+def test_a_very_long_item_takes_no_quadratic_time(distinct_words):
+    item = " ".join(f"w{number % distinct_words}" for number in range(100_000))
+    started = time.process_time()
+    ((found,),) = search_shard(pa.array([f"before {item} after"]), block_of([item]), True)
+    assert time.process_time() - started < 10
+    assert [tuple(each.values()) for each in found["matches"].as_py()] == [(1, 100_000, "0", 0)]

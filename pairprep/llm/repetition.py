@@ -22,7 +22,9 @@ class QualityRules:
     The two base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in
     repeated runs of three. ``max_ngram_coverage`` maps a run length to the greatest share of word
     characters inside repeated runs of that length, first occurrences included.
-    ``max_line_coverage`` is that share for lines that repeat an earlier one.
+    ``max_surplus_coverage`` limits that share without the first occurrences. It is much tighter, so
+    a phrase that is said many times fails it, whereas a passage that is quoted twice does not.
+    ``max_line_coverage`` is the share for lines that repeat an earlier one.
     """
 
     min_words: int = 50
@@ -30,13 +32,24 @@ class QualityRules:
     max_ngram_coverage: Mapping[int, float] = field(
         default_factory=lambda: {3: 0.7, 5: 0.65, 7: 0.6, 10: 0.55}
     )
+    max_surplus_coverage: Mapping[int, float] = field(
+        default_factory=lambda: {3: 0.3, 5: 0.28, 7: 0.26, 10: 0.25}
+    )
     max_line_coverage: float = 0.3
     max_symbols_per_word: float = 0.1
 
+    @property
+    def run_limits(self) -> dict[tuple[str, int], float]:
+        kinds = {"ngram": self.max_ngram_coverage, "surplus": self.max_surplus_coverage}
+        return {(kind, n): limit for kind, limits in kinds.items() for n, limit in limits.items()}
+
 
-def _repeated_runs(words: arrays.Words, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+def _repeated_runs(
+    words: arrays.Words, lengths: Sequence[int]
+) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
     """Yield, for each length, where the runs of words start that their text has twice or more.
 
+    Under ``ngram`` are all these places, and under ``surplus`` those after a run's first.
     Each hash starts from its text's number and rolls on by one word per step. A run can only
     repeat if its beginning does, so each step counts just the survivors of the step before.
     """
@@ -49,9 +62,11 @@ def _repeated_runs(words: arrays.Words, lengths: Sequence[int]) -> Iterator[tupl
         hashes = hashes[fits] * arrays.GOLDEN + word_hashes[starts + length - 1]
         codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
         repeated = np.bincount(codes)[codes] > 1
-        starts, hashes = starts[repeated], hashes[repeated]
         if length in lengths:
-            yield length, starts
+            # Codes are given out in the order of first occurrences.
+            is_first = arrays.run_starts(np.maximum.accumulate(codes))
+            yield length, {"ngram": starts[repeated], "surplus": starts[~is_first]}
+        starts, hashes = starts[repeated], hashes[repeated]
 
 
 def _covered(
@@ -86,8 +101,9 @@ def _measure(texts: pa.Array, rules: QualityRules) -> pa.Array:
     words = arrays.split_words(texts, arrays.BLANKS, lower=False)
     characters_before = arrays.offsets_of(pc.utf8_length(words.values).to_numpy())
     n_words, word_chars = words.counts, np.diff(characters_before[words.offsets])
-    runs = dict(_repeated_runs(words, [3, *rules.max_ngram_coverage]))
-    n_repeat_words = _covered(runs[3], 3, np.arange(len(characters_before)), words.offsets)
+    runs = dict(_repeated_runs(words, [3, *(length for _, length in rules.run_limits)]))
+    words_before = np.arange(len(characters_before))
+    n_repeat_words = _covered(runs[3]["ngram"], 3, words_before, words.offsets)
     n_dup_lines, line_characters = _repeated_lines(texts)
     n_symbols, divisor = _count_symbols(texts), np.maximum(word_chars, 1)
 
@@ -96,9 +112,9 @@ def _measure(texts: pa.Array, rules: QualityRules) -> pa.Array:
     coverages = {"line_coverage": line_characters / divisor}
     kept = ~base_failed & (coverages["line_coverage"] <= rules.max_line_coverage)
     kept &= n_symbols <= rules.max_symbols_per_word * n_words
-    for length, limit in rules.max_ngram_coverage.items():
-        coverage = _covered(runs[length], length, characters_before, words.offsets) / divisor
-        coverages[f"ngram_coverage_{length}"] = coverage
+    for (kind, length), limit in rules.run_limits.items():
+        coverage = _covered(runs[length][kind], length, characters_before, words.offsets) / divisor
+        coverages[f"{kind}_coverage_{length}"] = coverage
         kept &= coverage <= limit
     return arrays.records(
         n_words=n_words,
@@ -116,14 +132,15 @@ def quality(text: Column | str, rules: QualityRules = QualityRules()) -> Column:
     """Measure and judge a whole text. Words are split at white space and keep their case.
 
     The struct has ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``, ``line_coverage`` and one
-    ``ngram_coverage_<n>`` per run length. A null or blank text measures zero throughout. A value
-    that equals its limit passes.
+    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``, ``line_coverage``, and
+    ``ngram_coverage_<n>`` and ``surplus_coverage_<n>`` per run length. A null or blank text measures
+    zero throughout. A value that equals its limit passes. A text of any length is measured at once,
+    with about 20 bytes of memory for each of its own. An empty table stays empty.
     """
     fields = [
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint",
         "n_repeat_words bigint, base_failed boolean, kept boolean, line_coverage double",
-        *(f"ngram_coverage_{length} double" for length in rules.max_ngram_coverage),
+        *(f"{kind}_coverage_{length} double" for kind, length in rules.run_limits),
     ]
     return sliced_udf(partial(_measure, rules=rules), ", ".join(fields))(text)
 

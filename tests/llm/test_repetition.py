@@ -16,6 +16,13 @@ def in_repeated_runs(words, length):
     return [words[place] for place in places]
 
 
+def in_runs_seen_before(words, length):
+    first = {}
+    runs = (tuple(words[at : at + length]) for at in range(len(words) - length + 1))
+    later = [at for at, run in enumerate(runs) if first.setdefault(run, at) < at]
+    return [words[place] for place in {at + step for at in later for step in range(length)}]
+
+
 def brute_force(text):
     words, lines = blank_words(text, lower=False), (text or "").split("\n")
     again = [line for at, line in enumerate(lines) if blank_words(line) and line in lines[:at]]
@@ -32,6 +39,7 @@ def brute_force(text):
         "base_failed": len(words) < 50 or 2 * len(in_repeated_runs(words, 3)) > len(words),
         "line_coverage": share(blank_words(" ".join(again))),
         **{f"ngram_coverage_{n}": share(in_repeated_runs(words, n)) for n in (3, 5, 7, 10)},
+        **{f"surplus_coverage_{n}": share(in_runs_seen_before(words, n)) for n in (3, 5, 7, 10)},
     }
 
 
@@ -66,3 +74,14 @@ def test_each_rule_rejects_its_kind_of_text_and_leaves_prose_alone(spark):
 def test_measuring_enters_python_once_and_passes_an_empty_table(spark):
     assert physical_plan(measure_quality(documents(spark, ["a"]))).count("EvalPython") == 1
     assert measure_quality(documents(spark, [])).isEmpty()
+
+
+def test_a_phrase_said_often_fails_where_a_passage_quoted_twice_passes(spark):
+    def words(name, count):
+        return " ".join(f"{name}{number:03}" for number in range(count))
+
+    often = " ".join(f"{words('aa', 10)} {words(f'{n:02}', 11)}" for n in range(24))
+    twice = " ".join(f"{words('aa', 120)} {words(f'{n:02}', 132)}" for n in range(2))
+    rejected, kept = apply(spark, quality, [often, twice])
+    assert rejected["ngram_coverage_10"] == kept["ngram_coverage_10"] == pytest.approx(10 / 21)
+    assert kept["kept"] and not rejected["kept"] and not rejected["base_failed"]

@@ -8,12 +8,13 @@
    of its first tokens. There a trie finds the similar sets; see ``prefix_tree``.
 5. The links are closed into components.
 
-No step drops a link: a group that is too large for one task is cut into tiles that cover all its
-pairs, except those that are known to be connected already.
+No step drops a link. A group that is too large for one task is split by its sets' next tokens, as
+the trie would split it. What stays large is cut into tiles that cover all its pairs, except those
+that are known to be connected already.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +35,10 @@ THRESHOLD = 0.8
 BLOCK_SETS = 256
 # In a block, a set counts once for every so many of its tokens.
 _TOKENS_PER_SET = 2_048
+# Where blocks are paired up, they are filled by size instead, up to this many times the sets.
+_SMALL_SETS_PER_SET = 4
+_MAX_SPLITS = 12
+_TOKEN = ("holders", "token", "weight")
 # How many more shingles are screened than a set may have to itself and still link.
 _SCREEN_MARGIN = 1.4
 
@@ -171,11 +176,12 @@ def _ordered_sets(tokens: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("group", F.when(opens_group, group))
         .groupBy("doc_id", "size")
         .agg(
-            F.sort_array(F.collect_list(F.struct("holders", "token", "weight"))).alias("tokens"),
+            F.sort_array(F.collect_list(F.struct(*_TOKEN, "anchor"))).alias("tokens"),
             F.collect_list("group").alias("groups"),
         )
         .where("size(groups) > 0")
-        .withColumn("load", F.ceil(F.size("tokens") / _TOKENS_PER_SET))
+        .withColumn("bulk", F.greatest(F.size("tokens"), F.lit(_TOKENS_PER_SET // _SMALL_SETS_PER_SET)))
+        .withColumn("load", F.ceil(F.col("bulk") / _TOKENS_PER_SET))
     )
     return materialize(sets, "ordered-sets")
 
@@ -186,7 +192,7 @@ def _group_members(sets: DataFrame, block_sets: int) -> DataFrame:
     Every member probes the group's trie, but only those that can be the smaller set of a pair are
     ``stored`` in it.
     """
-    members = sets.select("doc_id", "size", "load", F.inline("groups"))
+    members = sets.select("doc_id", "size", "load", "bulk", F.inline("groups"))
     members = members.withColumn("stored", F.expr("size <= max_partner"))
     groups = members.groupBy("anchor").agg(
         F.ceil(F.sum("load") / block_sets).alias("blocks"),
@@ -223,7 +229,7 @@ def _open_sides(members: DataFrame, components: DataFrame) -> DataFrame:
         label != main, false, true) AS (strays_probe, in_trie, wanted)"""
     sides = lookup(labelled, main, "anchor", ["doc_id"]).selectExpr("*", roles).where("wanted")
     grid = F.xxhash64("anchor", "strays_probe").alias("grid")
-    kept = ["in_trie", "doc_id", "label", "load", "size", "max_partner"]
+    kept = ["anchor", "in_trie", "doc_id", "label", "bulk", "size", "max_partner"]
     return materialize(sides.select(grid, *kept), "open-sides")
 
 
@@ -237,17 +243,94 @@ def _within_reach(sides: DataFrame) -> DataFrame:
     )
     own_sides = sides.withColumn("side", F.xxhash64("grid", "in_trie"))
     facing = lookup(own_sides, other_sides, "side", ["doc_id"], "inner")
-    return materialize(facing.where("smallest <= max_partner AND size <= largest_wanted"), "sides")
+    suited = facing.where("smallest <= max_partner AND size <= largest_wanted")
+    return materialize(suited.select(sides.columns), "sides")
+
+
+def _grids(sides: DataFrame, block_sets: int, *carried: str) -> DataFrame:
+    """Return the blocks on each side of the grids that have both, and the ``cost`` of their tiles."""
+    bulks = [F.sum(F.when(F.col("in_trie") == side, F.col("bulk"))) for side in (True, False)]
+    tries, probes = (F.ceil(bulk / (block_sets * _TOKENS_PER_SET)) for bulk in bulks)
+    measures = {
+        "tries": tries,
+        "probes": probes,
+        "cost": bulks[0] * probes + bulks[1] * tries,
+        "members": F.count("*"),
+    }
+    named = (value.alias(name) for name, value in measures.items())
+    return sides.groupBy("grid", *carried).agg(*named).dropna()
+
+
+def _next_tokens(sides: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Move each set one level down the tree: into a grid per token that it may share next.
+
+    A grid stands for the pairs whose first common tokens are its path. ``passed`` counts a set's
+    tokens up to there, and ``overlap`` is the path's weight. The null token ends a path, for pairs
+    that share nothing more. A token is out of reach if too little of the set is left from it on.
+    """
+    part, whole = threshold.as_integer_ratio()
+    backwards = Window.partitionBy("doc_id").orderBy(F.desc("place"))
+    tokens = (
+        narrow_to(sets, sides.select("doc_id").distinct(), ["doc_id"])
+        .selectExpr("doc_id", "posexplode(array_append(tokens, NULL)) AS (place, next)")
+        .withColumn("rest", F.zeroifnull(F.sum("next.weight").over(backwards)))
+    )
+    return (
+        sides.join(tokens, "doc_id")
+        .where("place >= passed AND (passed > 0 OR next.anchor = anchor)")
+        .withColumn("max_partner", F.expr(f"(overlap + rest) * {whole + part} div {part} - size"))
+        .where(_at_least(F.expr("overlap + rest"), threshold, F.col("size")))
+        .where("NOT in_trie OR size <= max_partner")
+        .withColumns(
+            {
+                "parent": F.col("grid"),
+                "grid": F.xxhash64("grid", "overlap", "next.token"),
+                "passed": F.expr("if(next IS NULL, NULL, place + 1)"),
+                "overlap": F.expr("overlap + next.weight"),
+            }
+        )
+        .select("parent", *sides.columns)
+    )
+
+
+def _split_large_grids(
+    sides: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int
+) -> DataFrame:
+    """Replace grids of many blocks by those one level down, for as long as that makes fewer tiles.
+
+    A very large grid is also split at a loss if its parts are much smaller, since each level makes
+    fewer copies of a set than the one before. Only narrow rows move; token lists are not copied.
+    """
+
+    def of_grids(rows: DataFrame, grids: DataFrame, key: str = "grid") -> DataFrame:
+        counts = grids.select("grid", "members")
+        return lookup(rows, counts.select("grid").toDF(key), key, ["doc_id"], "inner", key_counts=counts)
+
+    waiting = sides.selectExpr("*", "0 AS passed", "0L AS overlap")
+    settled, grids = [], _grids(waiting, block_sets)
+    for _ in range(_MAX_SPLITS):
+        large = materialize(grids.where("least(tries, probes) > 1"), "large-grids")
+        if large.isEmpty():
+            break
+        parts = materialize(_next_tokens(of_grids(waiting, large), sets, threshold), "split-sides")
+        marked = parts.withColumn("goes_on", F.isnotnull("passed"))
+        part_grids = materialize(_grids(marked, block_sets, "parent", "goes_on"), "split-grids")
+        outcomes = part_grids.groupBy(F.col("parent").alias("grid")).agg(
+            F.sum("cost").alias("split_cost"), F.max("members").alias("largest")
+        )
+        slack = "if(2 * largest <= members, greatest(log2(least(tries, probes)) / 2, 1), 1)"
+        split = large.join(outcomes, "grid", "left").where(f"nvl(split_cost, 0) <= cost * {slack}")
+        split = materialize(split.select("grid", "members"), "chosen-grids")
+        settled.append(without_keys(waiting, split, ["grid"]))
+        waiting = of_grids(parts, split, "parent").drop("parent")
+        grids = part_grids.where("goes_on").join(split.selectExpr("grid AS parent"), "parent")
+    return reduce(DataFrame.unionByName, settled, waiting)
 
 
 def _tiles_across_blocks(sides: DataFrame, block_sets: int) -> DataFrame:
     """Cut both sides of each grid into blocks, and pair the blocks up as tiles."""
-    grids = sides.groupBy("grid").agg(
-        F.expr(f"ceil(sum(load) FILTER (WHERE in_trie) / {block_sets}) AS tries"),
-        F.expr(f"ceil(sum(load) FILTER (WHERE NOT in_trie) / {block_sets}) AS probes"),
-    )
     return (
-        lookup(sides, grids.dropna(), "grid", ["doc_id"], "inner")
+        lookup(sides, _grids(sides, block_sets), "grid", ["doc_id"], "inner")
         .withColumn("own", F.expr("pmod(xxhash64(doc_id), if(in_trie, tries, probes))"))
         .withColumn("other", F.expr("explode(sequence(0L, if(in_trie, probes, tries) - 1))"))
         .selectExpr(
@@ -279,7 +362,7 @@ def _components(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFr
     sides = _within_reach(_open_sides(in_large_groups, components))
     if sides.isEmpty():
         return components
-    tiles = _tiles_across_blocks(sides, block_sets)
+    tiles = _tiles_across_blocks(_split_large_grids(sides, sets, threshold, block_sets), block_sets)
     return connected_components(components.union(_links(tiles, sets, threshold)))
 
 
@@ -314,7 +397,8 @@ def similarity_components(
     hashes. ``block_sets`` bounds the work of one task and does not affect the result.
 
     A null or blank text has no shingles and links with nothing. Rows without an id are ignored.
-    Rows that share an id are one document (see ``identified_texts``).
+    Rows that share an id are one document (see ``identified_texts``). Other columns are ignored,
+    and an empty table gives an empty one.
     """
     texts = identified_texts(documents, id_column, text_column)
     return _classify(texts, shingle_words, threshold, block_sets).drop("rows")

@@ -19,7 +19,7 @@ class _Sets:
 
     def __init__(self, tile: pa.Table):
         tokens = tile["tokens"].combine_chunks()
-        holders, token, weight = (each.to_numpy() for each in tokens.flatten().flatten())
+        holders, token, weight = (each.to_numpy() for each in tokens.flatten().flatten()[:3])
         self._offsets = arrays.offsets_of(tokens.value_lengths().to_numpy())
         owner = arrays.owners(self._offsets)
 

@@ -137,3 +137,29 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_components(spark):
     assert similarity_components(documents(spark, [])).isEmpty()
+
+
+def slot_pages(count):
+    """Make up pages of one template whose 30 slots take one of four values, and near copies."""
+    draw, fixed = random.Random(0), [f"a{slot} b{slot} c{slot} d{slot} e{slot}" for slot in range(30)]
+    pages = [draw.choices("wxyz", k=30) for _ in range(count)]
+    for page in pages[: count // 8]:
+        page[:] = draw.choice(pages)
+        for slot in draw.sample(range(30), draw.randint(2, 6)):
+            page[slot] = draw.choice("wxyz")
+    return [" ".join(map(" ".join, zip(fixed, page))) for page in pages]
+
+
+def test_large_groups_are_split_by_their_next_tokens_and_lose_no_link(spark, monkeypatch):
+    def counting_split(sides, *others, split=jaccard._split_large_grids):
+        parts = split(sides, *others)
+        tile_rows.extend(jaccard._tiles_across_blocks(each, 3).count() for each in (sides, parts))
+        return parts
+
+    tile_rows, texts = [], slot_pages(700)
+    monkeypatch.setattr(jaccard, "_split_large_grids", counting_split)
+    found = similarity_components(documents(spark, texts), 4, 0.85, block_sets=3)
+    expected = brute_force(texts, 4, 0.85)
+    assert_same_rows(found, expected)
+    assert sum(doc_id != root for doc_id, _, root in expected) > 30
+    assert tile_rows[1] < tile_rows[0] / 2

@@ -213,7 +213,10 @@ class Tokenizer:
 def encode_documents(
     documents: DataFrame, tokenizer: Tokenizer, *, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``ids`` to every row, repeats included, replacing a column of that name."""
+    """Add ``ids`` to every row, repeats included, replacing a column of that name.
+
+    An empty table stays empty.
+    """
     return documents.withColumn("ids", computed_once(tokenizer.encode(text_column)))
 
 

@@ -65,6 +65,7 @@ def assign_shards(
     Rows are numbered in the order of ``key``, nulls first, so the result does not depend on how
     they are stored. Rows that tie are ordered by a hash of their content, and repeats each get
     their own slot. The shards' sizes differ by at most one, and slots count from 0 without gaps.
+    An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("Expected at least one shard")

@@ -83,3 +83,17 @@ def test_preferences(run, tmp_path):
     pq.write_table(pa.table(sides), tmp_path / "pairs")
     run("format-preferences --input @pairs --output @formatted")
     assert pq.read_table(tmp_path / "formatted")["status"].to_pylist() == ["ok"]
+
+
+def test_cutting_repeats_searching_and_grouping_spellings(run, tmp_path):
+    texts = ["all rights are reserved " + "database " * 3, "all rights are reserved databse"]
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "raw")
+    pq.write_table(pa.table({"query_id": [7], "text": ["Reserved database"]}), tmp_path / "asked")
+    run(
+        "cut-repeats --input @raw --min-words 4 --output @cut",
+        "index --input @cut --index @index",
+        "search --input @asked --index @index --output @found",
+        "group-spellings --input @cut --min-count 1 --ratio 3 --output @words",
+    )
+    assert pq.read_table(tmp_path / "found")["doc_id"].to_pylist() == [1]
+    assert pq.read_table(tmp_path / "words")["root"].to_pylist() == ["database"] * 2

@@ -6,7 +6,7 @@ import corpus_pipeline
 from pairprep import storage
 from pairprep.functions.vocabulary import installed_definition
 from pairprep.session import small_table
-from tests.llm.samples import SYLLABLES, edited, prose
+from tests.llm.samples import ODD_TEXTS, SYLLABLES, edited, prose
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -55,3 +55,13 @@ def test_the_whole_pipeline_encodes_distinct_documents(spark, corpus):
     assert len({texts[row[0]] for row in rows}) == len(rows) >= len(texts) / 2
     for doc_id, ids, n_tokens, round_trip in rows:
         assert ids == library.encode(texts[doc_id]).ids and n_tokens == len(ids) and round_trip
+
+
+def test_the_last_stage_encodes_nulls_repeats_and_long_texts(spark, tmp_path):
+    library = tokenizers.Tokenizer.from_buffer(installed_definition())
+    rows = [(number % 3 or None, text, "clash") for number, text in enumerate(ODD_TEXTS)] * 2
+    table = small_table(spark, rows, "doc_id bigint, text string, ids string")
+    encoded = [(doc_id, library.encode(text or "").ids) for doc_id, text, _ in rows]
+    _, stage = corpus_pipeline.STAGES[-1]
+    expected = [(doc_id, ids, len(ids), True) for doc_id, ids in encoded]
+    assert_same_rows(stage(spark, table, str(tmp_path)), expected)

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,29 @@ def test_the_trees_judge_held_out_urls_but_rules_come_first(spark):
     assert_same_rows(
         overruled.where("host LIKE '%.biz'").select("verdict").distinct(), [("allow",)]
     )
+
+
+def test_verdicts_equal_a_plain_walk_of_the_saved_trees(spark, tmp_path):
+    def leaf_value(tree, features, node=0):
+        found = nodes[tree, node]
+        if found["leftChild"] < 0:
+            return found["prediction"]
+        split = found["split"]
+        goes_left = features[split["featureIndex"]] <= split["leftCategoriesOrThreshold"][0]
+        return leaf_value(tree, features, found["leftChild" if goes_left else "rightChild"])
+
+    numbered = enumerate(labelled_urls(400, seed=0))
+    noisy = [(url, blocked != (number % 7 == 0)) for number, (url, blocked) in numbered]
+    model = urls.fit_url_model(small_table(spark, noisy, LABELLED), trees=3)
+    model.save(spark, str(tmp_path))
+    saved = pq.read_table(tmp_path / "trees" / "data").to_pylist()
+    nodes = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
+    pages = small_table(spark, list(labelled_urls(200, seed=2)), LABELLED)
+    described = urls._with_features(pages, urls._parts("url"), *model[1:], "features")
+    expected = []
+    for row in described.collect():
+        margin = sum(weight * leaf_value(n, row.features) for n, weight in enumerate([1, 0.3, 0.3]))
+        chance = 1 / (1 + math.exp(-2 * margin))
+        expected.append((row.url, chance, "block" if chance > 0.5 else "allow"))
+    judged = urls.judge_urls(pages, [], model)
+    assert_same_rows(judged.select("url", "block_probability", "verdict"), expected)

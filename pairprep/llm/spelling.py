@@ -28,7 +28,7 @@ SHARD_CHARACTERS = 1 << 19
 
 
 def words_of(text: Column, min_length: int = 1, letters: str = LETTERS) -> Column:
-    """List a text's runs of at least so many ``letters``, with A to Z lower-cased; null has none."""
+    """List a text's runs of at least so many ``letters``, with A to Z lower-cased."""
     return F.regexp_extract_all(ascii_lower(text), F.lit(f"[{letters}]{{{min_length},}}+"), 0)
 
 
@@ -122,7 +122,7 @@ def _with_forms(vocabulary: DataFrame, ratio: float, shard_characters: int) -> D
 
 @releases_scratch
 def _roots(forms: DataFrame) -> DataFrame:
-    """Return ``(form, root)`` for the forms that have a form. Each round doubles the steps taken."""
+    """Return ``(form, root)`` for the forms that have a form. Each round doubles the stride."""
     links = forms.where("form IS NOT NULL")
     inner = links.selectExpr("word AS form", "form AS root").join(links, "form", "left_semi")
     reached = materialize(inner, "roots")
@@ -161,9 +161,10 @@ def group_variants(
     counts = words.where(F.length("word") >= max(min_length, 1)).groupBy("word").count()
     vocabulary = materialize(counts.toDF("word", "n").where(F.col("n") >= min_count), "vocabulary")
     forms = _with_forms(vocabulary, ratio, shard_characters)
-    root = F.coalesce("root", "form", "word").alias("root")
-    return forms.join(_roots(forms), "form", "left").select(
-        "word", "form", root, "n", "n_near", "form_n"
+    # Most words have no form, and null keys would all meet in one task.
+    stepped = forms.withColumn("next", F.nvl("form", "word"))
+    return stepped.join(_roots(forms).toDF("next", "root"), "next", "left").select(
+        "word", "form", F.nvl("root", "next").alias("root"), "n", "n_near", "form_n"
     )
 
 

@@ -67,7 +67,7 @@ def _word_ids(words: arrays.Words, vocabulary: pa.Array) -> tuple[np.ndarray, np
     return np.insert(ids, words.offsets[1:], GAP), offsets
 
 
-def _distinct_by_row(row: np.ndarray, value: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_by_row(row: np.ndarray, value: np.ndarray, rows: int) -> tuple[np.ndarray, ...]:
     """Return each row's distinct values in ascending order, with offsets."""
     keys = np.sort(row << 32 | value)
     keys = keys[arrays.run_starts(keys)]
@@ -119,7 +119,8 @@ def _extended(block: Block, ids: np.ndarray, position: np.ndarray, window: np.nd
     for depth in range(block.window):
         quoted[position[whole] + depth] = True
     is_quoted_word = np.bincount(ids[quoted], minlength=len(block.vocabulary) + 1) > 0
-    ours, theirs = (_long_runs(each, block.window) for each in (quoted, is_quoted_word[block.words]))
+    ours = _long_runs(quoted, block.window)
+    theirs = _long_runs(is_quoted_word[block.words], block.window)
     longest = suffix_array.longest_matches(ids[ours], block.words[theirs])
     at = np.zeros(len(ids), np.int64)
     at[ours[longest.position]] = np.arange(len(longest.position))
@@ -143,7 +144,8 @@ def _quoted_items(block: Block, windows: np.ndarray, offsets: np.ndarray) -> Ite
     for start, end in pairwise([0, *np.flatnonzero(np.diff(turn)) + 1, len(turn)]):
         own = slice(offsets[start], offsets[end])
         holder = block.holders[arrays.ranges(first[own], counts[own])]
-        items, by_text = _distinct_by_row(text[own].repeat(counts[own]) - start, holder, end - start)
+        quoter = text[own].repeat(counts[own]) - start
+        items, by_text = _distinct_by_row(quoter, holder, end - start)
         yield arrays.lists(block.item_ids.take(items), by_text)
 
 
@@ -182,7 +184,8 @@ def _search(shared: Broadcast, text: str, list_items: bool) -> Column:
                 yield from search_shard(shard, shared.value, list_items)
             return_free_memory()
 
-    return computed_once(batch_udf(search, f"n_words bigint, {_HITS}, item_ids array<string>")(text))
+    fields = f"n_words bigint, {_HITS}, item_ids array<string>"
+    return computed_once(batch_udf(search, fields)(text))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:

@@ -63,7 +63,7 @@ class _Transform:
 
 
 class _Patterns(NamedTuple):
-    """Partial matches: their search, the place of their next symbol in the text, and their ranks."""
+    """Partial matches: their search, where their next symbol is in the text, and their ranks."""
 
     search: np.ndarray
     at: np.ndarray
@@ -92,7 +92,8 @@ class WordIndex:
     def _exact_half(self, at: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
         """Match from ``at`` out to the delimiter; return the ranks for growing the other way."""
         mirror_low, size = np.zeros((2, len(at)), np.int64)
-        live = _Patterns(np.arange(len(at)), at, np.zeros_like(at), np.full_like(at, len(self._text)))
+        every_rank = np.zeros_like(at), np.full_like(at, len(self._text))
+        live = _Patterns(np.arange(len(at)), at, *every_rank)
         while len(live.search):
             symbol = self._text[live.at]
             low, high, smaller = self._towards[step].extend(live.low, live.high, symbol)
@@ -127,7 +128,9 @@ class WordIndex:
             _Patterns(search, at, low, high).where(inserts & (first <= place) & (place < end)),
         )
 
-    def _scheme(self, word: np.ndarray, first: np.ndarray, end: np.ndarray, step: int) -> np.ndarray:
+    def _scheme(
+        self, word: np.ndarray, first: np.ndarray, end: np.ndarray, step: int
+    ) -> np.ndarray:
         """Match one half exactly, then turn and cross the other in the direction ``step``."""
         start = self._starts[word]
         at = start + self._lengths[word] // 2 - (step == LEFT)

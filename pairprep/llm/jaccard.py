@@ -35,8 +35,8 @@ THRESHOLD = 0.8
 BLOCK_SETS = 256
 # In a block, a set counts once for every so many of its tokens.
 _TOKENS_PER_SET = 2_048
-# Where blocks are paired up, they are filled by size instead, up to this many times the sets.
-_SMALL_SETS_PER_SET = 4
+# Blocks that are paired up are filled by tokens instead, and a set counts for at least so many.
+_LEAST_BULK = 512
 _MAX_SPLITS = 12
 _TOKEN = ("holders", "token", "weight")
 # How many more shingles are screened than a set may have to itself and still link.
@@ -180,7 +180,7 @@ def _ordered_sets(tokens: DataFrame, threshold: Fraction) -> DataFrame:
             F.collect_list("group").alias("groups"),
         )
         .where("size(groups) > 0")
-        .withColumn("bulk", F.greatest(F.size("tokens"), F.lit(_TOKENS_PER_SET // _SMALL_SETS_PER_SET)))
+        .withColumn("bulk", F.greatest(F.size("tokens"), F.lit(_LEAST_BULK)))
         .withColumn("load", F.ceil(F.col("bulk") / _TOKENS_PER_SET))
     )
     return materialize(sets, "ordered-sets")
@@ -248,7 +248,7 @@ def _within_reach(sides: DataFrame) -> DataFrame:
 
 
 def _grids(sides: DataFrame, block_sets: int, *carried: str) -> DataFrame:
-    """Return the blocks on each side of the grids that have both, and the ``cost`` of their tiles."""
+    """Return the blocks on each side of the grids that have both, and their tiles' ``cost``."""
     bulks = [F.sum(F.when(F.col("in_trie") == side, F.col("bulk"))) for side in (True, False)]
     tries, probes = (F.ceil(bulk / (block_sets * _TOKENS_PER_SET)) for bulk in bulks)
     measures = {
@@ -303,8 +303,8 @@ def _split_large_grids(
     """
 
     def of_grids(rows: DataFrame, grids: DataFrame, key: str = "grid") -> DataFrame:
-        counts = grids.select("grid", "members")
-        return lookup(rows, counts.select("grid").toDF(key), key, ["doc_id"], "inner", key_counts=counts)
+        keys, counts = grids.select("grid").toDF(key), grids.select("grid", "members")
+        return lookup(rows, keys, key, ["doc_id"], "inner", key_counts=counts)
 
     waiting = sides.selectExpr("*", "0 AS passed", "0L AS overlap")
     settled, grids = [], _grids(waiting, block_sets)

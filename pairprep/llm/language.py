@@ -116,7 +116,7 @@ def _packed_presence(texts: pa.Array, spectrum: Spectrum) -> pa.Array:
 
 
 def _landmarks(sample: DataFrame, per_language: int, spectrum: Spectrum) -> np.ndarray:
-    """Return presence vectors, eight n-grams to a byte, of a window of each language's first texts."""
+    """Return the presence bits of the middle windows of the first texts of each language."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     pack = sliced_udf(partial(_packed_presence, spectrum=spectrum), "binary")
     chosen = sample.withColumn("rank", rank).where(F.col("rank") <= per_language)

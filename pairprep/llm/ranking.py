@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,7 +44,7 @@ _POSTINGS_PER_SALT = 1 << 22
 class Bm25:
     """The parameters ``k1`` in tenths and ``b`` in percent (Robertson and Zaragoza 2009).
 
-    Among ``N`` documents, a term that ``df`` hold weighs ``floor(1000 * ln((N + 1) / (df + 0.5)))``.
+    A term in ``df`` of ``N`` documents weighs ``floor(1000 * ln((N + 1) / (df + 0.5)))``.
     A score sums weight times impact over the query's terms, repeats included.
     """
 
@@ -182,8 +181,8 @@ def _search_shard(lists: pa.Table, count: int, bm25: Bm25, totals: tuple[int, in
     term = pc.list_parent_indices(lists["askers"]).to_numpy()[order]
     weight = lists["weight"].to_numpy()[term] * askers.field("repeats").to_numpy()[order]
     turn = (np.cumsum(np.bincount(query, sizes[term])) // _POSTINGS_PER_SEARCH)[query]
-    cuts = [0, *(np.flatnonzero(np.diff(turn)) + 1), len(query)]
-    found = (postings.search(query[a:b], term[a:b], weight[a:b], count)[0] for a, b in pairwise(cuts))
+    turns = np.split(np.stack([query, term, weight]), np.flatnonzero(np.diff(turn)) + 1, axis=1)
+    found = (postings.search(*asked, count)[0] for asked in turns)
     query, document, score = map(np.concatenate, zip(*found))
     return pa.table(
         {"query": queries.dictionary.take(query), "doc_id": doc_ids.take(document), "score": score}

@@ -133,9 +133,9 @@ def quality(text: Column | str, rules: QualityRules = QualityRules()) -> Column:
 
     The struct has ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``, ``line_coverage``, and
-    ``ngram_coverage_<n>`` and ``surplus_coverage_<n>`` per run length. A null or blank text measures
-    zero throughout. A value that equals its limit passes. A text of any length is measured at once,
-    with about 20 bytes of memory for each of its own. An empty table stays empty.
+    ``ngram_coverage_<n>`` and ``surplus_coverage_<n>`` per run length. A null or blank text
+    measures zero throughout. A value that equals its limit passes. A text of any length is measured
+    at once, with about 20 bytes of memory for each of its own. An empty table stays empty.
     """
     fields = [
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint",

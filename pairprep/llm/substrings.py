@@ -155,7 +155,8 @@ def _cut(rows: pa.RecordBatch, text_name: str) -> pa.Array:
     cut_to = np.minimum(np.append(word_starts, len(content))[end], offsets[row + 1])
     edges = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [len(content)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-    kept = arrays.strings(content[stays], offsets - arrays.offsets_of(cut_to - cut_from)[span_offsets])
+    cut_before = arrays.offsets_of(cut_to - cut_from)[span_offsets]
+    kept = arrays.strings(content[stays], offsets - cut_before)
     spans = arrays.records(first_word=first - word_offsets[row], words=end - first)
     return arrays.records(
         **{text_name: pc.if_else(rows["text"].is_valid(), kept.cast(pa.string()), None)},

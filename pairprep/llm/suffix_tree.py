@@ -106,8 +106,8 @@ def shared_leaves(
 ) -> DataFrame:
     """Build the tree of ``suffixes``, and return those with either of two marks, less the symbols.
 
-    A suffix ``recurs`` if it hangs below an internal node of the full ``depth``. It ``branches_off``
-    if another one may share its first symbol but not all; of equal suffixes, one per group says so.
+    One ``recurs`` if it hangs below an internal node of the full ``depth``. It ``branches_off`` if
+    another may share its first symbol but not all; of equal suffixes, one per group says so.
     """
     others = suffixes.drop(*symbol_names(depth)).schema.toDDL()
     return (

@@ -102,13 +102,14 @@ def test_empty_tables(spark):
 
 
 def block_of(items):
-    return prepare_block(pa.table({"item_id": list(map(str, range(len(items)))), "text": items}), 13)
+    ids = [str(number) for number in range(len(items))]
+    return prepare_block(pa.table({"item_id": ids, "text": items}), 13)
 
 
 def test_instructions_that_all_items_share_need_little_memory():
     preamble = prose(15, "preamble", "de")
     block = block_of([f"{preamble} {number} {prose(10, number, 'fr')}" for number in range(10_000)])
-    texts = pa.array([f"{prose(130, seed % 50)} {preamble} {prose(130, -1)}" for seed in range(2_000)])
+    texts = pa.array([f"{prose(130, n)} {preamble} {prose(130, -n)}" for n in range(50)] * 40)
     tracemalloc.start()
     counts = Counter()
     for part in search_shard(texts, block, list_items=True):

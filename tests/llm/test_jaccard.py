@@ -141,7 +141,7 @@ def test_an_empty_table_has_no_components(spark):
 
 def slot_pages(count):
     """Make up pages of one template whose 30 slots take one of four values, and near copies."""
-    draw, fixed = random.Random(0), [f"a{slot} b{slot} c{slot} d{slot} e{slot}" for slot in range(30)]
+    draw, fixed = random.Random(0), [f"a{n} b{n} c{n} d{n} e{n}" for n in range(30)]
     pages = [draw.choices("wxyz", k=30) for _ in range(count)]
     for page in pages[: count // 8]:
         page[:] = draw.choice(pages)

@@ -1,5 +1,6 @@
 import random
 from functools import cache
+from operator import itemgetter
 
 from pairprep.llm.licenses import BASE_PHRASES, NOTICES, Template, scan_licenses
 from pairprep.session import small_table
@@ -77,7 +78,7 @@ def test_the_scan_shuffles_once_and_stays_in_the_jvm(spark):
 
 
 def most_words_in_order(words, notice):
-    """Try every chain of shared three-word runs that advances on both sides without drifting far."""
+    """Try every chain of shared three-word runs that advances on both sides and drifts little."""
     votes = [
         (at, place)
         for at in range(len(words) - 2)
@@ -104,14 +105,15 @@ def test_coverage_is_that_of_the_best_chain_whatever_strays_lie_around(spark):
         notice = plain_words(NOTICES[template].text)
         words = list(notice)
         for at in draw.choices(range(len(notice)), k=draw.randrange(4)):
-            words[at : at + 1] = draw.choice([[], ["other"], ["some", "other", *words[at : at + 1]]])
+            words[at : at + 1] = draw.choice([[], ["other"], ["an", "other", *words[at : at + 1]]])
         cases += [(template, words), (template, stray(notice) + words + stray(notice))]
     found = by_id(scan_licenses(documents(spark, [" ".join(words) for _, words in cases]), NOTICES))
     coverages = []
     for doc_id, (template, words) in enumerate(cases):
         notice, spans = plain_words(NOTICES[template].text), found[doc_id]["spans"]
         best = most_words_in_order(words, notice) / len(notice)
-        coverages.append(max((s["coverage"] for s in spans if s["template"] == template), default=0))
+        own = (span["coverage"] for span in spans if span["template"] == template)
+        coverages.append(max(own, default=0))
         assert coverages[-1] == (best if best >= 0.7 else 0), words
     assert all(alone <= among for alone, among in zip(coverages[::2], coverages[1::2]))
 
@@ -121,5 +123,6 @@ def test_a_span_ends_where_its_chain_does(spark):
     texts = [f"Free of charge. {mit}", f"Apache License, Version 2.0\n{apache}"]
     texts.append(f"{mit} {'free of charge ' * 20_000}{mit}")
     found = by_id(scan_licenses(documents(spark, texts), NOTICES))
-    spans = [[(s["first_word"], s["last_word"], s["coverage"]) for s in found[n]["spans"]] for n in range(3)]
+    ends = itemgetter("first_word", "last_word", "coverage")
+    spans = [list(map(ends, found[doc_id]["spans"])) for doc_id in range(3)]
     assert spans == [[(3, 31, 1)], [(5, 34, 1)], [(0, 28, 1), (60_029, 60_057, 1)]]

@@ -21,7 +21,7 @@ def plain_coverage(texts, window):
     windows = [list(zip(*(each[step:] for step in range(window)))) for each in words]
     counts = Counter(run for runs in windows for run in runs)
     for each, runs in zip(words, windows):
-        hit = {at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(window)}
+        hit = {at + n for at, run in enumerate(runs) if counts[run] > 1 for n in range(window)}
         yield [(word, at in hit) for at, word in enumerate(each)]
 
 
@@ -30,7 +30,8 @@ def assert_equals_brute_force(spark, texts, window, **options):
     assert len(found) == len(texts)
     for doc_id, words in enumerate(plain_coverage(texts, window)):
         row, kept = found[doc_id], [word for word, is_hit in words if not is_hit]
-        spans = [list(run) for is_hit, run in groupby(range(len(words)), lambda at: words[at][1]) if is_hit]
+        runs = groupby(range(len(words)), lambda at: words[at][1])
+        spans = [list(run) for is_hit, run in runs if is_hit]
         assert blank_words(row["text"], lower=False) == kept
         assert (row["n_words"], row["n_removed"]) == (len(words), len(words) - len(kept))
         assert row["removed"] == [{"first_word": span[0], "words": len(span)} for span in spans]
@@ -44,7 +45,8 @@ def test_the_nodes_of_a_subtree_are_the_shared_prefixes(paths):
     assert ordered == sorted(paths)
     for depth in (1, 2, 3):
         prefixes = [path[:depth] for path in ordered]
-        expected = [(prefixes.index(own) == at, prefixes.count(own)) for at, own in enumerate(prefixes)]
+        firsts = [prefixes.index(own) == at for at, own in enumerate(prefixes)]
+        expected = list(zip(firsts, map(prefixes.count, prefixes)))
         assert list(zip(*trees.nodes(depth))) == expected
 
 
@@ -88,7 +90,7 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
-    rows = [("a", "p q r"), ("a", "p q r"), ("a", " x\ty\np q r\n z "), (None, "p q r"), ("b", None)]
+    rows = [("a", "p q r")] * 2 + [("a", " x\ty\np q r\n z "), (None, "p q r"), ("b", None)]
     table = small_table(spark, rows, "name string, body string").selectExpr(
         "*", "1 AS key", "2 AS stretches", "3 AS text", "4 AS doc_id", "'old' AS n_removed"
     )

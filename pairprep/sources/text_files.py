@@ -89,7 +89,7 @@ class TextFolder:
     def lines_of_files_over(self, size: int) -> DataFrame:
         """Read large files in parallel blocks of bytes, cut at line feeds only.
 
-        Returns ``(file, file_size, block, line)``; a task gets each of its blocks whole and in order.
+        Returns ``(file, file_size, block, line)``; a task gets its blocks whole and in order.
         """
         lines = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
         return self._larger(lines, size).select(

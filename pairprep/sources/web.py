@@ -116,7 +116,7 @@ def _request(transport: Transport, url: str) -> dict:
 
 
 def in_lanes(requests: DataFrame, budget: Budget) -> DataFrame:
-    """Add the ``request_host`` and ``lane`` of each ``request_url``, and give each lane to one task.
+    """Add each ``request_url``'s ``request_host`` and ``lane``, and give each lane to one task.
 
     A task's lanes take turns, so that the pauses of one are filled with the requests of the others.
     """
@@ -179,7 +179,7 @@ def _request_all(
 def live_search(
     transport: Transport, endpoint: SearchEndpoint, threads: int = 4, budget: Budget = Budget()
 ) -> Search:
-    """Send one request per distinct keyword, within ``budget`` and ``threads`` at a time per task."""
+    """Send one request per distinct keyword, within ``budget``, with ``threads`` per task."""
 
     def search(keywords: DataFrame) -> DataFrame:
         url = search_url(F.col("keyword"), endpoint)
@@ -191,7 +191,7 @@ def live_search(
 
 
 def live_fetch(transport: Transport, threads: int = 8, budget: Budget = Budget()) -> Fetch:
-    """Send one request per distinct link, within ``budget`` and ``threads`` at a time per task."""
+    """Send one request per distinct link, within ``budget``, with ``threads`` per task."""
 
     def fetch(links: DataFrame) -> DataFrame:
         pages = decode_responses(_request_all(links, F.col("url"), transport, threads, budget))

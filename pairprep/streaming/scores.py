@@ -72,5 +72,6 @@ def track_scores(feed: Feed, examples: DataFrame | LookupTable, path: str) -> St
         means.replace(sums.selectExpr("*", "double(sum) / examples AS fmeasure"))
         feed.tidy(means)
 
-    log, order = feed.read(layouts.PREDICTIONS), [F.unix_micros("predicted_at"), F.col("prediction_id")]
-    return feed.for_each_batch(replacements(log, ["model", "example_id"], order, "prediction"), update)
+    key, order = ["model", "example_id"], [F.unix_micros("predicted_at"), F.col("prediction_id")]
+    replaced = replacements(feed.read(layouts.PREDICTIONS), key, order, "prediction")
+    return feed.for_each_batch(replaced, update)

@@ -74,13 +74,13 @@ def join_remembered(stream: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     others = [name for name in stream.columns if name != key]
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_PER_BUNDLE)):
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_PER_BUNDLE))
+        for part in parts:
             by_key = pa.table(part).group_by(key, use_threads=False)
             lists = by_key.aggregate([(name, "list") for name in others])
             yield from lists.rename_columns([key, *others]).to_batches()
 
-    types = dict(stream.dtypes)
-    schema = ", ".join([f"{key} {types[key]}", *(f"{name} array<{types[name]}>" for name in others)])
+    schema = stream.select(key, *(F.array(name).alias(name) for name in others)).schema.toNullable()
     return (
         stream.mapInArrow(bundle, schema)
         .join(facts, key)

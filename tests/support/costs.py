@@ -11,8 +11,10 @@ def costs_of(spark):
 
     def stages_newest_first():
         context.listenerBus().waitUntilEmpty()
-        nothing, quantiles = spark._jvm.java.util.ArrayList(), spark._sc._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(nothing, False, False, quantiles, nothing).iterator()
+        any_status = spark._jvm.java.util.ArrayList()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(any_status, False, False, no_quantiles, any_status)
+        stages = listed.iterator()
         while stages.hasNext():
             yield stages.next()
 

@@ -124,7 +124,7 @@ def assert_within(budget, traces):
     for number, start in enumerate(starts):
         assert sum(each["start"] <= start < each["end"] for each in traces) <= budget.connections
         for begun, later in enumerate(starts[number:], start=1):
-            # A thread may be held up briefly between its turn and the transport's look at the clock.
+            # A thread may be held up briefly before the transport looks at the clock.
             assert begun <= budget.connections + (later - start + 0.1) * budget.per_second
 
 

@@ -120,8 +120,8 @@ def test_evaluation_pairs_get_the_same_ids_in_any_order(spark, tmp_path):
 def test_only_the_summaries_of_a_large_file_are_shuffled(
     spark, configure, tmp_path, monkeypatch, max_blocks
 ):
-    columns = {"input": 1, "output": 2, "link": 3}
-    frame = pd.DataFrame({name: mixtures(CELL_FRAGMENTS, 30_000, 40, n) for name, n in columns.items()})
+    cells = (mixtures(CELL_FRAGMENTS, 30_000, 40, seed) for seed in (1, 2, 3))
+    frame = pd.DataFrame(dict(zip(["input", "output", "link"], cells)))
     body = "\n" * 900 + frame.to_csv(index=False, quoting=1, lineterminator="\r\n\n")
     body += '"' + "a long cell\n" * 1_000 + '",end'
     (tmp_path / "1.csv").write_bytes(body.encode())

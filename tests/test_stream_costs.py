@@ -64,7 +64,8 @@ def test_the_rows_read_for_scores_stay_flat_over_50_batches(spark, tmp_path, del
     assert len(list((tmp_path / "scores" / "means").iterdir())) == 3
     current = {row[1]: row[4] for row in sorted(log, key=lambda row: (row[3], row[0]))}
     rouge = [plain.rouge(answer, targets[example]) for example, answer in current.items()]
-    expected = [("tuned", name, 600, fmean(each[name][3] for each in rouge)) for name in plain.METRICS]
+    means = {metric: fmean(each[metric][3] for each in rouge) for metric in plain.METRICS}
+    expected = [("tuned", metric, 600, mean) for metric, mean in means.items()]
     assert_same_rows(scores.score_table(spark, tmp_path / "scores").read(), expected)
 
 
@@ -73,7 +74,8 @@ def test_a_model_sees_each_prompt_once_across_batches_and_restarts(spark, tmp_pa
         (tmp_path / f"seen-{uuid.uuid4()}").write_text("\n".join(texts))
         return [text.upper() for text in texts]
 
-    requests = [(n, NOON, f"rare {n % 701 % (n // 90 + 1)}" if n % 3 else "hot") for n in range(9_000)]
+    typed = [f"rare {n % 701 % (n // 90 + 1)}" if n % 3 else "hot" for n in range(9_000)]
+    requests = [(number, NOON, text) for number, text in enumerate(typed)]
     for start in (0, 3_000, 6_000):
         for offset in range(3):
             deliver("prompt_requests", requests[start + offset : start + 3_500 : 3])
@@ -83,7 +85,8 @@ def test_a_model_sees_each_prompt_once_across_batches_and_restarts(spark, tmp_pa
         for name in ("0", ".0.crc") if start == 0 else ():
             (tmp_path / "checkpoint" / "commits" / name).unlink()
 
-    seen = Counter(text for call in tmp_path.glob("seen-*") for text in call.read_text().split("\n"))
+    calls = [file.read_text().split("\n") for file in tmp_path.glob("seen-*")]
+    seen = Counter(text for call in calls for text in call)
     assert seen == Counter({text: 1 for *_, text in requests})
     answers = spark.read.parquet(str(tmp_path / "answers"))
     assert_same_rows(answers, [(*request, request[2].upper()) for request in requests])

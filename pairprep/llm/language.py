@@ -13,6 +13,7 @@ import math
 from collections.abc import Collection, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.3
 MAX_LANGUAGES = 256
 WINDOW_CHARACTERS = 2_048
-_TEXTS_PER_PRODUCT = 32
+_TEXTS_PER_PRODUCT = 8
 _FITTING_TASKS = 16
 
 
@@ -52,24 +53,26 @@ class Spectrum:
     bits: int = 16
 
     def presence(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Yield 0/1 matrices of texts by n-grams, a few texts at a time."""
-        for first in range(0, len(texts), _TEXTS_PER_PRODUCT):
-            batch = texts.slice(first, _TEXTS_PER_PRODUCT).fill_null("").to_pylist()
-            matrix = np.zeros((len(batch), 1 << self.bits), np.float32)
-            for row, text in zip(matrix, batch):
-                content = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint64)
-                hashes = np.ones(len(content) + 1, np.uint64)
-                for skipped in range(self.longest):
-                    hashes = (hashes[:-1] + content[skipped:]) * arrays.GOLDEN
-                    row[(hashes >> 64 - self.bits).view(np.int64)] = 1
-            yield matrix
+        """Yield for each text which n-grams it has."""
+        for text in texts.fill_null("").to_pylist():
+            content = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint64)
+            hashes, present = np.ones(len(content) + 1, np.uint64), np.zeros(1 << self.bits, bool)
+            for skipped in range(self.longest):
+                hashes = (hashes[:-1] + content[skipped:]) * arrays.GOLDEN
+                present[(hashes >> 64 - self.bits).view(np.int64)] = True
+            yield present
 
     def products(self, texts: pa.Array, columns: np.ndarray) -> np.ndarray:
-        """Multiply the texts' presence vectors, scaled to length 1, by a matrix."""
-        parts = [np.zeros((0, columns.shape[1]))]
-        for matrix in self.presence(texts):
+        """Multiply the texts' presence vectors, scaled to length 1, by a matrix.
+
+        A few texts go into each product, which leaves out the n-grams that none of them has.
+        """
+        parts, columns = [np.zeros((0, columns.shape[1]))], np.ascontiguousarray(columns)
+        for rows in map(np.array, batched(self.presence(texts), _TEXTS_PER_PRODUCT)):
+            used = np.flatnonzero(rows.any(axis=0))
+            matrix = rows.take(used, axis=1).astype(np.float32)
             counts = np.einsum("ij,ij->i", matrix, matrix).astype(np.float64)
-            parts.append((matrix @ columns) / np.sqrt(counts)[:, None])
+            parts.append((matrix @ columns.take(used, axis=0)) / np.sqrt(counts)[:, None])
         return np.concatenate(parts)
 
 
@@ -111,8 +114,7 @@ def _training_sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
 def _packed_presence(texts: pa.Array, spectrum: Spectrum) -> pa.Array:
     windows, offsets = _windows(texts)
     middles = windows.take((offsets[:-1] + offsets[1:]) // 2)
-    rows = (row for matrix in spectrum.presence(middles) for row in np.packbits(matrix > 0, axis=1))
-    return pa.array([row.tobytes() for row in rows], pa.binary())
+    return pa.array([np.packbits(row).tobytes() for row in spectrum.presence(middles)], pa.binary())
 
 
 def _landmarks(sample: DataFrame, per_language: int, spectrum: Spectrum) -> np.ndarray:

@@ -40,7 +40,7 @@ def test_the_kernel_counts_shared_ngrams_of_all_lengths():
     texts, spectrum = ["Abé abc", "abc", "xyz ab"], Spectrum(longest=3, bits=20)
     contents = [f" {text.lower()} ".encode() for text in texts]
     sets = [{c[at : at + n] for n in (1, 2, 3) for at in range(len(c) - n + 1)} for c in contents]
-    (presence,) = spectrum.presence(pa.array(texts))
+    presence = np.array(list(spectrum.presence(pa.array(texts))))
     expected = [[len(one & other) / len(one) ** 0.5 for other in sets] for one in sets]
     assert spectrum.products(pa.array(texts), presence.T) == pytest.approx(np.array(expected))
 

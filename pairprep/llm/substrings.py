@@ -184,7 +184,7 @@ def remove_repeats(
 
     Every row gives one row. Null and empty texts have no words and stay as they are; so do rows
     without an id, which are not searched. Rows that share an id are separate documents, so a
-    repeated row is a repeat. A text of any length is handled whole, with about 25 bytes of memory
+    repeated row is a repeat. A text of any length is handled whole, with about 15 bytes of memory
     for each of its own. An empty table gives an empty one. The input is read several times.
     """
     if min_words < 1:

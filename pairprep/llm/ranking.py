@@ -214,7 +214,7 @@ def _best_documents(
     asked = sums.select("term", weight).where("weight > 0 OR term = ''").join(askers, "term")
     wanted = lookup(
         lists.drop("occurrences"),
-        asked,
+        materialize(asked, "asked-terms"),
         "term",
         ["shard"],
         "inner",

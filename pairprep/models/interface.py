@@ -43,8 +43,8 @@ TUNED_DEFAULTS: Settings = MappingProxyType(
 class TrainingSettings:
     """What a trainer is asked for. It uses those settings that apply to its kind of model.
 
-    ``width`` tasks share each epoch, and merge what they have learned at least ``rounds`` times in
-    it if they have so many steps each. Left open, the width grows with the number of examples.
+    ``width`` tasks share each epoch, and merge what they have learned about ``rounds`` times in it,
+    if they have so many steps each. Left open, the width grows with the number of examples.
     """
 
     epochs: int = 3

@@ -21,6 +21,7 @@ from pairprep.plans import collection, inference, maintenance, preparation, trai
 from pairprep.plans.workflow import STAGE_OUTPUTS, Trainer, Workflow
 from pairprep.sources import layouts, web
 from pairprep.sources.files import read_rows, write_rows
+from pairprep.sources.keyed_table import KeyedTable
 from pairprep.sources.lookup_table import LookupTable
 from pairprep.streaming import collection as collection_streams
 from pairprep.streaming import features, prompts, scores
@@ -84,7 +85,7 @@ def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
 _TUNING_SETTINGS = {
     "epochs": (int, "passes over all examples"),
     "width": (int, "tasks that share an epoch; by default more for more examples"),
-    "rounds": (int, "how often in an epoch, at least, the tasks merge what they have learned"),
+    "rounds": (int, "about how often in an epoch the tasks merge what they have learned"),
     "learning_rate": (float, "the rate after the warm-up"),
     "logging_steps": (int, "steps per row of the loss log"),
 }
@@ -101,7 +102,7 @@ def _tuning(args: Namespace, defaults: TrainingSettings) -> TrainingSettings:
 
 
 def _model_option(name: str, required: bool = True) -> Options:
-    kinds = "a saved network's folder, transformers:NAME, python:LOADER[=FOLDER] or first-words:N"
+    kinds = "[plain:]NETWORK_FOLDER, transformers:NAME, python:LOADER[=FOLDER] or first-words:N"
     return option(name, required=required, metavar="MODEL", help=kinds)
 
 
@@ -304,6 +305,13 @@ def append(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.corpus_growth(spark, args.output).orderBy("day", ascending=False)
 
 
+@commands.job("table", option("--older-than", type=int, default=0, metavar="WRITES"))
+def obsolete_parts(spark: SparkSession, args: Namespace) -> None:
+    """Print the parts of an updated table that are no longer read, for retention to remove."""
+    for path in KeyedTable(spark, args.table, schema="", key=()).obsolete_parts(args.older_than):
+        print(path)
+
+
 @commands.job("input predictions output", *_MODELS)
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Generate only the predictions that a log lacks."""

@@ -77,10 +77,17 @@ class KeyedTable:
     ) -> None:
         """Add the rows whose key the table lacks. Readers of such parts need no shuffle.
 
-        ``finish`` does any costly work that keeps keys as they are, on the new rows only.
+        ``finish`` does any costly work that keeps keys as they are, on the new rows only. Stored
+        keys outside the range of the new ones are skipped unread, so rising ids cost no history.
         """
         key = list(self.key)
-        stored_keys = narrow_to(self._scan(self._live_parts()).select(key), rows, key)
+        stored_keys = self._scan(self._live_parts()).select(key)
+        ranges = rows.select(key).to(stored_keys.schema).select(
+            [F.struct(F.min(name), F.max(name)) for name in key]
+        )
+        for name, bounds in zip(key, ranges.first()):
+            stored_keys = stored_keys.where(F.col(name).between(*bounds))
+        stored_keys = narrow_to(stored_keys, rows, key)
         self._write(finish(rows.dropDuplicates(key).join(stored_keys, key, "left_anti")), NEW)
         self._merge_if_due()
 

@@ -7,6 +7,7 @@ import pytest
 
 from pairprep import cli
 from pairprep.queries.training import stored_network
+from pairprep.sources.keyed_table import KeyedTable
 from pairprep.sources.tables import TABLES, table_path
 
 MODELS = "--original first-words:1 --tuned python:tests.test_cli.shouting_loader"
@@ -69,3 +70,10 @@ def test_command(spark, tmp_path, awkward, network, command):
     words = [word.format(**tables, **places) for word in command.split()]
     cli.main([*words, f"--output={output}"])
     assert any(pq.read_metadata(part).num_rows for part in output.rglob("*.parquet"))
+
+
+def test_obsolete_parts_are_printed_and_left_in_place(spark, tmp_path, capsys):
+    for size in (1, 2):
+        KeyedTable(spark, str(tmp_path), "id bigint", ("id",)).replace(spark.range(size))
+    cli.main(["obsolete-parts", f"--table={tmp_path}"])
+    assert capsys.readouterr().out.split() == [str(min(tmp_path.iterdir()))]

@@ -41,7 +41,7 @@ def test_the_rows_read_for_scores_stay_flat_over_50_batches(spark, tmp_path, del
     def words():
         return " ".join(draw.choices("abcde", k=4))
 
-    configure({"spark.sql.shuffle.partitions": "1"})
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"})
     draw, log, rows_read = random.Random(0), [], []
     targets = {2**62 + number: words() for number in range(600)}
     examples = small_table(spark, list(targets.items()), "example_id bigint, output string")

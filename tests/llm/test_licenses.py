@@ -125,4 +125,5 @@ def test_a_span_ends_where_its_chain_does(spark):
     found = by_id(scan_licenses(documents(spark, texts), NOTICES))
     ends = itemgetter("first_word", "last_word", "coverage")
     spans = [list(map(ends, found[doc_id]["spans"])) for doc_id in range(3)]
-    assert spans == [[(3, 31, 1)], [(5, 34, 1)], [(0, 28, 1), (60_029, 60_057, 1)]]
+    assert [len(plain_words(notice)) for notice in (mit, apache)] == [29, 31]
+    assert spans == [[(3, 31, 1)], [(5, 35, 1)], [(0, 28, 1), (60_029, 60_057, 1)]]

@@ -29,7 +29,6 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # They also spend much of their time on compiling and describing the same plans again.
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the time zone, so use one that is not a whole hour from UTC.

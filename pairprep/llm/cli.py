@@ -52,6 +52,11 @@ def _rules(spark: SparkSession, args: Namespace) -> list[urls.Rule] | DataFrame:
     return [urls.Rule(*each) for each in storage.read_json(spark, args.rules)] if args.rules else []
 
 
+def _labelled_urls(spark: SparkSession, args: Namespace) -> DataFrame:
+    rows = _input(spark, args)
+    return urls.label_by_rules(rows, _rules(spark, args)) if args.rules else rows
+
+
 @commands.job("input output")
 def fit_languages(spark: SparkSession, args: Namespace) -> None:
     """Learn to tell apart the languages in the column lang, and save the model."""
@@ -158,9 +163,13 @@ def score(spark: SparkSession, args: Namespace) -> None:
 @commands.job("input output", _RULES)
 def fit_urls(spark: SparkSession, args: Namespace) -> None:
     """Learn to judge URLs from the column blocked, or else from rules, and save the model."""
-    rows = _input(spark, args)
-    labelled = urls.label_by_rules(rows, _rules(spark, args)) if args.rules else rows
-    urls.fit_url_model(labelled).save(spark, args.output)
+    urls.fit_url_model(_labelled_urls(spark, args)).save(spark, args.output)
+
+
+@commands.job("input output", _RULES)
+def validate_urls(spark: SparkSession, args: Namespace) -> None:
+    """Report how well the model of fit-urls judges hosts that are held out of its training."""
+    urls.validate_url_model(_labelled_urls(spark, args)).write.parquet(args.output)
 
 
 @commands.job("input model output", _RULES)

@@ -18,6 +18,7 @@ from pairprep.operators.joins import lookup
 MAX_RULES = 1_000
 _URLS_PER_TASK = 10_000
 _PRIOR_URLS = 20
+_FOLDS, _NO_FOLD = 5, -1
 
 
 class Rule(NamedTuple):
@@ -155,14 +156,23 @@ def _parts(url: str) -> Column:
 
 
 def _with_features(
-    rows: DataFrame, parts: Column, rates: DataFrame, base_rate: float, name: str
+    rows: DataFrame,
+    parts: Column,
+    rates: DataFrame,
+    base_rate: float,
+    name: str,
+    fold: Column | None = None,
 ) -> DataFrame:
-    """Add the vector ``name``: the lexical features, and how often each affix was blocked."""
+    """Add the vector ``name``: the lexical features, and how often each affix was blocked.
+
+    With a ``fold``, the ``rates`` are listed under a hash of the affix and the fold.
+    """
     features = list(lexical_features(parts["url"], parts["host"], parts["path"]).values())
     working = []
     for affix in _affixes(parts):
         key, rate = unused_name(), unused_name()
-        rows = rows.join(F.broadcast(rates.toDF(key, rate)), affix == F.col(key), "left")
+        listed = affix if fold is None else F.xxhash64(affix, fold)
+        rows = rows.join(F.broadcast(rates.toDF(key, rate)), listed == F.col(key), "left")
         features.append(F.nvl(rate, F.lit(base_rate)))
         working += [key, rate]
     vector = array_to_vector(F.array(*(each.cast("double") for each in features)))
@@ -212,7 +222,7 @@ def label_by_rules(
 
 
 def _training_sample(labelled: DataFrame, max_urls: int) -> DataFrame:
-    """Store ``(parts, label, draw)`` for the distinct rows with the smallest hashes."""
+    """Store ``(parts, label, draw, fold)`` for the distinct rows with the smallest hashes."""
     labelled = labelled.select("url", "blocked").dropna()
     distinct = labelled.select(F.approx_count_distinct("url")).first()[0]
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("*"), F.lit(2**52)))
@@ -220,15 +230,21 @@ def _training_sample(labelled: DataFrame, max_urls: int) -> DataFrame:
     likely = drawn.where(F.col("draw") / 2**52 * distinct < 2 * max_urls).distinct()
     chosen = likely.orderBy("draw").limit(max_urls)
     sample = chosen.select(_parts("url").alias("parts"), F.expr("double(blocked) AS label"), "draw")
-    return storage.materialize(sample, "url-sample")
+    fold = F.pmod(F.hash("parts.url"), F.lit(_FOLDS))
+    return storage.materialize(sample.withColumn("fold", fold), "url-sample")
 
 
 def _affix_rates(sample: DataFrame, base_rate: float) -> DataFrame:
-    """Store each affix's block rate. Rare ones stay near the base rate, so as to leak no label."""
+    """Store each affix's block rate with one fold ``left_out`` at a time, and with none.
+
+    Rare affixes stay near the base rate.
+    """
     rate = (F.sum("label") + _PRIOR_URLS * base_rate) / (F.count("*") + _PRIOR_URLS)
     rates = (
-        sample.select("label", F.explode(F.array(*_affixes(F.col("parts")))).alias("affix"))
-        .groupBy("affix")
+        sample.select("label", "fold", F.explode(F.array(*_affixes(F.col("parts")))).alias("affix"))
+        .withColumn("left_out", F.explode(F.lit([_NO_FOLD, *range(_FOLDS)])))
+        .where("left_out != fold")
+        .groupBy("affix", "left_out")
         .agg(rate.alias("rate"), F.count("*").alias("urls"))
     )
     return storage.materialize(rates.where("urls >= 5").drop("urls"), "affix-rates")
@@ -241,12 +257,14 @@ def fit_url_model(
     """Learn from rows ``(url, blocked)``; those with a null are ignored and repeats count once.
 
     The fit uses a sample of at most ``max_urls`` URLs, chosen by their hash, which also bounds the
-    table of affix rates that is broadcast. If the labels are all alike, the model always gives that
-    label; without any, it blocks nothing.
+    table of affix rates that is broadcast. While the trees learn, a URL gets its rates from the
+    other four fifths of the sample, so that no feature holds its own label. If the labels are all
+    alike, the model always gives that label; without any, it blocks nothing.
     """
     sample = _training_sample(labelled, max_urls)
     size, base_rate = sample.selectExpr("count(*)", "nvl(avg(label), 0)").first()
-    rates = _affix_rates(sample, base_rate)
+    by_fold = _affix_rates(sample, base_rate)
+    rates = by_fold.where(F.col("left_out") == _NO_FOLD).select("affix", "rate")
     if base_rate in (0, 1):
         return UrlModel(None, rates, base_rate)
 
@@ -254,7 +272,8 @@ def fit_url_model(
     tasks = size // _URLS_PER_TASK + 1
     dealt = sample.repartitionById(tasks, F.expr(f"int(draw % {tasks})"))
     ordered = dealt.sortWithinPartitions("draw")
-    examples = _with_features(ordered, F.col("parts"), rates, base_rate, "features")
+    others = by_fold.select(F.xxhash64("affix", "left_out"), "rate")
+    examples = _with_features(ordered, F.col("parts"), others, base_rate, "features", F.col("fold"))
     booster = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.3, checkpointInterval=-1, seed=0
     )
@@ -285,3 +304,37 @@ def judge_urls(
     }
     rows = model.with_probability(rows, parts, "block_probability")
     return rows.withColumns(added).drop(name, rule)
+
+
+@storage.releases_scratch
+def validate_url_model(labelled: DataFrame, *, one_host_in: int = 5, **fit: int) -> DataFrame:
+    """Tell in one row how well ``fit_url_model``, with the options ``fit``, judges unseen hosts.
+
+    A hash holds one in so many hosts out of the fit, and all their distinct labelled rows are then
+    judged. The row counts these ``hosts`` and ``urls``, and gives the ``accuracy``, its mean over
+    hosts (``host_accuracy``), and the ``precision`` and ``recall`` of blocking. Always giving the
+    more frequent training label would reach ``baseline_accuracy``. A share of nothing is null.
+    """
+    if one_host_in < 2:
+        raise ValueError("Some hosts must be left to learn from")
+    rows = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
+    is_held_out = F.xxhash64(host("url")) % one_host_in == 0
+    model = fit_url_model(rows.where(~is_held_out), **fit)
+    judged = judge_urls(rows.where(is_held_out).distinct(), [], model)
+    by_host = judged.groupBy("host").agg(
+        F.count("*").alias("urls"),
+        F.expr("count_if(blocked = (verdict = 'block')) AS correct"),
+        F.expr("count_if(blocked) AS bad"),
+        F.expr("count_if(verdict = 'block') AS flagged"),
+        F.expr("count_if(blocked AND verdict = 'block') AS caught"),
+        F.count_if(F.col("blocked") == (model.base_rate > 0.5)).alias("usual"),
+    )
+    return by_host.selectExpr(
+        "count(*) AS hosts",
+        "nvl(sum(urls), 0) AS urls",
+        "sum(correct) / sum(urls) AS accuracy",
+        "avg(correct / urls) AS host_accuracy",
+        "try_divide(sum(caught), sum(flagged)) AS precision",
+        "try_divide(sum(caught), sum(bad)) AS recall",
+        "sum(usual) / sum(urls) AS baseline_accuracy",
+    )

@@ -69,7 +69,9 @@ def test_saved_trees_judge_other_urls(run, tmp_path):
     run(
         "fit-urls --input @pages --rules @rules --output @trees",
         "judge-urls --input @pages --model @trees --output @judged",
+        "validate-urls --input @pages --rules @rules --output @validated",
     )
+    assert pq.read_table(tmp_path / "validated")["accuracy"].to_pylist() == [1]
     assert pq.read_table(tmp_path / "judged")["verdict"].to_pylist() == ["block", "allow"] * 20
 
     rules = pa.table({"verdict": ["block"], "host": ["org"], "path": ["/"]})

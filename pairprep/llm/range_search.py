@@ -62,11 +62,11 @@ def _joined(*parts: Hits) -> Hits:
 
 
 class _Leaders:
-    """The ``count`` best documents that each query has met so far."""
+    """The ``count`` best documents that each query has met so far, none below its floor."""
 
-    def __init__(self, queries: int, count: int):
+    def __init__(self, floors: np.ndarray, count: int):
         self.hits, self._count = Hits(*np.zeros((3, 0), np.int64)), count
-        self._last_score, self._last_document = np.zeros((2, queries), np.int64)
+        self._last_score, self._last_document = floors - 1, np.zeros(len(floors), np.int64)
 
     def would_take(self, hits: Hits) -> np.ndarray:
         wins_ties = hits.document < self._last_document[hits.query]
@@ -145,18 +145,26 @@ class PostingLists:
         )
 
     def search(
-        self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int
+        self,
+        query: np.ndarray,
+        term: np.ndarray,
+        weight: np.ndarray,
+        count: int,
+        floors: np.ndarray | None = None,
     ) -> tuple[Hits, int]:
         """Return each query's ``count`` best documents above 0, and how many had to be scored.
 
-        The arguments have one entry per query and term, in the order of the queries. All queries
+        The first three arguments have one entry per query and term, in the order of the queries.
+        ``floors`` may give, by query number, the least score that is still of use. All queries
         advance together: a round splits each one's most promising intervals at their pivots, and
         forgets the intervals that can no longer displace a leader.
         """
         queries, owner = np.unique(query, return_inverse=True)
-        leaders, scored = _Leaders(len(queries), count), 0
+        floors = np.ones(len(queries), np.int64) if floors is None else floors[queries]
+        leaders, scored = _Leaders(floors, count), 0
         ranges = np.column_stack([self._offsets[term], self._offsets[term + 1], weight])
         waiting = self._bounded(np.arange(len(queries)), np.zeros_like(queries), owner, ranges)
+        waiting = waiting.where(leaders.would_take(waiting.hope))
         while len(waiting.pivot):
             order, ranks = waiting.hope.ranked()
             rivals = np.bincount(waiting.hope.query)[waiting.hope.query[order]]

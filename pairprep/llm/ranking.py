@@ -1,8 +1,10 @@
 """Ranked lexical search: the documents that fit each of many queries best, by BM25.
 
 The index is a table of posting lists, one row per shard of documents and term. A search joins it
-to the queries by term, and each shard then finds its own best documents without scoring the rest
-(``range_search``). Scores are whole numbers, so no result depends on how the work was divided.
+to the queries by term, and finds a shard's best documents without scoring the rest
+(``range_search``). A task carries each query's best scores from one of its shards to the next, so
+later shards are pruned ever harder. Scores are whole numbers, so no result depends on how the work
+was divided.
 
 A term is a run of ASCII letters and digits and of any other characters beyond ASCII; only A to Z
 are lower-cased. The empty term stands for a whole shard: its list holds every document's length.
@@ -10,10 +12,11 @@ are lower-cased. The empty term stands for a whole shard: its list holds every d
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import groupby, pairwise
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ MAX_FILTER_BYTES = 1 << 20
 _TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSTINGS_PER_SEARCH = 1 << 22
 _POSTINGS_PER_SALT = 1 << 22
+# A task sorts out its hits whenever they have grown by this factor.
+_HITS_GROWTH = 1.25
 
 
 @dataclass(frozen=True)
@@ -162,7 +167,9 @@ def add_to_index(
     _index(texts, None, shard_postings).write.parquet(str(path), mode="append")
 
 
-def _search_shard(lists: pa.Table, count: int, bm25: Bm25, totals: tuple[int, int]) -> pa.Table:
+def _search_shard(
+    lists: pa.Table, floors: Mapping[Any, int], count: int, bm25: Bm25, totals: tuple[int, int]
+) -> pa.Table:
     """Answer one block of queries from one shard, as many at a time as bounded memory allows."""
     is_whole = pc.equal(lists["term"], "")
     whole = lists.filter(is_whole)
@@ -182,13 +189,53 @@ def _search_shard(lists: pa.Table, count: int, bm25: Bm25, totals: tuple[int, in
     weight = lists["weight"].to_numpy()[term] * askers.field("repeats").to_numpy()[order]
     turn = (np.cumsum(np.bincount(query, sizes[term])) // _POSTINGS_PER_SEARCH)[query]
     turns = np.split(np.stack([query, term, weight]), np.flatnonzero(np.diff(turn)) + 1, axis=1)
-    found = (postings.search(*asked, count)[0] for asked in turns)
+    least = np.array([floors.get(each, 1) for each in queries.dictionary.to_pylist()], np.int64)
+    found = (postings.search(*asked, count, least)[0] for asked in turns)
     query, document, score = map(np.concatenate, zip(*found))
     return pa.table(
         {"query": queries.dictionary.take(query), "doc_id": doc_ids.take(document), "score": score}
     )
 
 
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def _leading(found: list[pa.Table], count: int) -> tuple[pa.Table, dict[Any, int]]:
+    """Return each query's ``count`` best hits, and the last score of those that have so many."""
+    order = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
+    hits = pa.concat_tables(found).sort_by(order)
+    ranks = arrays.places_in_runs(_numbered(hits["query"].combine_chunks()))
+    last = hits.filter(ranks == count - 1).to_pydict()
+    return hits.filter(ranks < count), dict(zip(last["query"], last["score"]))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever the block or the shard changes."""
+    for batch in batches:
+        blocks, shards = (arrays.run_starts(_numbered(batch[name])) for name in ("block", "shard"))
+        for start, end in pairwise([*np.flatnonzero(blocks | shards), len(batch)]):
+            yield batch[start:end]
+
+
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], count: int, bm25: Bm25, totals: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """Search lists that are sorted by block and shard; yield at most ``count`` hits per query.
+
+    A score that equals a query's floor is still sought, since its document may win the tie.
+    """
+    for _, of_block in groupby(_runs(batches), lambda run: run["block"][0]):
+        found, floors, kept = [], {}, 0
+        for _, of_shard in groupby(of_block, lambda run: run["shard"][0]):
+            lists = pa.Table.from_batches(of_shard)
+            found.append(_search_shard(lists, floors, count, bm25, totals))
+            if sum(map(len, found)) >= _HITS_GROWTH * kept:
+                best, floors = _leading(found, count)
+                found, kept = [best], len(best)
+        yield from _leading(found, count)[0].to_batches()
+
+
 def _query_terms(queries: DataFrame, query_id: str, query_text: str) -> DataFrame:
     """Store ``(query, term, repeats)``. Every query also asks for the empty term."""
     texts = latest(identified_texts(queries, query_id, query_text), ["doc_id"], ["version"])
@@ -226,8 +273,8 @@ def _best_documents(
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     return (
         wanted.repartition(task_count(lists.sparkSession), "shard", "block")
-        .groupBy("shard", "block")
-        .applyInArrow(lambda table: _search_shard(table, count, bm25, totals), schema)
+        .sortWithinPartitions("block", "shard")
+        .mapInArrow(partial(_search_shards, count=count, bm25=bm25, totals=totals), schema)
         .select(F.col("query").alias("query_id"), rank.alias("rank"), "doc_id", "score")
         .where(F.col("rank") <= count)
     )

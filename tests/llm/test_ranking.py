@@ -1,7 +1,9 @@
 import math
 from collections import Counter
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,13 +70,17 @@ def test_best_first_search_equals_scoring_every_document(seed, count, levels):
     impacts[:, 0] = 1
     impacts = impacts[np.argsort(-(impacts > 0).sum(axis=1))]
     weights = random.integers(0, 3, (5, 6))
-    hits, _ = posting_lists(impacts).search(*np.nonzero(weights), weights[weights > 0], count)
-    assert list(zip(*hits)) == [
+    lists, asked = posting_lists(impacts), (*np.nonzero(weights), weights[weights > 0])
+    expected = [
         (query, document, scores[document])
         for query, scores in enumerate(weights @ impacts)
         for document in np.argsort(-scores, kind="stable")[:count]
         if scores[document]
     ]
+    assert list(zip(*lists.search(*asked, count)[0])) == expected
+    floors = np.sort(weights @ impacts)[:, -4].clip(min=1) + random.integers(2, size=5)
+    above = [hit for hit in expected if hit[2] >= floors[hit[0]]]
+    assert list(zip(*lists.search(*asked, count, floors)[0])) == above
 
 
 @pytest.mark.parametrize("levels", [1, 1000])
@@ -86,6 +92,32 @@ def test_few_documents_are_scored_even_if_all_tie(levels):
     assert scored < 1_000
 
 
+def test_a_task_prunes_later_shards_by_the_earlier_ones_and_loses_no_tie(monkeypatch):
+    def counted(*arguments, search=PostingLists.search):
+        hits, documents_scored = search(*arguments)
+        scored.append(documents_scored)
+        return hits, documents_scored
+
+    def asked_lists(rows):
+        texts = pa.record_batch(list(zip(*rows)), ["doc_id", "text"])
+        (lists,) = ranking._shards([texts], pa.array(["red"]), ranking.SHARD_POSTINGS)
+        asked = {"block": 0, "weight": weight, "askers": [{"query": 7, "repeats": 1}]}
+        for name, value in asked.items():
+            lists = lists.append_column(name, pa.array([value] * len(lists)))
+        return lists[:1], lists[1:]
+
+    # The smallest ids, which win the many ties, come in the last shard.
+    reds = np.random.default_rng(0).binomial(6, 0.25, 8_000)
+    rows = [(-n, "red " * red + "hay " * (6 - red)) for n, red in enumerate(reds)]
+    weight, scored = math.floor(1000 * math.log(16_002 / (2 * np.count_nonzero(reds) + 1))), []
+    monkeypatch.setattr(PostingLists, "search", counted)
+    batches = (batch for shard in batched(rows, 200) for batch in asked_lists(shard))
+    found = pa.Table.from_batches(ranking._search_shards(batches, 20, Bm25(), (8_000, 48_000)))
+    expected = [(query, *hit) for query, _, *hit in plain_ranking(rows, [(7, "red")])]
+    assert [tuple(hit.values()) for hit in found.to_pylist()] == expected
+    assert len(scored) == 40 and sum(scored[-10:]) < scored[0]
+
+
 def test_ranking_equals_brute_force_without_a_cross_join(spark):
     found = rank_documents(documents(spark, TEXTS), as_queries(spark, QUERIES))
     assert_same_rows(found, plain_ranking(enumerate(TEXTS), enumerate(QUERIES)))

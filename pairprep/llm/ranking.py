@@ -10,17 +10,18 @@ A term is a run of ASCII letters and digits and of any other characters beyond A
 are lower-cased. The empty term stands for a whole shard: its list holds every document's length.
 """
 
+import itertools
 import math
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,7 +101,7 @@ def _postings(rows: pa.RecordBatch, only_terms: pa.Array | None) -> _Postings:
     )
 
 
-def _shard(parts: list[_Postings]) -> pa.RecordBatch:
+def _shard(parts: list[_Postings], name: str) -> pa.RecordBatch:
     """Merge postings into one list per term, with the documents numbered in the order of ids."""
     doc_ids = pa.concat_arrays([part.doc_ids for part in parts])
     terms = pa.concat_arrays([part.terms for part in parts]).dictionary_encode()
@@ -115,7 +116,7 @@ def _shard(parts: list[_Postings]) -> pa.RecordBatch:
     offsets = arrays.offsets_of(np.bincount(term))
     is_empty_term = pc.equal(terms.dictionary, "").to_numpy(zero_copy_only=False)
     columns = {
-        "shard": pa.repeat(uuid.uuid4().hex, len(terms.dictionary)),
+        "shard": pa.repeat(name, len(terms.dictionary)),
         "term": terms.dictionary.cast(pa.string()),
         "holders": np.diff(offsets),
         "occurrences": arrays.row_sums(counts, offsets),
@@ -129,15 +130,20 @@ def _shard(parts: list[_Postings]) -> pa.RecordBatch:
 def _shards(
     batches: Iterator[pa.RecordBatch], only_terms: pa.Array | None, shard_postings: int
 ) -> Iterator[pa.RecordBatch]:
-    parts, size = [], 0
+    """A name begins with eight hex digits that count on from the task's number; the rest is random.
+
+    A search deals the shards out by these numbers, which loads its tasks more evenly than a hash.
+    """
+    numbers = itertools.count(task.partitionId() if (task := TaskContext.get()) else 0)
+    parts, size, names = [], 0, (f"{number:08x}{uuid.uuid4().hex}" for number in numbers)
     for rows in arrays.text_slices(batches, min(SLICE_BYTES, shard_postings)):
         parts.append(_postings(rows, only_terms))
         size += len(parts[-1].count)
         if size >= shard_postings:
-            yield _shard(parts)
+            yield _shard(parts, next(names))
             parts, size = [], 0
     if size:
-        yield _shard(parts)
+        yield _shard(parts, next(names))
 
 
 def _index(texts: DataFrame, only_terms: pa.Array | None, shard_postings: int) -> DataFrame:
@@ -214,7 +220,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches wherever the block or the shard changes."""
     for batch in batches:
         blocks, shards = (arrays.run_starts(_numbered(batch[name])) for name in ("block", "shard"))
-        for start, end in pairwise([*np.flatnonzero(blocks | shards), len(batch)]):
+        for start, end in itertools.pairwise([*np.flatnonzero(blocks | shards), len(batch)]):
             yield batch[start:end]
 
 
@@ -225,9 +231,9 @@ def _search_shards(
 
     A score that equals a query's floor is still sought, since its document may win the tie.
     """
-    for _, of_block in groupby(_runs(batches), lambda run: run["block"][0]):
+    for _, of_block in itertools.groupby(_runs(batches), lambda run: run["block"][0]):
         found, floors, kept = [], {}, 0
-        for _, of_shard in groupby(of_block, lambda run: run["shard"][0]):
+        for _, of_shard in itertools.groupby(of_block, lambda run: run["shard"][0]):
             lists = pa.Table.from_batches(of_shard)
             found.append(_search_shard(lists, floors, count, bm25, totals))
             if sum(map(len, found)) >= _HITS_GROWTH * kept:
@@ -271,8 +277,10 @@ def _best_documents(
     id_type = lists.schema["doc_ids"].dataType.elementType.simpleString()
     schema = f"query {dict(terms.dtypes)['query']}, doc_id {id_type}, score bigint"
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
+    tasks = task_count(lists.sparkSession)
+    turn = F.expr(f"int(pmod(bigint(conv(left(shard, 8), 16, 10)) + hash(block), {tasks}))")
     return (
-        wanted.repartition(task_count(lists.sparkSession), "shard", "block")
+        wanted.repartitionById(tasks, turn)
         .sortWithinPartitions("block", "shard")
         .mapInArrow(partial(_search_shards, count=count, bm25=bm25, totals=totals), schema)
         .select(F.col("query").alias("query_id"), rank.alias("rank"), "doc_id", "score")

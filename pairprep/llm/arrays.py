@@ -3,7 +3,7 @@
 A flat array comes with ``offsets``: row ``i`` owns the elements ``offsets[i]:offsets[i + 1]``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,9 +20,6 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # LOW_BYTES[n] masks the lowest n bytes of a 64-bit word.
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
-_COUNTED_BYTES = 2 << 20
-_COUNTED_KEYS = 1 << 20
-
 
 class Words(NamedTuple):
     values: pa.Array
@@ -161,22 +158,3 @@ def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.nd
     keys = keys[order]
     firsts = np.flatnonzero(run_starts(keys))
     return keys[firsts], row_sums(amounts[order], np.append(firsts, len(keys)))
-
-
-def count_keys(
-    batches: Iterator[pa.RecordBatch], keys_of: Callable[[pa.Array], np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """Yield partial ``(key, count)`` rows for the 64-bit keys of a task's texts.
-
-    The counts are combined in a table of bounded size, which is sent on whenever it is full.
-    """
-    keys = counts = nothing = np.zeros(0, np.int64)
-    for texts in (each for batch in batches for each in slices(batch[0], _COUNTED_BYTES)):
-        found = np.sort(keys_of(texts).view(np.int64))
-        firsts = np.flatnonzero(run_starts(found))
-        more = np.diff(firsts, append=len(found))
-        keys, counts = sum_by_key(np.append(keys, found[firsts]), np.append(counts, more))
-        if len(keys) >= _COUNTED_KEYS:
-            yield pa.record_batch({"key": keys, "count": counts})
-            keys = counts = nothing
-    yield pa.record_batch({"key": keys, "count": counts})

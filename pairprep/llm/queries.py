@@ -24,6 +24,7 @@ from pairprep.llm import (
     urls,
 )
 from pairprep.llm.columns import identified_texts
+from pairprep.llm.key_counts import count_keys
 from pairprep.llm.tables import read_corpus_table, read_documents
 from pairprep.operators.logs import latest
 from pairprep.storage import materialize
@@ -109,9 +110,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by a unigram baseline; a seventh is held out."""
     texts = identified_texts(read_documents(spark, data_dir), "doc_id", "text")
-    training = texts.where(~_held_out(7))
-    words, mixer = unigram.fit_unigram_model(training), context_mixing.fit_mixing_model(training)
-    scored = context_mixing.score_documents(texts, mixer)
+    training, contexts = texts.where(~_held_out(7)), context_mixing.Contexts()
+    word_counts, grams = count_keys(training, unigram.word_keys, contexts.gram_keys)
+    words = unigram.from_counts(word_counts, training.count())
+    scored = context_mixing.score_documents(texts, context_mixing.from_counts(grams, contexts))
     scored = scored.withColumn("profile", unigram.word_profile("text", words)).drop("text")
     scored = latest(materialize(scored, "scores"), ["doc_id"], ["version"])
     return unigram.with_unigram_score(scored, words).select(

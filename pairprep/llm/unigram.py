@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
 from pairprep.llm.columns import sliced_udf
-from pairprep.storage import materialize
-from pairprep.workers import ship_package
+from pairprep.llm.key_counts import count_keys
 
 MAX_FREQUENT_WORDS = 1 << 22
 _SLICE_BYTES = 4 << 20
@@ -39,15 +38,20 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.hash_strings(words.values).view(np.int64), words.offsets
 
 
+def word_keys(texts: pa.Array) -> np.ndarray:
+    return _word_hashes(texts)[0]
+
+
+def from_counts(words: DataFrame, texts: int) -> UnigramModel:
+    """Make the model from the stored counts of the ``word_keys`` of so many texts."""
+    total, distinct = words.selectExpr("nvl(sum(count), 0)", "count(*)").first()
+    return UnigramModel(words.toDF("word", "count"), texts, total + texts, distinct + (texts > 0))
+
+
 def fit_unigram_model(documents: DataFrame, *, text_column: str = "text") -> UnigramModel:
     """Count the words, with A to Z lower-cased, and one end per row. A null text is just an end."""
-    ship_package(documents.sparkSession)
-    count = partial(arrays.count_keys, keys_of=lambda texts: _word_hashes(texts)[0])
-    partial_counts = documents.select(text_column).mapInArrow(count, "key bigint, count bigint")
-    counts = partial_counts.groupBy(F.col("key").alias("word")).agg(F.sum("count").alias("count"))
-    counts, texts = materialize(counts, "word-counts"), documents.count()
-    words, distinct = counts.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-    return UnigramModel(counts, texts, words + texts, distinct + (texts > 0))
+    (words,) = count_keys(documents, word_keys, text_column=text_column)
+    return from_counts(words, documents.count())
 
 
 def _look_up(texts: pa.Array, shared: Broadcast) -> pa.Array:

@@ -1,5 +1,3 @@
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
@@ -32,14 +30,3 @@ def test_hashes_tell_apart_strings_that_differ_in_any_byte_or_in_order():
     values += ["h" * 8 + "a" * 8 + "b" * 8, "h" * 8 + "b" * 8 + "a" * 8, ""]
     hashes = arrays.hash_strings(pa.array(values * 2)).reshape(2, -1)
     assert len(set(hashes[0])) == len(values) and (hashes[0] == hashes[1]).all()
-
-
-def test_counts_survive_a_full_table(monkeypatch):
-    monkeypatch.setattr(arrays, "_COUNTED_KEYS", 3)
-    batches = [pa.record_batch({"text": [text]}) for text in ("aab", "bcd", "", "da")]
-    counted = Counter()
-    for part in arrays.count_keys(
-        batches, lambda texts: arrays.flat_bytes(texts)[0].astype(np.int64)
-    ):
-        counted.update(dict(zip(*part.to_pydict().values())))
-    assert counted == Counter(b"aabbcdda")

@@ -54,8 +54,8 @@ _BYTES_AT_ONCE = 1 << 14
 _MEMO_BITS = 20
 # The coder learns after these first bytes of a segment, and from then on in steps of equal size.
 _FIRST_STEPS, _BYTES_PER_STEP = (0, 8, 64, 192, 384, 640), 1_024
-# All of a step's bytes are scored and teach the map; the weights learn from its last so many.
-_BYTES_PER_LESSON = 256
+# Every byte teaches the weights. Lest they overshoot, a longer step weighs only as much as this.
+_MAX_STEP_WEIGHT = 256
 # The repeat predictor speaks seldom and softly, so its weights learn faster.
 _WEIGHT_RATE, _REPEAT_WEIGHT_RATE = 0.002, 0.05
 _MAP_RATE = 0.005
@@ -371,10 +371,11 @@ class Coders:
         odds_against = np.exp(-_MAP_LOG_ODDS - self.corrections[texts])
         self.nats[texts] += (uses * np.log1p(odds_against)).sum(axis=1)
 
-        errors, lesson = odds_against / (1 + odds_against), slice(-_BYTES_PER_LESSON, None)
-        by_bit = errors.take(entries.reshape(mixed.shape)[:, lesson], mode="clip")
-        is_chosen = gates[:, None, lesson] == np.arange(_GATES, dtype=np.uint8)[:, None]
-        weight_moves = self._rates * (is_chosen.astype("f4") @ (inputs[:, :, lesson] * by_bit))
+        errors = odds_against / (1 + odds_against)
+        by_bit = errors.take(entries.reshape(mixed.shape), mode="clip")
+        is_chosen = gates[:, None] == np.arange(_GATES, dtype=np.uint8)[:, None]
+        weight_moves = self._rates * (is_chosen.astype("f4") @ (inputs * by_bit))
+        weight_moves /= np.maximum((~past_end).sum(axis=1) / _MAX_STEP_WEIGHT, 1)[:, None, None]
         map_moves = _MAP_RATE * _map_slopes(uses * errors)
         self.weights[:, texts] = weights + weight_moves.clip(-_MAX_UPDATE, _MAX_UPDATE)
         self.corrections[texts] += map_moves.clip(-_MAX_UPDATE, _MAX_UPDATE)

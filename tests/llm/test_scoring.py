@@ -60,7 +60,7 @@ def bit_by_bit(model, counters, text, segment=context_mixing.SEGMENT_BYTES):
         if at % segment == 0:
             followed = {}
         if at % segment % 1_024 == 0 or at % segment in (8, 64, 192, 384, 640):
-            weights += (rates * sum(lessons[-256:])).clip(-0.5, 0.5)
+            weights += (rates * sum(lessons) / max(len(lessons) / 256, 1)).clip(-0.5, 0.5)
             corrections += (0.005 * map_slopes).clip(-0.5, 0.5)
             lessons, map_slopes = [], np.zeros(49)
         lessons.append(np.zeros(weights.shape))
@@ -117,6 +117,15 @@ def test_even_a_short_text_moves_the_weights_of_its_own_gates_only(model):
     assert moved.any(axis=(0, 2)).tolist() == [True, False, False, False, True, False]
 
 
+def test_the_weights_learn_from_the_first_bytes_of_a_long_step_too(model):
+    # Only the phrase has well-known contexts, and it ends long before its step does.
+    start, phrase, end = "7" * 1_030, TRAINING[0][:200], "7" * 700
+    texts = [start + phrase + end, start + "7" * len(phrase) + end]
+    with_phrase, without = coders_after(model, texts).weights[:-1].swapaxes(0, 1)
+    unused = (without == model.weights).all(axis=(0, 2))
+    assert unused.any() and (with_phrase != model.weights)[:, unused].any()
+
+
 def test_the_probability_map_lowers_the_cost_of_held_out_texts(model, monkeypatch):
     texts = [prose(300, f"held out {seed}", lang) for seed in range(10) for lang in ("en", "de")]
     refined = coders_after(model, texts).nats.sum()

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairprep.functions.patterns import all_up_to
-from pairprep.workers import batch_udf, map_distinct
+from pairprep.workers import map_distinct, sliced_udf
 
 # Unicode White_Space plus U+001C to U+001F, which is white space to Python. Java's \s is narrower.
 _WHITESPACE = r"[\p{IsWhite_Space}\x1C\x1D\x1E\x1F]"
@@ -32,7 +32,7 @@ def _decode_entities_batch(texts: pa.Array) -> pa.Array:
 def html_unescape(text: Column) -> Column:
     """Decode entities once, so ``&amp;lt;`` gives ``&lt;``. Text without ``&`` skips Python."""
     with_ampersand = F.when(F.contains(text, F.lit("&")), text)
-    return F.coalesce(batch_udf(_decode_entities_batch, "string")(with_ampersand), text)
+    return F.coalesce(sliced_udf(_decode_entities_batch, "string")(with_ampersand), text)
 
 
 def strip_tags(text: Column) -> Column:

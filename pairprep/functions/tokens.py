@@ -5,7 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairprep.functions.vocabulary import Markers, Vocabulary
-from pairprep.workers import batch_udf
+from pairprep.workers import sliced_udf
 
 MAX_LENGTH = 512
 MARKERS_PER_TEXT = 2
@@ -20,7 +20,7 @@ def encode_tokens(text: Column, vocabulary: Vocabulary) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return vocabulary.codec().encode(texts)
 
-    return batch_udf(encode, "array<int>")(text)
+    return sliced_udf(encode, "array<int>")(text)
 
 
 def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
@@ -29,7 +29,7 @@ def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         return vocabulary.codec().encode(texts).value_lengths()
 
-    return batch_udf(count, "int")(text)
+    return sliced_udf(count, "int")(text)
 
 
 def decode_tokens(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -38,7 +38,7 @@ def decode_tokens(ids: Column, vocabulary: Vocabulary) -> Column:
     def decode(id_lists: pa.Array) -> pa.Array:
         return vocabulary.codec().decode(id_lists)
 
-    return batch_udf(decode, "string")(F.array_remove(ids, vocabulary.markers.pad))
+    return sliced_udf(decode, "string")(F.array_remove(ids, vocabulary.markers.pad))
 
 
 def text_capacity(max_length: int) -> int:

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pairprep.workers import slices
+
 # The two ways to tell words apart: by ASCII white space, or by all ASCII but letters and digits.
 BLANKS = b"\t\n\x0b\x0c\r "
 NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -76,15 +78,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """Cut texts or lists into runs of whole rows of about ``limit`` bytes or elements."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // limit)) + 1
-    for start, end in pairwise([0, *cuts.tolist(), len(values)]):
-        yield values.slice(start, end - start)
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``limit`` bytes in the column ``text``."""
     for batch in batches:

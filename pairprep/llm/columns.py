@@ -7,14 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairprep.llm import arrays
-from pairprep.workers import batch_udf
+from pairprep.session import BATCH_SETTING
+from pairprep.workers import SLICE_BYTES, batch_udf, return_free_memory, slices
 
-SLICE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def use_small_batches(spark: SparkSession) -> None:
     """Make the batches that go to Python small, unless the session names their size.
@@ -23,30 +20,8 @@ def use_small_batches(spark: SparkSession) -> None:
     of megabytes, outside the JVM's heap and in Python. The commands, queries and pipeline stages
     call this when they start; a job of your own should too.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
-def return_free_memory() -> None:
-    """Spark reuses its Python workers, which would each keep the peak of every earlier step."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
-def sliced_udf(
-    function: Callable[[pa.Array], pa.Array], return_type: str, limit: int = SLICE_BYTES
-) -> Callable[[Column | str], Column]:
-    """Make a column function that hands ``function`` about ``limit`` bytes of whole rows at a time.
-
-    Its working memory then follows the limit and the longest row, not the size of a batch.
-    """
-
-    def apply(values: pa.Array) -> pa.Array:
-        result = pa.concat_arrays([function(each) for each in arrays.slices(values, limit)])
-        return_free_memory()
-        return result
-
-    return batch_udf(apply, return_type)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def streamed_udf(
@@ -59,7 +34,7 @@ def streamed_udf(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for each in arrays.slices(values, limit):
+            for each in slices(values, limit):
                 yield function(each)
                 return_free_memory()
 

@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
-from pairprep.llm.columns import sliced_udf, with_fields
+from pairprep.llm.columns import with_fields
 from pairprep.llm.key_counts import count_keys
 from pairprep.llm.model_files import load_arrays, save_arrays
 from pairprep.storage import releases_scratch
-from pairprep.workers import ship_package
+from pairprep.workers import ship_package, sliced_udf
 
 ORDERS = (1, 2, 3, 4)
 TABLE_BITS = 22

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from pairprep.functions.barriers import computed_once
 from pairprep.llm import arrays, suffix_array
-from pairprep.llm.columns import return_free_memory, sliced_udf, unused_name, with_fields
+from pairprep.llm.columns import unused_name, with_fields
 from pairprep.llm.suffix_array import GAP, Matches
 from pairprep.operators.joins import lookup
 from pairprep.storage import materialize, releases_scratch
-from pairprep.workers import batch_udf
+from pairprep.workers import batch_udf, return_free_memory, sliced_udf
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5

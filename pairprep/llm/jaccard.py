@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays, prefix_tree
-from pairprep.llm.columns import identified_texts, sliced_udf, unused_name
+from pairprep.llm.columns import identified_texts, unused_name
 from pairprep.llm.components import connected_components
 from pairprep.operators.joins import lookup, narrow_to, without_keys
 from pairprep.operators.logs import latest
 from pairprep.storage import materialize, releases_scratch
+from pairprep.workers import sliced_udf
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

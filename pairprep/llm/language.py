@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
-from pairprep.llm.columns import sliced_udf, with_fields
+from pairprep.llm.columns import with_fields
 from pairprep.llm.model_files import load_arrays, save_arrays
 from pairprep.storage import materialize, releases_scratch
+from pairprep.workers import sliced_udf
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.3

@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
-from pairprep.llm.columns import SLICE_BYTES, ascii_lower, identified_texts
+from pairprep.llm.columns import ascii_lower, identified_texts
 from pairprep.llm.range_search import PostingLists
 from pairprep.operators.joins import lookup, narrow_to
 from pairprep.operators.logs import latest
 from pairprep.session import task_count
 from pairprep.storage import materialize, releases_scratch
-from pairprep.workers import ship_package
+from pairprep.workers import SLICE_BYTES, ship_package
 
 RESULTS = 20
 SHARD_POSTINGS = 1 << 20

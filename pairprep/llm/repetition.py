@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from pairprep.llm import arrays
-from pairprep.llm.columns import sliced_udf, with_fields
+from pairprep.llm.columns import with_fields
+from pairprep.workers import sliced_udf
 
 SYMBOLS = b"#*$%&|<>"
 

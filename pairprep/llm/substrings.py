@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
-from pairprep.llm.columns import SLICE_BYTES, unused_name, with_fields
+from pairprep.llm.columns import unused_name, with_fields
 from pairprep.llm.suffix_tree import GROUP_SUFFIXES, shared_leaves, symbol_names
 from pairprep.operators.joins import narrow_to, without_keys
 from pairprep.storage import materialize, releases_scratch
-from pairprep.workers import batch_udf, ship_package
+from pairprep.workers import SLICE_BYTES, batch_udf, ship_package
 
 MIN_WORDS = 50
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.llm import arrays
-from pairprep.llm.columns import sliced_udf
 from pairprep.llm.key_counts import count_keys
+from pairprep.workers import sliced_udf
 
 MAX_FREQUENT_WORDS = 1 << 22
 _SLICE_BYTES = 4 << 20

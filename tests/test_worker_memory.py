@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pairprep.functions.tokens import encode_tokens
 from pairprep.sources.files import write_rows
+from pairprep.sources.layouts import DOCUMENTS
+from pairprep.sources.lookup_table import LookupTable
+from pairprep.streaming.feed import Feed
 from pairprep.workers import batch_udf
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -43,3 +46,23 @@ def test_a_job_writes_in_small_batches_and_leaves_the_session_alone(spark, tmp_p
     assert largest_batch() > 16 << 20
     spark.conf.unset(BATCH_SETTING)
     assert largest_batch() < 4 << 20 and spark.conf.get(BATCH_SETTING, None) is None
+
+
+def test_a_lookup_table_is_computed_in_small_batches(spark, configure):
+    configure({BATCH_SETTING: "1"})
+    spark.conf.unset(BATCH_SETTING)
+    sizes = twenty_megabytes(spark).select("id", batch_bytes("text").alias("size"))
+    rows, largest = LookupTable.write(sizes, "id").stored.agg(F.count("*"), F.max("size")).first()
+    assert rows == 2_000 and largest < 4 << 20
+
+
+def test_a_stream_sends_python_small_batches(spark, tmp_path, configure):
+    configure({BATCH_SETTING: "1"})
+    spark.conf.unset(BATCH_SETTING)
+    inbox, checkpoint, output = (str(tmp_path / name) for name in ("in", "checkpoint", "out"))
+    twenty_megabytes(spark).withColumnRenamed("id", "doc_id").write.parquet(inbox)
+    feed = Feed(spark, inbox, checkpoint)
+    sizes = feed.read(DOCUMENTS).select(batch_bytes("text").alias("size"))
+    feed.append_to(sizes, output).awaitTermination()
+    rows, largest = spark.read.parquet(output).agg(F.count("*"), F.max("size")).first()
+    assert rows == 2_000 and largest < 4 << 20
